@@ -7,12 +7,24 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+FIXED_POINT_UNITS = 1e9
+
 
 def total(value: Column | str) -> Column:
     """Sum the values that are not null, giving 0 if there are none."""
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def summed(*measures: str) -> list[Column]:
+    """Return aggregates that add up already totalled columns under the same names."""
+    return [F.sum(measure).alias(measure) for measure in measures]
+
+
+def fixed_point(value: Column) -> Column:
+    """Return a double as a whole number of billionths, whose sums don't depend on row order."""
+    return F.floor(value * FIXED_POINT_UNITS)
+
+
 def first_that_holds(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """Return the label of the first condition that is true."""
     labels = (F.when(condition, label) for label, condition in conditions.items())

@@ -1,23 +1,24 @@
 """Graph algorithms as loops of joins and aggregations over edges ``(src, dst)``.
 
-Every iteration writes its result to the shared folder, so plans stay short and a lost executor costs
-at most one iteration's work. A node's edges are only ever aggregated or joined with salt, so a hub
-does not hold up a task.
+Every iteration writes its result to the shared folder, so plans stay short and a lost executor
+costs at most one iteration's work. A node's edges are only ever aggregated or joined with salt, so
+a hub does not hold up a task.
 """
 
 from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.model.spec import BIGINT, TableSpec, fields
+from tallyhouse.functions.values import total
 from tallyhouse.operators.joins import lookup, repeated_lookup
-from tallyhouse.sources.batches import BatchedTable
-from tallyhouse.sources.scratch import materialize, materialize_measuring, new_folder
+from tallyhouse.operators.sets import stack
+from tallyhouse.sources.scratch import materialize, materialize_measuring
 
-_REACHED = TableSpec("reached", "Nodes reached by a search.", fields(node=BIGINT, source=BIGINT))
+LEVELS_KEPT_APART = 8
+"""A search merges the levels that it has stored once there are more than this many."""
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -30,15 +31,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     merges = []
     links, remaining = _undirected(edges)
     while remaining:
-        ends = links.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)")
-        own, other = (F.xxhash64(end, F.lit(len(merges))) for end in ("node", "neighbour"))
-        lesser = F.when(other < own, F.col("neighbour")).otherwise(F.col("node"))
-        merge = ends.groupBy("node").agg(F.min_by(lesser, F.least(own, other)).alias("component"))
+        merge = _least_neighbours(links, seed=len(merges))
         merges.append(merge)
-
-        contracted = lookup(links, merge.toDF("src", "merged_src"), "src")
-        contracted = lookup(contracted, merge.toDF("dst", "merged_dst"), "dst", profile=links)
-        links, remaining = _undirected(contracted.selectExpr("merged_src AS src", "merged_dst AS dst"))
+        moved = lookup(links, merge.toDF("src", "new_src"), "src")
+        moved = lookup(moved, merge.toDF("dst", "new_dst"), "dst", profile=links)
+        links, remaining = _undirected(moved.selectExpr("new_src AS src", "new_dst AS dst"))
 
     # Composing from the last, smallest graph backwards touches each merge once.
     labels = None
@@ -53,22 +50,24 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """Search breadth first along the edges from all ``sources`` at once, to any depth.
 
-    Returns each reached ``node`` with the fewest ``hops`` to it and the lowest ``source`` that needs
-    no more.
+    Returns each reached ``node`` with the fewest ``hops`` to it and the lowest ``source`` that
+    needs no more.
     """
-    spark = edges.sparkSession
-    reached = BatchedTable(spark, _REACHED, new_folder(spark, "search"), counter="hops")
+    levels = []
     frontier = sources.selectExpr("node", "node AS source").distinct()
     with repeated_lookup(materialize(edges.select("src", "dst").distinct()), "src") as edges_from:
         for hops in count():
-            found = Observation()
-            reached.write(frontier.observe(found, F.count("*").alias("nodes")), hops)
-            so_far = reached.read(range(hops + 1))
-            if not found.get["nodes"]:
-                return so_far
-            onward = edges_from(reached.read([hops]).selectExpr("node AS src", "source"), "inner")
-            onward = onward.groupBy(F.col("dst").alias("node")).agg(F.min("source").alias("source"))
-            frontier = onward.join(so_far, "node", "left_anti")
+            level = frontier.withColumn("hops", F.lit(hops))
+            level, found = materialize_measuring(level, F.count("*"))
+            levels.append(level)
+            if not found:
+                break
+            if len(levels) > LEVELS_KEPT_APART:
+                levels = [materialize(stack(levels).hint("rebalance"))]
+            onward = edges_from(level.selectExpr("node AS src", "source"), "inner")
+            onward = onward.groupBy("dst").agg(F.min("source")).toDF("node", "source")
+            frontier = onward.join(stack(levels), "node", "left_anti")
+    return stack(levels)
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -85,18 +84,26 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     node_count = max(nodes.count(), 1)
     floor = 1 / node_count
     received = nodes.selectExpr("node AS src", "0D AS received").limit(0)
-    rank_above_floor = F.coalesce("received", F.lit(0.0))
+    above_floor = total(F.expr("share * received"))
     with repeated_lookup(materialize(shares), "src") as shares_from:
         for _ in range(iterations):
-            inflow = damping * F.sum(F.col("share") * (rank_above_floor + floor))
-            received = shares_from(received, "left").groupBy("dst").agg(inflow).toDF("src", "received")
-            received, passed_on = materialize_measuring(received, F.sum("received"))
-            floor = (1 - (passed_on or 0)) / node_count
+            inflow = damping * (above_floor + floor * F.sum("share"))
+            flows = shares_from(received, "left").groupBy("dst").agg(inflow).toDF("src", "received")
+            received, passed_on = materialize_measuring(flows, total("received"))
+            floor = (1 - passed_on) / node_count
     ranks = nodes.join(received.withColumnRenamed("src", "node"), "node", "left")
-    return ranks.select("node", (rank_above_floor + floor).alias("rank"))
+    return ranks.select("node", (F.coalesce("received", F.lit(0.0)) + floor).alias("rank"))
+
+
+def _least_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    """Pick as ``component`` whichever of each ``node`` and its neighbours hashes least."""
+    ends = links.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)")
+    own, other = (F.xxhash64(end, F.lit(str(seed))) for end in ("node", "neighbour"))
+    lesser = F.when(other < own, F.col("neighbour")).otherwise(F.col("node"))
+    return ends.groupBy("node").agg(F.min_by(lesser, F.least(own, other)).alias("component"))
 
 
 def _undirected(edges: DataFrame) -> tuple[DataFrame, int]:
     """Store each link between two different nodes once, and count them."""
-    links = edges.where("src <> dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
-    return materialize_measuring(links.distinct(), F.count("*"))
+    links = edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+    return materialize_measuring(links.where("src <> dst").distinct(), F.count("*"))

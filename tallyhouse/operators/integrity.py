@@ -38,11 +38,12 @@ def check_domain(rows: DataFrame, table: TableSpec) -> DataFrame:
 
     ``column_name`` names the column and ``found`` holds the value or its length.
     """
+    finding = "struct<column_name: string, found: bigint>"
     findings = (
-        F.when(broken, F.struct(F.lit(name).alias("column_name"), found.cast("long").alias("found")))
+        F.when(broken, F.struct(F.lit(name), found).cast(finding))
         for name, (found, broken) in _domain_rules(table).items()
     )
-    nothing = F.lit(None).cast("struct<column_name: string, found: bigint>")
+    nothing = F.lit(None).cast(finding)
     return _explode_findings(rows, [*findings, nothing], "_found").select(*rows.columns, "_found.*")
 
 
@@ -51,8 +52,9 @@ def check_unique(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     Text is compared, and returned, in lower case and without trailing spaces.
     """
-    parts = (folded(name).alias(name) if rows.schema[name].dataType == TEXT else name for name in key)
-    return rows.groupBy(*parts).agg(F.count("*").alias("row_count")).where("row_count > 1")
+    texts = {name: folded(name) for name in key if rows.schema[name].dataType == TEXT}
+    counts = rows.withColumns(texts).groupBy(*key).agg(F.count("*").alias("row_count"))
+    return counts.where("row_count > 1")
 
 
 def check_foreign_key(rows: DataFrame, parent_rows: DataFrame, link: ForeignKey) -> DataFrame:
@@ -144,4 +146,5 @@ def _is_complete(link: ForeignKey) -> Column:
 
 
 def _any(conditions: Iterable[Column]) -> Column:
-    return reduce(or_, conditions, F.lit(False))
+    """Test that one of the conditions is true. A null counts as false, so this can be negated."""
+    return reduce(or_, conditions, F.lit(False)).eqNullSafe(True)

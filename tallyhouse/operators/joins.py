@@ -2,7 +2,8 @@
 
 A table under the session's broadcast limit is broadcast by Spark, and the rows stay where they are.
 Beyond that limit both sides are shuffled. A sample then finds the keys that would overfill a task;
-their rows are dealt over all tasks by a salt, and their few table rows are copied to each.
+their rows are dealt over many tasks by a salt, and their few table rows are copied to each. The
+sample decides only where rows go, never which rows come out.
 
 The salt is a hash of the row, so a retried task deals its rows the same way. Equal rows thus stay
 together: keep a column that tells them apart, or aggregate them first.
@@ -10,6 +11,7 @@ together: keep a column that tells them apart, or aggregate them first.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -17,14 +19,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sizes import fits_broadcast, fits_hash_join, reads_little
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import cached
 
 SAMPLE_FRACTION = 0.02
-SALTS_PER_TASK = 8
 
-MAX_SALTED_KEYS = 256
-"""Any further key holds under 1/256 of the rows; adaptive execution splits what that leaves."""
+HOT_TASK_SHARE = 0.5
+"""A key is salted if it holds more than this part of a task's even share of the rows."""
+
+SALTS_PER_TASK = 16
+"""A hot key is cut into this many pieces for each task that it would fill."""
 
 _SALT = "_salt"
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
@@ -37,7 +42,7 @@ def lookup(
     how: str = "inner",
     profile: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has one row per key, as ``rows.join(table, on, how)`` does.
+    """Join ``rows`` to a ``table`` with one or a few rows per key, as ``DataFrame.join`` does.
 
     Args:
         profile: A frame with the same keys in about the same proportions, to be sampled instead of
@@ -46,34 +51,35 @@ def lookup(
     if how not in _JOIN_TYPES:
         raise ValueError(f"A lookup is one of {', '.join(_JOIN_TYPES)}, not {how}.")
     keys = [on] if isinstance(on, str) else list(on)
-    if _reads_little(rows) or _will_be_broadcast(table):
+    if reads_little(rows) or fits_broadcast(table):
         return rows.join(table, keys, how)
     salting = _Salting.fit(rows, keys, rows if profile is None else profile)
     return salting.join(salting.deal(rows), table, how)
 
 
+def flag_matches(
+    rows: DataFrame, keys: DataFrame, flag: str, profile: DataFrame | None = None
+) -> DataFrame:
+    """Add a column that tells whether a row matches one of the distinct ``keys``; never null."""
+    matched = lookup(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left", profile)
+    return matched.select(*rows.columns, F.isnotnull(flag).alias(flag))
+
+
 @contextmanager
 def repeated_lookup(rows: DataFrame, on: str) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
-    """Salt and shuffle ``rows`` once, and yield a function of ``(table, how)`` that joins them.
+    """Salt, shuffle and sort ``rows`` once, and yield a function that joins ``(table, how)``.
 
     It is for loops that join the same large frame to a new table in every iteration.
     """
-    if _reads_little(rows):
+    if reads_little(rows):
         yield lambda table, how: rows.join(table, on, how)
         return
     salting = _Salting.fit(rows, [on], rows)
-    with cached(salting.deal(rows).repartition(*salting.join_keys)) as dealt:
+    tasks, keys = shuffle_partitions(rows.sparkSession), salting.join_keys
+    with cached(salting.deal(rows).repartition(tasks, *keys).sortWithinPartitions(*keys)) as dealt:
         yield lambda table, how: salting.join(dealt, table, how)
 
 
-def flag_matches(
-    rows: DataFrame, keys: DataFrame, flag: str, profile: DataFrame | None = None
-) -> DataFrame:
-    """Add a column that tells whether a row matches one of the distinct ``keys``; never null."""
-    matched = lookup(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left", profile)
-    return matched.select(*rows.columns, F.isnotnull(flag).alias(flag))
-
-
 @dataclass(frozen=True)
 class _Salting:
     """How a join is spread: ``salts`` is the number of salts for a row's key, if any key is hot."""
@@ -85,9 +91,12 @@ class _Salting:
     def fit(cls, rows: DataFrame, keys: list[str], profile: DataFrame) -> _Salting:
         # The casts make equal keys hash alike on both sides, even if one side's type is narrower.
         fingerprint = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-        hot = _frequent_values(profile.select(fingerprint.alias("value")))
-        many = SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
-        return cls(keys, F.when(fingerprint.isin(hot), many).otherwise(1) if hot else None)
+        hot = _tasks_filled(profile.select(fingerprint.alias("value")))
+        if not hot:
+            return cls(keys, None)
+        pairs = (f"{value}L, {math.ceil(tasks * SALTS_PER_TASK)}" for value, tasks in hot.items())
+        salts = F.expr(f"map({', '.join(pairs)})")[fingerprint]
+        return cls(keys, F.when(fingerprint.isin(*hot), salts).otherwise(1))
 
     @property
     def join_keys(self) -> list[str]:
@@ -96,35 +105,25 @@ class _Salting:
     def deal(self, rows: DataFrame) -> DataFrame:
         if self.salts is None:
             return rows
-        return rows.withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns), self.salts).cast("int"))
+        salt = F.when(self.salts > 1, F.pmod(F.xxhash64(*rows.columns), self.salts)).otherwise(0)
+        return rows.withColumn(_SALT, salt.cast("int"))
 
     def join(self, dealt: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        copied = table
         if self.salts is not None:
-            table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self.salts - 1)))
-        return dealt.join(table, self.join_keys, how).drop(_SALT)
+            copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self.salts - 1)))
+        if fits_hash_join(table) and not fits_broadcast(table):
+            copied = copied.hint("shuffle_hash")
+        return dealt.join(copied, self.join_keys, how).drop(_SALT)
 
 
-def _frequent_values(values: DataFrame) -> list[int]:
-    """Return the values that each take up over half of a task's even share of the rows."""
+def _tasks_filled(values: DataFrame) -> dict[int, float]:
+    """Return how many tasks each hot value would fill. There are at most two such per task."""
+    tasks = shuffle_partitions(values.sparkSession)
     counts = values.sample(SAMPLE_FRACTION, seed=0).rollup("value").count()
-    commonest = counts.orderBy(F.desc("count"), "value").limit(MAX_SALTED_KEYS + 1).collect()
+    commonest = counts.orderBy(F.desc("count"), "value").take(int(tasks / HOT_TASK_SHARE) + 1)
     if not commonest:
-        return []
+        return {}
     (_, sampled), *candidates = commonest
-    threshold = sampled / shuffle_partitions(values.sparkSession) / 2
-    return [value for value, count in candidates if count > threshold]
-
-
-def _reads_little(rows: DataFrame) -> bool:
-    """Tell whether all inputs of ``rows`` together are too small for skew to matter."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return size <= _broadcast_limit(rows)
-
-
-def _will_be_broadcast(table: DataFrame) -> bool:
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_limit(table)
-
-
-def _broadcast_limit(frame: DataFrame) -> int:
-    return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    filled = {value: count / sampled * tasks for value, count in candidates}
+    return {value: share for value, share in filled.items() if share > HOT_TASK_SHARE}

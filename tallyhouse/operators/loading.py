@@ -1,13 +1,15 @@
-"""Loading a set of related tables under their declared rules."""
+"""Loading a set of related tables under their declared rules, and reporting on the load."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.model.spec import Tables, TableSpec
 from tallyhouse.operators.integrity import accepted, rejected, screen
+from tallyhouse.operators.sets import stack
 from tallyhouse.parallel import for_each
 from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.tables import refresh_tables
@@ -39,5 +41,24 @@ def load_checked(
     return loaded, set_aside
 
 
+def load_report(
+    spark: SparkSession, loaded: Tables, set_aside: Tables, **counts: str
+) -> DataFrame:
+    """Count, per ``table_name``, the written rows that meet each of the named SQL conditions.
+
+    A condition tests ``outcome``, which is ``loaded`` or the reason for a rejection.
+    """
+    outcomes = [
+        rows.select(F.lit(table.name).alias("table_name"), F.expr(outcome).alias("outcome"))
+        for tables, outcome in ((loaded, "'loaded'"), (set_aside, "reason"))
+        for table, rows in tables.items()
+    ]
+    # A row without an outcome keeps an empty table in the report.
+    names = F.explode(F.lit([table.name for table in loaded])).alias("table_name")
+    outcomes.append(spark.range(0, 1, numPartitions=1).select(names))
+    columns = (F.count_if(F.expr(condition)).alias(name) for name, condition in counts.items())
+    return stack(outcomes).groupBy("table_name").agg(*columns)
+
+
 def _depth(table: TableSpec) -> int:
     return max((_depth(link.parent) + 1 for link in table.foreign_keys), default=0)

@@ -11,16 +11,18 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.session import shuffle_partitions
 
 RANGES_PER_TASK = 16
-MAX_RANGES = 2**17
 
-_RANGE = "_range"
+MAX_RANGES = 2**16
+"""Bounds the cuts and totals that are collected, however large the table or the cluster."""
+
+_CUTS, _KEY, _RANGE = "_cuts", "_key", "_range"
 
 
 def assign_identity(
@@ -42,69 +44,66 @@ def running_total(
     within: Sequence[str] = (),
     opening: int = 0,
 ) -> DataFrame:
-    """Add ``opening`` plus the sum of a whole, non-null ``amount`` up to and including each row.
+    """Add ``opening`` plus the sum of ``amount`` up to and including each row.
 
-    The sort columns are read three times, so materialize ``rows`` first if they are costly to
-    compute or can differ from one evaluation to the next.
+    The amount is an integer or a decimal and is never null. The sort columns are read three times,
+    so materialize ``rows`` first if they are costly to compute or can differ between evaluations.
     """
     keys = rows.select(*within, *order_by)
     cuts = _sample_cuts(keys)
-    cut_array = _cut_array(cuts, keys.schema)
-    ranged = rows.withColumn(_RANGE, _cuts_up_to(F.struct(*keys.columns), cut_array, len(cuts)))
-    lower_cut, upper_cut = F.get(cut_array, F.col(_RANGE) - 1), F.get(cut_array, _RANGE)
+    ranged = _with_range(rows, keys.schema, cuts)
 
-    # Only the group that a cut falls into can continue in the next range.
-    continuing = ranged.where(_in_group_of(upper_cut, within))
-    passed_on = dict(continuing.groupBy(_RANGE).agg(F.sum(amount)).collect())
+    # Only the group that a cut falls into can continue in the next range. That is tested in the
+    # sum, because pushing a filter below the search would triple its size with every step.
+    continuing = F.when(_shares_group(_RANGE, within), amount).otherwise(0)
+    totals = ranged.groupBy(_RANGE).agg(F.sum(continuing))
+    passed_on = dict(totals.collect())
     carried = [0]
     for index, cut in enumerate(cuts):
         spans_range = index > 0 and cuts[index - 1][: len(within)] == cut[: len(within)]
         carried.append(passed_on.get(index, 0) + (carried[-1] if spans_range else 0))
 
-    carried_in = F.get(F.from_json(F.lit(json.dumps(carried)), "array<bigint>"), _RANGE)
-    earlier = F.when(_in_group_of(lower_cut, within), carried_in).otherwise(0)
+    by_range = _constant([str(value) for value in carried], "string", totals.schema[1].dataType)
+    earlier = F.when(_shares_group(f"{_RANGE} - 1", within), F.get(by_range, _RANGE)).otherwise(0)
     so_far = (
         Window.partitionBy(_RANGE, *within)
         .orderBy(*order_by)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return ranged.withColumn(name, F.sum(amount).over(so_far) + earlier + opening).drop(_RANGE)
+    running = F.sum(amount).over(so_far) + earlier + opening
+    return ranged.withColumn(name, running).drop(_CUTS, _KEY, _RANGE)
 
 
-def _sample_cuts(keys: DataFrame) -> list[tuple]:
-    """Pick a bounded number of keys uniformly, one per hash slot, and sort them with nulls first."""
+def _sample_cuts(keys: DataFrame) -> list[Row]:
+    """Pick a bounded number of keys uniformly, one per hash slot; return them sorted, as text."""
     slots = min(RANGES_PER_TASK * shuffle_partitions(keys.sparkSession), MAX_RANGES) - 1
     draw = F.xxhash64(*keys.columns)
     picked = keys.groupBy(F.pmod(draw, F.lit(slots))).agg(
-        *(F.min_by(column, draw) for column in keys.columns)
+        *(F.min_by(column, draw).alias(column) for column in keys.columns)
     )
-    cuts = [tuple(row[1:]) for row in picked.collect()]
-    return sorted(cuts, key=lambda cut: [(value is not None, value) for value in cut])
-
-
-def _cut_array(cuts: list[tuple], schema: T.StructType) -> Column:
-    """Hand the cuts to Spark as one JSON text, which the optimizer folds into an array constant."""
-    records = [
-        {name: str(value) for name, value in zip(schema.names, cut) if value is not None}
-        for cut in cuts
-    ]
-    as_text = T.StructType([T.StructField(name, T.StringType()) for name in schema.names])
-    parsed = F.from_json(F.lit(json.dumps(records)), T.ArrayType(as_text))
-    return parsed.cast(T.ArrayType(schema.toNullable()))
+    as_text = (f"string(`{column}`) AS `{column}`" for column in keys.columns)
+    return picked.orderBy(*keys.columns).limit(slots).selectExpr(*as_text).collect()
 
 
-def _cuts_up_to(key: Column, cut_array: Column, cut_count: int) -> Column:
-    """Count the cuts that are not above ``key``, by binary search."""
-    strides = F.lit([2**power for power in reversed(range(cut_count.bit_length() or 1))])
+def _with_range(rows: DataFrame, key: T.StructType, cuts: list[Row]) -> DataFrame:
+    """Number each row's range by a binary search, unrolled so that it stays in generated code."""
+    as_text = f"struct<{', '.join(f'`{name}`: string' for name in key.names)}>"
+    cut_array = _constant([cut.asDict() for cut in cuts], as_text, key.toNullable())
+    ranged = rows.withColumns({_CUTS: cut_array, _KEY: F.struct(*key.names), _RANGE: F.lit(0)})
+    for power in reversed(range(len(cuts).bit_length() or 1)):
+        ahead = f"{_RANGE} + {2**power}"
+        step = f"if(get({_CUTS}, {ahead} - 1) <= {_KEY}, {ahead}, {_RANGE})"
+        ranged = ranged.withColumn(_RANGE, F.expr(step))
+    return ranged
 
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cut_array, passed + stride - 1) <= key, passed + stride).otherwise(passed)
 
-    return F.aggregate(strides, F.lit(0), advance)
+def _constant(values: list, text_type: str, data_type: T.DataType) -> Column:
+    """Hand an array to Spark as one JSON text, which the optimizer folds into a constant."""
+    parsed = F.from_json(F.lit(json.dumps(values)), f"array<{text_type}>")
+    return parsed.cast(T.ArrayType(data_type))
 
 
-def _in_group_of(cut: Column, within: Sequence[str]) -> Column:
-    same = F.lit(True)
-    for column in within:
-        same &= cut[column].eqNullSafe(F.col(column))
-    return same
+def _shares_group(cut_number: str, within: Sequence[str]) -> Column:
+    """Test that the row is in the same group as the cut with the given number."""
+    same = (f"get({_CUTS}, {cut_number}).`{column}` <=> `{column}`" for column in within)
+    return F.expr(" AND ".join(same) or "true")

@@ -29,7 +29,9 @@ def sum_across(parts: Iterable[DataFrame], by: Sequence[str] = ()) -> DataFrame:
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Return one row that has each table's number of rows under the name given for it."""
-    return sum_across(rows.agg(F.count("*").alias(name)) for name, rows in tables.items())
+    tagged = stack(rows.selectExpr(f"{at} AS origin") for at, rows in enumerate(tables.values()))
+    counts = (f"count_if(origin = {at}) AS `{name}`" for at, name in enumerate(tables))
+    return tagged.selectExpr(*counts)
 
 
 def top_per_group(

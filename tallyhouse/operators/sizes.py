@@ -1,0 +1,35 @@
+"""Checks of a frame's size against ``spark.sql.autoBroadcastJoinThreshold``.
+
+They use the estimates that ``explain("cost")`` shows, which come from file sizes, and run no job.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tallyhouse.session import shuffle_partitions
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Tell whether Spark will broadcast ``table`` in a join."""
+    return _estimated_bytes(table) <= _limit(table)
+
+
+def fits_hash_join(table: DataFrame) -> bool:
+    """Tell whether each task's part of an evenly shuffled ``table`` is as small as a broadcast."""
+    return _estimated_bytes(table) <= _limit(table) * shuffle_partitions(table.sparkSession)
+
+
+def reads_little(rows: DataFrame) -> bool:
+    """Tell whether all inputs of ``rows`` together are too small for skew to matter."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+    return size <= _limit(rows)
+
+
+def _estimated_bytes(frame: DataFrame) -> int:
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _limit(frame: DataFrame) -> int:
+    return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -82,7 +82,7 @@ def open_accounts(
     target: str | None = None,
     new_from: date = NEW_ACCOUNTS_FROM,
 ) -> DataFrame:
-    """Store the accounts opened since ``new_from``, and append and return their welcome transactions.
+    """Store the accounts opened since ``new_from``; append and return their welcome transactions.
 
     An account whose card is unknown is set aside. Transaction ids continue from the greatest stored
     one in account order. Accounts that an earlier run welcomed count as stored.
@@ -96,7 +96,8 @@ def open_accounts(
 
     new = materialize(flag_matches(new, bank[BANK_CARDS].select("card_id"), "has_card"))
     opened = new.where("has_card")
-    welcomes = new_rows(transactions, welcome_transactions(opened), BANK_TRANSACTIONS, ["account_id"])
+    welcomes = welcome_transactions(opened)
+    welcomes = new_rows(transactions, welcomes, BANK_TRANSACTIONS, order_by=["account_id"])
     welcomes = materialize(welcomes.select(*BANK_TRANSACTIONS.columns))
     refused = new.where("NOT has_card").withColumn("reason", F.lit("unknown_card"))
     refresh_tables(

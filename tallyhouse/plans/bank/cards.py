@@ -57,13 +57,14 @@ def delete_expired_cards(bank: Tables, card_ids: DataFrame, today: date) -> Data
     requested = bank[BANK_CARDS].join(card_ids.toDF("card_id").distinct(), "card_id", "left_semi")
     valid = requested.where(_is_valid(today))
     if not valid.isEmpty():
-        raise DeleteRefusedError("Nothing was deleted: not all cards have expired.", {BANK_CARDS: valid})
+        why = "Nothing was deleted: not all cards have expired."
+        raise DeleteRefusedError(why, {BANK_CARDS: valid})
     deletion = delete_restrict(bank, (BANK_CARDS, BANK_ACCOUNTS), {BANK_CARDS: card_ids})
     return deletion.remaining[BANK_CARDS]
 
 
 def card_standing(cards: DataFrame, accounts: DataFrame, today: date) -> DataFrame:
-    """Return each card's expiry and state, whether it is ``valid``, and its number of ``accounts``."""
+    """Return each card's expiry and state, whether it is ``valid``, and its ``accounts``."""
     holders = accounts.groupBy("card_id").agg(F.count_distinct("account_id").alias("accounts"))
     cards = cards.select("card_id", "validation_date", "state", _is_valid(today).alias("valid"))
     return cards.join(holders, "card_id", "left").fillna(0, "accounts")
@@ -111,7 +112,7 @@ def delete_cards_guarded(
 def purge_expired_cards(
     spark: SparkSession, source: Source, target: str | None = None, today: date = CLOSING_DAY
 ) -> DataFrame:
-    """Delete every card that may be deleted, write the others, and return why each of them stays."""
+    """Delete every card that may be deleted, write the others, and return why each stays."""
     bank = Bank(spark, source)
     target = bank.output_folder(target)
     outcome = _outcome(F.col("valid"), F.col("accounts") > 0).alias("kept_because")

@@ -12,7 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import money_total, times_rate
-from tallyhouse.model.bank import ACTIVE, BANK_ACCOUNTS, BANK_TRANSACTIONS, BASE_CURRENCY, CLOSING_DAY
+from tallyhouse.model.bank import (
+    ACTIVE,
+    BANK_ACCOUNTS,
+    BANK_TRANSACTIONS,
+    BASE_CURRENCY,
+    CLOSING_DAY,
+)
 from tallyhouse.model.spec import MONEY
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.bank.rates import RATE_KEY, daily_rates, exact_rates, with_latest_quote
@@ -23,6 +29,8 @@ from tallyhouse.sources.snapshot import Source
 SELL, BUY = 0, 1
 DEFAULT_CURRENCY = "EUR"
 
+_OWN_RATE = ("currency_code", "to_date(created_on) AS exchange_date")
+
 
 def convert_amount(
     rows: DataFrame,
@@ -38,12 +46,14 @@ def convert_amount(
     ``currency``, ``day`` and ``action`` are columns or constants. The day defaults to today, and
     any action but ``SELL`` uses the buy rate.
     """
-    key = {"_currency": F.lit(currency), "_day": F.current_date() if day is None else F.lit(day)}
-    key["_day"] = key["_day"].cast("date")
-    quoted = lookup(rows.withColumns(key), exact_rates(rates).toDF(*key, "_sell", "_buy"), key, "left")
+    day = F.current_date() if day is None else F.lit(day).cast("date")
+    key = {"_currency": F.lit(currency), "_day": day}
+    quotes = exact_rates(rates).toDF(*key, "_sell", "_buy")
     rate = F.when(F.lit(action) == SELL, F.col("_sell")).otherwise(F.col("_buy"))
-    return quoted.select(
-        *rows.columns, rate.isNotNull().alias("rate_found"), _or_zero(amount, rate).alias("converted")
+    return lookup(rows.withColumns(key), quotes, key, "left").select(
+        *rows.columns,
+        rate.isNotNull().alias("rate_found"),
+        _or_zero(amount, rate).alias("converted"),
     )
 
 
@@ -55,8 +65,7 @@ def in_base_currency(amount: str) -> Column:
 
 def dated_amounts(transactions: DataFrame, *columns: str) -> DataFrame:
     """Return each transaction once, with its id, its amount and the key of its day's rate."""
-    day = "to_date(created_on) AS exchange_date"
-    return transactions.selectExpr("transaction_id", "amount", "currency_code", day, *columns).distinct()
+    return transactions.selectExpr("transaction_id", "amount", *_OWN_RATE, *columns).distinct()
 
 
 def at_latest_rate(transactions: DataFrame, rates: DataFrame, *columns: str) -> DataFrame:
@@ -64,7 +73,7 @@ def at_latest_rate(transactions: DataFrame, rates: DataFrame, *columns: str) ->
 
     The last quote is found once per currency and day in use, and then joined on equality.
     """
-    days = transactions.selectExpr("currency_code", "to_date(created_on) AS exchange_date")
+    days = transactions.selectExpr(*_OWN_RATE)
     quotes = materialize(with_latest_quote(days.distinct(), rates))
     quotes = quotes.where(F.col("currency_code") != BASE_CURRENCY)
     quoted = lookup(dated_amounts(transactions, *columns), quotes, RATE_KEY, "left", profile=days)
@@ -104,10 +113,10 @@ def rate_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """
     bank = Bank(spark, source)
     foreign = bank[BANK_TRANSACTIONS].where(F.col("currency_code") != BASE_CURRENCY)
-    days = dated_amounts(foreign).groupBy(*RATE_KEY)
-    days = days.agg(F.count("*").alias("transaction_count"), money_total("amount").alias("total_amount"))
-    gaps = with_latest_quote(days, daily_rates(bank)).where("rate_date IS DISTINCT FROM exchange_date")
-    return gaps.selectExpr(
+    totals = (F.count("*").alias("transaction_count"), money_total("amount").alias("total_amount"))
+    days = dated_amounts(foreign).groupBy(*RATE_KEY).agg(*totals)
+    quoted = with_latest_quote(days, daily_rates(bank))
+    return quoted.where("rate_date IS DISTINCT FROM exchange_date").selectExpr(
         "currency_code",
         "exchange_date AS gap_date",
         "transaction_count",

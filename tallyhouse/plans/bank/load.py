@@ -24,8 +24,9 @@ from tallyhouse.model.spec import Tables, TableSpec
 from tallyhouse.operators.inserts import with_defaults
 from tallyhouse.operators.integrity import accepted, rejected, screen
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.loading import load_report
 from tallyhouse.operators.numbering import assign_identity
-from tallyhouse.operators.sets import stack, sum_across
+from tallyhouse.operators.sets import stack
 from tallyhouse.parallel import for_each
 from tallyhouse.sources.bank import Bank
 from tallyhouse.sources.scratch import materialize
@@ -94,10 +95,13 @@ def bank_load(spark: SparkSession, source: Source, target: str | None = None) ->
         },
         target,
     )
-
-    counts = [_count(written[table], table, "loaded_rows") for table in BANK]
-    counts += [_count(written[kept], table, "rejected_rows") for table, kept in quarantines.items()]
-    return sum_across(counts, by=["table_name"])
+    return load_report(
+        spark,
+        {table: written[table] for table in BANK},
+        {table: written[quarantine] for table, quarantine in quarantines.items()},
+        loaded_rows="outcome = 'loaded'",
+        rejected_rows="outcome <> 'loaded'",
+    )
 
 
 def _screen_export(export: Tables) -> dict[TableSpec, DataFrame]:
@@ -108,7 +112,3 @@ def _screen_export(export: Tables) -> dict[TableSpec, DataFrame]:
     parents = {BANK_ACCOUNTS: accepted(accounts)}
     transactions = materialize(screen(export[BANK_TRANSACTIONS], BANK_TRANSACTIONS, parents))
     return {CARDS: cards, ACCOUNTS: accounts, TRANSACTIONS: transactions}
-
-
-def _count(rows: DataFrame, table: TableSpec, name: str) -> DataFrame:
-    return rows.agg(F.lit(table.name).alias("table_name"), F.count("*").alias(name))

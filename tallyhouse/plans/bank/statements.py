@@ -16,7 +16,7 @@ from tallyhouse.plans.bank.conversion import BUY, convert_amount
 from tallyhouse.plans.bank.rates import daily_rates
 from tallyhouse.sources.bank import Bank
 from tallyhouse.sources.snapshot import Source
-from tallyhouse.sources.tables import load_table, refresh_partitions
+from tallyhouse.sources.tables import refresh_partitions, scan_table
 
 _LINE_FIELDS = (
     *BANK_TRANSACTIONS.pick("transaction_id", "account_id"),
@@ -37,8 +37,9 @@ STATEMENT_LINES = TableSpec(
 def account_transactions(
     transactions: DataFrame, accounts: DataFrame, account_ids: Sequence[int] | None = None
 ) -> DataFrame:
-    """Return the transactions of the active accounts, or of the given ones, with the sender's IBAN."""
-    senders = accounts.where(F.col("state") == ACTIVE).selectExpr("account_id", "iban AS sender_iban")
+    """Return the transactions of all or some active accounts, with the sender's IBAN."""
+    active = accounts.where(F.col("state") == ACTIVE)
+    senders = active.selectExpr("account_id", "iban AS sender_iban")
     if account_ids is not None:
         chosen = F.col("account_id").isin(list(account_ids))
         transactions, senders = transactions.where(chosen), senders.where(chosen)
@@ -66,7 +67,7 @@ def account_transactions_converted(
 def account_statements(
     spark: SparkSession, source: Source, account_ids: Sequence[int] | None = None
 ) -> DataFrame:
-    """List the transactions of all active accounts, or of the given ones, in their own currencies."""
+    """List the transactions of all or some active accounts, in their own currencies."""
     bank = Bank(spark, source)
     lines = account_transactions(bank[BANK_TRANSACTIONS], bank[BANK_ACCOUNTS], account_ids)
     return lines.drop("currency_code")
@@ -103,7 +104,7 @@ def monthly_statements(spark: SparkSession, source: Source, target: str | None =
     refresh_partitions(lines, STATEMENT_LINES, target)
 
     months = (
-        load_table(spark, STATEMENT_LINES, target)
+        scan_table(spark, STATEMENT_LINES, target)
         .groupBy("account_id", "currency_code", "statement_month", "sender_iban")
         .agg(
             F.count("*").alias("line_count"),

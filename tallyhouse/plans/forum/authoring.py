@@ -5,10 +5,7 @@ Each job keeps a table of the calls that it has applied. Run on its own output,
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.model.forum import CALL_ORDER, CALLS, COMMENTS, POSTS
 from tallyhouse.model.spec import TableSpec
@@ -36,12 +33,14 @@ APPLIED_COMMENT_CALLS = TableSpec(
     key=("event_id",),
 )
 
+_LEDGERS = {POSTS: APPLIED_POST_CALLS, COMMENTS: APPLIED_COMMENT_CALLS}
+
 
 def requested_posts(calls: DataFrame) -> DataFrame:
     """Turn ``add_post`` calls that have been given an ``id`` into text posts without a flair."""
-    title = F.substring("title", 1, POSTS.field("title").max_length).alias("title")
     given = ("event_id", "id", "user_id", "community_id", "content")
-    posts = calls.select(*given, title, F.expr("'text' AS type"), F.expr("called_at AS created_at"))
+    title = f"left(title, {POSTS.field('title').max_length}) AS title"
+    posts = calls.selectExpr(*given, title, "'text' AS type", "called_at AS created_at")
     return with_defaults(posts, POSTS).select("event_id", *POSTS.columns)
 
 
@@ -54,24 +53,14 @@ def requested_comments(calls: DataFrame) -> DataFrame:
 
 def last_seqs(comments: DataFrame) -> DataFrame:
     """Return the greatest ``seq`` under each post that has comments, as ``last_seq``."""
-    return comments.groupBy("post_id").agg(F.max("seq").alias("last_seq"))
+    return comments.groupBy("post_id").max("seq").toDF("post_id", "last_seq")
 
 
 def number_comment_calls(calls: DataFrame, last_seq: DataFrame) -> DataFrame:
     """Set ``seq`` in distinct ``add_comment`` calls, continuing from each post's ``last_seq``."""
     numbered = assign_identity(calls, "seq", CALL_ORDER, within=["post_id"])
-    numbered = lookup(numbered, last_seq, "post_id", "left", profile=calls)
-    return numbered.withColumn("seq", F.expr("seq + coalesce(last_seq, 0)")).drop("last_seq")
-
-
-def new_posts(posts: DataFrame, calls: DataFrame) -> DataFrame:
-    """Return the posts that distinct, accepted calls append to ``posts``, with their event ids."""
-    return requested_posts(assign_identity(calls, "id", CALL_ORDER, next_identity(posts, POSTS)))
-
-
-def new_comments(comments: DataFrame, calls: DataFrame) -> DataFrame:
-    """Return the comments that distinct, accepted calls append, with their event ids."""
-    return requested_comments(number_comment_calls(calls, last_seqs(comments)))
+    numbered = lookup(numbered, last_seq, "post_id", "left", profile=calls).fillna(0, "last_seq")
+    return numbered.withColumn("seq", numbered.seq + numbered.last_seq).drop("last_seq")
 
 
 def add_posts(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -81,7 +70,11 @@ def add_posts(spark: SparkSession, source: Source, target: str | None = None) ->
     column's length. A call without a known author and community is set aside and uses up no id.
     """
     forum = Forum(spark, source)
-    return _append(forum, target, POSTS, APPLIED_POST_CALLS, "add_post", "community", new_posts)
+    target = forum.output_folder(target)
+    screened = _screen_open_calls(forum, POSTS, "add_post", "community")
+    first_id = next_identity(forum[POSTS], POSTS)
+    posts = requested_posts(assign_identity(accepted(screened), "id", CALL_ORDER, first_id))
+    return _append(forum, POSTS, posts, rejected(screened), target)
 
 
 def add_comments(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -91,29 +84,28 @@ def add_comments(spark: SparkSession, source: Source, target: str | None = None)
     call without a known author and post is set aside and uses up no number.
     """
     forum = Forum(spark, source)
-    return _append(forum, target, COMMENTS, APPLIED_COMMENT_CALLS, "add_comment", "post", new_comments)
+    target = forum.output_folder(target)
+    screened = _screen_open_calls(forum, COMMENTS, "add_comment", "post")
+    numbered = number_comment_calls(accepted(screened), last_seqs(forum[COMMENTS]))
+    return _append(forum, COMMENTS, requested_comments(numbered), rejected(screened), target)
+
+
+def _screen_open_calls(forum: Forum, table: TableSpec, op: str, parent: str) -> DataFrame:
+    """Check the author and the parent of the calls that no earlier run has applied."""
+    screened = screen_calls(calls_of(forum[CALLS], op), forum, "user", parent)
+    return materialize(screened.join(forum.or_empty(_LEDGERS[table]), "event_id", "left_anti"))
 
 
 def _append(
-    forum: Forum,
-    target: str | None,
-    table: TableSpec,
-    ledger: TableSpec,
-    op: str,
-    place: str,
-    make_rows: Callable[[DataFrame, DataFrame], DataFrame],
+    forum: Forum, table: TableSpec, rows: DataFrame, refused: DataFrame, target: str
 ) -> DataFrame:
-    """Screen the open calls of one kind, then write the table, its ledger and the rejected calls."""
-    target = forum.output_folder(target)
-    applied = forum.or_empty(ledger)
-    calls = calls_of(forum[CALLS], op).distinct().join(applied, "event_id", "left_anti")
-    screened = materialize(screen_calls(calls, forum, "user", place))
-    added = materialize(make_rows(forum[table], accepted(screened)))
+    """Write the table with ``rows`` added, its ledger and the refused calls; return the rows."""
+    added, ledger = materialize(rows), _LEDGERS[table]
     refresh_tables(
         {
             table: insert_rows(forum[table], added, table),
-            ledger: insert_rows(applied, added, ledger),
-            REJECTED_CALLS: rejected(screened),
+            ledger: insert_rows(forum.or_empty(ledger), added, ledger),
+            REJECTED_CALLS: refused,
         },
         target,
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ SUBJECTS = {
 }
 """What a call can name, and by which of its columns."""
 
+BAD_VOTE_VALUE = f"op = 'vote' AND value IS NOT NULL AND value NOT IN {VOTE_VALUES}"
+
 
 def calls_of(calls: DataFrame, *ops: str) -> DataFrame:
     """Keep the calls of the given kinds, redeliveries included."""
@@ -38,33 +42,32 @@ def calls_of(calls: DataFrame, *ops: str) -> DataFrame:
 
 def needed_arguments() -> dict[str, Column]:
     """Return, for each argument, the condition under which a call must have it."""
-    ops_by_argument: dict[str, list[str]] = {}
-    for op, arguments in REQUIRED_ARGUMENTS.items():
-        for argument in arguments:
-            ops_by_argument.setdefault(argument, []).append(op)
-    return {argument: F.col("op").isin(ops) for argument, ops in ops_by_argument.items()}
+    return {argument: F.expr(needed) for argument, needed in _needs().items()}
 
 
 def malformed_call() -> dict[str, Column]:
     """Return the faults that show in a call itself, by reason."""
-    missing = F.lit(False)
-    for argument, needed in needed_arguments().items():
-        missing |= needed & F.isnull(argument)
-    return {
-        "missing_argument": missing,
-        "bad_value": F.expr(f"op = 'vote' AND value NOT IN {VOTE_VALUES}"),
-    }
+    missing = (f"{needed} AND {argument} IS NULL" for argument, needed in _needs().items())
+    return {"missing_argument": F.expr(" OR ".join(missing)), "bad_value": F.expr(BAD_VOTE_VALUE)}
 
 
 def screen_calls(calls: DataFrame, forum: Tables, *subjects: str) -> DataFrame:
-    """Add a ``reason`` to each call that is malformed or names a subject that is not stored.
+    """Return each call once, with a ``reason`` if it is malformed or names an unknown subject.
 
     The reasons are ``missing_argument``, ``bad_value`` and, for example, ``unknown_user``.
     """
     faults = malformed_call()
-    marked = calls
+    marked = calls.distinct()
     for subject in subjects:
         link, known = SUBJECTS[subject], f"_has_{subject}"
         marked = flag_matches(marked, link.keys_in(forum[link.parent]), known, profile=calls)
         faults[f"unknown_{subject}"] = ~F.col(known)
     return marked.select(*calls.columns, first_that_holds(faults).alias("reason"))
+
+
+def _needs() -> dict[str, str]:
+    ops_by_argument = defaultdict(list)
+    for op, arguments in REQUIRED_ARGUMENTS.items():
+        for argument in arguments:
+            ops_by_argument[argument].append(f"'{op}'")
+    return {argument: f"op IN ({', '.join(ops)})" for argument, ops in ops_by_argument.items()}

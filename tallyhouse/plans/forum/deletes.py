@@ -1,10 +1,11 @@
-"""Deleting posts, comments, flairs, communities and users, with everything that follows from it."""
+"""Deleting posts, comments, flairs, communities and users, with all that follows from it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.values import first_that_holds
 from tallyhouse.model.forum import (
     CALLS,
     COMMENT_VOTES,
@@ -21,8 +22,9 @@ from tallyhouse.model.spec import BIGINT, TEXT, Tables, TableSpec, fields
 from tallyhouse.operators.deletes import Deletion, delete_cascade
 from tallyhouse.operators.joins import flag_matches
 from tallyhouse.operators.sets import stack, sum_across
+from tallyhouse.parallel import for_each
 from tallyhouse.plans.forum.calls import SUBJECTS, calls_of
-from tallyhouse.plans.forum.votes import VOTE_KINDS, refresh_scores
+from tallyhouse.plans.forum.votes import VOTE_KINDS, VoteKind, recount
 from tallyhouse.sources.forum import Forum, exported_name
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.snapshot import Source
@@ -51,18 +53,9 @@ def delete_requests(calls: DataFrame, *subjects: str) -> dict[TableSpec, DataFra
     }
 
 
-def remaining_with_scores(forum: Tables, deletion: Deletion) -> dict[TableSpec, DataFrame]:
-    """Return the tables that a deletion changes, with new scores for whatever loses a vote."""
-    tables = dict(deletion.remaining)
-    for kind in VOTE_KINDS:
-        if kind.votes in deletion.deleted:
-            rated = tables[kind.rated] if kind.rated in tables else forum[kind.rated]
-            lost_votes = deletion.deleted[kind.votes]
-            tables[kind.rated] = refresh_scores(rated, tables[kind.votes], [lost_votes], kind)
-    return tables
-
-
-def delete_posts_cascade(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def delete_posts_cascade(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
     """Delete the requested posts and comments with their comments and votes, and write the rest.
 
     Returns one row per deleted post, comment or vote, with its author or voter.
@@ -108,7 +101,9 @@ def delete_communities_cascade(
     return decisions.join(_losses_by_community(deletion.deleted), "community_id", "left").fillna(0)
 
 
-def delete_users_cascade(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def delete_users_cascade(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
     """Delete each requested user who wrote nothing, with their subscriptions and votes.
 
     Authors are refused and listed in ``refused_user_deletes``. Returns the posts and comments that
@@ -117,19 +112,9 @@ def delete_users_cascade(spark: SparkSession, source: Source, target: str | None
     forum = Forum(spark, source)
     target = forum.output_folder(target)
     writings = materialize(_writings_of(delete_requests(forum[CALLS], "user")[USERS], forum))
+    refresh_table(writings.where("posts + comments > 0"), REFUSED_USERS, target)
     deletable = writings.where("posts + comments = 0").select("user_id")
-    deletion = delete_cascade(forum, FORUM, {USERS: deletable})
-    refused = {REFUSED_USERS: writings.where("posts + comments > 0")}
-    written = refresh_tables(remaining_with_scores(forum, deletion) | refused, target)
-
-    rescored = stack(
-        deletion.deleted[kind.votes]
-        .groupBy(*kind.rated_key)
-        .agg(F.count("*").alias("removed_votes"))
-        .join(kind.keyed_like_votes(written[kind.rated]), kind.rated_key)
-        for kind in VOTE_KINDS
-    )
-    return rescored.select("post_id", "seq", "removed_votes", "score")
+    return _remove_users(forum, delete_cascade(forum, FORUM, {USERS: deletable}), target)
 
 
 def delete_users_restrict(
@@ -144,17 +129,32 @@ def delete_users_restrict(
     deletion = delete_cascade(forum, FORUM, delete_requests(forum[CALLS], "user"))
     blockers = refresh_table(_listing(deletion.blockers), DELETE_BLOCKERS, target)
     if blockers.isEmpty():
-        refresh_tables(remaining_with_scores(forum, deletion), target)
+        _remove_users(forum, deletion, target)
     return blockers
 
 
+def _remove_users(forum: Forum, deletion: Deletion, target: str) -> DataFrame:
+    """Write what a deletion of users leaves, and return the scores that it changes."""
+    written = refresh_tables(deletion.remaining, target)
+
+    def rescore(kind: VoteKind) -> DataFrame:
+        counts = recount(written[kind.votes], [deletion.deleted[kind.votes]], kind)
+        fresh = materialize(counts.where("changes > 0"))
+        rated = refresh_table(kind.set_scores(forum[kind.rated], fresh), kind.rated, target)
+        return kind.keyed_like_votes(rated).join(fresh.drop("score"), kind.rated_key)
+
+    rescored = stack(for_each(forum.spark, VOTE_KINDS, rescore).values())
+    return rescored.selectExpr("post_id", "seq", "changes AS removed_votes", "score")
+
+
 def _listing(rows_by_table: Tables) -> DataFrame:
     """List posts, comments and votes alike as ``table_name, post_id, seq, user_id``."""
-    labelled = stack(
-        rows.withColumnRenamed("id", "post_id").withColumn("table_name", F.lit(exported_name(table)))
+    labelled = (
+        rows.withColumn("table_name", F.lit(exported_name(table)))
         for table, rows in rows_by_table.items()
     )
-    return labelled.select(*DELETE_BLOCKERS.columns)
+    listed = stack(rows.withColumnRenamed("id", "post_id") for rows in labelled)
+    return listed.select(*DELETE_BLOCKERS.columns)
 
 
 def _decide_communities(forum: Tables, requests: Tables) -> DataFrame:
@@ -162,11 +162,12 @@ def _decide_communities(forum: Tables, requests: Tables) -> DataFrame:
     flairs_left = forum[FLAIRS].join(requests[FLAIRS].toDF("id").distinct(), "id", "left_anti")
     known = forum[COMMUNITIES].selectExpr("id AS community_id", "true AS known")
     known = known.join(flairs_left.groupBy("community_id").count(), "community_id", "left")
+    outcomes = {"blocked": F.expr("count > 0"), "deleted": F.col("known")}
     requested = requests[COMMUNITIES].where("community_id IS NOT NULL").distinct()
-    return requested.join(known, "community_id", "left").selectExpr(
+    return requested.join(known, "community_id", "left").select(
         "community_id",
-        "CASE WHEN count > 0 THEN 'blocked' WHEN known THEN 'deleted' ELSE 'unknown' END AS outcome",
-        "coalesce(count, 0) AS blocking_flairs",
+        first_that_holds(outcomes, otherwise="unknown").alias("outcome"),
+        F.expr("coalesce(count, 0) AS blocking_flairs"),
     )
 
 
@@ -192,12 +193,13 @@ def _losses_by_community(deleted: Tables) -> DataFrame:
 
 def _writings_of(user_ids: DataFrame, forum: Tables) -> DataFrame:
     """Return the numbers of ``posts`` and ``comments`` of each stored user among ``user_ids``."""
-    written = sum_across(
+    counts = sum_across(
         [
+            user_ids.selectExpr("user_id", "1 AS requests"),
+            forum[USERS].selectExpr("id AS user_id", "1 AS stored"),
             forum[POSTS].selectExpr("user_id", "1 AS posts"),
             forum[COMMENTS].selectExpr("user_id", "1 AS comments"),
         ],
         by=["user_id"],
     )
-    users = forum[USERS].selectExpr("id AS user_id").join(user_ids.distinct(), "user_id", "left_semi")
-    return users.join(written, "user_id", "left").fillna(0)
+    return counts.where("requests > 0 AND stored > 0").select(*REFUSED_USERS.columns)

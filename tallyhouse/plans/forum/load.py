@@ -3,34 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.model.forum import FORUM
-from tallyhouse.operators.loading import load_checked
-from tallyhouse.operators.sets import sum_across
+from tallyhouse.operators.loading import load_checked, load_report
 from tallyhouse.sources.forum import Forum
 from tallyhouse.sources.snapshot import Source
 
-# The columns of the load's report. A null in a required column lies outside its domain as well.
-_REJECTION_COUNTS = (
-    "count_if(reason IN ('missing_value', 'bad_domain')) AS bad_domain_rows",
-    "count_if(reason = 'duplicate') AS duplicate_rows",
-    "count_if(reason = 'orphan') AS orphan_rows",
-)
-
 
 def forum_load(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the export into the eight forum tables, setting aside the rows that break a rule.
 
     Parents load first, so the descendants of a rejected row are rejected as orphans and the written
     tables are consistent. Rejected rows go to ``<table>_rejected`` with their reason. Returns, per
-    table, how many rows were read, loaded and rejected under each rule.
+    table, how many rows were read, loaded and rejected under each rule; a null in a required column
+    counts as lying outside its domain.
     """
     export = Forum(spark, source)
-    loaded, rejected = load_checked(spark, export, FORUM, export.output_folder(target))
-    counts = []
-    for table in FORUM:
-        name, read = F.lit(table.name).alias("table_name"), F.expr("count(*) AS read_rows")
-        counts.append(loaded[table].agg(name, read, F.expr("count(*) AS loaded_rows")))
-        counts.append(rejected[table].agg(name, read, *map(F.expr, _REJECTION_COUNTS)))
-    return sum_across(counts, by=["table_name"])
+    loaded, set_aside = load_checked(spark, export, FORUM, export.output_folder(target))
+    return load_report(
+        spark,
+        loaded,
+        set_aside,
+        read_rows="outcome IS NOT NULL",
+        loaded_rows="outcome = 'loaded'",
+        bad_domain_rows="outcome IN ('missing_value', 'bad_domain')",
+        duplicate_rows="outcome = 'duplicate'",
+        orphan_rows="outcome = 'orphan'",
+    )

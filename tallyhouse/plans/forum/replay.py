@@ -1,20 +1,12 @@
 """Replaying a log of all kinds of call as if they had run one after the other.
 
-No call is executed on its own. The calls are numbered as steps, and every user, community, flair,
-post and comment gets a lifetime: the step at which it is ``born`` (0 if it is stored) and the step
-at which it ``died``. A call is accepted if all that it names is alive at its step, and the accepted
-calls are then applied in bulk.
-
-Lifetimes mostly follow from parent to child. The one loop runs through users: a user can be deleted
-only while they own nothing, but what is added, and under which id, depends on who is still alive.
-Causes precede their effects, so recomputing the users' lifetimes until they stop changing gives the
-one-by-one result. That usually takes two passes.
+No call is executed on its own. The :mod:`~tallyhouse.plans.forum.lifetimes` of all rows decide
+which calls succeed, and those are then applied in bulk.
 """
 
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +16,6 @@ from tallyhouse.model.forum import (
     CALL_ORDER,
     CALLS,
     COMMENTS,
-    COMMUNITIES,
-    FLAIRS,
     FORUM,
     POSTS,
     REQUIRED_ARGUMENTS,
@@ -34,44 +24,48 @@ from tallyhouse.model.forum import (
 )
 from tallyhouse.model.spec import TEXT, Field, Tables, TableSpec
 from tallyhouse.operators.deletes import delete_cascade
-from tallyhouse.operators.inserts import insert_rows, next_identity
+from tallyhouse.operators.inserts import insert_rows
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.numbering import assign_identity, running_total
+from tallyhouse.operators.numbering import assign_identity
 from tallyhouse.operators.sets import stack
-from tallyhouse.plans.forum.authoring import (
-    last_seqs,
-    number_comment_calls,
-    requested_comments,
-    requested_posts,
-)
+from tallyhouse.parallel import for_each
+from tallyhouse.plans.forum.authoring import requested_comments, requested_posts
 from tallyhouse.plans.forum.calls import SUBJECTS, calls_of, malformed_call, needed_arguments
 from tallyhouse.plans.forum.deletes import delete_requests
-from tallyhouse.plans.forum.votes import VOTE_KINDS, merge_votes, refresh_scores, vote_changes
+from tallyhouse.plans.forum.lifetimes import lifetimes, with_end_of
+from tallyhouse.plans.forum.votes import (
+    VOTE_KINDS,
+    VoteKind,
+    merge_votes,
+    refresh_scores,
+    vote_changes,
+)
 from tallyhouse.sources.forum import Forum
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.snapshot import Source
-from tallyhouse.sources.tables import refresh_tables
+from tallyhouse.sources.tables import refresh_table, refresh_tables
 
 CALL_JOURNAL = TableSpec(
     "call_journal",
     "Every replayed call with its outcome; an added post or comment shows the key that it got.",
-    (*CALLS.pick("event_id", "op", "called_at"), Field("outcome", TEXT), *CALLS.pick("post_id", "seq")),
+    (
+        *CALLS.pick("event_id", "op", "called_at"),
+        Field("outcome", TEXT),
+        *CALLS.pick("post_id", "seq"),
+    ),
     key=("event_id",),
 )
 
-_NEVER = 2**63 - 1
-_STORED = ("0L AS born", f"{_NEVER} AS died")
-
 
 def decide_calls(forum: Tables, calls: DataFrame) -> DataFrame:
-    """Add the ``step`` and ``outcome`` of each distinct call, and the keys of the rows that it adds.
+    """Add the ``step`` and ``outcome`` of each distinct call, and the key of a row that it adds.
 
     The outcome is ``accepted``, ``unknown_op``, ``missing_argument``, ``bad_value``,
     ``unknown_<subject>`` for something that doesn't exist at that step, or ``blocked`` for deleting
     an author or a community that still has flairs.
     """
     steps = materialize(assign_identity(calls, "step", CALL_ORDER))
-    lives = _lifetimes(forum, steps)
+    lives = lifetimes(forum, steps)
 
     needs = needed_arguments()
     on_comment = F.expr("op = 'delete_comment' OR op IN ('vote', 'unvote') AND seq IS NOT NULL")
@@ -85,7 +79,7 @@ def decide_calls(forum: Tables, calls: DataFrame) -> DataFrame:
     faults = {"unknown_op": ~F.col("op").isin(*REQUIRED_ARGUMENTS), **malformed_call()}
     marked = steps
     for subject, is_named in names.items():
-        marked = _with_end_of(subject, marked, lives[subject], profile=steps)
+        marked = with_end_of(subject, marked, lives[subject], profile=steps)
         faults[f"unknown_{subject}"] = is_named & F.isnull(f"{subject}_end")
     faults["blocked"] = F.expr(
         "op = 'delete_user' AND user_end > step OR op = 'delete_community' AND community_end > step"
@@ -115,20 +109,21 @@ def apply_calls(forum: Tables, calls: DataFrame, target: str) -> None:
         SUBSCRIPTIONS: _replay_subscriptions(forum[SUBSCRIPTIONS], calls),
     }
     for kind in VOTE_KINDS:
-        changes = vote_changes(kind.calls_in(calls), kind.votes.key)
-        grown[kind.votes] = merge_votes(forum[kind.votes], changes)
+        changes = vote_changes(kind.calls_in(calls), kind.votes)
+        grown[kind.votes] = merge_votes(forum[kind.votes], changes, kind.votes)
 
     requests = delete_requests(calls, *SUBJECTS)
     tables = delete_cascade(ChainMap(grown, forum), FORUM, requests).remaining
     unscored = {kind: tables.pop(kind.rated) for kind in VOTE_KINDS}
     written = refresh_tables(tables, target)
 
-    scored = {}
-    for kind, rated in unscored.items():
+    def write_scored(kind: VoteKind) -> None:
         lost_votes = lookup(forum[kind.votes], requests[USERS], "user_id", "left_semi")
         changed = [kind.calls_in(calls), lost_votes]
-        scored[kind.rated] = refresh_scores(rated, written[kind.votes], changed, kind)
-    refresh_tables(scored, target)
+        scored = refresh_scores(unscored[kind], written[kind.votes], changed, kind)
+        refresh_table(scored, kind.rated, target)
+
+    for_each(calls.sparkSession, VOTE_KINDS, write_scored)
 
 
 def forum_replay_calls(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -141,101 +136,18 @@ def forum_replay_calls(spark: SparkSession, source: Source, target: str | None =
     forum = Forum(spark, source)
     target = forum.output_folder(target)
     journal = forum.or_empty(CALL_JOURNAL)
-    calls = forum[CALLS].distinct().join(journal, "event_id", "left_anti")
-    decided = materialize(decide_calls(forum, materialize(calls)))
+    calls = materialize(forum[CALLS].distinct().join(journal, "event_id", "left_anti"))
+    decided = materialize(decide_calls(forum, calls))
     apply_calls(forum, decided.where("outcome = 'accepted'"), target)
-    journal = insert_rows(journal, decided, CALL_JOURNAL)
-    return refresh_tables({CALL_JOURNAL: journal}, target)[CALL_JOURNAL]
-
-
-def _lifetimes(forum: Tables, steps: DataFrame) -> Mapping[str, DataFrame]:
-    """Return, per subject, its rows' keys with the steps at which they were ``born`` and ``died``."""
-    flairs = forum[FLAIRS].selectExpr("id AS flair_id", "community_id", *_STORED)
-    flairs = _ended_by_deletes("flair", flairs, steps)
-    last_flair = flairs.groupBy("community_id").agg(F.max("died").alias("unblocked"))
-    communities = forum[COMMUNITIES].selectExpr("id AS community_id", *_STORED)
-    communities = communities.join(last_flair, "community_id", "left").fillna(0, "unblocked")
-    communities = materialize(_ended_by_deletes("community", communities, steps, "unblocked"))
-
-    stored_posts = forum[POSTS].selectExpr("id AS post_id", "user_id", "community_id", "0L AS step")
-    stored_posts = _with_end_of("community", stored_posts, communities)
-    stored_comments = forum[COMMENTS].selectExpr("post_id", "seq", "user_id", "0L AS step")
-    first_post_id, last_seq = next_identity(forum[POSTS], POSTS), last_seqs(forum[COMMENTS])
-    members = forum[USERS].selectExpr("id AS user_id", "0L AS born")
-    leaving = lookup(calls_of(steps, "delete_user"), members, "user_id", "left_semi")
-    deaths = members.selectExpr("user_id", "born AS died").limit(0)
-
-    while True:
-        users = members.join(deaths, "user_id", "left").fillna(_NEVER, "died")
-
-        new = _accepted_additions(steps, "add_post", {"user": users, "community": communities})
-        new = assign_identity(new, "post_id", ["step"], first_post_id)
-        posts = _lives_under("community", stored_posts, new, ["post_id"])
-        posts = materialize(_ended_by_deletes("post", posts, steps))
-
-        new = _accepted_additions(steps, "add_comment", {"user": users, "post": posts})
-        new = number_comment_calls(new, last_seq)
-        stored = _with_end_of("post", stored_comments, posts.withColumn("born", F.lit(0)))
-        comments = _lives_under("post", stored, new, ["post_id", "seq"])
-        comments = materialize(_ended_by_deletes("comment", comments, steps))
-
-        assumed, deaths = deaths, materialize(_user_deaths(leaving, stack([posts, comments])))
-        if stack([assumed, deaths]).groupBy(*deaths.columns).count().where("count = 1").isEmpty():
-            return dict(user=users, community=communities, flair=flairs, post=posts, comment=comments)
-
-
-def _with_end_of(
-    subject: str, rows: DataFrame, lives: DataFrame, profile: DataFrame | None = None
-) -> DataFrame:
-    """Add ``<subject>_end``: when the row's subject dies, or null unless it is alive at its step."""
-    key = SUBJECTS[subject].columns
-    found = lookup(rows, lives.select(*key, "born", "died"), key, "left", profile)
-    end = F.expr(f"if(step BETWEEN born AND died, died, NULL) AS {subject}_end")
-    return found.select(*rows.columns, end)
-
-
-def _ended_by_deletes(
-    subject: str, lives: DataFrame, steps: DataFrame, deletable_after: str = "born"
-) -> DataFrame:
-    """End each life at its first delete call that can succeed, unless a cascade comes earlier."""
-    key = list(SUBJECTS[subject].columns)
-    deletes = calls_of(steps, f"delete_{subject}").select(*key, "step")
-    deletes = lookup(deletes, lives.select(*key, deletable_after), key)
-    first = deletes.where(f"step > {deletable_after}").groupBy(*key).agg(F.min("step").alias("step"))
-    return lives.join(first, key, "left").withColumn("died", F.least("died", "step")).drop("step")
-
-
-def _accepted_additions(steps: DataFrame, op: str, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Return the calls of one kind whose parents are all alive at their step."""
-    calls = calls_of(steps, op).select("step", *CALL_ORDER, *REQUIRED_ARGUMENTS[op])
-    possible = calls
-    for subject, lives in parents.items():
-        possible = _with_end_of(subject, possible, lives, calls).where(F.isnotnull(f"{subject}_end"))
-    return materialize(possible)
-
-
-def _lives_under(parent: str, stored: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
-    """Let stored and new rows live from their step until their parent dies."""
-    died = f"coalesce({parent}_end, {_NEVER}) AS died"
-    return stack([stored, new]).selectExpr(*key, "user_id", "step AS born", died)
-
-
-def _user_deaths(deletes: DataFrame, writings: DataFrame) -> DataFrame:
-    """Return the step of each user's first delete call that finds them without a post or comment."""
-    owned = lookup(writings, deletes.select("user_id").distinct(), "user_id", "left_semi")
-    changes = owned.selectExpr("user_id", "stack(2, born, 1, died, -1) AS (step, change)")
-    changes = changes.groupBy("user_id", "step").agg(F.sum("change").alias("change"))
-    attempts = deletes.selectExpr("user_id", "step", "0L AS change", "true AS attempt")
-    timeline = materialize(stack([changes, attempts]))
-    timeline = running_total(timeline, "owns", F.col("change"), ["step"], within=["user_id"])
-    return timeline.where("attempt AND owns = 0").groupBy("user_id").agg(F.min("step").alias("died"))
+    return refresh_table(insert_rows(journal, decided, CALL_JOURNAL), CALL_JOURNAL, target)
 
 
 def _replay_subscriptions(subscriptions: DataFrame, calls: DataFrame) -> DataFrame:
     """Keep, for each pair, the stored row or the first subscribe after its last unsubscribe."""
     pair = list(SUBSCRIPTIONS.key)
     stored = subscriptions.selectExpr(*pair, "since", "0L AS step")
-    begun = stack([stored, calls_of(calls, "subscribe").selectExpr(*pair, "called_at AS since", "step")])
+    called = calls_of(calls, "subscribe").selectExpr(*pair, "called_at AS since", "step")
     ended = calls_of(calls, "unsubscribe").groupBy(*pair).agg(F.max("step").alias("ended"))
-    standing = lookup(begun, ended, pair, "left").where("ended IS NULL OR step > ended")
+    begun = lookup(stack([stored, called]), ended, pair, "left")
+    standing = begun.where("ended IS NULL OR step > ended")
     return standing.groupBy(*pair).agg(F.min_by("since", "step").alias("since"))

@@ -58,19 +58,16 @@ def avg_post_score(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def score_drift_repair(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Write posts and comments with scores recomputed from the votes; return those that were wrong.
+    """Write posts and comments with scores recomputed from the votes; return the wrong ones.
 
     Casting votes refreshes only the scores that it touches, so a stale one otherwise stays stale.
     In the result a post has a null ``seq``.
     """
     forum = Forum(spark, source)
     target = forum.output_folder(target)
-    compared = stack(
-        with_true_scores(forum, kind).selectExpr(*kind.rated_key, "score AS stored_score", "true_score")
-        for kind in VOTE_KINDS
-    )
-    drift = compared.where("stored_score IS DISTINCT FROM true_score")
-    drift = materialize(drift.select("post_id", "seq", "stored_score", "true_score"))
+    compared = stack(with_true_scores(forum, kind) for kind in VOTE_KINDS)
+    drift = compared.where("score IS DISTINCT FROM true_score")
+    drift = materialize(drift.selectExpr("post_id", "seq", "score AS stored_score", "true_score"))
     refresh_tables(
         {
             kind.rated: kind.set_scores(forum[kind.rated], kind.share_of(drift), "true_score")

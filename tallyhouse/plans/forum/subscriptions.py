@@ -32,7 +32,9 @@ def subscription_changes(subscriptions: DataFrame, calls: DataFrame) -> DataFram
     )
 
 
-def merge_subscriptions(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def merge_subscriptions(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
     """Apply the subscription calls, and write the subscriptions and each community's new count.
 
     Calls without a known user and community are set aside. Returns, per community, how many
@@ -40,7 +42,7 @@ def merge_subscriptions(spark: SparkSession, source: Source, target: str | None
     """
     forum = Forum(spark, source)
     target = forum.output_folder(target)
-    calls = calls_of(forum[CALLS], "subscribe", "unsubscribe").distinct()
+    calls = calls_of(forum[CALLS], "subscribe", "unsubscribe")
     screened = materialize(screen_calls(calls, forum, "user", "community"))
     pairs = materialize(subscription_changes(forum[SUBSCRIPTIONS], accepted(screened)))
 

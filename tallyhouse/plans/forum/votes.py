@@ -1,8 +1,8 @@
 """Merging vote calls into the stored votes, and keeping scores in step with them.
 
 A member has one vote on a post or comment, and the last write wins. Calls are ordered by their own
-time and id, not by arrival, so late and redelivered calls do no harm. A stored vote beats only calls
-that are strictly older.
+time and id, not by arrival, so late and redelivered calls do no harm. A stored vote beats only
+calls that are strictly older.
 """
 
 from __future__ import annotations
@@ -17,15 +17,23 @@ from tallyhouse.functions.values import total
 from tallyhouse.model.forum import CALLS, COMMENT_VOTES, POST_VOTES, VOTES
 from tallyhouse.model.spec import TableSpec
 from tallyhouse.operators.integrity import accepted, rejected
-from tallyhouse.operators.sets import latest_per_key, stack
-from tallyhouse.plans.forum.calls import REJECTED_CALLS, SUBJECTS, calls_of, screen_calls
+from tallyhouse.operators.sets import latest_per_key, sum_across
+from tallyhouse.plans.forum.calls import (
+    BAD_VOTE_VALUE,
+    REJECTED_CALLS,
+    SUBJECTS,
+    calls_of,
+    screen_calls,
+)
 from tallyhouse.sources.forum import Forum
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.snapshot import Source
 from tallyhouse.sources.tables import refresh_table, refresh_tables
 
 WRITE_ORDER = ("voted_at", "event_id")
-"""The order of the versions of one vote. A stored vote has a null event id and so loses a tie."""
+"""The order of the changes to one vote."""
+
+_CHANGE_WINS = "(change.voted_at >= coalesce(stored.voted_at, change.voted_at))"
 
 
 @dataclass(frozen=True)
@@ -69,36 +77,40 @@ ON_COMMENTS = VoteKind("comment", COMMENT_VOTES)
 VOTE_KINDS = (ON_POSTS, ON_COMMENTS)
 
 
-def vote_changes(calls: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Turn the well-formed vote calls into ``key, voted_at, event_id, value, withdrawn``."""
-    well_formed = accepted(screen_calls(calls_of(calls, "vote", "unvote"), forum={}))
+def vote_changes(calls: DataFrame, table: TableSpec) -> DataFrame:
+    """Turn the well-formed vote calls into changes to a table of votes.
+
+    A change has the table's key, ``voted_at``, ``event_id``, ``value`` and ``withdrawn``.
+    """
+    well_formed = calls_of(calls, "vote", "unvote").where(
+        f"user_id IS NOT NULL AND post_id IS NOT NULL AND NOT ({BAD_VOTE_VALUE})"
+    )
     return well_formed.selectExpr(
-        *key, "called_at AS voted_at", "event_id", "value", "op = 'unvote' AS withdrawn"
+        *table.key, "called_at AS voted_at", "event_id", "value", "op = 'unvote' AS withdrawn"
     )
 
 
-def as_changes(votes: DataFrame) -> DataFrame:
-    """Give stored votes the columns of :func:`vote_changes`."""
-    return votes.selectExpr("*", "CAST(NULL AS BIGINT) AS event_id", "false AS withdrawn")
+def merge_votes(votes: DataFrame, changes: DataFrame, table: TableSpec) -> DataFrame:
+    """Return the votes after the changes. Both sides are joined on a key that is unique in each."""
+    standing = _contests(votes, changes, table, "full").where(
+        f"({_CHANGE_WINS} AND change.withdrawn) IS NOT TRUE"
+    )
+    return standing.selectExpr(
+        *(f"if({_CHANGE_WINS}, change.{name}, stored.{name}) AS {name}" for name in table.columns)
+    )
 
 
-def merge_votes(votes: DataFrame, changes: DataFrame) -> DataFrame:
-    """Return the votes after the changes, in a single shuffle."""
-    latest = latest_per_key(as_changes(votes).unionByName(changes), _key_of(votes), WRITE_ORDER)
-    return latest.where("NOT withdrawn").select(*votes.columns)
+def vote_moves(votes: DataFrame, changes: DataFrame, table: TableSpec) -> DataFrame:
+    """Return the stored votes that the changes remove and the new ones, told apart by ``added``."""
 
+    def side(origin: str, added: bool) -> str:
+        vote = ", ".join(f"{origin}.{name}" for name in table.columns)
+        return f"struct({vote}, {added} AS added)"
 
-def winning_changes(votes: DataFrame, changes: DataFrame) -> DataFrame:
-    """Return the changes that take effect, each with the vote that it replaces.
-
-    ``was_stored`` tells whether there is such a vote; ``stored_value`` and ``stored_at`` describe it.
-    """
-    key = _key_of(votes)
-    stored = votes.selectExpr(
-        *key, "true AS was_stored", "value AS stored_value", "voted_at AS stored_at"
-    )
-    contest = latest_per_key(changes, key, WRITE_ORDER).join(stored, key, "left")
-    return contest.where("stored_at IS NULL OR stored_at <= voted_at").fillna({"was_stored": False})
+    removed = f"if(stored.user_id IS NULL, NULL, {side('stored', False)})"
+    added = f"if(change.withdrawn, NULL, {side('change', True)})"
+    winners = _contests(votes, changes, table, "right").where(_CHANGE_WINS)
+    return winners.selectExpr(f"inline(array({removed}, {added}))").where("added IS NOT NULL")
 
 
 def tally(votes: DataFrame, kind: VoteKind) -> DataFrame:
@@ -108,17 +120,23 @@ def tally(votes: DataFrame, kind: VoteKind) -> DataFrame:
     )
 
 
+def recount(votes: DataFrame, changed: Sequence[DataFrame], kind: VoteKind) -> DataFrame:
+    """Do as :func:`tally`, and count the rows of ``changed`` that name each key as ``changes``."""
+    key = kind.rated_key
+    changes = [rows.selectExpr(*key, "1 AS changes") for rows in changed]
+    return sum_across([votes.selectExpr(*key, "value AS score", "1 AS vote_count"), *changes], key)
+
+
 def refresh_scores(
     rated: DataFrame, votes: DataFrame, changed: Sequence[DataFrame], kind: VoteKind
 ) -> DataFrame:
     """Recompute the scores of the posts or comments that any of the ``changed`` frames names.
 
     Such a row's score becomes the sum of all its ``votes``, or 0. Any other row keeps its stored
-    score, even a stale one.
+    score, even a stale one. The new scores are stored first, so that a few of them are broadcast
+    and the wide rows are not shuffled.
     """
-    key = kind.rated_key
-    touched = stack(rows.select(*key) for rows in changed).distinct()
-    return kind.set_scores(rated, touched.join(tally(votes, kind), key, "left").fillna(0, "score"))
+    return kind.set_scores(rated, materialize(recount(votes, changed, kind).where("changes > 0")))
 
 
 def upsert_votes(spark: SparkSession, source: Source) -> DataFrame:
@@ -127,7 +145,7 @@ def upsert_votes(spark: SparkSession, source: Source) -> DataFrame:
     Covers posts and comments alike, and doesn't check that the voter or the rated row exists.
     """
     forum = Forum(spark, source)
-    return merge_votes(forum[VOTES], vote_changes(forum[CALLS], VOTES.key))
+    return merge_votes(forum[VOTES], vote_changes(forum[CALLS], VOTES), VOTES)
 
 
 def cast_post_votes(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -150,22 +168,26 @@ def cast_comment_votes(spark: SparkSession, source: Source, target: str | None =
 
 def _cast_votes(forum: Forum, target: str | None, kind: VoteKind) -> DataFrame:
     target, key = forum.output_folder(target), kind.rated_key
-    calls = kind.calls_in(forum[CALLS]).distinct()
-    screened = materialize(screen_calls(calls, forum, "user", kind.subject))
-    changes = vote_changes(accepted(screened), kind.votes.key)
-
-    merged = {kind.votes: merge_votes(forum[kind.votes], changes), REJECTED_CALLS: rejected(screened)}
-    votes = refresh_tables(merged, target)[kind.votes]
-    rated = refresh_table(refresh_scores(forum[kind.rated], votes, [changes], kind), kind.rated, target)
+    screened = materialize(screen_calls(kind.calls_in(forum[CALLS]), forum, "user", kind.subject))
+    changes = vote_changes(accepted(screened), kind.votes)
+    merged = merge_votes(forum[kind.votes], changes, kind.votes)
+    written = refresh_tables({kind.votes: merged, REJECTED_CALLS: rejected(screened)}, target)
 
+    counts = materialize(recount(written[kind.votes], [changes], kind))
+    rated = kind.set_scores(forum[kind.rated], counts.where("changes > 0"))
     return (
-        kind.keyed_like_votes(rated)
-        .join(changes.selectExpr(*key, "true AS touched").distinct(), key, "left")
-        .join(tally(votes, kind).drop("score"), key, "left")
-        .fillna({"touched": False, "vote_count": 0})
-        .select(*key, "touched", "score", "vote_count")
+        kind.keyed_like_votes(refresh_table(rated, kind.rated, target))
+        .join(counts.drop("score"), key, "left")
+        .fillna(0, ["changes", "vote_count"])
+        .selectExpr(*key, "changes > 0 AS touched", "score", "vote_count")
     )
 
 
-def _key_of(votes: DataFrame) -> list[str]:
-    return [name for name in VOTES.key if name in votes.columns]
+def _contests(votes: DataFrame, changes: DataFrame, table: TableSpec, how: str) -> DataFrame:
+    """Pair each ``stored`` vote with the last ``change`` to it."""
+    same = (
+        f"stored.{field.name} {'=' if field.required else '<=>'} change.{field.name}"
+        for field in table.pick(*table.key)
+    )
+    latest = latest_per_key(changes, table.key, WRITE_ORDER)
+    return votes.alias("stored").join(latest.alias("change"), F.expr(" AND ".join(same)), how)

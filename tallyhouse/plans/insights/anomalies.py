@@ -1,23 +1,24 @@
 """Scoring transactions by how far they stray from their account's habits.
 
 Each trait gets a surprise: the negative logarithm of how likely it is, given the account's other
-transactions. Leaving the transaction itself out keeps a one-off from vouching for itself. An account
-with little history is measured mostly against the bank as a whole.
+transactions. Leaving the transaction itself out keeps a one-off from vouching for itself. An
+account with little history is measured mostly against the bank as a whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import folded
 from tallyhouse.functions.values import first_that_holds
 from tallyhouse.model.bank import ACTIVE, BANK_ACCOUNTS, BANK_TRANSACTIONS
 from tallyhouse.operators.joins import flag_matches, lookup
+from tallyhouse.parallel import for_each
 from tallyhouse.plans.bank.conversion import at_latest_rate
 from tallyhouse.plans.bank.rates import daily_rates
 from tallyhouse.sources.bank import Bank
-from tallyhouse.sources.scratch import materialize_measuring
+from tallyhouse.sources.scratch import materialize, materialize_measuring
 from tallyhouse.sources.snapshot import Source
 
 PRIOR_TRANSACTIONS = 5.0
@@ -29,68 +30,92 @@ TAIL_FREEDOM = 8.0
 HOURS_PER_PERIOD = 4
 
 _HABITS = ("currency", "time", "receiver")
+_ROUTINE = ("payer", "currency", "time")
 
 
-def score_transactions(transactions: DataFrame, rates: DataFrame) -> DataFrame:
+def score_transactions(transactions: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
     """Return each distinct transaction's four surprises, their sum and the ``main_reason``.
 
-    Amounts are compared in BGN, and one that can't be valued causes no surprise. A missing currency,
-    time or receiver is a value of its own. Transactions without an account share one history.
+    Amounts are compared in BGN, and one that can't be valued causes no surprise. A missing
+    currency, time or receiver is a value of its own, and so is a missing account.
     """
-    traits = at_latest_rate(transactions, rates, "account_id", "created_on", "receiver_iban").select(
+    overall = F.expr("struct(count(*) AS total, avg(size) AS mean, var_pop(size) AS variance)")
+    traits, bank = materialize_measuring(_traits(transactions, rates), overall)
+
+    def count_bank_wide(habit: str) -> DataFrame:
+        return materialize(traits.groupBy(habit).agg(F.count("*").alias(f"common_{habit}")))
+
+    common = for_each(traits.sparkSession, _HABITS, count_bank_wide)
+    active = accounts.where(F.col("state") == ACTIVE).select(_payer()).distinct()
+    routines = flag_matches(_routines(traits), active, "account_active", profile=traits)
+    routines = lookup(lookup(routines, common["currency"], "currency"), common["time"], "time")
+    receivers = traits.groupBy("payer", "receiver").agg(F.count("*").alias("own_receiver"))
+    receivers = lookup(receivers, common["receiver"], "receiver", profile=traits)
+    known = lookup(traits, receivers, ["payer", "receiver"])
+    known = lookup(known, routines, _ROUTINE, profile=traits)
+
+    surprises = {"amount": _amount_surprise(bank.mean or 0.0, bank.variance or 1.0)}
+    surprises |= {habit: _habit_surprise(habit, max(bank.total, 1)) for habit in _HABITS}
+    scored = known.withColumns({f"{trait}_surprise": value for trait, value in surprises.items()})
+    columns = {trait: F.col(f"{trait}_surprise") for trait in surprises}
+    greatest = F.greatest(*columns.values())
+    reason = first_that_holds({trait: value == greatest for trait, value in columns.items()})
+    return scored.select(
         "transaction_id",
         "account_id",
         "amount_bgn",
-        F.xxhash64("account_id").alias("payer"),
-        F.expr("signum(amount_bgn) * log1p(abs(amount_bgn)) AS size"),
+        *columns.values(),
+        sum(columns.values()).alias("unusualness"),
+        reason.alias("main_reason"),
+        "account_active",
+    )
+
+
+def unusual_transactions(spark: SparkSession, source: Source) -> DataFrame:
+    """Score every transaction by how unusual its amount, currency, time and receiver are.
+
+    Work through the result by descending ``unusualness``. ``main_reason`` names the strangest
+    trait, and ``account_active`` is false for a closed, frozen or unknown account.
+    """
+    bank = Bank(spark, source)
+    return score_transactions(bank[BANK_TRANSACTIONS], bank[BANK_ACCOUNTS], daily_rates(bank))
+
+
+def _payer() -> Column:
+    return F.xxhash64("account_id").alias("payer")
+
+
+def _traits(transactions: DataFrame, rates: DataFrame) -> DataFrame:
+    """Describe each transaction by hashes, which are narrow and, unlike nulls, can be joined on."""
+    return at_latest_rate(transactions, rates, "account_id", "created_on", "receiver_iban").select(
+        "transaction_id",
+        "account_id",
+        "amount_bgn",
+        _payer(),
+        F.expr("signum(double(amount_bgn)) * log1p(abs(double(amount_bgn))) AS size"),
         F.xxhash64("currency_code").alias("currency"),
-        F.xxhash64(F.floor(F.hour("created_on") / HOURS_PER_PERIOD)).alias("time"),
+        F.expr(f"coalesce(hour(created_on) div {HOURS_PER_PERIOD}, -1) AS time"),
         F.xxhash64(folded("receiver_iban")).alias("receiver"),
     )
-    overall = F.expr("struct(count(*) AS count, avg(size) AS mean, var_pop(size) AS variance)")
-    traits, bank = materialize_measuring(traits, overall)
 
-    histories = traits.groupBy("payer").agg(
+
+def _routines(traits: DataFrame) -> DataFrame:
+    """Return a payer's history once per currency and time of day that they use: a few rows each."""
+    cells = traits.groupBy(*_ROUTINE).agg(
         F.expr("count(*) AS history"),
         F.expr("count(size) AS sizes"),
         F.expr("sum(size) AS size_sum"),
         F.expr("sum(size * size) AS size_squares"),
     )
-    scored = lookup(traits, histories, "payer").withColumn(
-        "amount_surprise", _amount_surprise(bank["mean"] or 0.0, bank["variance"] or 1.0)
-    )
-    for habit in _HABITS:
-        own = traits.groupBy("payer", habit).agg(F.count("*").alias("own"))
-        common = traits.groupBy(habit).agg(F.count("*").alias("common"))
-        scored = lookup(scored, own, ["payer", habit], profile=traits)
-        scored = lookup(scored, common, habit, profile=traits)
-        scored = scored.withColumn(f"{habit}_surprise", _habit_surprise(max(bank["count"], 1)))
-        scored = scored.drop("own", "common")
-
-    surprises = {trait: F.col(f"{trait}_surprise") for trait in ("amount", *_HABITS)}
-    greatest = F.greatest(*surprises.values())
-    reason = first_that_holds({trait: value == greatest for trait, value in surprises.items()})
-    return scored.select(
-        "transaction_id",
-        "account_id",
-        "amount_bgn",
-        *surprises.values(),
-        sum(surprises.values()).alias("unusualness"),
-        reason.alias("main_reason"),
-    )
-
 
-def unusual_transactions(spark: SparkSession, source: Source) -> DataFrame:
-    """Score every transaction by how unusual its amount, currency, time and receiver are.
+    def of_payer(measure: str, *same: str) -> Column:
+        return F.sum(measure).over(Window.partitionBy("payer", *same))
 
-    Work through the result by descending ``unusualness``. ``main_reason`` names the strangest trait,
-    and ``account_active`` is false for a closed, frozen or unknown account.
-    """
-    bank = Bank(spark, source)
-    transactions = bank[BANK_TRANSACTIONS]
-    active = bank[BANK_ACCOUNTS].where(F.col("state") == ACTIVE).select("account_id").distinct()
-    scored = score_transactions(transactions, daily_rates(bank))
-    return flag_matches(scored, active, "account_active", profile=transactions)
+    return cells.repartition("payer").select(
+        *_ROUTINE,
+        *(of_payer(measure).alias(measure) for measure in cells.columns[len(_ROUTINE) :]),
+        *(of_payer("history", habit).alias(f"own_{habit}") for habit in ("currency", "time")),
+    )
 
 
 def _amount_surprise(bank_mean: float, bank_variance: float) -> Column:
@@ -104,7 +129,7 @@ def _amount_surprise(bank_mean: float, bank_variance: float) -> Column:
     return F.coalesce((TAIL_FREEDOM + 1) / 2 * F.log1p(distance / TAIL_FREEDOM), F.lit(0.0))
 
 
-def _habit_surprise(bank_transactions: int) -> Column:
+def _habit_surprise(habit: str, bank_transactions: int) -> Column:
     """Compare a value with how often the account's other transactions, and the bank's, have it."""
-    prior = PRIOR_TRANSACTIONS * F.col("common") / bank_transactions
-    return F.log((F.col("history") - 1 + PRIOR_TRANSACTIONS) / (F.col("own") - 1 + prior))
+    prior = PRIOR_TRANSACTIONS * F.col(f"common_{habit}") / bank_transactions
+    return F.log((F.col("history") - 1 + PRIOR_TRANSACTIONS) / (F.col(f"own_{habit}") - 1 + prior))

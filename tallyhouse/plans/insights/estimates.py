@@ -31,7 +31,7 @@ _EXACT_AS_DOUBLE = 1e11
 def amount_percentiles(amounts: DataFrame, group: list[str]) -> DataFrame:
     """Return each group's ``transaction_count`` and ``PERCENTILES``, each an amount that occurs.
 
-    The sketch holds doubles. The rare group whose estimates are too large for that is sorted instead.
+    The sketch holds doubles; the rare group whose estimates are too large for that is sorted.
     """
     sketch = F.percentile_approx(
         F.col("amount").cast("double"), list(PERCENTILES.values()), PERCENTILE_ACCURACY
@@ -60,7 +60,7 @@ def amount_percentiles(amounts: DataFrame, group: list[str]) -> DataFrame:
 
 
 def approx_amount_percentiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate the median, 95th and 99th percentile of transaction amounts per currency and month."""
+    """Estimate the median, 95th and 99th percentile of the amounts paid per currency and month."""
     month = month_key("created_on").alias("month_key")
     transactions = Bank(spark, source)[BANK_TRANSACTIONS]
     amounts = transactions.select("transaction_id", "currency_code", month, "amount").dropna()
@@ -70,16 +70,18 @@ def approx_amount_percentiles(spark: SparkSession, source: Source) -> DataFrame:
 def approx_monthly_voters(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate each community's distinct voters per month and, under month 0, over all time.
 
-    The all-time figure merges the monthly sketches, so the votes are read once. Vote counts are exact.
+    The all-time figure merges the monthly sketches, so the votes are read once. The number of
+    ``votes`` is exact.
     """
     forum = Forum(spark, source)
     dated = forum[VOTES].where("voted_at IS NOT NULL")
     votes = dated.select(*VOTES.key, month_key("voted_at").alias("month"))
     posts = forum[POSTS].selectExpr("id AS post_id", "community_id")
+    seen = F.hll_sketch_agg("user_id", VOTER_SKETCH_BITS).alias("seen")
     return (
         lookup(votes, posts, "post_id")
         .groupBy("community_id", "month")
-        .agg(F.count("*").alias("votes"), F.hll_sketch_agg("user_id", VOTER_SKETCH_BITS).alias("seen"))
+        .agg(F.count("*").alias("votes"), seen)
         .selectExpr("*", "explode(array(month, 0)) AS month_key")
         .groupBy("community_id", "month_key")
         .agg(

@@ -1,19 +1,20 @@
 """Suggesting a flair from a post's title, with naive Bayes over the title's words.
 
 Most flairs have too few posts to learn from, but the same texts recur across communities. Words are
-therefore learned per flair text, and only the prior is the community's own. The model is a pair of
+therefore learned per flair text, and only the prior is the community's own. The model is a set of
 tables, so neither the vocabulary nor the number of flairs has to fit in memory.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import moment
-from tallyhouse.functions.values import total
+from tallyhouse.functions.values import FIXED_POINT_UNITS, fixed_point, total
 from tallyhouse.model.forum import FLAIRS, POSTS
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.forum import Forum
@@ -26,53 +27,63 @@ BACKGROUND_WORDS = 2000.0
 """Each flair text is smoothed with this many words, drawn from the titles of all flairs."""
 
 
-def title_words() -> Column:
-    """Return the distinct lower-case words of the whole ``title``, in any script."""
-    words = F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.array_distinct(words)
+@dataclass(frozen=True)
+class FlairModel:
+    """What titles say about flairs, as log likelihoods against the words of all titles.
 
+    A known word adds its ``lift`` for the flair's topic, which is 0 unless the topic has used it,
+    and subtracts a ``cost`` that depends on the topic alone.
 
-def best_flairs(training: DataFrame, posts: DataFrame, flairs: DataFrame) -> DataFrame:
-    """Return the likeliest flair of its own community for each of ``posts``.
-
-    Args:
-        training: ``flair_id, topic, title`` of the posts to learn from.
-        posts: ``post_id, community_id, title``.
-        flairs: ``flair_id, community_id, topic``.
+    Attributes:
+        options: ``community_id, flair_id, topic, prior, cost``.
+        vocabulary: ``word, word_uses``.
+        lifts: ``topic, word, lift``.
     """
-    counts = training.select("topic", F.explode(title_words()).alias("word"))
-    counts = counts.groupBy("topic", "word").agg(F.count("*").alias("uses"))
-    counts, all_uses = materialize_measuring(counts, total("uses"))
-    vocabulary = counts.groupBy("word").agg(F.sum("uses").alias("word_uses"))
-
-    # Against the background, a word's log likelihood is its lift, which is 0 unless the topic has
-    # used it, minus a cost per word that depends on the topic alone.
-    smoothing = F.col("word_uses") * BACKGROUND_WORDS / max(all_uses, 1)
-    lifts = lookup(counts, vocabulary, "word").select(
-        "topic", "word", F.log1p(F.col("uses") / smoothing).alias("lift")
-    )
-    costs = counts.groupBy("topic").agg(F.log1p(F.sum("uses") / BACKGROUND_WORDS).alias("cost"))
-    priors = training.groupBy("flair_id").agg(F.log1p(F.count("*")).alias("prior"))
-    options = lookup(flairs, costs, "topic", "left").join(priors, "flair_id", "left")
-    options = materialize(options.fillna(0.0, ["cost", "prior"]))
-
-    words = lookup(posts, options, "community_id").withColumn("word", F.explode_outer(title_words()))
-    words = lookup(words.drop("title"), vocabulary, "word", "left")
-    evidence = F.expr("if(word_uses IS NULL, 0, coalesce(lift, 0) - cost)")
-    scores = (
-        lookup(words, materialize(lifts), ["topic", "word"], "left")
-        .groupBy("post_id", "flair_id")
-        .agg((F.max("prior") + F.sum(evidence.cast("decimal(18, 9)"))).alias("score"))
-    )
-    lead = F.col("score") - F.max("score").over(Window.partitionBy("post_id"))
-    return (
-        scores.withColumn("lead", lead)
-        .groupBy("post_id")
-        .agg(
-            F.expr("min(flair_id) FILTER (WHERE lead = 0) AS suggested_flair_id"),
-            F.expr("1 / sum(exp(lead)) AS confidence"),
+
+    options: DataFrame
+    vocabulary: DataFrame
+    lifts: DataFrame
+
+    @classmethod
+    def fit(cls, posts: DataFrame, flairs: DataFrame) -> FlairModel:
+        """Learn from labelled posts; they and the flairs have a ``flair_id`` and its ``topic``."""
+        words = posts.select("topic", F.explode(title_words()).alias("word"))
+        counts = words.groupBy("topic", "word").agg(F.count("*").alias("uses"))
+        counts, all_uses = materialize_measuring(counts, total("uses"))
+        vocabulary = counts.groupBy("word").agg(F.sum("uses").alias("word_uses"))
+
+        smoothing = F.col("word_uses") * BACKGROUND_WORDS / max(all_uses, 1)
+        lift = _log1p(F.col("uses") / smoothing).alias("lift")
+        lifts = lookup(counts, vocabulary, "word").select("topic", "word", lift)
+        costs = counts.groupBy("topic").agg(_log1p(F.sum("uses") / BACKGROUND_WORDS).alias("cost"))
+        priors = posts.groupBy("flair_id").agg(_log1p(F.count("*")).alias("prior"))
+        options = lookup(flairs, costs, "topic", "left").join(priors, "flair_id", "left")
+        return cls(materialize(options.fillna(0)), vocabulary, materialize(lifts))
+
+    def suggest(self, posts: DataFrame) -> DataFrame:
+        """Return the likeliest flair of its own community for ``post_id, community_id, title``."""
+        word = F.explode_outer(title_words()).alias("word")
+        words = posts.repartition("post_id").select("post_id", "community_id", word)
+        words = lookup(lookup(words, self.vocabulary, "word", "left"), self.options, "community_id")
+        evidence = F.expr("sum(if(word_uses IS NULL, 0, coalesce(lift, 0) - cost))")
+        lead = F.col("score") - F.max("score").over(Window.partitionBy("post_id"))
+        return (
+            lookup(words, self.lifts, ["topic", "word"], "left")
+            .groupBy("post_id", "flair_id")
+            .agg((F.max("prior") + evidence).alias("score"))
+            .withColumn("lead", lead / FIXED_POINT_UNITS)
+            .groupBy("post_id")
+            .agg(
+                F.expr("min(flair_id) FILTER (WHERE lead = 0) AS suggested_flair_id"),
+                F.expr("1 / sum(exp(lead)) AS confidence"),
+            )
         )
-    )
+
+
+def title_words() -> Column:
+    """Return the distinct lower-case words of the whole ``title``, in any script."""
+    words = F.regexp_extract_all(F.lower(F.upper("title")), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.array_distinct(words)
 
 
 def suggest_flairs(
@@ -86,8 +97,13 @@ def suggest_flairs(
     forum = Forum(spark, source)
     topic = "coalesce(lower(trim(text)), concat('#', id)) AS topic"
     flairs = forum[FLAIRS].selectExpr("id AS flair_id", "community_id", topic)
-    posts = forum[POSTS].selectExpr("id AS post_id", "community_id", "flair_id", "title", "created_at")
+    early = (F.col("created_at") < moment(train_before)).alias("early")
+    posts = forum[POSTS].select(F.expr("id AS post_id"), "community_id", "flair_id", "title", early)
     posts = lookup(posts, flairs, ["flair_id", "community_id"], "left")
-    trains = (F.isnotnull("topic") & (F.col("created_at") < moment(train_before))).eqNullSafe(True)
-    others = posts.where(~trains).select("post_id", "community_id", "title")
-    return best_flairs(posts.where(trains), others, flairs)
+    trains = F.expr("topic IS NOT NULL AND early IS TRUE")
+    model = FlairModel.fit(posts.where(trains), flairs)
+    return model.suggest(posts.where(~trains).select("post_id", "community_id", "title"))
+
+
+def _log1p(value: Column) -> Column:
+    return fixed_point(F.log1p(value))

@@ -19,7 +19,7 @@ from tallyhouse.sources.snapshot import Source
 
 
 def transfer_edges(bank: Tables) -> DataFrame:
-    """Return an edge from ``src`` to ``dst`` where one account has a booked transfer to the other."""
+    """Return an edge for the booked transfers from each account ``src`` to another, ``dst``."""
     payments = booked(bank[BANK_TRANSACTIONS]).select("account_id", "receiver_iban")
     transfers = with_parties(payments, bank[BANK_ACCOUNTS]).where("receiver_id IS NOT NULL")
     return transfers.selectExpr("account_id AS src", "receiver_id AS dst")
@@ -56,8 +56,8 @@ def transfer_trace(spark: SparkSession, source: Source, from_state: int = FROZEN
     Returns each account reached, the fewest ``hops`` to it, and the lowest source that is so near.
     """
     bank = Bank(spark, source)
-    sources = bank[BANK_ACCOUNTS].where(F.col("state") == from_state).selectExpr("account_id AS node")
-    reached = nearest_sources(sources, transfer_edges(bank))
+    sources = bank[BANK_ACCOUNTS].where(F.col("state") == from_state)
+    reached = nearest_sources(sources.selectExpr("account_id AS node"), transfer_edges(bank))
     return reached.selectExpr("node AS account_id", "hops", "source AS source_id")
 
 

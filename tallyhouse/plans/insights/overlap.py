@@ -1,7 +1,8 @@
 """Finding communities that share much of their audience, without comparing all with all.
 
-Each audience is reduced to a theta sketch, which estimates a pair's similarity, and to a small
-sample, which finds the pairs worth estimating. Both are bounded in size however large it is.
+Each audience is reduced to a small sample, which finds the pairs worth estimating, and to a theta
+sketch, which estimates their similarity. Both are bounded in size however large the audience is,
+ignore repeated members, and are combined in each task before the shuffle.
 """
 
 from __future__ import annotations
@@ -11,39 +12,48 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model.forum import VOTES
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.sets import top_per_group
 from tallyhouse.plans.reports.counted import placed_posts
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.forum import Forum
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.snapshot import Source
 
 SKETCH_BITS = 12
-"""Sketches are exact up to 2**12 members. Beyond, a similarity's standard error is under 0.01."""
+"""Sketches are exact up to 2**12 members. Beyond, a similarity's standard error is about 0.01."""
 
 ESTIMATE_MARGIN = 0.02
 """Pairs estimated this far below the threshold are reported too, so that none is lost to error."""
 
-EXPECTED_SHARED_SAMPLES = 24
-"""Samples are sized so that those of a pair at the threshold share this many members on average."""
+EXPECTED_SHARED = 75
+"""Samples are sized so that those of a large pair at the threshold share this many on average."""
+
+REQUIRED_PART = 0.6
+"""A pair is estimated if its samples share this part of what the threshold leads one to expect."""
+
+MOST_WIDESPREAD = 12
+"""The number of a sample's most widespread members that needn't be used to find its partners."""
 
 
 def similar_audiences(audiences: DataFrame, threshold: float) -> DataFrame:
     """Return the pairs of communities whose Jaccard similarity is about ``threshold`` or more.
 
     Args:
-        audiences: Distinct ``community_id, user_id``; read twice.
+        audiences: ``community_id, user_id``, with repeats; read twice.
     """
-    sketches = audiences.groupBy("community_id").agg(
-        F.count("*").alias("size"), F.theta_sketch_agg("user_id", SKETCH_BITS).alias("sketch")
-    )
+    sketch = F.theta_sketch_agg("user_id", SKETCH_BITS)
+    sketches = audiences.groupBy("community_id").agg(sketch, F.theta_sketch_estimate(sketch))
     sketches = materialize(sketches)
-    pairs = _candidates(audiences, sketches.drop("sketch"), threshold)
+
+    # A pair is a few bytes but costly to estimate, so the pairs are spread over all tasks.
+    pairs = _candidates(audiences, threshold)
+    pairs = pairs.repartition(shuffle_partitions(pairs.sparkSession), *pairs.columns)
     for side in "ab":
-        of_side = sketches.selectExpr(f"community_id AS community_{side}", f"sketch AS {side}")
-        pairs = lookup(pairs, of_side, f"community_{side}")
-    both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
-    either = F.theta_sketch_estimate(F.theta_union("a", "b", SKETCH_BITS + 2))
-    similar = pairs.select("community_a", "community_b", (both / either).alias("similarity"))
+        named = sketches.toDF(f"community_{side}", f"sketch_{side}", f"size_{side}")
+        pairs = pairs.join(named, f"community_{side}")
+    both = "theta_sketch_estimate(theta_intersection(sketch_a, sketch_b)) AS common"
+    sizes = materialize(pairs.selectExpr("community_a", "community_b", "size_a", "size_b", both))
+    similarity = "least(common / (size_a + size_b - common), 1D) AS similarity"
+    similar = sizes.selectExpr("community_a", "community_b", similarity)
     return similar.where(F.col("similarity") >= threshold - ESTIMATE_MARGIN)
 
 
@@ -56,34 +66,42 @@ def approx_community_overlap(
     """
     forum = Forum(spark, source)
     voted = lookup(forum[VOTES].select(*VOTES.key), placed_posts(forum), "post_id")
-    return similar_audiences(materialize(voted.select("community_id", "user_id").distinct()), threshold)
+    return similar_audiences(materialize(voted.select("community_id", "user_id")), threshold)
 
 
-def _candidates(audiences: DataFrame, sizes: DataFrame, threshold: float) -> DataFrame:
-    """Return the pairs that can be similar, by prefix filtering on coordinated samples.
+def _candidates(audiences: DataFrame, threshold: float) -> DataFrame:
+    """Return the pairs that can be similar, by prefix and count filtering on their samples.
 
-    All communities sample the members with the least hashes, so with a probability above 99.7% the
-    samples of a similar pair share at least half the expected members. Of ``k`` shared members the
-    rarest is enough to bring the pair together, and it is not among either sample's ``k - 1`` most
-    widespread. Those are dropped, so a member who votes everywhere pairs only communities so small
-    that one shared member could make them similar.
+    The samples of a pair at the threshold share the ``required`` number of members with a
+    probability above 99.9%. Leaving a few members out of a sample lowers that number by at most as
+    many, so the most widespread are left out at no loss. A member who votes everywhere then pairs
+    only communities so small that one shared member could make them similar.
     """
-    sample_size = int(EXPECTED_SHARED_SAMPLES / threshold)
-    samples = top_per_group(audiences, ["community_id"], [F.xxhash64("user_id")], sample_size)
-    samples = materialize(samples.drop("place").join(sizes, "community_id"))
-    spread = samples.groupBy("user_id").agg(F.count("*").alias("spread"))
-
-    widespread_first = Window.partitionBy("community_id").orderBy(F.desc("spread"), "user_id")
-    shared = F.ceil(F.least("size", F.lit(sample_size)) * threshold / 2)
+    samples = materialize(_samples(audiences, int(EXPECTED_SHARED / threshold)))
+    spread = samples.groupBy("member").agg(F.count("*").alias("spread"))
+    sample = Window.partitionBy("community_id")
+    required = F.ceil(F.count("*").over(sample) * threshold * REQUIRED_PART)
+    position = F.row_number().over(sample.orderBy(F.desc("spread"), "member"))
     probes = (
-        lookup(samples, spread.where("spread > 1"), "user_id")
-        .withColumn("position", F.row_number().over(widespread_first))
-        .where(F.col("position") >= shared)
+        lookup(samples, spread, "member")
+        .withColumns({"required": required, "position": position})
+        .withColumn("left_out", F.expr(f"least(required - 1, {MOST_WIDESPREAD})"))
+        .where("position > left_out AND spread > 1")
+        .selectExpr("member", "community_id", "required - left_out")
     )
-    a, b = (
-        probes.selectExpr("user_id", f"community_id AS community_{side}", f"size AS size_{side}")
-        for side in "ab"
+    a, b = (probes.toDF("member", f"community_{side}", f"required_{side}") for side in "ab")
+    return (
+        a.join(b, "member")
+        .where("community_a < community_b")
+        .groupBy("community_a", "community_b")
+        .agg(F.expr("count(*) >= max(greatest(required_a, required_b)) AS enough"))
+        .where("enough")
+        .drop("enough")
     )
-    comparable = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
-    pairs = a.join(b, "user_id").where("community_a < community_b").where(comparable)
-    return pairs.select("community_a", "community_b").distinct()
+
+
+def _samples(audiences: DataFrame, slots: int) -> DataFrame:
+    """Keep each audience's least hash in each of a number of slots (one-permutation hashing)."""
+    member = F.xxhash64("user_id")
+    slotted = audiences.groupBy("community_id", F.pmod(member, F.lit(slots)))
+    return slotted.agg(F.min(member).alias("member")).select("community_id", "member")

@@ -1,78 +1,80 @@
-"""Suggesting communities to members, by factorizing who subscribes to what."""
+"""Suggesting communities to members, from the subscriptions of members with the same taste.
+
+The model is a mixture of multinomials, fitted by classification EM (Celeux and Govaert, 1992): each
+taste is a distribution over communities, and each member has the taste under which their
+subscriptions are likeliest. Fitting takes only counts and sums, so a community that everyone
+follows costs no more than others. Communities are ranked once per taste, not once per member.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import date
 
-import numpy as np
-import pandas as pd
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import moment
+from tallyhouse.functions.values import fixed_point
 from tallyhouse.model.forum import COMMUNITIES, SUBSCRIPTIONS
-from tallyhouse.model.spec import BIGINT, DOUBLE, TableSpec, fields
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.numbering import assign_identity
-from tallyhouse.operators.sets import stack, top_per_group
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.operators.sets import top_per_group
 from tallyhouse.sources.forum import Forum
 from tallyhouse.sources.scratch import materialize, materialize_measuring
 from tallyhouse.sources.snapshot import Source
-from tallyhouse.sources.tables import empty_table
 
 TRAIN_BEFORE = date(2025, 11, 1)
 
-COMMUNITIES_PER_BLOCK = 50_000
-"""Members are scored against this many communities at a time, which bounds what is broadcast."""
-
-_SCORES_PER_STEP = 4_000_000
+TASTES = 24
+ITERATIONS = 6
 
-_AFFINITIES = TableSpec(
-    "affinities",
-    "How well a community suits a member.",
-    fields(user_id=BIGINT, community_id=BIGINT, affinity=DOUBLE),
-)
+PRIOR_SUBSCRIPTIONS = 100
+"""Each taste is smoothed with this many subscriptions, spread as those of all members are."""
 
 
-def learn_tastes(subscriptions: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """Fit implicit-feedback ALS to ``user_id, item`` pairs.
+def learn_tastes(subscriptions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fit the model to distinct ``user_id, community_id``, which are read many times.
 
     Returns:
-        The ``features`` of each ``user_id``, and those of each ``item`` that has subscribers.
+        Each ``user_id``'s ``taste``, and each followed ``community_id``'s ``shares`` by taste.
     """
-    # ALS needs 32-bit ids, which the stored ones need not be.
-    users = assign_identity(subscriptions.select("user_id").distinct(), "user", ["user_id"])
-    users = materialize(users)
-    ratings = lookup(subscriptions, users, "user_id").selectExpr("user", "item", "1F AS rating")
-    als = ALS(rank=12, maxIter=6, implicitPrefs=True, alpha=10.0, regParam=1.0, seed=seed)
-    blocks = min(ratings.rdd.getNumPartitions() * 4, shuffle_partitions(ratings.sparkSession))
-    model = als.setNumBlocks(blocks).fit(ratings)
-    user_features = model.userFactors.withColumnRenamed("id", "user").join(users, "user")
-    return user_features.drop("user"), model.itemFactors.withColumnRenamed("id", "item")
+    # Members who share a community start with the same taste more often than others do.
+    first_taste = F.pmod(F.min(F.xxhash64("community_id")), F.lit(TASTES))
+    members = subscriptions.groupBy("user_id").agg(first_taste.alias("taste"))
+    log_shares = F.transform("shares", lambda share: fixed_point(F.log(share))).alias("logs")
+    for _ in range(ITERATIONS):
+        profiles = _shares_by_taste(subscriptions.join(members, "user_id"))
+        members = (
+            lookup(subscriptions, profiles.select("community_id", log_shares), "community_id")
+            .groupBy("user_id")
+            .agg(_per_taste("sum(logs[{}])").alias("fit"))
+            .selectExpr("user_id", "array_position(fit, array_max(fit)) - 1 AS taste")
+        )
+    return members, profiles
 
 
 def suggest_communities(subscriptions: DataFrame, communities: DataFrame, places: int) -> DataFrame:
-    """Return, for every subscriber, the best public communities that they don't follow yet."""
-    items = communities.selectExpr("id AS community_id", "is_private")
-    items = assign_identity(items, "item", ["community_id"], start=0)
-    items, item_count = materialize_measuring(items, F.count("*"))
-    followed = lookup(subscriptions, items, "community_id").select("user_id", "item")
-    followed, pair_count = materialize_measuring(followed, F.count("*"))
-
-    shortlists = [empty_table(items.sparkSession, _AFFINITIES)]
-    if pair_count:
-        user_features, item_features = learn_tastes(followed)
-        public = items.where("is_private IS NOT TRUE").join(item_features, "item", "left")
-        for first in range(0, item_count, COMMUNITIES_PER_BLOCK):
-            in_block = F.col("item").between(first, first + COMMUNITIES_PER_BLOCK - 1)
-            own = followed.where(in_block).groupBy("user_id").agg(F.collect_list("item").alias("own"))
-            if block := sorted(public.where(in_block).collect()):
-                shortlists.append(_shortlist(user_features.join(own, "user_id", "left"), block, places))
-
-    best = top_per_group(stack(shortlists), ["user_id"], [F.desc("affinity"), "community_id"], places)
+    """Return, for every subscriber, the best public communities that they don't follow yet.
+
+    The ``affinity`` is the community's share of the subscriptions of the member's taste.
+    """
+    communities = communities.selectExpr("id AS community_id", "is_private")
+    followed = lookup(subscriptions, communities, "community_id", "left_semi")
+    followed = materialize(followed.select("user_id", "community_id"))
+    members, profiles = learn_tastes(followed)
+
+    shares = F.coalesce("shares", _per_taste("0D"))
+    offers = communities.where("is_private IS NOT TRUE").join(profiles, "community_id", "left")
+    offers = offers.select("community_id", F.posexplode(shares).alias("taste", "affinity"))
+    offers = materialize(offers.withColumn("aversion", 0 - F.col("affinity")))
+    offers = assign_identity(offers, "rank", ["aversion", "community_id"], within=["taste"])
+
+    # A member's suggestions lie no further down their taste's list than what they follow allows.
+    depth = followed.groupBy("user_id").agg((F.count("*") + places).alias("depth"))
+    wanted = members.join(depth, "user_id").selectExpr("*", "explode(sequence(1, depth)) AS rank")
+    offered = lookup(wanted, materialize(offers), ["taste", "rank"])
+    new = offered.join(followed, ["user_id", "community_id"], "left_anti")
+    best = top_per_group(new, ["user_id"], ["rank"], places)
     return best.select("user_id", "place", "community_id", "affinity")
 
 
@@ -84,41 +86,22 @@ def recommend_communities(
     Subscriptions from ``train_before`` on are held out, so that they can measure the suggestions.
     """
     forum = Forum(spark, source)
-    training = forum[SUBSCRIPTIONS].where(F.isnull("since") | (F.col("since") < moment(train_before)))
-    return suggest_communities(training, forum[COMMUNITIES], places)
+    early = F.isnull("since") | (F.col("since") < moment(train_before))
+    return suggest_communities(forum[SUBSCRIPTIONS].where(early), forum[COMMUNITIES], places)
 
 
-def _shortlist(users: DataFrame, block: list, places: int) -> DataFrame:
-    """Keep each user's best communities in one block, skipping their ``own``.
-
-    A community without subscribers has no features and so an affinity of 0.
-    """
-    rank = max(len(row.features or ()) for row in block)
-    shared = users.sparkSession.sparkContext.broadcast(
-        (
-            pd.Index([row.item for row in block]),
-            np.array([row.community_id for row in block]),
-            np.array([row.features or [0.0] * rank for row in block]),
-        )
+def _shares_by_taste(subscriptions: DataFrame) -> DataFrame:
+    """Turn subscriptions with their member's ``taste`` into each community's smoothed shares."""
+    counts = subscriptions.groupBy("community_id").agg(
+        _per_taste("count_if(taste = {})").alias("counts"), F.count("*").alias("followers")
     )
+    counts, sizes = materialize_measuring(counts, _per_taste("coalesce(sum(counts[{}]), 0)"))
+    prior = PRIOR_SUBSCRIPTIONS * F.col("followers") / max(sum(sizes), 1)
+    smoothed = F.lit([size + PRIOR_SUBSCRIPTIONS for size in sizes])
+    shares = F.zip_with("counts", smoothed, lambda count, size: (count + prior) / size)
+    return counts.select("community_id", shares.alias("shares"))
+
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        items, community_ids, features = shared.value
-        step = max(_SCORES_PER_STEP // len(items), 1)
-        for batch in batches:
-            for start in range(0, len(batch), step):
-                part = batch.iloc[start : start + step].reset_index(drop=True)
-                affinity = np.stack(part["features"])[:, :rank] @ features.T
-                own = part["own"].explode().dropna()
-                columns = items.get_indexer(own.astype("int64"))
-                affinity[own.index[columns >= 0], columns[columns >= 0]] = -np.inf
-                everyone = np.arange(len(part))
-                for _ in range(places):
-                    best = affinity.argmax(axis=1)
-                    picks = part[["user_id"]].assign(
-                        community_id=community_ids[best], affinity=affinity[everyone, best]
-                    )
-                    affinity[everyone, best] = -np.inf
-                    yield picks[np.isfinite(picks["affinity"])]
-
-    return users.mapInPandas(score, _AFFINITIES.schema)
+def _per_taste(expression: str) -> Column:
+    """Return an array of the SQL expression with each taste's number in place of ``{}``."""
+    return F.expr(f"array({', '.join(expression.format(taste) for taste in range(TASTES))})")

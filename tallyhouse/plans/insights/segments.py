@@ -52,7 +52,11 @@ def cluster_counts(rows: DataFrame, counts: Sequence[str], segments: int, seed:
 
 
 def segment_accounts(
-    spark: SparkSession, source: Source, today: date = CLOSING_DAY, segments: int = 5, seed: int = 42
+    spark: SparkSession,
+    source: Source,
+    today: date = CLOSING_DAY,
+    segments: int = 5,
+    seed: int = 42,
 ) -> DataFrame:
     """Cluster the paying accounts by how often, how widely and how recently they pay."""
     bank = Bank(spark, source)

@@ -1,8 +1,8 @@
 """Predicting whether a vote will be up or down.
 
 The model is a logistic one with an effect for each community and post type, each voter and each
-post. That is far too many coefficients for one machine, so each kind of effect is a table, fitted by
-one regularized Newton step on what the earlier kinds leave unexplained.
+post. That is far too many coefficients for one machine, so each kind of effect is a table, fitted
+by one regularized Newton step on what the earlier kinds leave unexplained.
 """
 
 from __future__ import annotations

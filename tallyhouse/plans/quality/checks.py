@@ -66,7 +66,8 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     Tables are exported at different moments, so some orphans are usual. A missing comment is
     reported under the column ``seq``.
     """
-    return stack([*_orphans(Forum(spark, source), FORUM), *_orphans(Bank(spark, source), _BANK_FILES)])
+    forum, bank = Forum(spark, source), Bank(spark, source)
+    return stack([*_orphans(forum, FORUM), *_orphans(bank, _BANK_FILES)])
 
 
 def check_domains(spark: SparkSession, source: Source) -> DataFrame:

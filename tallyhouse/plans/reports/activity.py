@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start, within_days
+from tallyhouse.functions.values import summed
 from tallyhouse.model.forum import COMMENTS, POST_VOTES, POSTS, USERS, VOTES
 from tallyhouse.operators.sets import stack
-from tallyhouse.plans.reports.counted import counted_votes, summed
+from tallyhouse.plans.reports.counted import counted_votes
 from tallyhouse.plans.warehouse.dimensions import CALENDAR_END, CALENDAR_START, dim_date
 from tallyhouse.sources.forum import Forum
 from tallyhouse.sources.snapshot import Source
@@ -53,7 +54,8 @@ def report_votes_per_day(
         F.expr("sum(votes) AS votes_7d"),
         F.expr("sum(voters) FILTER (WHERE age < span) AS voters_7d"),
     )
-    return dim_date(spark, start, end).select("date_value").join(days, "date_value", "left").fillna(0)
+    calendar = dim_date(spark, start, end).select("date_value")
+    return calendar.join(days, "date_value", "left").fillna(0)
 
 
 def report_user_retention(spark: SparkSession, source: Source) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_key
-from tallyhouse.functions.values import total
+from tallyhouse.functions.values import summed, total
 from tallyhouse.model.forum import COMMENT_VOTES, COMMENTS, FLAIRS, POST_VOTES
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.sets import sum_across
@@ -15,11 +15,12 @@ from tallyhouse.plans.reports.counted import (
     member_vote_totals,
     of_members,
     placed_posts,
-    summed,
 )
 from tallyhouse.sources.forum import Forum
 from tallyhouse.sources.snapshot import Source
 
+_SUBTOTAL_ATTRIBUTES = ("community_id", "type", "month_key")
+
 
 def report_votes_per_flair(spark: SparkSession, source: Source) -> DataFrame:
     """Show how each community's post votes divide among flairs.
@@ -43,26 +44,32 @@ def report_votes_per_flair(spark: SparkSession, source: Source) -> DataFrame:
 def report_vote_subtotals(spark: SparkSession, source: Source) -> DataFrame:
     """Total the post votes for every combination of community, post type and month.
 
-    ``total_level`` adds 4 where the community is left out, 2 for the type and 1 for the month, which
-    tells a subtotal from a null type or month. ``voters`` is exact at every level.
+    ``total_level`` adds 4 where the community is left out, 2 for the type and 1 for the month,
+    which tells a subtotal from a null type or month. ``voters`` is exact at every level.
     """
     forum = Forum(spark, source)
-    attributes = ["community_id", "type", "month_key"]
-    votes = forum[POST_VOTES].select(
-        "user_id", "post_id", "value", month_key("voted_at").alias("month_key")
-    )
-    # The cube copies its input eight times, so it gets one row per voter and cell, not per vote.
+    month = month_key("voted_at").alias("month_key")
     per_voter = (
-        counted_votes(votes, forum, "type")
-        .groupBy(*attributes, "user_id")
+        counted_votes(forum[POST_VOTES].select("user_id", "post_id", "value", month), forum, "type")
+        .groupBy("user_id", *_SUBTOTAL_ATTRIBUTES)
         .agg(F.count("*").alias("votes"), total("value").alias("net_score"))
     )
-    cells = per_voter.cube(*attributes).agg(
-        F.grouping_id().cast("int").alias("total_level"),
-        *summed("votes", "net_score"),
-        F.count_distinct("user_id").alias("voters"),
+
+    # A cube of distinct voters would shuffle these rows eight times over. Instead, each level marks
+    # one row of a voter in each of its groups, and the marks add up like any other measure.
+    marks = {f"voters_{level}": _first_of_voter(level) for level in range(8)}
+    marked = per_voter.repartition("user_id").withColumns(marks).drop("user_id")
+    level = F.grouping_id().cast("int")
+    return (
+        sum_across([marked], by=_SUBTOTAL_ATTRIBUTES)
+        .cube(*_SUBTOTAL_ATTRIBUTES)
+        .agg(
+            level.alias("total_level"),
+            *summed("votes", "net_score"),
+            F.array(*map(F.sum, marks))[level].alias("voters"),
+        )
+        .select("total_level", *_SUBTOTAL_ATTRIBUTES, "votes", "net_score", "voters")
     )
-    return cells.select("total_level", *attributes, "votes", "net_score", "voters")
 
 
 def report_drill_across(spark: SparkSession, source: Source) -> DataFrame:
@@ -77,13 +84,11 @@ def report_drill_across(spark: SparkSession, source: Source) -> DataFrame:
         forum[COMMENT_VOTES].where("voted_at IS NOT NULL"), forum, "seq", month
     ).join(forum[COMMENTS].select(*COMMENTS.key), list(COMMENTS.key))
     grain = ["post_id", "month_key"]
-    voting = sum_across(
-        [
-            on_posts.selectExpr(*grain, "votes AS post_votes", "net_score AS post_net_score"),
-            on_comments.selectExpr(*grain, "votes AS comment_votes", "net_score AS comment_net_score"),
-        ],
-        by=grain,
+    measures = (
+        totals.selectExpr(*grain, f"votes AS {kind}_votes", f"net_score AS {kind}_net_score")
+        for kind, totals in (("post", on_posts), ("comment", on_comments))
     )
+    voting = sum_across(measures, by=grain)
 
     posts = placed_posts(forum, "user_id", "score", "to_date(created_at) AS day")
     comments = forum[COMMENTS].groupBy("post_id", F.to_date("created_at").alias("day")).count()
@@ -101,3 +106,13 @@ def report_drill_across(spark: SparkSession, source: Source) -> DataFrame:
     )
     voting = voting.join(placed_posts(forum), "post_id").drop("post_id")
     return sum_across([posting, voting], by=["community_id", "month_key"])
+
+
+def _first_of_voter(level: int) -> Column:
+    """Mark with 1 one of a voter's rows in each group of a level; a voter has one row per cell."""
+    if not level:
+        return F.lit(1)
+    kept = [name for name, bit in zip(_SUBTOTAL_ATTRIBUTES, (4, 2, 1)) if not level & bit]
+    left_out = [name for name in _SUBTOTAL_ATTRIBUTES if name not in kept]
+    place = F.row_number().over(Window.partitionBy("user_id", *kept).orderBy(*left_out))
+    return (place == 1).cast("int")

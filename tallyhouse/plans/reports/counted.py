@@ -34,12 +34,7 @@ def counted_votes(votes: DataFrame, forum: Tables, *post_columns: str) -> DataFr
 
 
 def member_vote_totals(votes: DataFrame, forum: Tables, *by: Column | str) -> DataFrame:
-    """Return the ``votes`` and ``net_score`` that stored users gave, per post and value of ``by``."""
+    """Return the ``votes`` and ``net_score`` from stored users, per post and value of ``by``."""
     narrow = votes.select("user_id", "value", "post_id", *by)
     grouped = of_members(narrow, forum).groupBy(*narrow.columns[2:])
     return grouped.agg(F.count("*").alias("votes"), total("value").alias("net_score"))
-
-
-def summed(*measures: str) -> list[Column]:
-    """Return aggregates that add up already totalled columns under the same names."""
-    return [F.sum(measure).alias(measure) for measure in measures]

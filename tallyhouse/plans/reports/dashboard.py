@@ -94,7 +94,7 @@ def refresh_charts(warehouse: Tables, target: str, charts: Sequence[Chart] = CHA
 
 
 def dashboard_refresh(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Load the post-vote fact with its dimensions, then write the dashboard's four charts from them.
+    """Load the post-vote fact with its dimensions, then write the dashboard's four charts.
 
     The charts show votes and net score per calendar day, per community, per flair and for the 100
     best posts.

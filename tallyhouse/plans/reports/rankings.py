@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import within_days
+from tallyhouse.functions.values import summed
 from tallyhouse.model.forum import COMMENT_VOTES, COMMENTS, COMMUNITIES, POST_VOTES, USERS
 from tallyhouse.operators.sets import top_per_group
-from tallyhouse.plans.reports.counted import member_vote_totals, placed_posts, summed
+from tallyhouse.plans.reports.counted import member_vote_totals, placed_posts
 from tallyhouse.plans.warehouse.dimensions import CALENDAR_START
 from tallyhouse.sources.forum import Forum
 from tallyhouse.sources.snapshot import Source
 
 
 def report_top_posts(spark: SparkSession, source: Source, places: int = 10) -> DataFrame:
-    """List each community's best posts by net score, with title and author; ties go to the lower id."""
+    """List each community's best posts by net score, then lower id, with title and author."""
     forum = Forum(spark, source)
     totals = member_vote_totals(forum[POST_VOTES], forum)
     posts = totals.join(placed_posts(forum, "title", "user_id"), "post_id")

@@ -1,8 +1,8 @@
 """Sample rows for each forum table, built on the executors from a range of numbers.
 
-A row finds its parents by arithmetic on its number and a join on the parents' ranks, so ids may have
-gaps and no product of two tables is ever formed. The generators return only the columns that they
-decide; the others take their declared defaults when the rows are stored.
+A row finds its parents by arithmetic on its number and a join on the parents' ranks, which it uses
+evenly. So ids may have gaps, and no product of two tables is ever formed. The generators return
+only the columns that they decide; the others take their declared defaults when the rows are stored.
 """
 
 from __future__ import annotations
@@ -24,25 +24,36 @@ SAMPLE_FLAIRS = (("Discussion", "blue"), ("Question", "green"))
 
 @dataclass(frozen=True)
 class Pool:
-    """Keys to deal out, each with a ``rank`` from 0 to ``size - 1`` in ascending key order."""
+    """Keys to deal out, each with a ``rank`` from 0 to ``size - 1`` in ascending key order.
+
+    Keys without gaps also have ``formulas`` that compute them from the rank, which saves the join.
+    """
 
     keys: DataFrame
     size: int
+    formulas: tuple[str, ...] = ()
 
     @classmethod
     def of(cls, keys: DataFrame) -> Pool:
-        """Rank a frame of distinct keys, whose columns are named as the generated rows need them."""
+        """Rank a frame of distinct keys, whose columns are named as the new rows need them."""
         return cls(assign_identity(keys, "rank", keys.columns, start=0), keys.count())
 
+    @classmethod
+    def computed(cls, spark: SparkSession, size: int, *formulas: str) -> Pool:
+        """Return a pool whose key columns are the given SQL expressions of ``rank``."""
+        return cls(spark.range(size).toDF("rank").selectExpr(*formulas, "rank"), size, formulas)
+
     @classmethod
     def of_ids(cls, spark: SparkSession, name: str, size: int) -> Pool:
-        """Return the pool of the ids from 1 to ``size``, which need no ranking."""
-        return cls(spark.range(size).selectExpr(f"id + 1 AS {name}", "id AS rank"), size)
+        """Return the pool of the ids from 1 to ``size``."""
+        return cls.computed(spark, size, f"rank + 1 AS {name}")
 
     def deal(self, rows: DataFrame, position: Column) -> DataFrame:
         """Give each row the key at ``position``, starting over at the end of the pool."""
         ranked = rows.withColumn("rank", F.pmod(position, F.lit(max(self.size, 1))))
-        return lookup(ranked, self.keys, "rank").drop("rank")
+        if self.formulas and self.size:
+            return ranked.selectExpr(*rows.columns, *self.formulas)
+        return ranked.join(self.keys, "rank").drop("rank")
 
 
 def number_series(spark: SparkSession, count: int = 500) -> DataFrame:
@@ -71,7 +82,9 @@ def generate_communities(spark: SparkSession, count: int = 8) -> DataFrame:
     )
 
 
-def generate_flairs(communities: Pool, flairs: Sequence[tuple[str, str]] = SAMPLE_FLAIRS) -> DataFrame:
+def generate_flairs(
+    communities: Pool, flairs: Sequence[tuple[str, str]] = SAMPLE_FLAIRS
+) -> DataFrame:
     """Return the same flairs for every community, numbered from 1 in community order."""
     offered = F.posexplode(F.lit([list(flair) for flair in flairs])).alias("position", "flair")
     return communities.keys.select("*", offered).selectExpr(
@@ -82,7 +95,9 @@ def generate_flairs(communities: Pool, flairs: Sequence[tuple[str, str]] = SAMPL
     )
 
 
-def generate_posts(users: Pool, communities: Pool, flairs: DataFrame, count: int = 120) -> DataFrame:
+def generate_posts(
+    users: Pool, communities: Pool, flairs: DataFrame, count: int = 120
+) -> DataFrame:
     """Deal numbered posts in turn to the users and communities, with the community's first flair.
 
     Of every ten posts two are images, two are links and the others are text.
@@ -138,7 +153,7 @@ def generate_comment_votes(
 
 
 def random_pairs(users: Pool, items: Pool, count: int, seed: int) -> DataFrame:
-    """Draw ``count`` distinct pairs of a user and an item, or all if fewer, numbered by ``vote_no``.
+    """Draw ``count`` distinct pairs of user and item, or all if fewer, numbered by ``vote_no``.
 
     The draw goes through the users in laps, each from a random start. The items are cut into as
     many strata as there are laps, and in each lap a user takes a random item from a stratum that

@@ -85,10 +85,8 @@ def write_sample_forum(
     users = Pool.of_ids(spark, "user_id", sizes.users)
     communities = Pool.of_ids(spark, "community_id", sizes.communities)
     posts = Pool.of_ids(spark, "post_id", sizes.posts if users.size and communities.size else 0)
-    comment_keys = spark.range(posts.size * per_post).selectExpr(
-        f"id div {per_post} + 1 AS post_id", f"id % {per_post} + 1 AS seq", "id AS rank"
-    )
-    comments = Pool(comment_keys, posts.size * per_post)
+    comment_key = (f"rank div {per_post} + 1 AS post_id", f"rank % {per_post} + 1 AS seq")
+    comments = Pool.computed(spark, posts.size * per_post, *comment_key)
 
     written = store(
         {
@@ -176,7 +174,8 @@ def seed_posts(spark: SparkSession, source: Source) -> DataFrame:
     """Make four sample posts per stored user, dealt in turn to the stored users and communities."""
     forum = Forum(spark, source)
     users, communities = _pools(forum, "user", "community")
-    posts = generate_posts(users, communities, forum[FLAIRS], SampleSizes.for_users(users.size).posts)
+    count = SampleSizes.for_users(users.size).posts
+    posts = generate_posts(users, communities, forum[FLAIRS], count)
     return with_defaults(posts, POSTS).drop("created_at")
 
 
@@ -189,7 +188,8 @@ def seed_comments(spark: SparkSession, source: Source) -> DataFrame:
 def seed_subscriptions(spark: SparkSession, source: Source) -> DataFrame:
     """Make sample subscriptions: the first pairs of stored users and communities in key order."""
     users, communities = _pools(Forum(spark, source), "user", "community")
-    return generate_subscriptions(users, communities, SampleSizes.for_users(users.size).subscriptions)
+    count = SampleSizes.for_users(users.size).subscriptions
+    return generate_subscriptions(users, communities, count)
 
 
 def seed_post_votes(spark: SparkSession, source: Source, seed: int = DEFAULT_SEED) -> DataFrame:

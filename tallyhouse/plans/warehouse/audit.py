@@ -35,13 +35,14 @@ def fact_outcomes(forum: Tables) -> DataFrame:
     def traced(kind: TableSpec) -> DataFrame:
         votes = forum[kind].selectExpr(*kind.key, "to_date(voted_at) AS day", "value AS measure")
         rows = flag_matches(votes, users, "has_user")
-        rows = lookup(rows, placed_posts.select("post_id", "has_community"), "post_id", "left", votes)
+        parents = placed_posts.select("post_id", "has_community")
+        rows = lookup(rows, parents, "post_id", "left", profile=votes)
         return rows.withColumn("has_post", F.isnotnull("has_community"))
 
     def labelled(rows: DataFrame, fact: TableSpec, *parents: str) -> DataFrame:
         missing = {f"unknown_{parent}": ~F.col(f"has_{parent}") for parent in parents}
-        outcome = first_that_holds(missing, otherwise="loaded")
-        return rows.select(F.lit(fact.name).alias("fact"), outcome.alias("outcome"), "day", "measure")
+        outcome = first_that_holds(missing, otherwise="loaded").alias("outcome")
+        return rows.select(F.lit(fact.name).alias("fact"), outcome, "day", "measure")
 
     comments = forum[COMMENTS].select(*COMMENTS.key)
     on_comments = flag_matches(traced(COMMENT_VOTES), comments, "has_comment", forum[COMMENT_VOTES])

@@ -59,11 +59,10 @@ def post_daily_fact(
     posts: DataFrame, comments: DataFrame, votes: DataFrame, dims: Tables
 ) -> DataFrame:
     """Return each post's stored score with the comments and post votes of its first day."""
-    one = F.lit(1)
     activity = sum_across(
         [
-            comments.select("post_id", F.to_date("created_at").alias("day"), one.alias("comment_count")),
-            votes.select("post_id", F.to_date("voted_at").alias("day"), one.alias("vote_count")),
+            comments.selectExpr("post_id", "to_date(created_at) AS day", "1 AS comment_count"),
+            votes.selectExpr("post_id", "to_date(voted_at) AS day", "1 AS vote_count"),
         ],
         by=["post_id", "day"],
     )
@@ -93,7 +92,7 @@ def fact_post_vote(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def fact_comment_vote(spark: SparkSession, source: Source) -> DataFrame:
-    """Build the comment-vote fact: one row per vote, keyed by voter, community, post and comment."""
+    """Build the comment-vote fact: a row per vote, keyed by voter, community, post and comment."""
     return _fact_from_forum(FACT_COMMENT_VOTE, Forum(spark, source))
 
 

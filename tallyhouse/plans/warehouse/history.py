@@ -55,7 +55,9 @@ def post_history(posts: DataFrame, comments: DataFrame, votes: DataFrame) -> Dat
     )
 
 
-def post_daily_snapshot(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def post_daily_snapshot(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
     """Write and return each post's comments and votes per day, with running totals.
 
     The scores come from the votes, so they show how a post rose or fell; quiet days have no row.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import moment
@@ -12,7 +12,7 @@ from tallyhouse.model.forum import CALLS, COMMENTS, POST_VOTES
 from tallyhouse.model.warehouse import DIM_COMMENT, FACT_POST_VOTE
 from tallyhouse.operators.inserts import next_identity
 from tallyhouse.operators.sets import sum_across
-from tallyhouse.plans.forum.votes import ON_POSTS, vote_changes, winning_changes
+from tallyhouse.plans.forum.votes import ON_POSTS, vote_changes, vote_moves
 from tallyhouse.plans.warehouse.dimensions import build_dimension
 from tallyhouse.plans.warehouse.facts import post_vote_fact
 from tallyhouse.plans.warehouse.load import load_warehouse, partitioned_by_date
@@ -42,9 +42,8 @@ def update_post_vote_fact(votes: DataFrame, changes: DataFrame, folder: str) ->
     fact = PartitionedTable(spark, _DATED_FACT, folder)
     fact.finish_interrupted_update()
 
-    moves = winning_changes(votes, changes).select("user_id", "post_id", F.inline(_both_sides()))
-    moves = post_vote_fact(moves.where("happens"), Snapshot(spark, folder), keep=["added"])
-    moves = materialize(moves)
+    moves = materialize(vote_moves(votes, changes, POST_VOTES))
+    moves = materialize(post_vote_fact(moves, Snapshot(spark, folder), keep=["added"]))
 
     dates = [row.date_key for row in moves.select("date_key").distinct().collect()]
     kept = fact.read(dates).join(moves, list(FACT_POST_VOTE.key), "left_anti")
@@ -66,7 +65,7 @@ def warehouse_incremental_votes(
     if not files.is_complete(spark, table_path(target, FACT_POST_VOTE)):
         load_warehouse(spark, forum, target, facts=[FACT_POST_VOTE], by_date=True)
 
-    changes = vote_changes(ON_POSTS.calls_in(forum[CALLS]), POST_VOTES.key)
+    changes = vote_changes(ON_POSTS.calls_in(forum[CALLS]), POST_VOTES)
     moves = update_post_vote_fact(forum[POST_VOTES], changes, target)
     fact = PartitionedTable(spark, _DATED_FACT, target).read()
     return sum_across(
@@ -111,14 +110,3 @@ def dim_comment_append(
         append_comments(comments.where(F.col("created_at") < moment(first_load_before)), dimension)
     append_comments(comments, dimension)
     return dimension.read()
-
-
-def _both_sides() -> Column:
-    """Describe the stored vote that a winning change removes and the new one that it adds."""
-    return F.expr(
-        """array(
-            named_struct('added', false, 'happens', was_stored,
-                         'value', stored_value, 'voted_at', stored_at),
-            named_struct('added', true, 'happens', NOT withdrawn,
-                         'value', value, 'voted_at', voted_at))"""
-    )

@@ -59,7 +59,8 @@ def load_warehouse(
 
 def audit_counts(warehouse: Tables) -> DataFrame:
     """Return one row with the nine tables' sizes, from ``date_rows`` to ``post_daily_rows``."""
-    return row_counts({f"{table.name.partition('_')[2]}_rows": warehouse[table] for table in WAREHOUSE})
+    subjects = {table.name.partition("_")[2]: table for table in WAREHOUSE}
+    return row_counts({f"{subject}_rows": warehouse[table] for subject, table in subjects.items()})
 
 
 def warehouse_load(

@@ -6,20 +6,35 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+_STATE_STORE = "spark.sql.streaming.stateStore"
+
+STATIC_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split an oversized join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column expression triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The streams remember every id that they have seen, which must not have to fit in memory.
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
+"""These apply unless the cluster's configuration or ``spark-submit --conf`` says otherwise."""
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the session for the cluster that ``spark-submit`` names."""
     builder = SparkSession.builder.appName("tallyhouse")
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STATIC_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -30,6 +45,9 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+            # In a single JVM, these let all tasks and jobs share the code that Spark generates.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )

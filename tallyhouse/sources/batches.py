@@ -28,9 +28,8 @@ class BatchedTable:
 
     def finished(self) -> range:
         """Return the numbers of the completely written batches, which run without gaps."""
-        names = files.names_in(self.spark, table_path(self.folder, self.table))
-        prefix = f"{self.counter}="
-        begun = [int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
+        names = files.names_in(self.spark, table_path(self.folder, self.table), f"{self.counter}=*")
+        begun = [int(name.partition("=")[2]) for name in names]
         if not begun:
             return range(0)
         last = max(begun)

@@ -1,4 +1,4 @@
-"""The few file-system calls that the DataFrame API lacks. None of them deletes anything."""
+"""The few file-system calls that the DataFrame API lacks, through Hadoop's own classes."""
 
 from __future__ import annotations
 
@@ -8,12 +8,6 @@ from contextlib import closing
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    """Return Hadoop's file system and path objects for ``path``."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """Return the absolute form of ``path``, with its scheme."""
     system, location = _locate(spark, path)
@@ -21,15 +15,22 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
+    """Tell whether the existing ``path`` is a folder rather than a file."""
     system, location = _locate(spark, path)
     return system.getFileStatus(location).isDirectory()
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Tell whether a Spark write to ``folder`` ran to its end."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
 def version_of(spark: SparkSession, path: str) -> str:
     """Return a name that changes when the file at ``path`` is replaced or another is named."""
     system, location = _locate(spark, path)
@@ -38,38 +39,57 @@ def version_of(spark: SparkSession, path: str) -> str:
     return uuid.uuid5(uuid.NAMESPACE_URL, identity).hex
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Tell whether a Spark write to ``folder`` ran to its end."""
-    return exists(spark, f"{folder}/_SUCCESS")
-
-
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """Return the names directly under ``folder``; none if it is missing."""
+def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Return the names directly under ``folder`` that match a glob; none if it is missing."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+    matching = _java(spark, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return [status.getPath().getName() for status in system.listStatus(location, matching)]
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file."""
     system, location = _locate(spark, path)
     with closing(system.create(location)) as stream:
         stream.write(text.encode())
 
 
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a uniquely named folder in ``parent``, to be removed when this application ends."""
+    path = f"{parent}/steps-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
+
+
 def stored_columns(scan: DataFrame) -> set[str] | None:
     """Return the lower-case column names in the first file of a Parquet scan; None without files.
 
     This reads one footer, as Spark's schema inference does, but without the cost of a job.
     """
-    paths = scan._jdf.inputFiles()
+    spark, paths = scan.sparkSession, scan._jdf.inputFiles()
     if not len(paths):
         return None
-    spark, uri = scan.sparkSession, paths[0]
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(spark._jvm.java.net.URI(uri))
-    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), location)
-    schema = footer.getFileMetaData().getSchema()
+    uri = paths[0]
+    location = _java(spark, "org.apache.hadoop.fs.Path")(_java(spark, "java.net.URI")(uri))
+    reader = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader")
+    schema = reader.readFooter(_configuration(spark), location).getFileMetaData().getSchema()
     in_file = {schema.getFieldName(index) for index in range(schema.getFieldCount())}
     in_path = {part.partition("=")[0] for part in uri.split("/") if "=" in part}
     return {name.lower() for name in in_file | in_path}
+
+
+def _locate(spark: SparkSession, path: str):
+    """Return Hadoop's file system and path objects for ``path``."""
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(_configuration(spark)), location
+
+
+def _configuration(spark: SparkSession):
+    return spark._jsc.hadoopConfiguration()
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)

@@ -12,9 +12,9 @@ from tallyhouse.model.spec import BOOLEAN, Field, TableSpec
 from tallyhouse.sources import files
 from tallyhouse.sources.tables import (
     empty_table,
-    load_table,
     refresh_partitions,
     refresh_table,
+    scan_table,
     table_path,
 )
 
@@ -35,7 +35,7 @@ class PartitionedTable:
 
     def read(self, values: Sequence | None = None) -> DataFrame:
         """Return the whole table, or the partitions with the given values."""
-        rows = load_table(self.spark, self.table, self.folder)
+        rows = scan_table(self.spark, self.table, self.folder)
         if values is None:
             return rows
         column = F.col(self._column)
@@ -44,7 +44,7 @@ class PartitionedTable:
 
     def update(self, rows: DataFrame, values: Sequence) -> None:
         """Make ``rows`` the whole content of the partitions with the given values."""
-        if any(name.endswith(".parquet") for name in files.names_in(self.spark, self._path)):
+        if files.names_in(self.spark, self._path, "*.parquet"):
             raise ValueError(f"{self._path} was not written with one folder per {self._column}.")
         # One placeholder per partition keeps a record of those that end up empty.
         value_type = self.table.field(self._column).type.simpleString()
@@ -60,9 +60,10 @@ class PartitionedTable:
     def finish_interrupted_update(self) -> None:
         """Copy in the staged update, if there is a complete one that has not been copied in."""
         staging = table_path(self._staging_folder, self._staged)
-        if not files.is_complete(self.spark, staging) or files.exists(self.spark, f"{staging}/_DONE"):
+        done = f"{staging}/_DONE"
+        if not files.is_complete(self.spark, staging) or files.exists(self.spark, done):
             return
-        staged = load_table(self.spark, self._staged, self._staging_folder)
+        staged = scan_table(self.spark, self._staged, self._staging_folder)
         refresh_partitions(staged.where("NOT placeholder"), self.table, self.folder)
 
         emptied = staged.groupBy(self._column).agg(F.every("placeholder").alias("empty"))
@@ -70,7 +71,7 @@ class PartitionedTable:
         for value, _ in emptied.where("empty").collect():
             name = f"{self._column}={_NULL_PARTITION if value is None else value}"
             nothing.write.mode("overwrite").parquet(f"{self._path}/{name}")
-        files.write_text(self.spark, f"{staging}/_DONE", "")
+        files.write_text(self.spark, done, "")
 
     @property
     def _column(self) -> str:

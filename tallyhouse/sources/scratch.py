@@ -6,10 +6,13 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tallyhouse.sources import files
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors share, as named by ``spark.checkpoint.dir``.
@@ -26,19 +29,20 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """Return an unused path in the shared folder."""
-    return f"{shared_folder(spark)}/tallyhouse/{label}-{uuid.uuid4().hex}"
+def new_output_folder(spark: SparkSession) -> str:
+    """Return an unused path in the shared folder, for tables that outlast the application."""
+    return f"{shared_folder(spark)}/tallyhouse/output-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and return them read back.
 
     This cuts the lineage as a checkpoint does. Unlike a checkpoint, the result can be read by
-    column and has a measured size, so later joins broadcast it exactly when it is small.
+    column and has a measured size, so later joins broadcast it exactly when it is small. The files
+    are removed when the application ends.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "step")
+    path = f"{_steps_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -58,3 +62,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@lru_cache(maxsize=8)
+def _steps_folder(spark: SparkSession) -> str:
+    return files.make_temporary_folder(spark, f"{shared_folder(spark)}/tallyhouse")

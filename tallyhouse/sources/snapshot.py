@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model.spec import TableSpec
 from tallyhouse.sources import files
-from tallyhouse.sources.scratch import new_folder
+from tallyhouse.sources.scratch import new_output_folder
 from tallyhouse.sources.tables import empty_table, load_table, table_path
 
 Source = str | Sequence[str]
@@ -55,10 +55,10 @@ class Snapshot(dict[TableSpec, DataFrame]):
     def output_folder(self, target: str | None) -> str:
         """Return where a job over these tables writes: ``target``, or a new shared folder."""
         if target is None:
-            return new_folder(self.spark, "output")
+            return new_output_folder(self.spark)
         sources = {files.qualified(self.spark, folder) for folder in self.folders}
         if files.qualified(self.spark, str(target)) in sources:
-            raise ValueError(f"The target {target} is also a source; a job can't replace its input.")
+            raise ValueError(f"The target {target} is also a source, which a job never changes.")
         return str(target)
 
     def _find(self, tables: Sequence[TableSpec]) -> tuple[TableSpec, str] | tuple[None, None]:

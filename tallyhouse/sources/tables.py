@@ -2,56 +2,68 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.model.spec import Tables, TableSpec
+from tallyhouse.model.spec import Field, Tables, TableSpec
 from tallyhouse.parallel import for_each
 from tallyhouse.sources import files
 
 DESCRIPTION_FILE = "_DESCRIPTION"
 
+_log = logging.getLogger(__name__)
+
 
 class MissingColumnsError(ValueError):
     """A file lacks columns that its table declares."""
 
 
+class UnfinishedTableError(RuntimeError):
+    """A table's folder was left behind by a write that did not finish."""
+
+
 def table_path(folder: str, table: TableSpec) -> str:
+    """Return where ``table`` lies in ``folder``."""
     return f"{str(folder).rstrip('/')}/{table.name}.parquet"
 
 
+def scan_table(spark: SparkSession, table: TableSpec, folder: str) -> DataFrame:
+    """Scan a table with its declared columns and types, bound by name."""
+    return spark.read.schema(table.schema).parquet(table_path(folder, table))
+
+
 def load_table(spark: SparkSession, table: TableSpec, folder: str) -> DataFrame:
-    """Scan a table with its declared columns and types, bound by name.
+    """Scan a table that someone else wrote, refusing what Spark would misread in silence.
 
     Raises:
-        MissingColumnsError: If a declared column is absent; Spark would read it as all null.
+        MissingColumnsError: If a declared column is absent; it would read as all null.
+        UnfinishedTableError: If a stopped write left the folder; it would read as empty.
     """
-    path = table_path(folder, table)
-    scan = spark.read.schema(table.schema).parquet(path)
+    path, scan = table_path(folder, table), scan_table(spark, table, folder)
     stored = files.stored_columns(scan)
-    if stored is not None and (missing := [name for name in table.columns if name not in stored]):
+    if stored is None:
+        if not files.names_in(spark, path, f"{{_SUCCESS,_spark_metadata,{DESCRIPTION_FILE}}}"):
+            raise UnfinishedTableError(f"{path} is incomplete; run the job that writes it again.")
+    elif missing := [name for name in table.columns if name not in stored]:
         raise MissingColumnsError(f"{path} lacks the declared columns {', '.join(missing)}")
     return scan
 
 
 def empty_table(spark: SparkSession, table: TableSpec) -> DataFrame:
-    nulls = (f"CAST(NULL AS {field.type.simpleString()}) AS `{field.name}`" for field in table.fields)
-    return spark.range(1).limit(0).selectExpr(*nulls)
+    """Return no rows with the table's columns, in a form that the optimizer knows to be empty."""
+    return spark.range(1).limit(0).selectExpr(*(_typed("NULL", field) for field in table.fields))
 
 
 def conform(rows: DataFrame, table: TableSpec) -> DataFrame:
     """Keep the declared columns, in their order and with their types."""
-    return rows.selectExpr(
-        *(
-            f"CAST(`{field.name}` AS {field.type.simpleString()}) AS `{field.name}`"
-            for field in table.fields
-        )
-    )
+    return rows.selectExpr(*(_typed(f"`{field.name}`", field) for field in table.fields))
 
 
 def refresh_table(rows: DataFrame, table: TableSpec, folder: str) -> DataFrame:
     """Replace a table's whole content, store its description, and return it read back."""
     _write(rows, table, folder, "static")
-    return load_table(rows.sparkSession, table, folder)
+    return scan_table(rows.sparkSession, table, folder)
 
 
 def refresh_tables(tables: Tables, folder: str) -> dict[TableSpec, DataFrame]:
@@ -76,3 +88,8 @@ def _write(rows: DataFrame, table: TableSpec, folder: str, overwrite_mode: str)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
     writer.parquet(path, partitionBy=list(table.partition_by) or None)
     files.write_text(rows.sparkSession, f"{path}/{DESCRIPTION_FILE}", table.description + "\n")
+    _log.info("Wrote %s", path)
+
+
+def _typed(value: str, field: Field) -> str:
+    return f"CAST({value} AS {field.type.simpleString()}) AS `{field.name}`"

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.dates import slot_start
-from tallyhouse.model.forum import CALLS, POSTS
+from tallyhouse.model.forum import CALL_ORDER, CALLS, POSTS
 from tallyhouse.model.spec import BIGINT, DATE, TIMESTAMP, TableSpec, fields
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.sets import sum_across
 from tallyhouse.plans.forum.calls import calls_of
 from tallyhouse.sources.forum import Forum
 from tallyhouse.sources.snapshot import Snapshot, Source
 from tallyhouse.streaming.changelog import ChangeLog, add_to_totals
-from tallyhouse.streaming.feeds import DEFAULT_BATCHES, catch_up, each_batch, read_feed
+from tallyhouse.streaming.feeds import DEFAULT_BATCHES, catch_up, each_new_batch, read_feed
 
 SESSION_GAP_MINUTES = 30
 
@@ -49,7 +50,7 @@ USER_SESSIONS = TableSpec(
 
 
 def hourly_vote_counts(calls: DataFrame, posts: DataFrame) -> DataFrame:
-    """Count distinct vote calls by community and hour; they are counted per post before the join."""
+    """Count distinct vote calls by community and hour, totalling them per post before the join."""
     hour = slot_start("called_at", 60).alias("hour_start")
     per_post = calls.groupBy("post_id", hour, F.to_date("called_at").alias("day")).agg(
         F.expr("count(*) AS calls"),
@@ -67,8 +68,8 @@ def hourly_votes_writer(calls: DataFrame, posts: DataFrame, target: str) -> Data
     def apply(batch: DataFrame, batch_id: int) -> None:
         add_to_totals(hourly_vote_counts(batch, posts), HOURLY_VOTES, target, batch_id)
 
-    votes = calls_of(calls, "vote", "unvote").select("event_id", "op", "called_at", "post_id", "value")
-    return each_batch(votes.dropDuplicates(["event_id"]), target, HOURLY_VOTES.name, apply)
+    votes = calls_of(calls, "vote", "unvote").select(*CALL_ORDER, "op", "post_id", "value")
+    return each_new_batch(votes, "event_id", target, HOURLY_VOTES.name, apply)
 
 
 def session_changes(sessions: DataFrame, calls: DataFrame, gap_minutes: int) -> DataFrame:
@@ -115,13 +116,17 @@ def user_sessions_writer(
     log = ChangeLog(calls.sparkSession, USER_SESSIONS, target)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        known = log.read(batch_id - 1, only=batch.select("user_id").distinct()).where("calls > 0")
+        # A session's end never moves back, so those out of the batch's reach needn't be merged.
+        reach = batch.agg(F.min("called_at") - F.make_dt_interval(mins=F.lit(gap_minutes)))
+        recent = log.entries(batch_id - 1).where(F.col("session_end") >= reach.scalar())
+        known = lookup(recent, batch.select("user_id").distinct(), "user_id", "left_semi")
+        known = log.merge(known).where("calls > 0")
         log.write(session_changes(known, batch, gap_minutes), batch_id)
 
     # A delete_user call is made about its user, not by them.
     own = calls.where("user_id IS NOT NULL AND op <> 'delete_user'")
-    own = own.select("event_id", "op", "called_at", "user_id")
-    return each_batch(own.dropDuplicates(["event_id"]), target, USER_SESSIONS.name, apply)
+    own = own.select(*CALL_ORDER, "op", "user_id")
+    return each_new_batch(own, "event_id", target, USER_SESSIONS.name, apply)
 
 
 def read_sessions(spark: SparkSession, target: str) -> DataFrame:

@@ -18,7 +18,13 @@ from tallyhouse.sources.bank import Bank
 from tallyhouse.sources.snapshot import Snapshot, Source
 from tallyhouse.sources.tables import table_path
 from tallyhouse.streaming.changelog import add_to_totals
-from tallyhouse.streaming.feeds import DEFAULT_BATCHES, catch_up, checkpointed, each_batch, read_feed
+from tallyhouse.streaming.feeds import (
+    DEFAULT_BATCHES,
+    catch_up,
+    checkpointed,
+    each_new_batch,
+    read_feed,
+)
 
 WELCOME_TRANSACTIONS = TableSpec(
     "welcome_transactions",
@@ -76,9 +82,8 @@ def daily_turnover_writer(
     def apply(batch: DataFrame, batch_id: int) -> None:
         add_to_totals(branch_turnover(batch, accounts, rates), DAILY_TURNOVER, target, batch_id)
 
-    complete = transactions.where("amount IS NOT NULL AND created_on IS NOT NULL")
-    distinct = complete.drop("receiver_iban", "state").dropDuplicates(["transaction_id"])
-    return each_batch(distinct, target, DAILY_TURNOVER.name, apply)
+    complete = transactions.dropna(subset=["amount", "created_on"]).drop("receiver_iban", "state")
+    return each_new_batch(complete, "transaction_id", target, DAILY_TURNOVER.name, apply)
 
 
 def stream_welcome_transactions(
@@ -96,8 +101,8 @@ def stream_daily_turnover(
 ) -> DataFrame:
     """Keep each branch's daily turnover in BGN current as transactions arrive.
 
-    Transactions of active accounts count on their own day, however late. One without a sell rate for
-    that day adds nothing and counts as unpriced.
+    Transactions of active accounts count on their own day, however late. One without a sell rate
+    for that day adds nothing and counts as unpriced.
     """
     bank = Bank(spark, source)
     target = bank.output_folder(target)

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.model.spec import TableSpec
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.sets import latest_per_key, sum_across
 from tallyhouse.sources.batches import BatchedTable
 from tallyhouse.sources.tables import conform, refresh_partitions
@@ -25,35 +25,43 @@ class ChangeLog:
         self.table = table
         self.versions = BatchedTable(spark, table, folder, counter="version")
 
-    def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """Return the table as of a version, by default the last complete one.
+    def entries(self, version: int) -> DataFrame:
+        """Return the unmerged rows behind a version, so that they can be filtered in the scan."""
+        return self.versions.read(range(max(version - version % SNAPSHOT_EVERY, 0), version + 1))
 
-        Args:
-            only: Distinct values of some key columns; other rows are dropped before any shuffle.
-        """
-        if version is None:
-            version = self.versions.finished().stop - 1
-        rows = self.versions.read(range(max(version - version % SNAPSHOT_EVERY, 0), version + 1))
-        if only is not None:
-            rows = lookup(rows, only, only.columns, "left_semi")
-        return latest_per_key(rows, self.table.key, ["version"]).select(*self.table.columns)
+    def merge(self, entries: DataFrame) -> DataFrame:
+        """Reduce entries to one row per key."""
+        return conform(latest_per_key(entries, self.table.key, ["version"]), self.table)
+
+    def read(self) -> DataFrame:
+        """Return the table as of the last complete version."""
+        return self.merge(self.entries(self.versions.finished().stop - 1))
 
     def write(self, changed: DataFrame, version: int) -> None:
         """Store the new and changed rows, one per key, as a version."""
         if version and version % SNAPSHOT_EVERY == 0:
-            unchanged = self.read(version - 1).join(changed, list(self.table.key), "left_anti")
-            changed = unchanged.unionByName(conform(changed, self.table))
+            entries = conform(changed, self.table).withColumn("version", F.lit(version))
+            changed = self.merge(self.entries(version - 1).unionByName(entries))
         self.versions.write(changed, version)
 
 
+class TotalsLog(ChangeLog):
+    """A change log whose entries are amounts to add, so a batch need not read the totals."""
+
+    def merge(self, entries: DataFrame) -> DataFrame:
+        """Add up the entries of each key."""
+        return conform(sum_across([entries.drop("version")], by=self.table.key), self.table)
+
+
 def add_to_totals(increments: DataFrame, table: TableSpec, target: str, batch_id: int) -> None:
-    """Add a batch's figures, one row per key, to a plain partitioned table of totals.
+    """Add a batch's figures, one row per key, to a plain table of totals with a folder per period.
 
-    The totals go to a change log first. The partitions that the batch touches are then rewritten
-    from the log, so a stop in the middle of that loses nothing.
+    The figures go to a log first. The periods that the batch touches are then rewritten from the
+    log, so a stop in the middle of that loses nothing.
     """
-    log = ChangeLog(increments.sparkSession, table, f"{target}/_state")
-    before = log.read(batch_id - 1, only=increments.select(*table.key))
-    log.write(sum_across([increments, before], by=table.key), batch_id)
-    touched = log.versions.read([batch_id]).select(*table.partition_by).distinct()
-    refresh_partitions(log.read(batch_id, only=touched), table, target)
+    (period,) = table.partition_by
+    log = TotalsLog(increments.sparkSession, table, f"{target}/_state")
+    log.write(increments, batch_id)
+    (touched,) = log.versions.read([batch_id]).agg(F.collect_set(period)).first()
+    totals = log.merge(log.entries(batch_id).where(F.col(period).isin(touched)))
+    refresh_partitions(totals, table, target)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable
 
@@ -16,6 +17,8 @@ from tallyhouse.sources.tables import table_path
 
 DEFAULT_BATCHES = 3
 
+_log = logging.getLogger(__name__)
+
 
 def read_feed(
     source: Snapshot, table: TableSpec, target: str, batches: int = DEFAULT_BATCHES
@@ -33,11 +36,12 @@ def read_feed(
         if not files.is_complete(spark, path):
             piece_size = math.ceil(rows.count() / batches)
             rows.write.mode("append").option("maxRecordsPerFile", piece_size).parquet(path)
-    file_count = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    return spark.readStream.schema(table.schema).options(
-        maxFilesPerTrigger=max(math.ceil(file_count / batches), 1),
+        rows = spark.read.schema(table.schema).parquet(path)
+    reader = spark.readStream.schema(table.schema).options(
+        maxFilesPerTrigger=max(math.ceil(len(rows.inputFiles()) / batches), 1),
         recursiveFileLookup=path != watched,
-    ).parquet(watched)
+    )
+    return reader.parquet(watched)
 
 
 def checkpointed(stream: DataFrame, target: str, name: str) -> DataStreamWriter:
@@ -45,22 +49,24 @@ def checkpointed(stream: DataFrame, target: str, name: str) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", f"{target}/_checkpoints/{name}")
 
 
-def each_batch(
-    stream: DataFrame, target: str, name: str, apply: Callable[[DataFrame, int], None]
+def each_new_batch(
+    stream: DataFrame, key: str, target: str, name: str, apply: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """Return a writer that calls ``apply(rows, batch_id)``, computing each batch only once.
+    """Return a writer that calls ``apply(rows, batch_id)`` with the rows whose key is new.
 
-    After a stop the last batch comes again under the same id, so ``apply`` must be repeatable.
+    The keys seen so far are the stream's state. After a stop the last batch comes again under the
+    same id, so ``apply`` must be repeatable.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             # A stateful batch commits its state only if it is read to the end, which a join with
             # an empty table would skip.
-            batch.count()
+            new_rows = batch.count()
             apply(batch, batch_id)
+        _log.info("Batch %d of %s had %d new rows", batch_id, name, new_rows)
 
-    return checkpointed(stream, target, name).foreachBatch(handle)
+    return checkpointed(stream.dropDuplicates([key]), target, name).foreachBatch(handle)
 
 
 def catch_up(writer: DataStreamWriter) -> None:

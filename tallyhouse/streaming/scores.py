@@ -2,12 +2,14 @@
 
 A vote can change at any time, so there is no point at which it could be forgotten. The votes are
 therefore kept in a table rather than in stream state, withdrawn ones included: an older call that
-arrives late simply loses against what is there. Scores move by the difference that a batch makes, so
-a post with millions of votes costs no more than any other.
+arrives late simply loses against what is there. Scores move by the difference that a batch makes,
+so a post with millions of votes costs no more than any other.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.model.forum import CALLS
 from tallyhouse.model.spec import BIGINT, BOOLEAN, Tables, TableSpec, fields
 from tallyhouse.operators.integrity import accepted, rejected
-from tallyhouse.operators.sets import latest_per_key, sum_across
+from tallyhouse.operators.sets import stack, sum_across
 from tallyhouse.parallel import for_each
 from tallyhouse.plans.forum.calls import REJECTED_CALLS, screen_calls
 from tallyhouse.plans.forum.votes import (
@@ -23,14 +25,13 @@ from tallyhouse.plans.forum.votes import (
     ON_POSTS,
     WRITE_ORDER,
     VoteKind,
-    as_changes,
     tally,
     vote_changes,
 )
 from tallyhouse.sources.forum import Forum
 from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.snapshot import Source
-from tallyhouse.streaming.changelog import ChangeLog
+from tallyhouse.streaming.changelog import ChangeLog, TotalsLog
 from tallyhouse.streaming.feeds import DEFAULT_BATCHES, catch_up, checkpointed, read_feed
 
 
@@ -47,71 +48,83 @@ class LiveVotes:
         )
         scores = TableSpec(
             f"live_{kind.subject}_scores",
-            f"The score of each {kind.subject}, and whether an accepted call has named it.",
+            f"What each batch adds to the score and the number of votes of a {kind.subject}.",
             (
                 *kind.votes.pick(*kind.rated_key),
-                *fields(score=BIGINT, vote_count=BIGINT, touched=BOOLEAN),
+                *fields(score=BIGINT, vote_count=BIGINT, touches=BIGINT),
             ),
             key=tuple(kind.rated_key),
         )
-        refused = TableSpec(
-            f"live_{kind.subject}_calls_rejected",
-            REJECTED_CALLS.description,
-            REJECTED_CALLS.fields,
-            key=CALLS.key,
-        )
-        self._votes, self._scores, self._rejected = (
-            ChangeLog(spark, table, target) for table in (votes, scores, refused)
-        )
+        refused = replace(REJECTED_CALLS, name=f"live_{kind.subject}_calls_rejected", key=CALLS.key)
+        self._votes = ChangeLog(spark, votes, target)
+        self._scores = TotalsLog(spark, scores, target)
+        self._rejected = ChangeLog(spark, refused, target)
 
     def votes(self) -> DataFrame:
         """Return the votes that stand now."""
         return self._votes.read().where("NOT withdrawn").select(*self.kind.votes.columns)
 
     def scores(self) -> DataFrame:
-        """Return the current ``score`` and ``vote_count`` of all that has ever had a vote or call."""
-        return self._scores.read()
+        """Return each ``score`` and ``vote_count``, and whether an accepted call ``touched`` it."""
+        return self._scores.read().withColumn("touched", F.expr("touches > 0")).drop("touches")
 
     def rejected_calls(self) -> DataFrame:
+        """Return the calls that were set aside, each once and with its ``reason``."""
         return self._rejected.read()
 
     def start_from(self, stored_votes: DataFrame) -> None:
-        """Write the stored votes and their sums as version 0, unless that has been done."""
+        """Write the stored votes and their sums as version 0, unless that has been done.
+
+        A stored vote has a null event id, and so loses against a call of the same instant.
+        """
         opening = {
-            self._votes: as_changes(stored_votes),
-            self._scores: tally(stored_votes, self.kind).withColumn("touched", F.lit(False)),
+            self._votes: stored_votes.selectExpr("*", "NULL AS event_id", "false AS withdrawn"),
+            self._scores: tally(stored_votes, self.kind).withColumn("touches", F.lit(0)),
         }
         unwritten = [log for log in opening if not log.versions.finished()]
         for_each(self.spark, unwritten, lambda log: log.write(opening[log], 0))
 
     def apply(self, screened_calls: DataFrame, batch_id: int) -> None:
         """Take the votes and scores from version ``batch_id`` to the next."""
-        rated_key = self.kind.rated_key
-        with cached(self._moves(accepted(screened_calls), batch_id)) as moves:
-            differences = moves.selectExpr(
-                *rated_key,
-                f"{_points('after')} - {_points('before')} AS score",
-                f"{_counts('after')} - {_counts('before')} AS vote_count",
-            )
-            earlier = self._scores.read(batch_id, only=moves.select(*rated_key).distinct())
-            scores = sum_across([earlier.drop("touched"), differences], by=rated_key)
-            writes = {
-                self._votes: (moves.select(*self.kind.votes.key, "after.*"), batch_id + 1),
-                self._scores: (scores.withColumn("touched", F.lit(True)), batch_id + 1),
-                self._rejected: (rejected(screened_calls).distinct(), batch_id),
-            }
-            for_each(self.spark, writes, lambda log: log.write(*writes[log]))
+        with cached(screened_calls):
+            # This first write also measures the batch, so that a small one is then broadcast to
+            # the scan of the votes instead of making them shuffle.
+            self._rejected.write(rejected(screened_calls), batch_id)
+            with cached(self._moves(accepted(screened_calls), batch_id)) as moves:
+                changed = {
+                    self._votes: moves.select(*self.kind.votes.key, "after.*"),
+                    self._scores: self._differences(moves),
+                }
+                for_each(self.spark, changed, lambda log: log.write(changed[log], batch_id + 1))
 
     def _moves(self, calls: DataFrame, version: int) -> DataFrame:
-        """Return each called vote as it was ``before`` the calls, if at all, and is ``after`` them."""
-        key = list(self.kind.votes.key)
+        """Return each called vote as it was ``before`` the calls, if at all, and is ``after``."""
+        key = self.kind.votes.key
+        changes = vote_changes(calls, self.kind.votes)
+        called = changes.select(*key).distinct()
+        earlier = self._votes.entries(version).join(called, list(key), "left_semi")
         state = F.struct(*WRITE_ORDER, "value", "withdrawn")
-        changes = latest_per_key(vote_changes(calls, key), key, WRITE_ORDER)
-        before = self._votes.read(version, only=changes.select(*key)).select(*key, state.alias("before"))
-        return changes.join(before, key, "left").select(
-            *key, "before", F.greatest(state, "before").alias("after")
+        return (
+            stack([earlier, changes])
+            .groupBy(*key)
+            .agg(
+                F.max(F.when(F.isnotnull("version"), state)).alias("before"),
+                F.max(state).alias("after"),
+            )
         )
 
+    def _differences(self, moves: DataFrame) -> DataFrame:
+        """Total, per post or comment, what the moves add to its score and its number of votes."""
+        key = self.kind.rated_key
+        sides = moves.selectExpr(*key, "stack(2, before, -1, after, 1) AS (vote, sign)")
+        effects = sides.selectExpr(
+            *key,
+            "if(NOT vote.withdrawn, sign * vote.value, 0) AS score",
+            "if(NOT vote.withdrawn, sign, 0) AS vote_count",
+            "1 AS touches",
+        )
+        return sum_across([effects], by=key)
+
 
 def vote_score_writer(
     calls: DataFrame, forum: Tables, kind: VoteKind, target: str
@@ -121,8 +134,7 @@ def vote_score_writer(
     live.start_from(forum[kind.votes])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(screen_calls(batch, forum, "user", kind.subject)) as screened:
-            live.apply(screened, batch_id)
+        live.apply(screen_calls(batch, forum, "user", kind.subject), batch_id)
 
     return checkpointed(kind.calls_in(calls), target, f"{kind.subject}_scores").foreachBatch(apply)
 
@@ -151,11 +163,3 @@ def _follow(forum: Forum, target: str | None, batches: int, kind: VoteKind) -> D
     target = forum.output_folder(target)
     catch_up(vote_score_writer(read_feed(forum, CALLS, target, batches), forum, kind, target))
     return LiveVotes(forum.spark, kind, target).scores().where("touched").drop("touched")
-
-
-def _points(vote: str) -> str:
-    return f"if(NOT {vote}.withdrawn, coalesce({vote}.value, 0), 0)"
-
-
-def _counts(vote: str) -> str:
-    return f"if(NOT {vote}.withdrawn, 1, 0)"
