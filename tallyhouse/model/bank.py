@@ -106,6 +106,9 @@ EXCHANGE_RATES = TableSpec(
     fields(currency_code=TEXT, exchange_date=TEXT, sell=DOUBLE, buy=DOUBLE),
 )
 
+EXPORT = (BANK_CARDS, BANK_ACCOUNTS, BANK_TRANSACTIONS, EXCHANGE_RATES)
+"""The files that the bank hands over."""
+
 BANKS = TableSpec(
     "banks",
     "One row per branch.",

@@ -170,6 +170,9 @@ CALLS = TableSpec(
     redelivered=True,
 )
 
+EXPORT = (USERS, COMMUNITIES, FLAIRS, POSTS, COMMENTS, SUBSCRIPTIONS, VOTES, CALLS)
+"""The files that the forum hands over."""
+
 CALL_ORDER = ("called_at", "event_id")
 """The order in which calls take effect, however they arrive."""
 

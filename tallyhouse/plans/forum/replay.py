@@ -20,7 +20,6 @@ from tallyhouse.model.forum import (
     POSTS,
     REQUIRED_ARGUMENTS,
     SUBSCRIPTIONS,
-    USERS,
 )
 from tallyhouse.model.spec import TEXT, Field, Tables, TableSpec
 from tallyhouse.operators.deletes import delete_cascade
@@ -118,8 +117,7 @@ def apply_calls(forum: Tables, calls: DataFrame, target: str) -> None:
     written = refresh_tables(tables, target)
 
     def write_scored(kind: VoteKind) -> None:
-        lost_votes = lookup(forum[kind.votes], requests[USERS], "user_id", "left_semi")
-        changed = [kind.calls_in(calls), lost_votes]
+        changed = [kind.calls_in(calls), _losing_voters(forum[kind.votes], calls, kind)]
         scored = refresh_scores(unscored[kind], written[kind.votes], changed, kind)
         refresh_table(scored, kind.rated, target)
 
@@ -142,6 +140,15 @@ def forum_replay_calls(spark: SparkSession, source: Source, target: str | None =
     return refresh_table(insert_rows(journal, decided, CALL_JOURNAL), CALL_JOURNAL, target)
 
 
+def _losing_voters(votes: DataFrame, calls: DataFrame, kind: VoteKind) -> DataFrame:
+    """Return the posts or comments that exist when a user with a stored vote on them is deleted."""
+    key = kind.rated_key
+    departures = calls_of(calls, "delete_user").select("user_id", "step")
+    losses = lookup(votes, departures, "user_id").groupBy(*key).agg(F.max("step").alias("lost"))
+    additions = calls_of(calls, f"add_{kind.subject}").select(*key, "step")
+    return losses.join(additions, key, "left").where("step IS NULL OR step < lost")
+
+
 def _replay_subscriptions(subscriptions: DataFrame, calls: DataFrame) -> DataFrame:
     """Keep, for each pair, the stored row or the first subscribe after its last unsubscribe."""
     pair = list(SUBSCRIPTIONS.key)

@@ -19,8 +19,9 @@ from tallyhouse.model.forum import COMMUNITIES, SUBSCRIPTIONS
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.numbering import assign_identity
 from tallyhouse.operators.sets import top_per_group
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.forum import Forum
-from tallyhouse.sources.scratch import materialize, materialize_measuring
+from tallyhouse.sources.scratch import cached, materialize, materialize_measuring
 from tallyhouse.sources.snapshot import Source
 
 TRAIN_BEFORE = date(2025, 11, 1)
@@ -33,24 +34,27 @@ PRIOR_SUBSCRIPTIONS = 100
 
 
 def learn_tastes(subscriptions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fit the model to distinct ``user_id, community_id``, which are read many times.
+    """Fit the model to distinct ``user_id, community_id``; no user has more rows than communities.
 
     Returns:
-        Each ``user_id``'s ``taste``, and each followed ``community_id``'s ``shares`` by taste.
+        Each ``user_id``'s ``taste`` and the number of communities that they ``follow``, and each
+        followed ``community_id``'s ``shares`` by taste.
     """
-    # Members who share a community start with the same taste more often than others do.
-    first_taste = F.pmod(F.min(F.xxhash64("community_id")), F.lit(TASTES))
-    members = subscriptions.groupBy("user_id").agg(first_taste.alias("taste"))
+    tasks = shuffle_partitions(subscriptions.sparkSession)
     log_shares = F.transform("shares", lambda share: fixed_point(F.log(share))).alias("logs")
-    for _ in range(ITERATIONS):
-        profiles = _shares_by_taste(subscriptions.join(members, "user_id"))
-        members = (
-            lookup(subscriptions, profiles.select("community_id", log_shares), "community_id")
-            .groupBy("user_id")
-            .agg(_per_taste("sum(logs[{}])").alias("fit"))
-            .selectExpr("user_id", "array_position(fit, array_max(fit)) - 1 AS taste")
-        )
-    return members, profiles
+    with cached(subscriptions.repartition(tasks, "user_id").sortWithinPartitions("user_id")) as own:
+        # Members who share a community start with the same taste more often than others do.
+        first_taste = F.pmod(F.min(F.xxhash64("community_id")), F.lit(TASTES))
+        members = own.groupBy("user_id").agg(first_taste.alias("taste"))
+        for _ in range(ITERATIONS):
+            profiles = _shares_by_taste(own.join(members.hint("merge"), "user_id"))
+            members = (
+                lookup(own, profiles.select("community_id", log_shares), "community_id")
+                .groupBy("user_id")
+                .agg(_per_taste("sum(logs[{}])").alias("fit"), F.count("*").alias("follow"))
+                .selectExpr("user_id", "follow", "array_position(fit, array_max(fit)) - 1 AS taste")
+            )
+        return materialize(members), profiles
 
 
 def suggest_communities(subscriptions: DataFrame, communities: DataFrame, places: int) -> DataFrame:
@@ -70,8 +74,7 @@ def suggest_communities(subscriptions: DataFrame, communities: DataFrame, places
     offers = assign_identity(offers, "rank", ["aversion", "community_id"], within=["taste"])
 
     # A member's suggestions lie no further down their taste's list than what they follow allows.
-    depth = followed.groupBy("user_id").agg((F.count("*") + places).alias("depth"))
-    wanted = members.join(depth, "user_id").selectExpr("*", "explode(sequence(1, depth)) AS rank")
+    wanted = members.selectExpr("*", f"explode(sequence(1, follow + {places})) AS rank")
     offered = lookup(wanted, materialize(offers), ["taste", "rank"])
     new = offered.join(followed, ["user_id", "community_id"], "left_anti")
     best = top_per_group(new, ["user_id"], ["rank"], places)
