@@ -101,6 +101,11 @@ class TableSpec:
     def required(self) -> list[str]:
         return [field.name for field in self.fields if field.required]
 
+    @property
+    def inserted_at(self) -> str | None:
+        """The column that tells when a row was inserted, if there is one."""
+        return next((field.name for field in self.fields if field.default is NOW), None)
+
     @property
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(field.name, field.type) for field in self.fields])

@@ -4,29 +4,33 @@ Accounts and transactions are delivered at least once, so every job counts repea
 """
 
 from tallyhouse.plans.bank.accounts import account_info_by_name, open_accounts
-from tallyhouse.plans.bank.cards import active_cards, delete_cards_guarded, purge_expired_cards
-from tallyhouse.plans.bank.conversion import (
-    client_holdings,
-    convert_amounts,
-    convert_amounts_asof,
-    rate_gaps,
+from tallyhouse.plans.bank.cards import (
+    active_cards,
+    cards_due_for_renewal,
+    delete_cards_guarded,
+    purge_expired_cards,
 )
+from tallyhouse.plans.bank.conversion import convert_amounts, convert_amounts_asof, rate_gaps
+from tallyhouse.plans.bank.holdings import branch_assets, client_holdings
 from tallyhouse.plans.bank.load import bank_load
-from tallyhouse.plans.bank.rates import exchange_rates_load
+from tallyhouse.plans.bank.rates import exchange_rates_load, suspect_rates
 from tallyhouse.plans.bank.statements import (
     account_statements,
     account_statements_bgn,
     monthly_statements,
 )
-from tallyhouse.plans.bank.transfers import branch_flows, settle_transfers
+from tallyhouse.plans.bank.transfers import account_ledger, branch_flows, settle_transfers
 
 __all__ = [
     "account_info_by_name",
+    "account_ledger",
     "account_statements",
     "account_statements_bgn",
     "active_cards",
     "bank_load",
+    "branch_assets",
     "branch_flows",
+    "cards_due_for_renewal",
     "client_holdings",
     "convert_amounts",
     "convert_amounts_asof",
@@ -37,4 +41,5 @@ __all__ = [
     "purge_expired_cards",
     "rate_gaps",
     "settle_transfers",
+    "suspect_rates",
 ]

@@ -6,7 +6,7 @@ still valid.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,6 +81,25 @@ def active_cards(spark: SparkSession, source: Source, view: str = "active_cards"
     return cards
 
 
+def cards_due_for_renewal(
+    spark: SparkSession, source: Source, today: date = CLOSING_DAY, notice_days: int = 60
+) -> DataFrame:
+    """List the cards in use that expire within ``notice_days``, so that new ones can be issued.
+
+    Nothing deactivates a card when it expires, so those with negative ``days_left`` are listed too.
+    """
+    bank = Bank(spark, source)
+    due = bank[BANK_CARDS].where(~_is_valid(today + timedelta(days=notice_days + 1)))
+    return cards_in_use(due, bank[BANK_ACCOUNTS]).select(
+        "account_id",
+        "first_name",
+        "last_name",
+        F.expr("right(rtrim(card_number), 4) AS card_ending"),
+        "validation_date",
+        F.datediff(F.to_date("validation_date"), F.lit(today)).alias("days_left"),
+    )
+
+
 def delete_cards_guarded(
     spark: SparkSession, source: Source, target: str | None = None, today: date = CLOSING_DAY
 ) -> DataFrame:

@@ -12,16 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import money_total, times_rate
-from tallyhouse.model.bank import (
-    ACTIVE,
-    BANK_ACCOUNTS,
-    BANK_TRANSACTIONS,
-    BASE_CURRENCY,
-    CLOSING_DAY,
-)
+from tallyhouse.model.bank import BANK_TRANSACTIONS, BASE_CURRENCY
 from tallyhouse.model.spec import MONEY
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.bank.rates import RATE_KEY, daily_rates, exact_rates, with_latest_quote
+from tallyhouse.plans.bank.rates import (
+    RATE_KEY,
+    TRANSACTION_RATE_KEY,
+    daily_rates,
+    exact_rates,
+    with_latest_quote,
+)
 from tallyhouse.sources.bank import Bank
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.snapshot import Source
@@ -29,8 +29,6 @@ from tallyhouse.sources.snapshot import Source
 SELL, BUY = 0, 1
 DEFAULT_CURRENCY = "EUR"
 
-_OWN_RATE = ("currency_code", "to_date(created_on) AS exchange_date")
-
 
 def convert_amount(
     rows: DataFrame,
@@ -65,7 +63,8 @@ def in_base_currency(amount: str) -> Column:
 
 def dated_amounts(transactions: DataFrame, *columns: str) -> DataFrame:
     """Return each transaction once, with its id, its amount and the key of its day's rate."""
-    return transactions.selectExpr("transaction_id", "amount", *_OWN_RATE, *columns).distinct()
+    kept = ("transaction_id", "amount", *TRANSACTION_RATE_KEY, *columns)
+    return transactions.selectExpr(*kept).distinct()
 
 
 def at_latest_rate(transactions: DataFrame, rates: DataFrame, *columns: str) -> DataFrame:
@@ -73,7 +72,7 @@ def at_latest_rate(transactions: DataFrame, rates: DataFrame, *columns: str) ->
 
     The last quote is found once per currency and day in use, and then joined on equality.
     """
-    days = transactions.selectExpr(*_OWN_RATE)
+    days = transactions.selectExpr(*TRANSACTION_RATE_KEY)
     quotes = materialize(with_latest_quote(days.distinct(), rates))
     quotes = quotes.where(F.col("currency_code") != BASE_CURRENCY)
     quoted = lookup(dated_amounts(transactions, *columns), quotes, RATE_KEY, "left", profile=days)
@@ -125,27 +124,5 @@ def rate_gaps(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def client_holdings(spark: SparkSession, source: Source, today: date = CLOSING_DAY) -> DataFrame:
-    """Total the balances of each client's active accounts in BGN, at the last rates known today.
-
-    An account in a currency that was never quoted adds nothing and counts as unpriced.
-    """
-    bank = Bank(spark, source)
-    accounts = bank[BANK_ACCOUNTS].where(F.col("state") == ACTIVE)
-    accounts = accounts.select("account_id", "client_id", "balance", "currency_code").distinct()
-    known = exact_rates(daily_rates(bank)).where(F.col("exchange_date") <= today)
-    latest = known.groupBy("currency_code").agg(F.max_by("sell", "exchange_date").alias("sell"))
-    valued = lookup(accounts, latest, "currency_code", "left")
-    return (
-        valued.withColumn("value", in_base_currency("balance"))
-        .groupBy("client_id")
-        .agg(
-            F.count("*").alias("accounts"),
-            F.count_if(F.isnull("value")).alias("unpriced_accounts"),
-            money_total("value").alias("total_bgn"),
-        )
-    )
-
-
 def _or_zero(amount: Column, rate: Column) -> Column:
     return F.when(rate.isNull(), 0).otherwise(times_rate(amount, rate)).cast(MONEY)

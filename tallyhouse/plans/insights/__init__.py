@@ -7,7 +7,12 @@ from tallyhouse.plans.insights.estimates import (
     approx_monthly_voters,
 )
 from tallyhouse.plans.insights.flairs import suggest_flairs
-from tallyhouse.plans.insights.networks import author_influence, transfer_groups, transfer_trace
+from tallyhouse.plans.insights.networks import (
+    author_influence,
+    mutual_upvoters,
+    transfer_groups,
+    transfer_trace,
+)
 from tallyhouse.plans.insights.overlap import approx_community_overlap
 from tallyhouse.plans.insights.recommendations import recommend_communities
 from tallyhouse.plans.insights.segments import segment_accounts
@@ -19,6 +24,7 @@ __all__ = [
     "approx_community_overlap",
     "approx_monthly_voters",
     "author_influence",
+    "mutual_upvoters",
     "predict_vote_direction",
     "recommend_communities",
     "segment_accounts",

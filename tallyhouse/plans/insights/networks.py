@@ -72,3 +72,23 @@ def author_influence(
     forum = Forum(spark, source)
     users = forum[USERS].selectExpr("id AS node")
     return page_rank(users, upvote_edges(forum), iterations, damping).toDF("user_id", "influence")
+
+
+def mutual_upvoters(spark: SparkSession, source: Source, at_least: int = 1) -> DataFrame:
+    """Find the pairs of users who each upvoted ``at_least`` so many posts of the other.
+
+    ``mutuality`` is the lesser of the two shares that the partner has of each one's upvotes. Near 1
+    it marks a voting ring; members who merely vote a lot stay near 0.
+    """
+    given = materialize(upvote_edges(Forum(spark, source)).groupBy("src", "dst").count())
+    totals = given.groupBy("src").agg(F.sum("count").alias("total"))
+    return (
+        lookup(given.where(F.col("count") >= at_least), totals, "src")
+        .groupBy(F.least("src", "dst").alias("user_a"), F.greatest("src", "dst").alias("user_b"))
+        .agg(
+            F.expr("sum(count) FILTER (WHERE src < dst) AS upvotes_by_a"),
+            F.expr("sum(count) FILTER (WHERE src > dst) AS upvotes_by_b"),
+            F.expr("min(count / total) AS mutuality"),
+        )
+        .dropna()
+    )

@@ -1,15 +1,19 @@
 """Read-only checks of the exported forum and bank against their declared rules."""
 
 from tallyhouse.plans.quality.checks import (
+    check_chronology,
     check_domains,
     check_foreign_keys,
     check_not_null,
     check_unique,
+    export_row_counts,
 )
 
 __all__ = [
+    "check_chronology",
     "check_domains",
     "check_foreign_keys",
     "check_not_null",
     "check_unique",
+    "export_row_counts",
 ]

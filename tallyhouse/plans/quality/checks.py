@@ -1,4 +1,4 @@
-"""One job per kind of rule. Each returns its findings, so clean input gives no rows."""
+"""One job per kind of rule. A check returns its findings, so clean input gives no rows."""
 
 from __future__ import annotations
 
@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import key_text
-from tallyhouse.model.bank import BANK_ACCOUNTS, BANK_CARDS, BANK_TRANSACTIONS
+from tallyhouse.model.bank import BANK_ACCOUNTS, BANK_CARDS, BANK_TRANSACTIONS, EXCHANGE_RATES
 from tallyhouse.model.forum import CALLS, COMMUNITIES, FLAIRS, FORUM, POSTS, USERS, VOTES
-from tallyhouse.model.spec import Tables, TableSpec
+from tallyhouse.model.spec import ForeignKey, Tables, TableSpec
 from tallyhouse.operators import integrity
-from tallyhouse.operators.sets import stack
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.sets import row_counts, stack
 from tallyhouse.plans.forum.calls import needed_arguments
 from tallyhouse.sources.bank import Bank
 from tallyhouse.sources.forum import Forum, exported_name
@@ -84,19 +85,57 @@ def check_domains(spark: SparkSession, source: Source) -> DataFrame:
     ).distinct()
 
 
+def check_chronology(spark: SparkSession, source: Source) -> DataFrame:
+    """Find rows that are dated before a row they refer to, such as a vote before its post.
+
+    No declared rule forbids this, but such rows fall out of first-day counts and retention reports.
+    """
+    forum, bank = Forum(spark, source), Bank(spark, source)
+    return stack([*_premature(forum, FORUM), *_premature(bank, _BANK_FILES)])
+
+
+def export_row_counts(spark: SparkSession, source: Source) -> DataFrame:
+    """Count the delivered rows of every forum and bank table, as a first look at a new export."""
+    forum, bank = Forum(spark, source), Bank(spark, source)
+    tables = {table.name: forum[table] for table in (*FORUM, CALLS)}
+    tables |= {table.name: bank[table] for table in (*_BANK_FILES, EXCHANGE_RATES)}
+    return row_counts(tables)
+
+
+def _premature(tables: Tables, schema: tuple[TableSpec, ...]) -> Iterator[DataFrame]:
+    for table in schema:
+        for link in integrity.checked_links(table):
+            if not (table.inserted_at and link.parent.inserted_at):
+                continue
+            rows = _once(tables, table, *link.columns, table.inserted_at)
+            parents = _once(tables, link.parent, link.parent.inserted_at)
+            yield (
+                lookup(rows, parents.toDF(*link.columns, "parent_time"), link.columns)
+                .withColumnRenamed(table.inserted_at, "row_time")
+                .where("row_time < parent_time")
+                .select(*_row_label(table), _column_name(link), "row_time", "parent_time")
+            )
+
+
 def _orphans(tables: Tables, schema: tuple[TableSpec, ...]) -> Iterator[DataFrame]:
     for table in schema:
         for link in integrity.checked_links(table):
-            rows = tables[table].select(*dict.fromkeys(table.key + link.columns))
-            rows = rows.distinct() if table.redelivered else rows
-            column = link.columns[-1]
+            rows = _once(tables, table, *link.columns)
             yield integrity.check_foreign_key(rows, tables[link.parent], link).select(
-                *_row_label(table),
-                F.lit(column).alias("column_name"),
-                F.col(column).alias("missing_id"),
+                *_row_label(table), _column_name(link), F.col(link.columns[-1]).alias("missing_id")
             )
 
 
+def _once(tables: Tables, table: TableSpec, *columns: str) -> DataFrame:
+    """Return the key and the given columns of each of the table's rows, without redeliveries."""
+    rows = tables[table].select(*dict.fromkeys(table.key + columns))
+    return rows.distinct() if table.redelivered else rows
+
+
+def _column_name(link: ForeignKey) -> Column:
+    return F.lit(link.columns[-1]).alias("column_name")
+
+
 def _table_name(table: TableSpec) -> Column:
     return F.lit(exported_name(table)).alias("table_name")
 

@@ -17,6 +17,9 @@ _UNSCALABLE = re.compile(
     r"EvalPython|CartesianProduct|BroadcastNestedLoopJoin|windowspecdefinition\(\S+ (?:ASC|DESC)"
 )
 
+# No row of the usual tables is older than its parents.
+_NOTHING_TO_FIND = {("check_chronology", "usual")}
+
 
 @dataclass
 class Outcome:
@@ -69,7 +72,7 @@ def test_job_without_sql_gives_no_rows_for_none(outcomes, name, tables):
 @pytest.mark.parametrize("name", JOBS)
 def test_job_finds_rows_with_a_plan_that_scales(outcomes, name, tables):
     outcome = outcomes[name, tables].result()
-    assert outcome.rows
+    assert (outcome.rows == []) == ((name, tables) in _NOTHING_TO_FIND)
     assert _UNSCALABLE.findall(outcome.plan) == []
 
 
