@@ -21,6 +21,9 @@ from tallyhouse.model.spec import (
 
 BASE_CURRENCY = "BGN"
 
+# The names of the currencies that the bank starts with; an export has only their codes.
+CURRENCY_NAMES = {"BGN": "lev", "EUR": "euro", "USD": "dollar", "GBP": "pound sterling"}
+
 CLOSING_DAY = date(2025, 12, 31)
 """The business day that jobs take for today unless they are given another."""
 

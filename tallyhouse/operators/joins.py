@@ -19,8 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sizes import fits_broadcast, fits_hash_join, reads_little
 from tallyhouse.session import shuffle_partitions
+from tallyhouse.sizes import fits_broadcast, fits_hash_join, reads_little
 from tallyhouse.sources.scratch import cached
 
 SAMPLE_FRACTION = 0.02

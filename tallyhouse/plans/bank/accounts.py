@@ -25,6 +25,20 @@ WELCOME_AMOUNT = Decimal("5.00")
 
 NEW_ACCOUNTS_FROM = date(2025, 12, 1)
 
+ACCOUNT_DETAILS = (
+    "account_id",
+    "client_id",
+    "first_name",
+    "last_name",
+    "iban",
+    "balance",
+    "currency_code",
+    "account_type",
+    "bank_name",
+    "branch_name",
+    "state",
+)
+
 WELCOMED_ACCOUNTS = TableSpec(
     "welcomed_accounts",
     "The accounts that have had their welcome transaction, each with that transaction's id.",
@@ -54,19 +68,7 @@ def accounts_held_by(accounts: DataFrame, first_name: str, last_name: str) -> Da
     """Return the details of the accounts under a name, ignoring case and trailing spaces."""
     for column, name in (("first_name", first_name), ("last_name", last_name)):
         accounts = accounts.where(folded(column) == folded(F.lit(name)))
-    return accounts.select(
-        "account_id",
-        "client_id",
-        "first_name",
-        "last_name",
-        "iban",
-        "balance",
-        "currency_code",
-        "account_type",
-        "bank_name",
-        "branch_name",
-        "state",
-    ).distinct()
+    return accounts.select(*ACCOUNT_DETAILS).distinct()
 
 
 def account_info_by_name(

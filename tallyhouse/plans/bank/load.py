@@ -17,6 +17,7 @@ from tallyhouse.model.bank import (
     CARDS,
     CLIENTS,
     CURRENCIES,
+    CURRENCY_NAMES,
     HOLDERS,
     TRANSACTIONS,
 )
@@ -74,7 +75,9 @@ def bank_load(spark: SparkSession, source: Source, target: str | None = None) ->
     cards, accounts, transactions = (accepted(screened[table]) for table in _EXPORTED)
 
     mentions = dict.fromkeys((BANKS, ACCOUNT_TYPES, HOLDERS), accounts)
-    mentions[CURRENCIES] = stack([accounts, transactions.select("currency_code").distinct()])
+    codes = stack([accounts, transactions.select("currency_code").distinct()])
+    names = F.map_from_arrays(F.lit(list(CURRENCY_NAMES)), F.lit(list(CURRENCY_NAMES.values())))
+    mentions[CURRENCIES] = codes.withColumn("currency_name", names[F.col("currency_code")])
 
     def write_lookup_table(table: TableSpec) -> DataFrame:
         return refresh_table(extract_lookup_table(mentions[table], table), table, target)

@@ -41,11 +41,11 @@ def similar_audiences(audiences: DataFrame, threshold: float) -> DataFrame:
         audiences: ``community_id, user_id``, with repeats; read twice.
     """
     sketch = F.theta_sketch_agg("user_id", SKETCH_BITS)
-    sketches = audiences.groupBy("community_id").agg(sketch, F.theta_sketch_estimate(sketch))
-    sketches = materialize(sketches)
+    size = F.theta_sketch_estimate(sketch).alias("size")
+    sketches = materialize(audiences.groupBy("community_id").agg(sketch.alias("sketch"), size))
 
     # A pair is a few bytes but costly to estimate, so the pairs are spread over all tasks.
-    pairs = _candidates(audiences, threshold)
+    pairs = _candidates(materialize(_samples(audiences, sketches, threshold)), threshold)
     pairs = pairs.repartition(shuffle_partitions(pairs.sparkSession), *pairs.columns)
     for side in "ab":
         named = sketches.toDF(f"community_{side}", f"sketch_{side}", f"size_{side}")
@@ -69,7 +69,17 @@ def approx_community_overlap(
     return similar_audiences(materialize(voted.select("community_id", "user_id")), threshold)
 
 
-def _candidates(audiences: DataFrame, threshold: float) -> DataFrame:
+def _samples(audiences: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
+    """Keep all of a small audience, and of a large one the least hash in each of some slots."""
+    slots = int(EXPECTED_SHARED / threshold)
+    sizes = materialize(sketches.select("community_id", "size"))
+    member = F.xxhash64("user_id")
+    slot = F.when(F.col("size") > slots, F.pmod(member, F.lit(slots))).otherwise(member)
+    slotted = lookup(audiences, sizes, "community_id").groupBy("community_id", slot)
+    return slotted.agg(F.min(member).alias("member")).select("community_id", "member")
+
+
+def _candidates(samples: DataFrame, threshold: float) -> DataFrame:
     """Return the pairs that can be similar, by prefix and count filtering on their samples.
 
     The samples of a pair at the threshold share the ``required`` number of members with a
@@ -77,7 +87,6 @@ def _candidates(audiences: DataFrame, threshold: float) -> DataFrame:
     many, so the most widespread are left out at no loss. A member who votes everywhere then pairs
     only communities so small that one shared member could make them similar.
     """
-    samples = materialize(_samples(audiences, int(EXPECTED_SHARED / threshold)))
     spread = samples.groupBy("member").agg(F.count("*").alias("spread"))
     sample = Window.partitionBy("community_id")
     required = F.ceil(F.count("*").over(sample) * threshold * REQUIRED_PART)
@@ -98,10 +107,3 @@ def _candidates(audiences: DataFrame, threshold: float) -> DataFrame:
         .where("enough")
         .drop("enough")
     )
-
-
-def _samples(audiences: DataFrame, slots: int) -> DataFrame:
-    """Keep each audience's least hash in each of a number of slots (one-permutation hashing)."""
-    member = F.xxhash64("user_id")
-    slotted = audiences.groupBy("community_id", F.pmod(member, F.lit(slots)))
-    return slotted.agg(F.min(member).alias("member")).select("community_id", "member")

@@ -41,19 +41,13 @@ def learn_tastes(subscriptions: DataFrame) -> tuple[DataFrame, DataFrame]:
         followed ``community_id``'s ``shares`` by taste.
     """
     tasks = shuffle_partitions(subscriptions.sparkSession)
-    log_shares = F.transform("shares", lambda share: fixed_point(F.log(share))).alias("logs")
     with cached(subscriptions.repartition(tasks, "user_id").sortWithinPartitions("user_id")) as own:
         # Members who share a community start with the same taste more often than others do.
         first_taste = F.pmod(F.min(F.xxhash64("community_id")), F.lit(TASTES))
         members = own.groupBy("user_id").agg(first_taste.alias("taste"))
         for _ in range(ITERATIONS):
-            profiles = _shares_by_taste(own.join(members.hint("merge"), "user_id"))
-            members = (
-                lookup(own, profiles.select("community_id", log_shares), "community_id")
-                .groupBy("user_id")
-                .agg(_per_taste("sum(logs[{}])").alias("fit"), F.count("*").alias("follow"))
-                .selectExpr("user_id", "follow", "array_position(fit, array_max(fit)) - 1 AS taste")
-            )
+            profiles, sizes = _describe_tastes(own.join(members.hint("merge"), "user_id"))
+            members = _likeliest_tastes(own, profiles, sizes)
         return materialize(members), profiles
 
 
@@ -93,16 +87,29 @@ def recommend_communities(
     return suggest_communities(forum[SUBSCRIPTIONS].where(early), forum[COMMUNITIES], places)
 
 
-def _shares_by_taste(subscriptions: DataFrame) -> DataFrame:
-    """Turn subscriptions with their member's ``taste`` into each community's smoothed shares."""
+def _describe_tastes(subscriptions: DataFrame) -> tuple[DataFrame, Column]:
+    """Return each community's smoothed ``shares`` of the tastes, and an array of their sizes."""
     counts = subscriptions.groupBy("community_id").agg(
         _per_taste("count_if(taste = {})").alias("counts"), F.count("*").alias("followers")
     )
-    counts, sizes = materialize_measuring(counts, _per_taste("coalesce(sum(counts[{}]), 0)"))
-    prior = PRIOR_SUBSCRIPTIONS * F.col("followers") / max(sum(sizes), 1)
-    smoothed = F.lit([size + PRIOR_SUBSCRIPTIONS for size in sizes])
-    shares = F.zip_with("counts", smoothed, lambda count, size: (count + prior) / size)
-    return counts.select("community_id", shares.alias("shares"))
+    counts, totals = materialize_measuring(counts, _per_taste("coalesce(sum(counts[{}]), 0)"))
+    prior = PRIOR_SUBSCRIPTIONS * F.col("followers") / max(sum(totals), 1)
+    sizes = F.lit([total + PRIOR_SUBSCRIPTIONS for total in totals])
+    shares = F.zip_with("counts", sizes, lambda count, size: (count + prior) / size)
+    return counts.select("community_id", shares.alias("shares")), sizes
+
+
+def _likeliest_tastes(subscriptions: DataFrame, profiles: DataFrame, sizes: Column) -> DataFrame:
+    """Give each member the taste whose size and shares make their subscriptions likeliest."""
+    logs = F.transform("shares", lambda share: fixed_point(F.log(share))).alias("logs")
+    evidence = _per_taste("sum(logs[{}])")
+    fit = F.zip_with(evidence, sizes, lambda summed, size: summed + fixed_point(F.log(size)))
+    return (
+        lookup(subscriptions, profiles.select("community_id", logs), "community_id")
+        .groupBy("user_id")
+        .agg(fit.alias("fit"), F.count("*").alias("follow"))
+        .selectExpr("user_id", "follow", "array_position(fit, array_max(fit)) - 1 AS taste")
+    )
 
 
 def _per_taste(expression: str) -> Column:

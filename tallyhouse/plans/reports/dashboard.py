@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import total
+from tallyhouse.model.forum import POST_VOTES, VOTES
 from tallyhouse.model.spec import BIGINT, TEXT, Tables, TableSpec, fields
 from tallyhouse.model.warehouse import DIM_DATE, DIM_FLAIR, DIM_POST, DIM_SUB, FACT_POST_VOTE
 from tallyhouse.operators.joins import lookup
@@ -97,8 +98,10 @@ def dashboard_refresh(spark: SparkSession, source: Source, target: str | None =
     """Load the post-vote fact with its dimensions, then write the dashboard's four charts.
 
     The charts show votes and net score per calendar day, per community, per flair and for the 100
-    best posts.
+    best posts. If the newest votes in the source are a loaded warehouse, that is used as it is.
     """
     forum = Forum(spark, source)
     target = forum.output_folder(target)
+    if forum.newest(FACT_POST_VOTE, POST_VOTES, VOTES) is FACT_POST_VOTE:
+        return refresh_charts(forum, target)
     return refresh_charts(load_warehouse(spark, forum, target, facts=[FACT_POST_VOTE]), target)

@@ -20,8 +20,8 @@ from tallyhouse.plans.warehouse.dimensions import (
 )
 from tallyhouse.plans.warehouse.facts import build_fact
 from tallyhouse.sources.forum import Forum
-from tallyhouse.sources.snapshot import Source
-from tallyhouse.sources.tables import refresh_table
+from tallyhouse.sources.snapshot import Snapshot, Source
+from tallyhouse.sources.tables import refresh_table, write_table
 
 
 def partitioned_by_date(fact: TableSpec) -> TableSpec:
@@ -37,7 +37,7 @@ def load_warehouse(
     end: date = CALENDAR_END,
     facts: Sequence[TableSpec] = FACTS,
     by_date: bool = False,
-) -> dict[TableSpec, DataFrame]:
+) -> Tables:
     """Write the dimensions that ``facts`` use, then the facts, and return the written tables.
 
     Each table is replaced as a whole and depends on the forum alone, so running the load again
@@ -48,13 +48,15 @@ def load_warehouse(
         rows = dim_date(spark, start, end) if dim is DIM_DATE else build_dimension(dim, forum)
         return refresh_table(rows, dim, target)
 
-    def write_fact(fact: TableSpec) -> DataFrame:
+    def write_fact(fact: TableSpec) -> None:
         layout = partitioned_by_date(fact) if by_date else fact
-        return refresh_table(build_fact(fact, forum, dims), layout, target)
+        write_table(build_fact(fact, forum, warehouse), layout, target)
 
     used = [dim for dim in DIMENSIONS if any(dim.key[0] in fact.columns for fact in facts)]
-    dims = for_each(spark, used, write_dimension)
-    return dims | for_each(spark, facts, write_fact)
+    warehouse = Snapshot(spark, target)
+    warehouse.update(for_each(spark, used, write_dimension))
+    for_each(spark, facts, write_fact)
+    return warehouse
 
 
 def audit_counts(warehouse: Tables) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Jobs never change their input. Each writes the tables that it changes to a target folder, and the
 next job reads ``[that target, the earlier source]``: a table comes from the first folder that has
-it. A failed job therefore leaves nothing half changed and can simply be run again.
+it. A failed job therefore leaves its input as it was and can simply be run again.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from tallyhouse.sources.tables import empty_table, load_table, table_path
 Source = str | Sequence[str]
 """A folder of tables, or several with the newest first."""
 
+TARGET_MARKER = "_TALLYHOUSE"
+
 
 class Snapshot(dict[TableSpec, DataFrame]):
     """Maps a table's declaration to its rows, opening each table when it is first asked for."""
@@ -53,13 +55,22 @@ class Snapshot(dict[TableSpec, DataFrame]):
         return self[table] if self.newest(table) else empty_table(self.spark, table)
 
     def output_folder(self, target: str | None) -> str:
-        """Return where a job over these tables writes: ``target``, or a new shared folder."""
-        if target is None:
-            return new_output_folder(self.spark)
-        sources = {files.qualified(self.spark, folder) for folder in self.folders}
-        if files.qualified(self.spark, str(target)) in sources:
+        """Return where a job over these tables writes: ``target``, or a new shared folder.
+
+        Raises:
+            ValueError: If the target is a source, or holds tables that no job wrote. A job can
+                therefore replace only earlier output, never original data.
+        """
+        spark = self.spark
+        target = new_output_folder(spark) if target is None else str(target)
+        sources = {files.qualified(spark, folder) for folder in self.folders}
+        if files.qualified(spark, target) in sources:
             raise ValueError(f"The target {target} is also a source, which a job never changes.")
-        return str(target)
+        if not files.exists(spark, f"{target}/{TARGET_MARKER}"):
+            if files.names_in(spark, target, "*.parquet"):
+                raise ValueError(f"The target {target} holds tables that no job wrote.")
+            files.write_text(spark, f"{target}/{TARGET_MARKER}", "")
+        return target
 
     def _find(self, tables: Sequence[TableSpec]) -> tuple[TableSpec, str] | tuple[None, None]:
         for folder in self.folders:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model.spec import Field, Tables, TableSpec
 from tallyhouse.parallel import for_each
+from tallyhouse.session import shuffle_partitions
+from tallyhouse.sizes import reads_little
 from tallyhouse.sources import files
 
 DESCRIPTION_FILE = "_DESCRIPTION"
@@ -60,9 +62,14 @@ def conform(rows: DataFrame, table: TableSpec) -> DataFrame:
     return rows.selectExpr(*(_typed(f"`{field.name}`", field) for field in table.fields))
 
 
-def refresh_table(rows: DataFrame, table: TableSpec, folder: str) -> DataFrame:
-    """Replace a table's whole content, store its description, and return it read back."""
+def write_table(rows: DataFrame, table: TableSpec, folder: str) -> None:
+    """Replace a table's whole content, and store its description."""
     _write(rows, table, folder, "static")
+
+
+def refresh_table(rows: DataFrame, table: TableSpec, folder: str) -> DataFrame:
+    """Write a table and return it read back."""
+    write_table(rows, table, folder)
     return scan_table(rows.sparkSession, table, folder)
 
 
@@ -80,8 +87,7 @@ def refresh_partitions(rows: DataFrame, table: TableSpec, folder: str) -> None:
 def _write(rows: DataFrame, table: TableSpec, folder: str, overwrite_mode: str) -> None:
     rows = conform(rows, table)
     if table.partition_by:
-        # Rebalancing gathers a small partition in one file and splits a large one over many tasks.
-        rows = rows.hint("rebalance", *table.partition_by)
+        rows = _by_partition(rows, table.partition_by)
     if table.sort_by:
         rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
     path = table_path(folder, table)
@@ -91,5 +97,13 @@ def _write(rows: DataFrame, table: TableSpec, folder: str, overwrite_mode: str)
     _log.info("Wrote %s", path)
 
 
+def _by_partition(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Gather a small partition in one file, and split a large one over many tasks."""
+    if reads_little(rows):
+        # Rebalancing would leave a single task to create all the folders.
+        return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
+    return rows.hint("rebalance", *columns)
+
+
 def _typed(value: str, field: Field) -> str:
     return f"CAST({value} AS {field.type.simpleString()}) AS `{field.name}`"

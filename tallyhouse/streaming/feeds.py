@@ -40,6 +40,8 @@ def read_feed(
     reader = spark.readStream.schema(table.schema).options(
         maxFilesPerTrigger=max(math.ceil(len(rows.inputFiles()) / batches), 1),
         recursiveFileLookup=path != watched,
+        # By default a file would be skipped if it arrives with a timestamp over a week old.
+        maxFileAge="36500d",
     )
     return reader.parquet(watched)
 

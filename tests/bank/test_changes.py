@@ -48,7 +48,7 @@ def test_jobs_run_on_the_normalized_tables_too(spark, export, target):
     )
     bank.bank_load(spark, source, target)
     assert stored(target, "banks", "bank_code", "branch_name") == [("BRANCH1", "Head office")]
-    assert stored(target, "currencies", "currency_id", "currency_code") == [(1, "BGN"), (2, "USD")]
+    assert stored(target, "currencies") == [(1, "BGN", "lev", False), (2, "USD", "dollar", False)]
     assert rows_of(bank.active_cards(spark, target)) == rows_of(bank.active_cards(spark, source))
     assert rows_of(bank.account_statements(spark, target), "sender_iban", "amount") == [("XX2", 3)]
 

@@ -3,16 +3,15 @@
 from datetime import datetime
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from tallyhouse.plans import insights
 from tests.support import account, at, database, payment, rate, read_export, rows_of
 
 
-@pytest.fixture(scope="module")
-def usual(data_root):
-    return str(data_root / "sf0.1")
+@pytest.fixture(params=["sf0.01", "sf0.1"])
+def either_size(request, data_root):
+    return str(data_root / request.param)
 
 
 def beside(result, folder):
@@ -45,7 +44,8 @@ CANDIDATES = """
 """
 
 
-def test_recommendations_beat_the_most_popular_communities(spark, usual):
+def test_recommendations_beat_the_most_popular_communities(spark, data_root):
+    usual = str(data_root / "sf0.1")
     query = beside(insights.recommend_communities(spark, usual), usual)
     hits = "(SELECT count(*) FROM followed JOIN {} USING (user_id, community_id))"
     both = f"{CANDIDATES} SELECT {hits.format('result')}, {hits.format('popular')}"
@@ -64,8 +64,8 @@ def test_every_subscriber_gets_candidates_in_order(spark, odd_folder):
     assert by_affinity == rows_of(result)
 
 
-def test_flair_suggestions_beat_the_commonest_flair(spark, usual):
-    query = beside(insights.suggest_flairs(spark, usual), usual)
+def test_flair_suggestions_beat_the_commonest_flair(spark, either_size):
+    query = beside(insights.suggest_flairs(spark, either_size), either_size)
     [(learned, baseline)] = query(
         """WITH labelled AS (
                SELECT p.* FROM posts p
@@ -92,8 +92,8 @@ def test_every_other_post_gets_a_flair_of_its_own_community(spark, odd_folder):
     )
 
 
-def test_vote_predictions_discriminate_and_are_calibrated(spark, usual):
-    votes = insights.predict_vote_direction(spark, usual).toArrow().to_pandas()
+def test_vote_predictions_discriminate_and_are_calibrated(spark, either_size):
+    votes = insights.predict_vote_direction(spark, either_size).toArrow().to_pandas()
     up = votes.value == 1
     area = (votes.up_probability.rank()[up].mean() - (up.sum() + 1) / 2) / (~up).sum()
     assert area >= 0.6
@@ -133,9 +133,8 @@ def test_held_out_rows_do_not_affect_the_results(spark, odd_folder, export):
         assert after == [(*row[:-1], pytest.approx(row[-1])) for row in before], job.__name__
 
 
-@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
-def test_segments_explain_most_of_the_variance(spark, data_root, size):
-    accounts = insights.segment_accounts(spark, str(data_root / size)).toArrow().to_pandas()
+def test_segments_explain_most_of_the_variance(spark, either_size):
+    accounts = insights.segment_accounts(spark, either_size).toArrow().to_pandas()
     points = np.log1p(accounts[["payments", "payees", "idle_days"]])
     points = (points - points.mean()) / points.std(ddof=0)
     residuals = points - points.groupby(accounts.segment).transform("mean")
@@ -173,7 +172,7 @@ def test_planted_oddities_rank_first_and_name_their_reason(spark, export):
         bank_transactions=usual + strange * 30,
         exchange_rates=[rate("USD", "01.01.2025", 1.1, 0.9)],
     )
-    scored = pd.DataFrame(insights.unusual_transactions(spark, source).toArrow().to_pydict())
+    scored = insights.unusual_transactions(spark, source).toArrow().to_pandas()
     first = scored.nlargest(4, "unusualness").sort_values("transaction_id")
     assert list(zip(first.transaction_id, first.main_reason)) == list(enumerate(planted, 200))
     assert (scored.account_active == (scored.account_id == 0)).all()

@@ -1,5 +1,6 @@
 """Streams lose and double nothing, whatever the order of arrival and wherever they stop."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -37,9 +38,11 @@ FEEDS = {
 }
 
 
-def deliver(inbox: Path, table, rows) -> None:
+def deliver(inbox: Path, table, rows) -> Path:
     folder = inbox / f"{table.name}.parquet"
-    write_rows(folder / f"{len(list(folder.glob('*')))}.parquet", table, rows)
+    file = folder / f"{len(list(folder.glob('*')))}.parquet"
+    write_rows(file, table, rows)
+    return file
 
 
 @pytest.fixture(scope="module")
@@ -95,7 +98,8 @@ def test_scores_are_current_after_each_batch_and_late_votes_lose(spark, export,
 def test_a_late_call_joins_two_sessions(spark, tmp_path, target):
     deliver(tmp_path, CALLS, [call(minute, "vote", user_id=1) for minute in (0, 60, 91)])
     assert streaming.stream_user_sessions(spark, tmp_path, target).count() == 3
-    deliver(tmp_path, CALLS, [call(30, "subscribe", user_id=1)])
+    years_ago = (10**9, 10**9)
+    os.utime(deliver(tmp_path, CALLS, [call(30, "subscribe", user_id=1)]), years_ago)
     sessions = rows_of(streaming.stream_user_sessions(spark, tmp_path, target))
     assert sessions == [(1, at(0), at(60), 3, 2), (1, at(91), at(91), 1, 1)]
 

@@ -69,10 +69,12 @@ def test_each_table_comes_from_the_newest_folder_that_has_it(spark, export, targ
         Forum(spark, target)[POSTS]
 
 
-def test_a_source_is_refused_as_target(spark, export):
+def test_original_data_is_refused_as_target(spark, export):
     source = export()
     with pytest.raises(ValueError, match="also a source"):
         Forum(spark, source).output_folder(f"file:{source}/")
+    with pytest.raises(ValueError, match="no job wrote"):
+        Forum(spark, source).output_folder(export())
 
 
 def test_a_batch_counts_only_once_it_is_complete(spark, target):

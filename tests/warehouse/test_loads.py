@@ -105,7 +105,8 @@ def test_appended_comments_continue_the_keys(spark, export, target):
 
 
 def test_the_dashboard_leaves_its_charts_and_a_star_to_report_from(spark, small_forum, target):
-    dashboard_refresh(spark, small_forum, target)
+    charts = rows_of(dashboard_refresh(spark, small_forum, target))
+    assert rows_of(dashboard_refresh(spark, target)) == charts
     assert stored(target, "chart_day", "label") == [("2025-01-01",), ("2025-01-02",)]
     assert stored(target, "chart_community") == [(4, "section4", 3, 1)]
     assert stored(target, "chart_flair") == []
