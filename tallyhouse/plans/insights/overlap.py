@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.model.forum import VOTES
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.reports.counted import placed_posts
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.sizes import tasks_for
 from tallyhouse.sources.forum import Forum
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.snapshot import Source
@@ -46,7 +46,7 @@ def similar_audiences(audiences: DataFrame, threshold: float) -> DataFrame:
 
     # A pair is a few bytes but costly to estimate, so the pairs are spread over all tasks.
     pairs = _candidates(materialize(_samples(audiences, sketches, threshold)), threshold)
-    pairs = pairs.repartition(shuffle_partitions(pairs.sparkSession), *pairs.columns)
+    pairs = pairs.repartition(tasks_for(pairs), *pairs.columns)
     for side in "ab":
         named = sketches.toDF(f"community_{side}", f"sketch_{side}", f"size_{side}")
         pairs = pairs.join(named, f"community_{side}")

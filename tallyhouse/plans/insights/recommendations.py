@@ -19,7 +19,7 @@ from tallyhouse.model.forum import COMMUNITIES, SUBSCRIPTIONS
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.numbering import assign_identity
 from tallyhouse.operators.sets import top_per_group
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.sizes import tasks_for
 from tallyhouse.sources.forum import Forum
 from tallyhouse.sources.scratch import cached, materialize, materialize_measuring
 from tallyhouse.sources.snapshot import Source
@@ -40,8 +40,8 @@ def learn_tastes(subscriptions: DataFrame) -> tuple[DataFrame, DataFrame]:
         Each ``user_id``'s ``taste`` and the number of communities that they ``follow``, and each
         followed ``community_id``'s ``shares`` by taste.
     """
-    tasks = shuffle_partitions(subscriptions.sparkSession)
-    with cached(subscriptions.repartition(tasks, "user_id").sortWithinPartitions("user_id")) as own:
+    by_user = subscriptions.repartition(tasks_for(subscriptions), "user_id")
+    with cached(by_user.sortWithinPartitions("user_id")) as own:
         # Members who share a community start with the same taste more often than others do.
         first_taste = F.pmod(F.min(F.xxhash64("community_id")), F.lit(TASTES))
         members = own.groupBy("user_id").agg(first_taste.alias("taste"))

@@ -27,6 +27,13 @@ def reads_little(rows: DataFrame) -> bool:
     return size <= _limit(rows)
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """Return over how many tasks to spread costly work on ``rows``: few need one per core."""
+    spark = rows.sparkSession
+    tasks = shuffle_partitions(spark)
+    return min(tasks, spark.sparkContext.defaultParallelism) if reads_little(rows) else tasks
+
+
 def _estimated_bytes(frame: DataFrame) -> int:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 

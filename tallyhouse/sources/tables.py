@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model.spec import Field, Tables, TableSpec
 from tallyhouse.parallel import for_each
-from tallyhouse.session import shuffle_partitions
-from tallyhouse.sizes import reads_little
+from tallyhouse.sizes import reads_little, tasks_for
 from tallyhouse.sources import files
 
 DESCRIPTION_FILE = "_DESCRIPTION"
@@ -101,7 +100,7 @@ def _by_partition(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """Gather a small partition in one file, and split a large one over many tasks."""
     if reads_little(rows):
         # Rebalancing would leave a single task to create all the folders.
-        return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
+        return rows.repartition(tasks_for(rows), *columns)
     return rows.hint("rebalance", *columns)
 
 

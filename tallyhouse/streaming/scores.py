@@ -32,7 +32,7 @@ from tallyhouse.sources.forum import Forum
 from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.snapshot import Source
 from tallyhouse.streaming.changelog import ChangeLog, TotalsLog
-from tallyhouse.streaming.feeds import DEFAULT_BATCHES, catch_up, checkpointed, read_feed
+from tallyhouse.streaming.feeds import DEFAULT_BATCHES, catch_up, each_batch, read_feed
 
 
 class LiveVotes:
@@ -130,13 +130,13 @@ def vote_score_writer(
     calls: DataFrame, forum: Tables, kind: VoteKind, target: str
 ) -> DataStreamWriter:
     """Return a writer that applies a stream of calls to the :class:`LiveVotes` in ``target``."""
-    live = LiveVotes(calls.sparkSession, kind, target)
-    live.start_from(forum[kind.votes])
+    LiveVotes(calls.sparkSession, kind, target).start_from(forum[kind.votes])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        live.apply(screen_calls(batch, forum, "user", kind.subject), batch_id)
+        screened = screen_calls(batch, forum, "user", kind.subject)
+        LiveVotes(batch.sparkSession, kind, target).apply(screened, batch_id)
 
-    return checkpointed(kind.calls_in(calls), target, f"{kind.subject}_scores").foreachBatch(apply)
+    return each_batch(kind.calls_in(calls), target, f"{kind.subject}_scores", apply)
 
 
 def stream_post_scores(
