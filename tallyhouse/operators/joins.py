@@ -120,10 +120,7 @@ class _Salting:
 def _tasks_filled(values: DataFrame) -> dict[int, float]:
     """Return how many tasks each hot value would fill. There are at most two such per task."""
     tasks = shuffle_partitions(values.sparkSession)
-    counts = values.sample(SAMPLE_FRACTION, seed=0).rollup("value").count()
-    commonest = counts.orderBy(F.desc("count"), "value").take(int(tasks / HOT_TASK_SHARE) + 1)
-    if not commonest:
-        return {}
-    (_, sampled), *candidates = commonest
-    filled = {value: count / sampled * tasks for value, count in candidates}
-    return {value: share for value, share in filled.items() if share > HOT_TASK_SHARE}
+    counts = values.sample(SAMPLE_FRACTION, seed=0).groupBy("value").count()
+    sampled = counts.agg(F.sum("count")).scalar()
+    filled = counts.select("value", (F.col("count") / sampled * tasks).alias("tasks"))
+    return dict(filled.where(F.col("tasks") > HOT_TASK_SHARE).collect())

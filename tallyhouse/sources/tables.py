@@ -44,7 +44,7 @@ def load_table(spark: SparkSession, table: TableSpec, folder: str) -> DataFrame:
     path, scan = table_path(folder, table), scan_table(spark, table, folder)
     stored = files.stored_columns(scan)
     if stored is None:
-        if not files.names_in(spark, path, f"{{_SUCCESS,_spark_metadata,{DESCRIPTION_FILE}}}"):
+        if not files.names_in(spark, path, f"{{_SUCCESS,{DESCRIPTION_FILE}}}"):
             raise UnfinishedTableError(f"{path} is incomplete; run the job that writes it again.")
     elif missing := [name for name in table.columns if name not in stored]:
         raise MissingColumnsError(f"{path} lacks the declared columns {', '.join(missing)}")

@@ -15,7 +15,8 @@ from tallyhouse.plans.forum.calls import calls_of
 from tallyhouse.sources.forum import Forum
 from tallyhouse.sources.snapshot import Snapshot, Source
 from tallyhouse.streaming.changelog import ChangeLog, add_to_totals
-from tallyhouse.streaming.feeds import DEFAULT_BATCHES, catch_up, each_new_batch, read_feed
+from tallyhouse.streaming.feeds import DEFAULT_BATCHES, catch_up, read_feed
+from tallyhouse.streaming.redeliveries import each_new_batch
 
 SESSION_GAP_MINUTES = 30
 
@@ -69,7 +70,7 @@ def hourly_votes_writer(calls: DataFrame, posts: DataFrame, target: str) -> Data
         add_to_totals(hourly_vote_counts(batch, posts), HOURLY_VOTES, target, batch_id)
 
     votes = calls_of(calls, "vote", "unvote").select(*CALL_ORDER, "op", "post_id", "value")
-    return each_new_batch(votes, "event_id", target, HOURLY_VOTES.name, apply)
+    return each_new_batch(votes, "event_id", "called_at", target, HOURLY_VOTES.name, apply)
 
 
 def session_changes(sessions: DataFrame, calls: DataFrame, gap_minutes: int) -> DataFrame:
@@ -126,7 +127,7 @@ def user_sessions_writer(
     # A delete_user call is made about its user, not by them.
     own = calls.where("user_id IS NOT NULL AND op <> 'delete_user'")
     own = own.select(*CALL_ORDER, "op", "user_id")
-    return each_new_batch(own, "event_id", target, USER_SESSIONS.name, apply)
+    return each_new_batch(own, "event_id", "called_at", target, USER_SESSIONS.name, apply)
 
 
 def read_sessions(spark: SparkSession, target: str) -> DataFrame:

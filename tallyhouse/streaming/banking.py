@@ -15,16 +15,11 @@ from tallyhouse.plans.bank.accounts import welcome_transactions
 from tallyhouse.plans.bank.conversion import in_base_currency
 from tallyhouse.plans.bank.rates import RATE_KEY, daily_rates, exact_rates
 from tallyhouse.sources.bank import Bank
+from tallyhouse.sources.batches import BatchedTable
 from tallyhouse.sources.snapshot import Snapshot, Source
-from tallyhouse.sources.tables import table_path
 from tallyhouse.streaming.changelog import add_to_totals
-from tallyhouse.streaming.feeds import (
-    DEFAULT_BATCHES,
-    catch_up,
-    checkpointed,
-    each_new_batch,
-    read_feed,
-)
+from tallyhouse.streaming.feeds import DEFAULT_BATCHES, catch_up, read_feed
+from tallyhouse.streaming.redeliveries import each_new_batch
 
 WELCOME_TRANSACTIONS = TableSpec(
     "welcome_transactions",
@@ -51,9 +46,9 @@ DAILY_TURNOVER = TableSpec(
 
 def welcome_writer(accounts: DataFrame, target: str) -> DataStreamWriter:
     """Return a writer that appends one row per distinct account to ``welcome_transactions``."""
-    welcomes = welcome_transactions(accounts).dropDuplicates(["account_id"])
-    writer = checkpointed(welcomes, target, WELCOME_TRANSACTIONS.name)
-    return writer.format("parquet").option("path", table_path(target, WELCOME_TRANSACTIONS))
+    welcomes, name = welcome_transactions(accounts), WELCOME_TRANSACTIONS.name
+    table = BatchedTable(accounts.sparkSession, WELCOME_TRANSACTIONS, target)
+    return each_new_batch(welcomes, "account_id", "created_on", target, name, table.write)
 
 
 def branch_turnover(transactions: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
@@ -82,8 +77,8 @@ def daily_turnover_writer(
     def apply(batch: DataFrame, batch_id: int) -> None:
         add_to_totals(branch_turnover(batch, accounts, rates), DAILY_TURNOVER, target, batch_id)
 
-    complete = transactions.dropna(subset=["amount", "created_on"]).drop("receiver_iban", "state")
-    return each_new_batch(complete, "transaction_id", target, DAILY_TURNOVER.name, apply)
+    paid = transactions.where("amount IS NOT NULL").drop("receiver_iban", "state")
+    return each_new_batch(paid, "transaction_id", "created_on", target, DAILY_TURNOVER.name, apply)
 
 
 def stream_welcome_transactions(
@@ -93,7 +88,7 @@ def stream_welcome_transactions(
     bank = Bank(spark, source)
     target = bank.output_folder(target)
     catch_up(welcome_writer(read_feed(bank, BANK_ACCOUNTS, target, batches), target))
-    return Snapshot(spark, target).or_empty(WELCOME_TRANSACTIONS)
+    return BatchedTable(spark, WELCOME_TRANSACTIONS, target).read().drop("batch")
 
 
 def stream_daily_turnover(

@@ -4,15 +4,13 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.model.spec import TableSpec
 from tallyhouse.sources import files
-from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.snapshot import Snapshot
 from tallyhouse.sources.tables import table_path
 
@@ -20,10 +18,7 @@ BatchAction = Callable[[DataFrame, int], None]
 
 DEFAULT_BATCHES = 3
 
-_ADAPTIVE_SETTINGS = (
-    "spark.sql.adaptive.enabled",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning",
-)
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 _log = logging.getLogger(__name__)
 
@@ -54,57 +49,23 @@ def read_feed(
     return reader.parquet(watched)
 
 
-def checkpointed(stream: DataFrame, target: str, name: str) -> DataStreamWriter:
-    """Return a writer that keeps its progress beside the tables that it maintains."""
-    return stream.writeStream.option("checkpointLocation", f"{target}/_checkpoints/{name}")
-
-
 def each_batch(stream: DataFrame, target: str, name: str, apply: BatchAction) -> DataStreamWriter:
-    """Return a writer that calls ``apply(rows, batch_id)``.
+    """Return a writer that calls ``apply(rows, batch_id)`` and keeps its progress in ``target``.
 
     After a stop the last batch comes again under the same id, so ``apply`` must be repeatable.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with _adaptive_execution(batch.sparkSession):
-            apply(batch, batch_id)
+        # This session is the stream's own. Without the setting, a cached batch of any size would
+        # be written as one file per shuffle partition.
+        batch.sparkSession.conf.set(_COALESCE_CACHED, "true")
+        apply(batch, batch_id)
         _log.info("Applied batch %d of %s", batch_id, name)
 
-    return checkpointed(stream, target, name).foreachBatch(handle)
-
-
-def each_new_batch(
-    stream: DataFrame, key: str, target: str, name: str, apply: BatchAction
-) -> DataStreamWriter:
-    """Do as :func:`each_batch` with the rows whose key is new; the keys are the stream's state."""
-
-    def apply_to_cached(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            # A stateful batch commits its state only if it is read to the end, which a join with
-            # an empty table would skip.
-            batch.count()
-            apply(batch, batch_id)
-
-    return each_batch(stream.dropDuplicates([key]), target, name, apply_to_cached)
+    writer = stream.writeStream.option("checkpointLocation", f"{target}/_checkpoints/{name}")
+    return writer.foreachBatch(handle)
 
 
 def catch_up(writer: DataStreamWriter) -> None:
     """Process everything that has arrived, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
-
-
-@contextmanager
-def _adaptive_execution(stream_session: SparkSession) -> Iterator[None]:
-    """Let the work on a batch split skewed joins, and write as few files as its size needs.
-
-    A stream has a session of its own, in which Spark turns this off for the sake of its state. By
-    now the batch is planned, so that is no longer affected.
-    """
-    before = {name: stream_session.conf.get(name) for name in _ADAPTIVE_SETTINGS}
-    try:
-        for name in before:
-            stream_session.conf.set(name, "true")
-        yield
-    finally:
-        for name, value in before.items():
-            stream_session.conf.set(name, value)

@@ -17,6 +17,7 @@ def evaluate(spark, schema, rows, column):
 
 
 def test_only_real_days_in_the_exact_format_are_read(spark):
+    # These dates are malformed on purpose.
     bad = ["29.02.2025", "1.02.2025", "01.02.25", " 01.02.2025", "01.02.2025\n", "٠١.٠٢.٢٠٢٥"]
     bad += ["01.02.0000", "2025-02-01", "7750412", "", None]
     days = evaluate(spark, "x string", zip(["29.02.2024", *bad]), parse_dotted_day("x"))

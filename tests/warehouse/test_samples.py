@@ -84,6 +84,7 @@ def test_the_whole_sequence_can_be_run_again(spark, empty_folder, target):
 
     seed.seed_to_warehouse(spark, empty_folder, target)
     first = tables()
+    # A made-up corrupt file stands for what a stopped run leaves behind.
     Path(target, "posts.parquet", "part-99999.parquet").write_bytes(b"a half-written file")
     seed.seed_to_warehouse(spark, empty_folder, target)
     assert tables() == first
