@@ -15,7 +15,7 @@ import tallyhouse
 from tallyhouse.jobs import JOBS
 from tallyhouse.plans.seed.samples import SampleSizes
 from tallyhouse.session import build_session
-from tallyhouse.sources.snapshot import Source
+from tallyhouse.sources.targets import Source
 
 FOUND_ROWS = 3
 """The exit status under ``--expect-empty`` if the result has rows."""

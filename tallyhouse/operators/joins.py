@@ -65,6 +65,17 @@ def flag_matches(
     return matched.select(*rows.columns, F.isnotnull(flag).alias(flag))
 
 
+def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Prepare a large ``table`` for the lookup of a few ``keys``, such as those of a micro-batch.
+
+    The keys are broadcast to its scan, so that the rest of it is not shuffled. A small table, or
+    any table for many keys, is returned whole.
+    """
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    return table.join(keys.distinct(), keys.columns, "left_semi")
+
+
 @contextmanager
 def repeated_lookup(rows: DataFrame, on: str) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """Salt, shuffle and sort ``rows`` once, and yield a function that joins ``(table, how)``.

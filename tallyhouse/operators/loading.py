@@ -12,38 +12,30 @@ from tallyhouse.operators.integrity import accepted, rejected, screen
 from tallyhouse.operators.sets import stack
 from tallyhouse.parallel import for_each
 from tallyhouse.sources.scratch import cached
-from tallyhouse.sources.tables import refresh_tables
+from tallyhouse.sources.tables import WrittenTables, refresh_tables
 
 
 def load_checked(
     spark: SparkSession, incoming: Tables, schema: Sequence[TableSpec], target: str
-) -> tuple[Tables, Tables]:
-    """Write each table's good rows, and its other rows to quarantine.
+) -> Tables:
+    """Write each table's good rows, and its other rows to quarantine; return what was written.
 
     A table is checked against its parents as they were written, so a rejection spreads to the
     row's descendants. Tables that are equally far from the roots load side by side.
-
-    Returns:
-        The loaded rows and the rejected rows, both by table and read back from ``target``.
     """
-    loaded: dict[TableSpec, DataFrame] = {}
-    set_aside: dict[TableSpec, DataFrame] = {}
+    written = WrittenTables(spark, target)
 
-    def load(table: TableSpec) -> tuple[DataFrame, ...]:
-        with cached(screen(incoming[table], table, loaded)) as screened:
+    def load(table: TableSpec) -> None:
+        with cached(screen(incoming[table], table, written)) as screened:
             parts = {table: accepted(screened), table.quarantine(): rejected(screened)}
-            return tuple(refresh_tables(parts, target).values())
+            refresh_tables(parts, target)
 
     for depth in sorted({_depth(table) for table in schema}):
-        level = [table for table in schema if _depth(table) == depth]
-        for table, written in for_each(spark, level, load).items():
-            loaded[table], set_aside[table] = written
-    return loaded, set_aside
+        for_each(spark, [table for table in schema if _depth(table) == depth], load)
+    return written
 
 
-def load_report(
-    spark: SparkSession, loaded: Tables, set_aside: Tables, **counts: str
-) -> DataFrame:
+def load_report(spark: SparkSession, loaded: Tables, set_aside: Tables, **counts: str) -> DataFrame:
     """Count, per ``table_name``, the written rows that meet each of the named SQL conditions.
 
     A condition tests ``outcome``, which is ``loaded`` or the reason for a rejection.

@@ -16,8 +16,8 @@ from tallyhouse.operators.inserts import insert_rows, new_rows
 from tallyhouse.operators.joins import flag_matches
 from tallyhouse.sources.bank import Bank
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.snapshot import Source
 from tallyhouse.sources.tables import refresh_tables
+from tallyhouse.sources.targets import Source, writes_to_target
 
 # Every new account sends this amount, in its own currency, to this IBAN.
 WELCOME_IBAN = "BG18REVLL122223233"
@@ -78,6 +78,7 @@ def account_info_by_name(
     return accounts_held_by(Bank(spark, source)[BANK_ACCOUNTS], first_name, last_name)
 
 
+@writes_to_target
 def open_accounts(
     spark: SparkSession,
     source: Source,
@@ -90,7 +91,6 @@ def open_accounts(
     one in account order. Accounts that an earlier run welcomed count as stored.
     """
     bank = Bank(spark, source)
-    target = bank.output_folder(target)
     welcomed, transactions = bank.or_empty(WELCOMED_ACCOUNTS), bank[BANK_TRANSACTIONS]
     accounts = bank[BANK_ACCOUNTS].distinct().join(welcomed, "account_id", "left")
     is_new = (F.col("opened_at") >= moment(new_from)) & F.isnull("transaction_id")

@@ -19,8 +19,8 @@ from tallyhouse.operators.deletes import DeleteRefusedError, delete_restrict
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.bank import Bank
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.snapshot import Source
 from tallyhouse.sources.tables import refresh_table
+from tallyhouse.sources.targets import Source, writes_to_target
 
 CARD_DELETE_REQUESTS = TableSpec(
     "card_delete_requests",
@@ -100,6 +100,7 @@ def cards_due_for_renewal(
     )
 
 
+@writes_to_target
 def delete_cards_guarded(
     spark: SparkSession, source: Source, target: str | None = None, today: date = CLOSING_DAY
 ) -> DataFrame:
@@ -108,7 +109,6 @@ def delete_cards_guarded(
     Returns each month's outcome: ``deleted``, or refused as ``still_valid`` or ``referenced``.
     """
     bank = Bank(spark, source)
-    target = bank.output_folder(target)
     month = month_start("validation_date").alias("expiry_month")
     requests = (
         card_standing(bank[BANK_CARDS], bank[BANK_ACCOUNTS], today)
@@ -128,12 +128,12 @@ def delete_cards_guarded(
     return requests
 
 
+@writes_to_target
 def purge_expired_cards(
     spark: SparkSession, source: Source, target: str | None = None, today: date = CLOSING_DAY
 ) -> DataFrame:
     """Delete every card that may be deleted, write the others, and return why each stays."""
     bank = Bank(spark, source)
-    target = bank.output_folder(target)
     outcome = _outcome(F.col("valid"), F.col("accounts") > 0).alias("kept_because")
     standing = card_standing(bank[BANK_CARDS], bank[BANK_ACCOUNTS], today)
     standing = standing.select("card_id", "validation_date", "state", outcome, "accounts")

@@ -24,7 +24,7 @@ from tallyhouse.plans.bank.rates import (
 )
 from tallyhouse.sources.bank import Bank
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.snapshot import Source
+from tallyhouse.sources.targets import Source
 
 SELL, BUY = 0, 1
 DEFAULT_CURRENCY = "EUR"

@@ -16,7 +16,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.bank.conversion import in_base_currency
 from tallyhouse.plans.bank.rates import daily_rates, exact_rates
 from tallyhouse.sources.bank import Bank
-from tallyhouse.sources.snapshot import Source
+from tallyhouse.sources.targets import Source
 
 
 def valued_balances(accounts: DataFrame, rates: DataFrame, day: date, *columns: str) -> DataFrame:

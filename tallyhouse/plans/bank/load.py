@@ -31,8 +31,8 @@ from tallyhouse.operators.sets import stack
 from tallyhouse.parallel import for_each
 from tallyhouse.sources.bank import Bank
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.snapshot import Source
-from tallyhouse.sources.tables import refresh_table, refresh_tables
+from tallyhouse.sources.tables import WrittenTables, refresh_tables, write_table
+from tallyhouse.sources.targets import Source, writes_to_target
 
 _EXPORTED = {CARDS: BANK_CARDS, ACCOUNTS: BANK_ACCOUNTS, TRANSACTIONS: BANK_TRANSACTIONS}
 
@@ -62,6 +62,7 @@ def with_ids(rows: DataFrame, lookups: Tables) -> DataFrame:
     return resolved
 
 
+@writes_to_target
 def bank_load(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the export into the eight bank tables, setting aside the rows that break a rule.
 
@@ -70,7 +71,6 @@ def bank_load(spark: SparkSession, source: Source, target: str | None = None) ->
     which then refer to them by id. Returns the loaded and rejected rows per table.
     """
     export = Bank(spark, source)
-    target = export.output_folder(target)
     screened = _screen_export(export)
     cards, accounts, transactions = (accepted(screened[table]) for table in _EXPORTED)
 
@@ -78,17 +78,18 @@ def bank_load(spark: SparkSession, source: Source, target: str | None = None) ->
     codes = stack([accounts, transactions.select("currency_code").distinct()])
     names = F.map_from_arrays(F.lit(list(CURRENCY_NAMES)), F.lit(list(CURRENCY_NAMES.values())))
     mentions[CURRENCIES] = codes.withColumn("currency_name", names[F.col("currency_code")])
+    written = WrittenTables(spark, target)
 
-    def write_lookup_table(table: TableSpec) -> DataFrame:
-        return refresh_table(extract_lookup_table(mentions[table], table), table, target)
+    def write_lookup_table(table: TableSpec) -> None:
+        write_table(extract_lookup_table(mentions[table], table), table, target)
 
     def resolve(rows: DataFrame, *tables: TableSpec) -> DataFrame:
         return with_ids(rows, {table: written[table] for table in tables})
 
-    written = for_each(spark, mentions, write_lookup_table)
+    for_each(spark, mentions, write_lookup_table)
     person = F.min_by("national_id", "account_id").alias("national_id")
     quarantines = {table: exported.quarantine() for table, exported in _EXPORTED.items()}
-    written |= refresh_tables(
+    refresh_tables(
         {
             CARDS: cards,
             CLIENTS: resolve(accounts.groupBy("client_id").agg(person), HOLDERS),

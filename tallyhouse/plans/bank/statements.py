@@ -15,8 +15,8 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.bank.conversion import BUY, convert_amount
 from tallyhouse.plans.bank.rates import daily_rates
 from tallyhouse.sources.bank import Bank
-from tallyhouse.sources.snapshot import Source
 from tallyhouse.sources.tables import refresh_partitions, scan_table
+from tallyhouse.sources.targets import Source, writes_to_target
 
 _LINE_FIELDS = (
     *BANK_TRANSACTIONS.pick("transaction_id", "account_id"),
@@ -90,6 +90,7 @@ def account_statements_bgn(
     )
 
 
+@writes_to_target
 def monthly_statements(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Publish statement lines by month, and return totals per account, currency and month.
 
@@ -97,7 +98,6 @@ def monthly_statements(spark: SparkSession, source: Source, target: str | None =
     so ``running_amount`` covers all of them. Nothing is converted.
     """
     bank = Bank(spark, source)
-    target = bank.output_folder(target)
     dated = bank[BANK_TRANSACTIONS].where("created_on IS NOT NULL")
     lines = account_transactions(dated, bank[BANK_ACCOUNTS])
     lines = lines.withColumn("statement_month", month_start("created_on"))

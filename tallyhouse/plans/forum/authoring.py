@@ -16,8 +16,8 @@ from tallyhouse.operators.numbering import assign_identity
 from tallyhouse.plans.forum.calls import REJECTED_CALLS, calls_of, screen_calls
 from tallyhouse.sources.forum import Forum
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.snapshot import Source
 from tallyhouse.sources.tables import refresh_tables
+from tallyhouse.sources.targets import Source, writes_to_target
 
 APPLIED_POST_CALLS = TableSpec(
     "applied_post_calls",
@@ -63,6 +63,7 @@ def number_comment_calls(calls: DataFrame, last_seq: DataFrame) -> DataFrame:
     return numbered.withColumn("seq", numbered.seq + numbered.last_seq).drop("last_seq")
 
 
+@writes_to_target
 def add_posts(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Append the requested posts, and return them with the ``event_id`` of their call.
 
@@ -70,13 +71,13 @@ def add_posts(spark: SparkSession, source: Source, target: str | None = None) ->
     column's length. A call without a known author and community is set aside and uses up no id.
     """
     forum = Forum(spark, source)
-    target = forum.output_folder(target)
     screened = _screen_open_calls(forum, POSTS, "add_post", "community")
     first_id = next_identity(forum[POSTS], POSTS)
     posts = requested_posts(assign_identity(accepted(screened), "id", CALL_ORDER, first_id))
     return _append(forum, POSTS, posts, rejected(screened), target)
 
 
+@writes_to_target
 def add_comments(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Append the requested comments, and return them with the ``event_id`` of their call.
 
@@ -84,7 +85,6 @@ def add_comments(spark: SparkSession, source: Source, target: str | None = None)
     call without a known author and post is set aside and uses up no number.
     """
     forum = Forum(spark, source)
-    target = forum.output_folder(target)
     screened = _screen_open_calls(forum, COMMENTS, "add_comment", "post")
     numbered = number_comment_calls(accepted(screened), last_seqs(forum[COMMENTS]))
     return _append(forum, COMMENTS, requested_comments(numbered), rejected(screened), target)

@@ -19,7 +19,7 @@ from tallyhouse.model.forum import (
     VOTE_VALUES,
 )
 from tallyhouse.model.spec import ForeignKey, Tables
-from tallyhouse.operators.joins import flag_matches
+from tallyhouse.operators.joins import flag_matches, narrowed
 
 REJECTED_CALLS = CALLS.quarantine()
 
@@ -60,7 +60,8 @@ def screen_calls(calls: DataFrame, forum: Tables, *subjects: str) -> DataFrame:
     marked = calls.distinct()
     for subject in subjects:
         link, known = SUBJECTS[subject], f"_has_{subject}"
-        marked = flag_matches(marked, link.keys_in(forum[link.parent]), known, profile=calls)
+        stored = narrowed(link.keys_in(forum[link.parent]), calls.select(*link.columns))
+        marked = flag_matches(marked, stored, known, profile=calls)
         faults[f"unknown_{subject}"] = ~F.col(known)
     return marked.select(*calls.columns, first_that_holds(faults).alias("reason"))
 

@@ -27,8 +27,8 @@ from tallyhouse.plans.forum.calls import SUBJECTS, calls_of
 from tallyhouse.plans.forum.votes import VOTE_KINDS, VoteKind, recount
 from tallyhouse.sources.forum import Forum, exported_name
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.snapshot import Source
 from tallyhouse.sources.tables import refresh_table, refresh_tables
+from tallyhouse.sources.targets import Source, writes_to_target
 
 REFUSED_USERS = TableSpec(
     "refused_user_deletes",
@@ -53,6 +53,7 @@ def delete_requests(calls: DataFrame, *subjects: str) -> dict[TableSpec, DataFra
     }
 
 
+@writes_to_target
 def delete_posts_cascade(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
@@ -61,12 +62,12 @@ def delete_posts_cascade(
     Returns one row per deleted post, comment or vote, with its author or voter.
     """
     forum = Forum(spark, source)
-    target = forum.output_folder(target)
     deletion = delete_cascade(forum, FORUM, delete_requests(forum[CALLS], "post", "comment"))
     refresh_tables(deletion.remaining, target)
     return _listing(deletion.deleted)
 
 
+@writes_to_target
 def delete_flairs_set_null(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
@@ -75,7 +76,6 @@ def delete_flairs_set_null(
     Returns every post with its flair afterwards and whether that was ``cleared``.
     """
     forum = Forum(spark, source)
-    target = forum.output_folder(target)
     deletion = delete_cascade(forum, FORUM, delete_requests(forum[CALLS], "flair"))
     refresh_tables(deletion.remaining, target)
     posts = forum[POSTS].selectExpr("id AS post_id", "community_id", "flair_id")
@@ -83,6 +83,7 @@ def delete_flairs_set_null(
     return posts.withColumn("flair_id", F.expr("if(cleared, NULL, flair_id)"))
 
 
+@writes_to_target
 def delete_communities_cascade(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
@@ -92,7 +93,6 @@ def delete_communities_cascade(
     Returns each request's outcome (``deleted``, ``blocked`` or ``unknown``) and what it removed.
     """
     forum = Forum(spark, source)
-    target = forum.output_folder(target)
     requests = delete_requests(forum[CALLS], "flair", "community")
     decisions = materialize(_decide_communities(forum, requests))
     requests[COMMUNITIES] = decisions.where("outcome = 'deleted'").select("community_id")
@@ -101,6 +101,7 @@ def delete_communities_cascade(
     return decisions.join(_losses_by_community(deletion.deleted), "community_id", "left").fillna(0)
 
 
+@writes_to_target
 def delete_users_cascade(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
@@ -110,13 +111,13 @@ def delete_users_cascade(
     lose votes, with how many they lose and their refreshed score; a post has a null ``seq``.
     """
     forum = Forum(spark, source)
-    target = forum.output_folder(target)
     writings = materialize(_writings_of(delete_requests(forum[CALLS], "user")[USERS], forum))
     refresh_table(writings.where("posts + comments > 0"), REFUSED_USERS, target)
     deletable = writings.where("posts + comments = 0").select("user_id")
     return _remove_users(forum, delete_cascade(forum, FORUM, {USERS: deletable}), target)
 
 
+@writes_to_target
 def delete_users_restrict(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
@@ -125,7 +126,6 @@ def delete_users_restrict(
     A single such row refuses the whole request, and then only ``user_delete_blockers`` is written.
     """
     forum = Forum(spark, source)
-    target = forum.output_folder(target)
     deletion = delete_cascade(forum, FORUM, delete_requests(forum[CALLS], "user"))
     blockers = refresh_table(_listing(deletion.blockers), DELETE_BLOCKERS, target)
     if blockers.isEmpty():

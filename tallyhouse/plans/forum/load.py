@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.model.forum import FORUM
 from tallyhouse.operators.loading import load_checked, load_report
 from tallyhouse.sources.forum import Forum
-from tallyhouse.sources.snapshot import Source
+from tallyhouse.sources.targets import Source, writes_to_target
 
 
+@writes_to_target
 def forum_load(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the export into the eight forum tables, setting aside the rows that break a rule.
 
@@ -18,12 +19,11 @@ def forum_load(spark: SparkSession, source: Source, target: str | None = None) -
     table, how many rows were read, loaded and rejected under each rule; a null in a required column
     counts as lying outside its domain.
     """
-    export = Forum(spark, source)
-    loaded, set_aside = load_checked(spark, export, FORUM, export.output_folder(target))
+    written = load_checked(spark, Forum(spark, source), FORUM, target)
     return load_report(
         spark,
-        loaded,
-        set_aside,
+        {table: written[table] for table in FORUM},
+        {table: written[table.quarantine()] for table in FORUM},
         read_rows="outcome IS NOT NULL",
         loaded_rows="outcome = 'loaded'",
         bad_domain_rows="outcome IN ('missing_value', 'bad_domain')",

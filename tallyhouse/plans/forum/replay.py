@@ -41,8 +41,8 @@ from tallyhouse.plans.forum.votes import (
 )
 from tallyhouse.sources.forum import Forum
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.snapshot import Source
 from tallyhouse.sources.tables import refresh_table, refresh_tables
+from tallyhouse.sources.targets import Source, writes_to_target
 
 CALL_JOURNAL = TableSpec(
     "call_journal",
@@ -124,6 +124,7 @@ def apply_calls(forum: Tables, calls: DataFrame, target: str) -> None:
     for_each(calls.sparkSession, VOTE_KINDS, write_scored)
 
 
+@writes_to_target
 def forum_replay_calls(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Replay all calls in time order, with their rules, cascades and score updates.
 
@@ -132,7 +133,6 @@ def forum_replay_calls(spark: SparkSession, source: Source, target: str | None =
     eight forum tables and the ``call_journal``, which it returns. Journaled calls are not replayed.
     """
     forum = Forum(spark, source)
-    target = forum.output_folder(target)
     journal = forum.or_empty(CALL_JOURNAL)
     calls = materialize(forum[CALLS].distinct().join(journal, "event_id", "left_anti"))
     decided = materialize(decide_calls(forum, calls))

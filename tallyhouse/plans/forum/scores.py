@@ -11,8 +11,8 @@ from tallyhouse.operators.sets import stack, sum_across
 from tallyhouse.plans.forum.votes import VOTE_KINDS, VoteKind, tally
 from tallyhouse.sources.forum import Forum
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.snapshot import Source
 from tallyhouse.sources.tables import refresh_table, refresh_tables
+from tallyhouse.sources.targets import Source, writes_to_target
 
 
 def post_count(users: DataFrame, posts: DataFrame) -> DataFrame:
@@ -57,6 +57,7 @@ def avg_post_score(spark: SparkSession, source: Source) -> DataFrame:
     return mean_post_score(forum[COMMUNITIES], forum[POSTS])
 
 
+@writes_to_target
 def score_drift_repair(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write posts and comments with scores recomputed from the votes; return the wrong ones.
 
@@ -64,7 +65,6 @@ def score_drift_repair(spark: SparkSession, source: Source, target: str | None =
     In the result a post has a null ``seq``.
     """
     forum = Forum(spark, source)
-    target = forum.output_folder(target)
     compared = stack(with_true_scores(forum, kind) for kind in VOTE_KINDS)
     drift = compared.where("score IS DISTINCT FROM true_score")
     drift = materialize(drift.selectExpr("post_id", "seq", "score AS stored_score", "true_score"))
@@ -78,13 +78,13 @@ def score_drift_repair(spark: SparkSession, source: Source, target: str | None =
     return drift
 
 
+@writes_to_target
 def karma_rebuild(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write the users with karma rebuilt from the votes they received, and return its two parts.
 
     The forum itself never updates karma. Stored scores play no part, since they may be stale.
     """
     forum = Forum(spark, source)
-    target = forum.output_folder(target)
     karma = materialize(user_karma(forum))
     users = forum[USERS].drop("karma").join(karma.selectExpr("user_id AS id", "karma"), "id")
     refresh_table(users, USERS, target)

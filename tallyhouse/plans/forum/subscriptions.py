@@ -11,8 +11,8 @@ from tallyhouse.operators.sets import latest_per_key
 from tallyhouse.plans.forum.calls import REJECTED_CALLS, calls_of, screen_calls
 from tallyhouse.sources.forum import Forum
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.snapshot import Source
 from tallyhouse.sources.tables import refresh_tables
+from tallyhouse.sources.targets import Source, writes_to_target
 
 
 def subscription_changes(subscriptions: DataFrame, calls: DataFrame) -> DataFrame:
@@ -32,6 +32,7 @@ def subscription_changes(subscriptions: DataFrame, calls: DataFrame) -> DataFram
     )
 
 
+@writes_to_target
 def merge_subscriptions(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
@@ -41,7 +42,6 @@ def merge_subscriptions(
     members ``joined`` and ``departed`` and how many it has now.
     """
     forum = Forum(spark, source)
-    target = forum.output_folder(target)
     calls = calls_of(forum[CALLS], "subscribe", "unsubscribe")
     screened = materialize(screen_calls(calls, forum, "user", "community"))
     pairs = materialize(subscription_changes(forum[SUBSCRIPTIONS], accepted(screened)))

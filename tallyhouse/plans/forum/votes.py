@@ -27,8 +27,8 @@ from tallyhouse.plans.forum.calls import (
 )
 from tallyhouse.sources.forum import Forum
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.snapshot import Source
 from tallyhouse.sources.tables import refresh_table, refresh_tables
+from tallyhouse.sources.targets import Source, writes_to_target
 
 WRITE_ORDER = ("voted_at", "event_id")
 """The order of the changes to one vote."""
@@ -148,6 +148,7 @@ def upsert_votes(spark: SparkSession, source: Source) -> DataFrame:
     return merge_votes(forum[VOTES], vote_changes(forum[CALLS], VOTES), VOTES)
 
 
+@writes_to_target
 def cast_post_votes(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Apply the vote calls on posts, and write the votes and the posts with refreshed scores.
 
@@ -157,6 +158,7 @@ def cast_post_votes(spark: SparkSession, source: Source, target: str | None = No
     return _cast_votes(Forum(spark, source), target, ON_POSTS)
 
 
+@writes_to_target
 def cast_comment_votes(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Apply the vote calls on comments, and write the votes and the comments with refreshed scores.
 
@@ -166,8 +168,8 @@ def cast_comment_votes(spark: SparkSession, source: Source, target: str | None =
     return _cast_votes(Forum(spark, source), target, ON_COMMENTS)
 
 
-def _cast_votes(forum: Forum, target: str | None, kind: VoteKind) -> DataFrame:
-    target, key = forum.output_folder(target), kind.rated_key
+def _cast_votes(forum: Forum, target: str, kind: VoteKind) -> DataFrame:
+    key = kind.rated_key
     screened = materialize(screen_calls(kind.calls_in(forum[CALLS]), forum, "user", kind.subject))
     changes = vote_changes(accepted(screened), kind.votes)
     merged = merge_votes(forum[kind.votes], changes, kind.votes)

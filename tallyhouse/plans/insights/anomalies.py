@@ -19,7 +19,7 @@ from tallyhouse.plans.bank.conversion import at_latest_rate
 from tallyhouse.plans.bank.rates import daily_rates
 from tallyhouse.sources.bank import Bank
 from tallyhouse.sources.scratch import materialize, materialize_measuring
-from tallyhouse.sources.snapshot import Source
+from tallyhouse.sources.targets import Source
 
 PRIOR_TRANSACTIONS = 5.0
 """The bank's habits weigh as much as this many of an account's own transactions."""

@@ -14,7 +14,7 @@ from tallyhouse.operators.numbering import assign_identity
 from tallyhouse.sources.bank import Bank
 from tallyhouse.sources.forum import Forum
 from tallyhouse.sources.scratch import materialize, materialize_measuring
-from tallyhouse.sources.snapshot import Source
+from tallyhouse.sources.targets import Source
 
 VOTER_SKETCH_BITS = 13
 """A HyperLogLog sketch with 2**13 registers has a standard error of about 1.2%."""

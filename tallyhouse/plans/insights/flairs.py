@@ -19,7 +19,7 @@ from tallyhouse.model.forum import FLAIRS, POSTS
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.forum import Forum
 from tallyhouse.sources.scratch import materialize, materialize_measuring
-from tallyhouse.sources.snapshot import Source
+from tallyhouse.sources.targets import Source
 
 TRAIN_BEFORE = date(2025, 10, 1)
 

@@ -15,7 +15,7 @@ from tallyhouse.plans.reports.counted import of_members
 from tallyhouse.sources.bank import Bank
 from tallyhouse.sources.forum import Forum
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.snapshot import Source
+from tallyhouse.sources.targets import Source
 
 
 def transfer_edges(bank: Tables) -> DataFrame:

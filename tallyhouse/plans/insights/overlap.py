@@ -16,7 +16,7 @@ from tallyhouse.plans.reports.counted import placed_posts
 from tallyhouse.sizes import tasks_for
 from tallyhouse.sources.forum import Forum
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.snapshot import Source
+from tallyhouse.sources.targets import Source
 
 SKETCH_BITS = 12
 """Sketches are exact up to 2**12 members. Beyond, a similarity's standard error is about 0.01."""

@@ -22,7 +22,7 @@ from tallyhouse.operators.sets import top_per_group
 from tallyhouse.sizes import tasks_for
 from tallyhouse.sources.forum import Forum
 from tallyhouse.sources.scratch import cached, materialize, materialize_measuring
-from tallyhouse.sources.snapshot import Source
+from tallyhouse.sources.targets import Source
 
 TRAIN_BEFORE = date(2025, 11, 1)
 

@@ -15,7 +15,7 @@ from tallyhouse.model.bank import BANK_ACCOUNTS, BANK_TRANSACTIONS, CLOSING_DAY
 from tallyhouse.plans.bank.transfers import booked
 from tallyhouse.sources.bank import Bank
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.snapshot import Source
+from tallyhouse.sources.targets import Source
 
 
 def payment_habits(transactions: DataFrame, accounts: DataFrame, today: date) -> DataFrame:

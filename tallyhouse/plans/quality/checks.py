@@ -17,7 +17,7 @@ from tallyhouse.operators.sets import row_counts, stack
 from tallyhouse.plans.forum.calls import needed_arguments
 from tallyhouse.sources.bank import Bank
 from tallyhouse.sources.forum import Forum, exported_name
-from tallyhouse.sources.snapshot import Source
+from tallyhouse.sources.targets import Source
 
 _BANK_FILES = (BANK_CARDS, BANK_ACCOUNTS, BANK_TRANSACTIONS)
 

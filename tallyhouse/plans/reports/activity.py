@@ -14,7 +14,7 @@ from tallyhouse.operators.sets import stack
 from tallyhouse.plans.reports.counted import counted_votes
 from tallyhouse.plans.warehouse.dimensions import CALENDAR_END, CALENDAR_START, dim_date
 from tallyhouse.sources.forum import Forum
-from tallyhouse.sources.snapshot import Source
+from tallyhouse.sources.targets import Source
 
 _WEEK = 7
 

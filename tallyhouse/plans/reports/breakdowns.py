@@ -17,7 +17,7 @@ from tallyhouse.plans.reports.counted import (
     placed_posts,
 )
 from tallyhouse.sources.forum import Forum
-from tallyhouse.sources.snapshot import Source
+from tallyhouse.sources.targets import Source
 
 _SUBTOTAL_ATTRIBUTES = ("community_id", "type", "month_key")
 

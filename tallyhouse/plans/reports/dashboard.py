@@ -16,8 +16,8 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.sets import stack, sum_across
 from tallyhouse.plans.warehouse.load import load_warehouse
 from tallyhouse.sources.forum import Forum
-from tallyhouse.sources.snapshot import Source
 from tallyhouse.sources.tables import refresh_tables
+from tallyhouse.sources.targets import Source, writes_to_target
 
 VOTE_MEASURES = {"net_score": "vote_value", "votes": "vote_count"}
 
@@ -88,12 +88,13 @@ def refresh_charts(warehouse: Tables, target: str, charts: Sequence[Chart] = CHA
         by = {chart.dimension: [chart.member, chart.label]}
         report = star_report(warehouse, FACT_POST_VOTE, by, VOTE_MEASURES, chart.top)
         reports[chart.table] = report.toDF("member", "label", *VOTE_MEASURES)
-    written = refresh_tables(reports, target).values()
+    written = refresh_tables(reports, target)
     return stack(
-        rows.select(F.lit(chart.name).alias("chart"), "*") for chart, rows in zip(charts, written)
+        written[chart.table].select(F.lit(chart.name).alias("chart"), "*") for chart in charts
     )
 
 
+@writes_to_target
 def dashboard_refresh(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the post-vote fact with its dimensions, then write the dashboard's four charts.
 
@@ -101,7 +102,6 @@ def dashboard_refresh(spark: SparkSession, source: Source, target: str | None =
     best posts. If the newest votes in the source are a loaded warehouse, that is used as it is.
     """
     forum = Forum(spark, source)
-    target = forum.output_folder(target)
     if forum.newest(FACT_POST_VOTE, POST_VOTES, VOTES) is FACT_POST_VOTE:
         return refresh_charts(forum, target)
     return refresh_charts(load_warehouse(spark, forum, target, facts=[FACT_POST_VOTE]), target)

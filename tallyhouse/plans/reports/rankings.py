@@ -14,7 +14,7 @@ from tallyhouse.operators.sets import top_per_group
 from tallyhouse.plans.reports.counted import member_vote_totals, placed_posts
 from tallyhouse.plans.warehouse.dimensions import CALENDAR_START
 from tallyhouse.sources.forum import Forum
-from tallyhouse.sources.snapshot import Source
+from tallyhouse.sources.targets import Source
 
 
 def report_top_posts(spark: SparkSession, source: Source, places: int = 10) -> DataFrame:

@@ -17,7 +17,7 @@ from tallyhouse.model.forum import (
     SUBSCRIPTIONS,
     USERS,
 )
-from tallyhouse.model.spec import Tables, TableSpec
+from tallyhouse.model.spec import Tables
 from tallyhouse.model.warehouse import FACT_POST_DAILY, FACT_POST_VOTE
 from tallyhouse.operators.inserts import with_defaults
 from tallyhouse.operators.sets import row_counts, sum_across
@@ -38,8 +38,8 @@ from tallyhouse.plans.seed.generators import (
 )
 from tallyhouse.plans.warehouse.load import audit_counts, load_warehouse
 from tallyhouse.sources.forum import Forum
-from tallyhouse.sources.snapshot import Source
 from tallyhouse.sources.tables import refresh_tables
+from tallyhouse.sources.targets import Source, writes_to_target
 
 SAMPLE_TIME = datetime(2025, 6, 1)
 MIN_USERS = 4
@@ -70,14 +70,14 @@ def write_sample_forum(
     sizes: SampleSizes = SampleSizes(),
     seed: int = DEFAULT_SEED,
     now: datetime = SAMPLE_TIME,
-) -> dict[TableSpec, DataFrame]:
+) -> Tables:
     """Replace the eight forum tables in ``target`` with a sample, and return them as written.
 
     Ids start at 1, every row is dated ``now``, and scores equal the sums of the votes. The same
     sizes and seed give the same tables.
     """
 
-    def store(tables: Tables) -> dict[TableSpec, DataFrame]:
+    def store(tables: Tables) -> Tables:
         complete = {table: with_defaults(rows, table, now) for table, rows in tables.items()}
         return refresh_tables(complete, target)
 
@@ -105,9 +105,10 @@ def write_sample_forum(
     for kind in VOTE_KINDS:
         unscored = with_defaults(rated[kind.rated], kind.rated, now)
         rated[kind.rated] = kind.set_scores(unscored, tally(written[kind.votes], kind))
-    return written | store(rated)
+    return store(rated)
 
 
+@writes_to_target
 def forum_seed(
     spark: SparkSession,
     source: Source,
@@ -120,7 +121,7 @@ def forum_seed(
     Unless ``sizes`` are given, the sample has as many users as the source forum.
     """
     real = Forum(spark, source)
-    sample = write_sample_forum(spark, real.output_folder(target), sizes or _sized_like(real), seed)
+    sample = write_sample_forum(spark, target, sizes or _sized_like(real), seed)
     names = {
         "users": USERS,
         "communities": COMMUNITIES,
@@ -141,6 +142,7 @@ def forum_seed(
     )
 
 
+@writes_to_target
 def seed_to_warehouse(
     spark: SparkSession,
     source: Source,
@@ -154,7 +156,6 @@ def seed_to_warehouse(
     makes this an end-to-end check of a new cluster.
     """
     real = Forum(spark, source)
-    target = real.output_folder(target)
     sample = write_sample_forum(spark, target, sizes or _sized_like(real), seed)
     warehouse = load_warehouse(spark, sample, target)
     return sum_across(

@@ -16,7 +16,7 @@ from tallyhouse.operators.joins import flag_matches, lookup
 from tallyhouse.operators.sets import stack
 from tallyhouse.plans.warehouse.dimensions import CALENDAR_END, CALENDAR_START
 from tallyhouse.sources.forum import Forum
-from tallyhouse.sources.snapshot import Source
+from tallyhouse.sources.targets import Source
 
 
 def fact_outcomes(forum: Tables) -> DataFrame:

@@ -18,7 +18,7 @@ from tallyhouse.model.warehouse import DIM_COMMENT, DIM_FLAIR, DIM_POST, DIM_SUB
 from tallyhouse.operators.numbering import assign_identity
 from tallyhouse.operators.sets import stack
 from tallyhouse.sources.forum import Forum
-from tallyhouse.sources.snapshot import Source
+from tallyhouse.sources.targets import Source
 
 CALENDAR_START = date(2025, 1, 1)
 CALENDAR_END = date(2025, 12, 31)

@@ -31,7 +31,7 @@ from tallyhouse.operators.sets import sum_across
 from tallyhouse.parallel import for_each
 from tallyhouse.plans.warehouse.dimensions import build_dimension
 from tallyhouse.sources.forum import Forum
-from tallyhouse.sources.snapshot import Source
+from tallyhouse.sources.targets import Source
 
 
 def keyed_dimensions(fact: TableSpec) -> list[TableSpec]:

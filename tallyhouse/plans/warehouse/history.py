@@ -10,8 +10,8 @@ from tallyhouse.model.forum import COMMENTS, POST_VOTES, POSTS
 from tallyhouse.model.spec import BIGINT, INT, TableSpec, fields
 from tallyhouse.operators.sets import sum_across
 from tallyhouse.sources.forum import Forum
-from tallyhouse.sources.snapshot import Source
 from tallyhouse.sources.tables import refresh_table
+from tallyhouse.sources.targets import Source, writes_to_target
 
 POST_SNAPSHOT = TableSpec(
     "post_daily_snapshot",
@@ -55,6 +55,7 @@ def post_history(posts: DataFrame, comments: DataFrame, votes: DataFrame) -> Dat
     )
 
 
+@writes_to_target
 def post_daily_snapshot(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
@@ -64,4 +65,4 @@ def post_daily_snapshot(
     """
     forum = Forum(spark, source)
     history = post_history(forum[POSTS], forum[COMMENTS], forum[POST_VOTES])
-    return refresh_table(history, POST_SNAPSHOT, forum.output_folder(target))
+    return refresh_table(history, POST_SNAPSHOT, target)

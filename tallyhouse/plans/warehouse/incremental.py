@@ -9,20 +9,21 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import moment
 from tallyhouse.model.forum import CALLS, COMMENTS, POST_VOTES
+from tallyhouse.model.spec import TableSpec
 from tallyhouse.model.warehouse import DIM_COMMENT, FACT_POST_VOTE
 from tallyhouse.operators.inserts import next_identity
 from tallyhouse.operators.sets import sum_across
 from tallyhouse.plans.forum.votes import ON_POSTS, vote_changes, vote_moves
 from tallyhouse.plans.warehouse.dimensions import build_dimension
-from tallyhouse.plans.warehouse.facts import post_vote_fact
-from tallyhouse.plans.warehouse.load import load_warehouse, partitioned_by_date
+from tallyhouse.plans.warehouse.facts import keyed_dimensions, post_vote_fact
+from tallyhouse.plans.warehouse.load import comment_loads, load_warehouse, partitioned_by_date
 from tallyhouse.sources import files
 from tallyhouse.sources.batches import BatchedTable
 from tallyhouse.sources.forum import Forum
 from tallyhouse.sources.partitions import PartitionedTable
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.snapshot import Snapshot, Source
-from tallyhouse.sources.tables import table_path
+from tallyhouse.sources.tables import scan_table, table_path
+from tallyhouse.sources.targets import Source, writes_to_target
 
 FIRST_LOAD_CUTOFF = date(2025, 12, 1)
 
@@ -33,7 +34,8 @@ def update_post_vote_fact(votes: DataFrame, changes: DataFrame, folder: str) ->
     """Apply vote changes to the post-vote fact in ``folder``, rewriting only the affected dates.
 
     The fact keeps no time of day, so the changes are weighed against ``votes``, the votes that it
-    was built from. Applying the same changes again leaves it as it is.
+    was built from. Applying the same changes again leaves it as it is. As in a full load, a change
+    counts only if the dimensions have its voter, post and community.
 
     Returns:
         The fact rows that were taken out or put in, told apart by the column ``added``.
@@ -43,7 +45,8 @@ def update_post_vote_fact(votes: DataFrame, changes: DataFrame, folder: str) ->
     fact.finish_interrupted_update()
 
     moves = materialize(vote_moves(votes, changes, POST_VOTES))
-    moves = materialize(post_vote_fact(moves, Snapshot(spark, folder), keep=["added"]))
+    dims = {dim: scan_table(spark, dim, folder) for dim in keyed_dimensions(FACT_POST_VOTE)}
+    moves = materialize(post_vote_fact(moves, dims, keep=["added"]))
 
     dates = [row.date_key for row in moves.select("date_key").distinct().collect()]
     kept = fact.read(dates).join(moves, list(FACT_POST_VOTE.key), "left_anti")
@@ -51,6 +54,7 @@ def update_post_vote_fact(votes: DataFrame, changes: DataFrame, folder: str) ->
     return moves
 
 
+@writes_to_target
 def warehouse_incremental_votes(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
@@ -61,9 +65,9 @@ def warehouse_incremental_votes(
     votes. Returns, per date, the rows ``removed`` and ``added`` and the totals afterwards.
     """
     forum = Forum(spark, source)
-    target = forum.output_folder(target)
+    _require_updatable(spark, FACT_POST_VOTE, target)
     if not files.is_complete(spark, table_path(target, FACT_POST_VOTE)):
-        load_warehouse(spark, forum, target, facts=[FACT_POST_VOTE], by_date=True)
+        load_warehouse(spark, forum, target, facts=[FACT_POST_VOTE], updatable=True)
 
     changes = vote_changes(ON_POSTS.calls_in(forum[CALLS]), POST_VOTES)
     moves = update_post_vote_fact(forum[POST_VOTES], changes, target)
@@ -91,6 +95,7 @@ def append_comments(comments: DataFrame, dimension: BatchedTable) -> None:
         dimension.write(build_dimension(DIM_COMMENT, {COMMENTS: new}, first_key), loads[-1] + 1)
 
 
+@writes_to_target
 def dim_comment_append(
     spark: SparkSession,
     source: Source,
@@ -103,10 +108,14 @@ def dim_comment_append(
     adds whatever the written dimension lacks, so late and undated comments are not missed. Returns
     the dimension with the ``load_no`` that brought each row.
     """
-    forum = Forum(spark, source)
-    dimension = BatchedTable(spark, DIM_COMMENT, forum.output_folder(target), counter="load_no")
-    comments = forum[COMMENTS]
+    _require_updatable(spark, DIM_COMMENT, target)
+    comments, dimension = Forum(spark, source)[COMMENTS], comment_loads(spark, target)
     if not dimension.finished():
         append_comments(comments.where(F.col("created_at") < moment(first_load_before)), dimension)
     append_comments(comments, dimension)
     return dimension.read()
+
+
+def _require_updatable(spark: SparkSession, table: TableSpec, folder: str) -> None:
+    if files.names_in(spark, table_path(folder, table), "*.parquet"):
+        raise ValueError(f"The warehouse in {folder} was not loaded as updatable.")

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model.spec import Tables, TableSpec
-from tallyhouse.model.warehouse import DIM_DATE, DIMENSIONS, FACTS, WAREHOUSE
+from tallyhouse.model.warehouse import DIM_COMMENT, DIM_DATE, DIMENSIONS, FACTS, WAREHOUSE
 from tallyhouse.operators.sets import row_counts
 from tallyhouse.parallel import for_each
 from tallyhouse.plans.warehouse.dimensions import (
@@ -19,9 +19,10 @@ from tallyhouse.plans.warehouse.dimensions import (
     dim_date,
 )
 from tallyhouse.plans.warehouse.facts import build_fact
+from tallyhouse.sources.batches import BatchedTable
 from tallyhouse.sources.forum import Forum
-from tallyhouse.sources.snapshot import Snapshot, Source
-from tallyhouse.sources.tables import refresh_table, write_table
+from tallyhouse.sources.tables import WrittenTables, write_table
+from tallyhouse.sources.targets import Source, writes_to_target
 
 
 def partitioned_by_date(fact: TableSpec) -> TableSpec:
@@ -29,6 +30,11 @@ def partitioned_by_date(fact: TableSpec) -> TableSpec:
     return replace(fact, partition_by=("date_key",), sort_by=())
 
 
+def comment_loads(spark: SparkSession, folder: str) -> BatchedTable:
+    """Return the comment dimension as stored with one folder per load."""
+    return BatchedTable(spark, DIM_COMMENT, folder, counter="load_no")
+
+
 def load_warehouse(
     spark: SparkSession,
     forum: Tables,
@@ -36,25 +42,28 @@ def load_warehouse(
     start: date = CALENDAR_START,
     end: date = CALENDAR_END,
     facts: Sequence[TableSpec] = FACTS,
-    by_date: bool = False,
+    updatable: bool = False,
 ) -> Tables:
     """Write the dimensions that ``facts`` use, then the facts, and return the written tables.
 
     Each table is replaced as a whole and depends on the forum alone, so running the load again
     after a stop at any point gives the same warehouse.
     """
+    warehouse = WrittenTables(spark, target)
 
-    def write_dimension(dim: TableSpec) -> DataFrame:
+    def write_dimension(dim: TableSpec) -> None:
         rows = dim_date(spark, start, end) if dim is DIM_DATE else build_dimension(dim, forum)
-        return refresh_table(rows, dim, target)
+        if updatable and dim is DIM_COMMENT:
+            comment_loads(spark, target).start_over(rows, 1)
+        else:
+            write_table(rows, dim, target)
 
     def write_fact(fact: TableSpec) -> None:
-        layout = partitioned_by_date(fact) if by_date else fact
+        layout = partitioned_by_date(fact) if updatable else fact
         write_table(build_fact(fact, forum, warehouse), layout, target)
 
     used = [dim for dim in DIMENSIONS if any(dim.key[0] in fact.columns for fact in facts)]
-    warehouse = Snapshot(spark, target)
-    warehouse.update(for_each(spark, used, write_dimension))
+    for_each(spark, used, write_dimension)
     for_each(spark, facts, write_fact)
     return warehouse
 
@@ -65,19 +74,20 @@ def audit_counts(warehouse: Tables) -> DataFrame:
     return row_counts({f"{subject}_rows": warehouse[table] for subject, table in subjects.items()})
 
 
+@writes_to_target
 def warehouse_load(
     spark: SparkSession,
     source: Source,
     target: str | None = None,
     start: date = CALENDAR_START,
     end: date = CALENDAR_END,
-    by_date: bool = False,
+    updatable: bool = False,
 ) -> DataFrame:
     """Rebuild the whole warehouse from the forum and return the row counts of its written tables.
 
-    ``start`` and ``end`` bound the calendar. With ``by_date`` the facts get one folder per date,
-    which pays off once a day fills a file and lets ``warehouse_incremental_votes`` update them.
+    ``start`` and ``end`` bound the calendar. An ``updatable`` warehouse has a folder per date of
+    each fact and per load of comments. That pays off once a day fills a file, and lets
+    ``warehouse_incremental_votes`` and ``dim_comment_append`` work on it.
     """
     forum = Forum(spark, source)
-    target = forum.output_folder(target)
-    return audit_counts(load_warehouse(spark, forum, target, start, end, by_date=by_date))
+    return audit_counts(load_warehouse(spark, forum, target, start, end, updatable=updatable))

@@ -26,6 +26,12 @@ class BatchedTable:
         """Write a batch, in place of whatever an interrupted attempt at it left."""
         conform(rows, self.table).write.mode("overwrite").parquet(self._path(number))
 
+    def start_over(self, rows: DataFrame, number: int) -> None:
+        """Replace the whole table with a single batch."""
+        nothing = self.read([]).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        nothing.parquet(table_path(self.folder, self.table), partitionBy=self.counter)
+        self.write(rows, number)
+
     def finished(self) -> range:
         """Return the numbers of the completely written batches, which run without gaps."""
         names = files.names_in(self.spark, table_path(self.folder, self.table), f"{self.counter}=*")

@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """Return the number of bytes in a file."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Tell whether the existing ``path`` is a folder rather than a file."""
     system, location = _locate(spark, path)

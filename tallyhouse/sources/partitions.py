@@ -44,8 +44,6 @@ class PartitionedTable:
 
     def update(self, rows: DataFrame, values: Sequence) -> None:
         """Make ``rows`` the whole content of the partitions with the given values."""
-        if files.names_in(self.spark, self._path, "*.parquet"):
-            raise ValueError(f"{self._path} was not written with one folder per {self._column}.")
         # One placeholder per partition keeps a record of those that end up empty.
         value_type = self.table.field(self._column).type.simpleString()
         placeholders = self.spark.range(0, 1, numPartitions=1).select(

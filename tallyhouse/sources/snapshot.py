@@ -7,20 +7,14 @@ it. A failed job therefore leaves its input as it was and can simply be run agai
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model.spec import TableSpec
 from tallyhouse.sources import files
-from tallyhouse.sources.scratch import new_output_folder
 from tallyhouse.sources.tables import empty_table, load_table, table_path
-
-Source = str | Sequence[str]
-"""A folder of tables, or several with the newest first."""
-
-TARGET_MARKER = "_TALLYHOUSE"
+from tallyhouse.sources.targets import Source, source_folders
 
 
 class Snapshot(dict[TableSpec, DataFrame]):
@@ -29,8 +23,7 @@ class Snapshot(dict[TableSpec, DataFrame]):
     def __init__(self, spark: SparkSession, source: Source):
         super().__init__()
         self.spark = spark
-        folders = [source] if isinstance(source, (str, os.PathLike)) else source
-        self.folders = [str(folder) for folder in folders]
+        self.folders = source_folders(spark, source)
 
     def __missing__(self, table: TableSpec) -> DataFrame:
         self[table] = self.open(table)
@@ -54,24 +47,6 @@ class Snapshot(dict[TableSpec, DataFrame]):
         """Return a table that only an earlier run can have written; before that it is empty."""
         return self[table] if self.newest(table) else empty_table(self.spark, table)
 
-    def output_folder(self, target: str | None) -> str:
-        """Return where a job over these tables writes: ``target``, or a new shared folder.
-
-        Raises:
-            ValueError: If the target is a source, or holds tables that no job wrote. A job can
-                therefore replace only earlier output, never original data.
-        """
-        spark = self.spark
-        target = new_output_folder(spark) if target is None else str(target)
-        sources = {files.qualified(spark, folder) for folder in self.folders}
-        if files.qualified(spark, target) in sources:
-            raise ValueError(f"The target {target} is also a source, which a job never changes.")
-        if not files.exists(spark, f"{target}/{TARGET_MARKER}"):
-            if files.names_in(spark, target, "*.parquet"):
-                raise ValueError(f"The target {target} holds tables that no job wrote.")
-            files.write_text(spark, f"{target}/{TARGET_MARKER}", "")
-        return target
-
     def _find(self, tables: Sequence[TableSpec]) -> tuple[TableSpec, str] | tuple[None, None]:
         for folder in self.folders:
             for table in tables:

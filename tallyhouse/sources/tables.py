@@ -20,8 +20,15 @@ class MissingColumnsError(ValueError):
     """A file lacks columns that its table declares."""
 
 
-class UnfinishedTableError(RuntimeError):
-    """A table's folder was left behind by a write that did not finish."""
+class WrittenTables(dict[TableSpec, DataFrame]):
+    """The tables that a job has written to a folder, each opened when it is first asked for."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__()
+        self.spark, self.folder = spark, folder
+
+    def __missing__(self, table: TableSpec) -> DataFrame:
+        return self.setdefault(table, scan_table(self.spark, table, self.folder))
 
 
 def table_path(folder: str, table: TableSpec) -> str:
@@ -35,18 +42,14 @@ def scan_table(spark: SparkSession, table: TableSpec, folder: str) -> DataFrame:
 
 
 def load_table(spark: SparkSession, table: TableSpec, folder: str) -> DataFrame:
-    """Scan a table that someone else wrote, refusing what Spark would misread in silence.
+    """Scan a table that someone else wrote.
 
     Raises:
-        MissingColumnsError: If a declared column is absent; it would read as all null.
-        UnfinishedTableError: If a stopped write left the folder; it would read as empty.
+        MissingColumnsError: If a declared column is absent; Spark would read it as all null.
     """
     path, scan = table_path(folder, table), scan_table(spark, table, folder)
     stored = files.stored_columns(scan)
-    if stored is None:
-        if not files.names_in(spark, path, f"{{_SUCCESS,{DESCRIPTION_FILE}}}"):
-            raise UnfinishedTableError(f"{path} is incomplete; run the job that writes it again.")
-    elif missing := [name for name in table.columns if name not in stored]:
+    if stored is not None and (missing := [name for name in table.columns if name not in stored]):
         raise MissingColumnsError(f"{path} lacks the declared columns {', '.join(missing)}")
     return scan
 
@@ -72,10 +75,11 @@ def refresh_table(rows: DataFrame, table: TableSpec, folder: str) -> DataFrame:
     return scan_table(rows.sparkSession, table, folder)
 
 
-def refresh_tables(tables: Tables, folder: str) -> dict[TableSpec, DataFrame]:
-    """Refresh several tables side by side."""
+def refresh_tables(tables: Tables, folder: str) -> WrittenTables:
+    """Write several tables side by side, and return the folder's tables to read back from."""
     spark = next(iter(tables.values())).sparkSession
-    return for_each(spark, tables, lambda table: refresh_table(tables[table], table, folder))
+    for_each(spark, tables, lambda table: write_table(tables[table], table, folder))
+    return WrittenTables(spark, folder)
 
 
 def refresh_partitions(rows: DataFrame, table: TableSpec, folder: str) -> None:

@@ -18,7 +18,7 @@ from tallyhouse.plans.bank.conversion import DEFAULT_CURRENCY, SELL
 from tallyhouse.plans.bank.rates import daily_rates, exact_rates
 from tallyhouse.sources.bank import Bank
 from tallyhouse.sources.forum import Forum
-from tallyhouse.sources.snapshot import Source
+from tallyhouse.sources.targets import Source
 
 _FORUM_FUNCTIONS = (
     """post_count(author BIGINT) RETURNS BIGINT

@@ -13,8 +13,8 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.sets import sum_across
 from tallyhouse.plans.forum.calls import calls_of
 from tallyhouse.sources.forum import Forum
-from tallyhouse.sources.snapshot import Snapshot, Source
-from tallyhouse.streaming.changelog import ChangeLog, add_to_totals
+from tallyhouse.sources.targets import Source, writes_to_target
+from tallyhouse.streaming.changelog import ChangeLog, add_to_totals, read_totals
 from tallyhouse.streaming.feeds import DEFAULT_BATCHES, catch_up, read_feed
 from tallyhouse.streaming.redeliveries import each_new_batch
 
@@ -135,6 +135,7 @@ def read_sessions(spark: SparkSession, target: str) -> DataFrame:
     return ChangeLog(spark, USER_SESSIONS, target).read().where("calls > 0")
 
 
+@writes_to_target
 def stream_hourly_votes(
     spark: SparkSession, source: Source, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
@@ -144,11 +145,11 @@ def stream_hourly_votes(
     supersedes it.
     """
     forum = Forum(spark, source)
-    target = forum.output_folder(target)
     catch_up(hourly_votes_writer(read_feed(forum, CALLS, target, batches), forum[POSTS], target))
-    return Snapshot(spark, target).or_empty(HOURLY_VOTES).drop("day")
+    return read_totals(spark, HOURLY_VOTES, target)
 
 
+@writes_to_target
 def stream_user_sessions(
     spark: SparkSession,
     source: Source,
@@ -161,6 +162,5 @@ def stream_user_sessions(
     A pause of more than ``gap_minutes`` ends a visit. A late call can extend one or join two.
     """
     forum = Forum(spark, source)
-    target = forum.output_folder(target)
     catch_up(user_sessions_writer(read_feed(forum, CALLS, target, batches), target, gap_minutes))
     return read_sessions(spark, target)

@@ -10,14 +10,14 @@ from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.money import money_total
 from tallyhouse.model.bank import ACTIVE, BANK_ACCOUNTS, BANK_TRANSACTIONS
 from tallyhouse.model.spec import BIGINT, DATE, MONEY_TOTAL, TEXT, TableSpec, fields
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, narrowed
 from tallyhouse.plans.bank.accounts import welcome_transactions
 from tallyhouse.plans.bank.conversion import in_base_currency
 from tallyhouse.plans.bank.rates import RATE_KEY, daily_rates, exact_rates
 from tallyhouse.sources.bank import Bank
 from tallyhouse.sources.batches import BatchedTable
-from tallyhouse.sources.snapshot import Snapshot, Source
-from tallyhouse.streaming.changelog import add_to_totals
+from tallyhouse.sources.targets import Source, writes_to_target
+from tallyhouse.streaming.changelog import add_to_totals, read_totals
 from tallyhouse.streaming.feeds import DEFAULT_BATCHES, catch_up, read_feed
 from tallyhouse.streaming.redeliveries import each_new_batch
 
@@ -53,7 +53,8 @@ def welcome_writer(accounts: DataFrame, target: str) -> DataStreamWriter:
 
 def branch_turnover(transactions: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
     """Total distinct, dated transactions of active accounts per branch and day, in BGN."""
-    branches = accounts.where(F.col("state") == ACTIVE).select("account_id", "bank_code").distinct()
+    branches = accounts.where(F.col("state") == ACTIVE).select("account_id", "bank_code")
+    branches = narrowed(branches, transactions.select("account_id")).distinct()
     dated = transactions.withColumn("exchange_date", F.to_date("created_on"))
     placed = lookup(dated, branches, "account_id")
     valued = lookup(placed, exact_rates(rates), RATE_KEY, "left", profile=dated)
@@ -81,16 +82,17 @@ def daily_turnover_writer(
     return each_new_batch(paid, "transaction_id", "created_on", target, DAILY_TURNOVER.name, apply)
 
 
+@writes_to_target
 def stream_welcome_transactions(
     spark: SparkSession, source: Source, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Emit exactly one welcome transaction per account, however late or often it is delivered."""
     bank = Bank(spark, source)
-    target = bank.output_folder(target)
     catch_up(welcome_writer(read_feed(bank, BANK_ACCOUNTS, target, batches), target))
     return BatchedTable(spark, WELCOME_TRANSACTIONS, target).read().drop("batch")
 
 
+@writes_to_target
 def stream_daily_turnover(
     spark: SparkSession, source: Source, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
@@ -100,7 +102,6 @@ def stream_daily_turnover(
     for that day adds nothing and counts as unpriced.
     """
     bank = Bank(spark, source)
-    target = bank.output_folder(target)
     transactions = read_feed(bank, BANK_TRANSACTIONS, target, batches)
     catch_up(daily_turnover_writer(transactions, bank[BANK_ACCOUNTS], daily_rates(bank), target))
-    return Snapshot(spark, target).or_empty(DAILY_TURNOVER).drop("month")
+    return read_totals(spark, DAILY_TURNOVER, target)

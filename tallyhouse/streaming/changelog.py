@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model.spec import TableSpec
 from tallyhouse.operators.sets import latest_per_key, sum_across
+from tallyhouse.sources import files
 from tallyhouse.sources.batches import BatchedTable
-from tallyhouse.sources.tables import conform, refresh_partitions
+from tallyhouse.sources.tables import (
+    conform,
+    empty_table,
+    refresh_partitions,
+    scan_table,
+    table_path,
+)
 
 SNAPSHOT_EVERY = 30
 
@@ -65,3 +72,10 @@ def add_to_totals(increments: DataFrame, table: TableSpec, target: str, batch_id
     (touched,) = log.versions.read([batch_id]).agg(F.collect_set(period)).first()
     totals = log.merge(log.entries(batch_id).where(F.col(period).isin(touched)))
     refresh_partitions(totals, table, target)
+
+
+def read_totals(spark: SparkSession, table: TableSpec, target: str) -> DataFrame:
+    """Return the totals of :func:`add_to_totals` without their period; none before any batch."""
+    written = files.exists(spark, table_path(target, table))
+    totals = scan_table(spark, table, target) if written else empty_table(spark, table)
+    return totals.drop(*table.partition_by)

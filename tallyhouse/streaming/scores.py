@@ -30,7 +30,7 @@ from tallyhouse.plans.forum.votes import (
 )
 from tallyhouse.sources.forum import Forum
 from tallyhouse.sources.scratch import cached
-from tallyhouse.sources.snapshot import Source
+from tallyhouse.sources.targets import Source, writes_to_target
 from tallyhouse.streaming.changelog import ChangeLog, TotalsLog
 from tallyhouse.streaming.feeds import DEFAULT_BATCHES, catch_up, each_batch, read_feed
 
@@ -139,6 +139,7 @@ def vote_score_writer(
     return each_batch(kind.calls_in(calls), target, f"{kind.subject}_scores", apply)
 
 
+@writes_to_target
 def stream_post_scores(
     spark: SparkSession, source: Source, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
@@ -149,6 +150,7 @@ def stream_post_scores(
     return _follow(Forum(spark, source), target, batches, ON_POSTS)
 
 
+@writes_to_target
 def stream_comment_scores(
     spark: SparkSession, source: Source, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
@@ -159,7 +161,6 @@ def stream_comment_scores(
     return _follow(Forum(spark, source), target, batches, ON_COMMENTS)
 
 
-def _follow(forum: Forum, target: str | None, batches: int, kind: VoteKind) -> DataFrame:
-    target = forum.output_folder(target)
+def _follow(forum: Forum, target: str, batches: int, kind: VoteKind) -> DataFrame:
     catch_up(vote_score_writer(read_feed(forum, CALLS, target, batches), forum, kind, target))
     return LiveVotes(forum.spark, kind, target).scores().where("touched").drop("touched")

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import flag_matches, lookup, repeated_lookup
+from tallyhouse.operators.joins import flag_matches, lookup, narrowed, repeated_lookup
 from tests.support import rows_of
 
 
@@ -46,6 +46,14 @@ def test_a_repeated_lookup_serves_several_tables(shuffling_spark):
             assert rows_of(join(part, "left")) == rows_of(rows.join(part, "key", "left"))
 
 
+def test_a_table_is_narrowed_only_by_keys_that_can_be_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")
+    table = names(session)
+    assert rows_of(narrowed(table, session.range(4).toDF("key")), "key") == [(1,), (3,)]
+    assert narrowed(table, session.range(4000).toDF("key")) is table
+
+
 def test_a_null_key_matches_nothing(shuffling_spark):
     keys = shuffling_spark.createDataFrame([(7,), (None,)], "key long")
     flagged = flag_matches(skewed(shuffling_spark, 3), keys, "found")

@@ -14,7 +14,7 @@ from tests.support import card, post, stored, table_names, user
     "arguments, option, value",
     [
         ("warehouse_load --start 2024-02-29", "start", date(2024, 2, 29)),
-        ("warehouse_load --by-date", "by_date", True),
+        ("warehouse_load --updatable", "updatable", True),
         ("account_statements --account-ids 4 5", "account_ids", [4, 5]),
         ("forum_seed --sizes users=9,posts=3", "sizes", SampleSizes(users=9, posts=3)),
         ("report_top_posts", "places", 10),

@@ -14,12 +14,8 @@ from tallyhouse.sources.catalog import register_tables
 from tallyhouse.sources.forum import Forum
 from tallyhouse.sources.partitions import PartitionedTable
 from tallyhouse.sources.scratch import materialize, shared_folder
-from tallyhouse.sources.tables import (
-    MissingColumnsError,
-    UnfinishedTableError,
-    load_table,
-    refresh_table,
-)
+from tallyhouse.sources.tables import MissingColumnsError, load_table, refresh_table
+from tallyhouse.sources.targets import UnfinishedTargetError, writes_to_target
 from tests.support import post, rows_of, user, vote, write_rows
 
 ITEMS = TableSpec("items", "Some items.", fields(id=BIGINT, day=INT), key=("id",))
@@ -42,16 +38,6 @@ def test_a_missing_column_fails_the_read(spark, tmp_path):
         load_table(spark, ITEMS, tmp_path)
 
 
-def test_a_failed_write_is_not_mistaken_for_an_empty_table(spark, target):
-    failing = items(spark, (1, 1)).selectExpr("id", "raise_error('disk full') AS day")
-    with pytest.raises(Exception, match="disk full"):
-        refresh_table(failing, ITEMS, target)
-    with pytest.raises(UnfinishedTableError):
-        load_table(spark, ITEMS, target)
-    refresh_table(items(spark), ITEMS_BY_DAY, target)
-    assert load_table(spark, ITEMS, target).isEmpty()
-
-
 def test_a_refresh_replaces_the_rows_and_keeps_the_description(spark, target):
     refresh_table(items(spark, (1, 1), (2, 1)), ITEMS, target)
     assert rows_of(refresh_table(items(spark, (3, 1)), ITEMS, target)) == [(3, 1)]
@@ -69,12 +55,30 @@ def test_each_table_comes_from_the_newest_folder_that_has_it(spark, export, targ
         Forum(spark, target)[POSTS]
 
 
+@writes_to_target
+def copy_users(spark, source, target=None, fail=False):
+    copied = refresh_table(Forum(spark, source)[USERS], USERS, target)
+    if fail:
+        raise InterruptedError
+    return copied
+
+
 def test_original_data_is_refused_as_target(spark, export):
     source = export()
     with pytest.raises(ValueError, match="also a source"):
-        Forum(spark, source).output_folder(f"file:{source}/")
+        copy_users(spark, source, f"file:{source}/")
     with pytest.raises(ValueError, match="no job wrote"):
-        Forum(spark, source).output_folder(export())
+        copy_users(spark, source, export())
+
+
+def test_a_failed_job_leaves_no_source_until_it_is_run_again(spark, export, target):
+    source = export(forum_users=[user(1)])
+    with pytest.raises(InterruptedError):
+        copy_users(spark, source, target, fail=True)
+    with pytest.raises(UnfinishedTargetError, match="copy_users"):
+        Forum(spark, [target, source])
+    copy_users(spark, source, target)
+    assert rows_of(Forum(spark, target)[USERS], "id") == [(1,)]
 
 
 def test_a_batch_counts_only_once_it_is_complete(spark, target):

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse.model.warehouse import DIM_POST, DIM_SUB, FACT_POST_VOTE, WAREHOUSE
+from tallyhouse.model.warehouse import DIM_COMMENT, DIM_POST, DIM_SUB, FACT_POST_VOTE, WAREHOUSE
 from tallyhouse.plans import warehouse
 from tallyhouse.plans.forum import cast_post_votes
 from tallyhouse.plans.reports import dashboard_refresh
@@ -49,7 +49,7 @@ def small_forum(export):
 def test_a_load_after_a_stop_leaves_no_earlier_row(
     spark, small_forum, odd_folder, target, monkeypatch
 ):
-    warehouse.warehouse_load(spark, small_forum, target, by_date=True)
+    warehouse.warehouse_load(spark, small_forum, target, updatable=True)
 
     def stop(*_):
         raise InterruptedError
@@ -85,7 +85,7 @@ def test_an_update_does_not_touch_the_files_of_other_dates(spark, small_forum, t
         paths = (path for folder in folders for path in Path(target, folder).iterdir())
         return {path: path.stat().st_mtime_ns for path in paths}
 
-    warehouse.warehouse_load(spark, small_forum, target, by_date=True)
+    warehouse.warehouse_load(spark, small_forum, target, updatable=True)
     before = files()
     assert rows_of(warehouse.warehouse_incremental_votes(spark, small_forum, target)) == [
         (None, 1, 0, 0, 0),
@@ -104,6 +104,18 @@ def test_appended_comments_continue_the_keys(spark, export, target):
     assert loaded == [(1, 5, 1), (2, 2, 2), (3, 1, 3)]
 
 
+def test_comments_are_appended_only_to_an_updatable_warehouse(spark, export, target):
+    earlier = export(post_comments=[comment(5, 1)])
+    later = export(post_comments=[comment(2, 1), comment(5, 1)])
+    warehouse.warehouse_load(spark, earlier, target)
+    with pytest.raises(ValueError, match="updatable"):
+        warehouse.dim_comment_append(spark, later, target)
+    warehouse.warehouse_load(spark, earlier, target, updatable=True)
+    warehouse.dim_comment_append(spark, later, target)
+    keys = rows_of(Snapshot(spark, target)[DIM_COMMENT], "comment_key", "post_id")
+    assert keys == [(1, 5), (2, 2)]
+
+
 def test_the_dashboard_leaves_its_charts_and_a_star_to_report_from(spark, small_forum, target):
     charts = rows_of(dashboard_refresh(spark, small_forum, target))
     assert rows_of(dashboard_refresh(spark, target)) == charts
