@@ -31,10 +31,14 @@ from tallyhouse.operators.sets import stack
 from tallyhouse.parallel import for_each
 from tallyhouse.sources.bank import Bank
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import WrittenTables, refresh_tables, write_table
+from tallyhouse.sources.tables import refresh_table, refresh_tables
 from tallyhouse.sources.targets import Source, writes_to_target
 
-_EXPORTED = {CARDS: BANK_CARDS, ACCOUNTS: BANK_ACCOUNTS, TRANSACTIONS: BANK_TRANSACTIONS}
+_QUARANTINES = {
+    CARDS: BANK_CARDS.quarantine(),
+    ACCOUNTS: BANK_ACCOUNTS.quarantine(),
+    TRANSACTIONS: BANK_TRANSACTIONS.quarantine(),
+}
 
 
 def extract_lookup_table(mentions: DataFrame, table: TableSpec) -> DataFrame:
@@ -44,20 +48,20 @@ def extract_lookup_table(mentions: DataFrame, table: TableSpec) -> DataFrame:
     spelling and the other columns; one without an account comes last.
     """
     (text,), (identity,) = table.unique, table.key
-    supplied = [name for name in table.columns if name in mentions.columns and name != "state"]
+    supplied = [name for name in table.columns if name in mentions.columns]
     precedence = F.struct(F.isnull("account_id").alias("unowned"), "account_id", *supplied)
     firsts = mentions.groupBy(folded(text).alias("text_key")).agg(F.min(precedence).alias("first"))
     rows = materialize(firsts.select("text_key", *(f"first.{name}" for name in supplied)))
     return with_defaults(assign_identity(rows, identity, ["text_key"]), table)
 
 
-def with_ids(rows: DataFrame, lookups: Tables) -> DataFrame:
-    """Replace the text by which ``rows`` name each of the lookup tables with that table's id."""
-    keyed = rows.withColumns({table.unique[0]: folded(table.unique[0]) for table in lookups})
+def with_ids(rows: DataFrame, lookups: Tables, *tables: TableSpec) -> DataFrame:
+    """Replace the text by which ``rows`` name each of the ``tables`` with that table's id."""
+    keyed = rows.withColumns({table.unique[0]: folded(table.unique[0]) for table in tables})
     resolved = keyed
-    for table, entries in lookups.items():
+    for table in tables:
         (text,) = table.unique
-        ids = entries.select(folded(text).alias(text), *table.key)
+        ids = lookups[table].select(folded(text).alias(text), *table.key)
         resolved = lookup(resolved, ids, text, profile=keyed).drop(text)
     return resolved
 
@@ -70,39 +74,23 @@ def bank_load(spark: SparkSession, source: Source, target: str | None = None) ->
     loaded. Branches, account types, people, clients and currencies are drawn from the loaded rows,
     which then refer to them by id. Returns the loaded and rejected rows per table.
     """
-    export = Bank(spark, source)
-    screened = _screen_export(export)
-    cards, accounts, transactions = (accepted(screened[table]) for table in _EXPORTED)
+    screened = _screen_export(Bank(spark, source))
+    cards, accounts, transactions = map(accepted, screened.values())
+    lookups = _write_lookup_tables(accounts, transactions, target)
 
-    mentions = dict.fromkeys((BANKS, ACCOUNT_TYPES, HOLDERS), accounts)
-    codes = stack([accounts, transactions.select("currency_code").distinct()])
-    names = F.map_from_arrays(F.lit(list(CURRENCY_NAMES)), F.lit(list(CURRENCY_NAMES.values())))
-    mentions[CURRENCIES] = codes.withColumn("currency_name", names[F.col("currency_code")])
-    written = WrittenTables(spark, target)
-
-    def write_lookup_table(table: TableSpec) -> None:
-        write_table(extract_lookup_table(mentions[table], table), table, target)
-
-    def resolve(rows: DataFrame, *tables: TableSpec) -> DataFrame:
-        return with_ids(rows, {table: written[table] for table in tables})
-
-    for_each(spark, mentions, write_lookup_table)
     person = F.min_by("national_id", "account_id").alias("national_id")
-    quarantines = {table: exported.quarantine() for table, exported in _EXPORTED.items()}
-    refresh_tables(
-        {
-            CARDS: cards,
-            CLIENTS: resolve(accounts.groupBy("client_id").agg(person), HOLDERS),
-            ACCOUNTS: resolve(accounts, BANKS, ACCOUNT_TYPES, CURRENCIES),
-            TRANSACTIONS: resolve(transactions, CURRENCIES),
-            **{quarantines[table]: rejected(rows) for table, rows in screened.items()},
-        },
-        target,
-    )
+    tables = {
+        CARDS: cards,
+        CLIENTS: with_ids(accounts.groupBy("client_id").agg(person), lookups, HOLDERS),
+        ACCOUNTS: with_ids(accounts, lookups, BANKS, ACCOUNT_TYPES, CURRENCIES),
+        TRANSACTIONS: with_ids(transactions, lookups, CURRENCIES),
+    }
+    set_aside = {_QUARANTINES[table]: rejected(rows) for table, rows in screened.items()}
+    written = refresh_tables(tables | set_aside, target)
     return load_report(
         spark,
         {table: written[table] for table in BANK},
-        {table: written[quarantine] for table, quarantine in quarantines.items()},
+        {table: written[quarantine] for table, quarantine in _QUARANTINES.items()},
         loaded_rows="outcome = 'loaded'",
         rejected_rows="outcome <> 'loaded'",
     )
@@ -116,3 +104,20 @@ def _screen_export(export: Tables) -> dict[TableSpec, DataFrame]:
     parents = {BANK_ACCOUNTS: accepted(accounts)}
     transactions = materialize(screen(export[BANK_TRANSACTIONS], BANK_TRANSACTIONS, parents))
     return {CARDS: cards, ACCOUNTS: accounts, TRANSACTIONS: transactions}
+
+
+def _write_lookup_tables(accounts: DataFrame, transactions: DataFrame, target: str) -> Tables:
+    """Write the branches, account types, people and currencies that the loaded rows mention."""
+    codes = stack([accounts, transactions.select("currency_code").distinct()])
+    names = F.map_from_arrays(F.lit(list(CURRENCY_NAMES)), F.lit(list(CURRENCY_NAMES.values())))
+    mentions = {
+        BANKS: accounts,
+        ACCOUNT_TYPES: accounts,
+        HOLDERS: accounts.drop("state"),
+        CURRENCIES: codes.withColumn("currency_name", names[F.col("currency_code")]),
+    }
+
+    def write(table: TableSpec) -> DataFrame:
+        return refresh_table(extract_lookup_table(mentions[table], table), table, target)
+
+    return for_each(accounts.sparkSession, mentions, write)

@@ -7,22 +7,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import moment
+from tallyhouse.functions.dates import date_key, moment
 from tallyhouse.model.forum import CALLS, COMMENTS, POST_VOTES
 from tallyhouse.model.spec import TableSpec
 from tallyhouse.model.warehouse import DIM_COMMENT, FACT_POST_VOTE
 from tallyhouse.operators.inserts import next_identity
-from tallyhouse.operators.sets import sum_across
+from tallyhouse.operators.sets import stack, sum_across
 from tallyhouse.plans.forum.votes import ON_POSTS, vote_changes, vote_moves
 from tallyhouse.plans.warehouse.dimensions import build_dimension
-from tallyhouse.plans.warehouse.facts import keyed_dimensions, post_vote_fact
+from tallyhouse.plans.warehouse.facts import post_vote_fact
 from tallyhouse.plans.warehouse.load import comment_loads, load_warehouse, partitioned_by_date
 from tallyhouse.sources import files
 from tallyhouse.sources.batches import BatchedTable
 from tallyhouse.sources.forum import Forum
 from tallyhouse.sources.partitions import PartitionedTable
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import scan_table, table_path
+from tallyhouse.sources.tables import WrittenTables, table_path
 from tallyhouse.sources.targets import Source, writes_to_target
 
 FIRST_LOAD_CUTOFF = date(2025, 12, 1)
@@ -34,8 +34,8 @@ def update_post_vote_fact(votes: DataFrame, changes: DataFrame, folder: str) ->
     """Apply vote changes to the post-vote fact in ``folder``, rewriting only the affected dates.
 
     The fact keeps no time of day, so the changes are weighed against ``votes``, the votes that it
-    was built from. Applying the same changes again leaves it as it is. As in a full load, a change
-    counts only if the dimensions have its voter, post and community.
+    was built from. They must be all changes since then, of which any may have been applied before.
+    As in a full load, a change counts only if the dimensions have its voter, post and community.
 
     Returns:
         The fact rows that were taken out or put in, told apart by the column ``added``.
@@ -45,11 +45,14 @@ def update_post_vote_fact(votes: DataFrame, changes: DataFrame, folder: str) ->
     fact.finish_interrupted_update()
 
     moves = materialize(vote_moves(votes, changes, POST_VOTES))
-    dims = {dim: scan_table(spark, dim, folder) for dim in keyed_dimensions(FACT_POST_VOTE)}
-    moves = materialize(post_vote_fact(moves, dims, keep=["added"]))
-
-    dates = [row.date_key for row in moves.select("date_key").distinct().collect()]
-    kept = fact.read(dates).join(moves, list(FACT_POST_VOTE.key), "left_anti")
+    moves = materialize(post_vote_fact(moves, WrittenTables(spark, folder), keep=["added"]))
+
+    # An earlier update may have put a vote on the date of a change that is now superseded.
+    rows, key = fact.read(), list(FACT_POST_VOTE.key)
+    recent = rows.where(F.col("date_key") >= changes.agg(date_key(F.min("voted_at"))).scalar())
+    affected = stack([moves, recent.join(moves, key, "left_semi")]).select("date_key").distinct()
+    dates = [row.date_key for row in affected.collect()]
+    kept = rows.where(fact.within(dates)).join(moves, key, "left_anti")
     fact.update(kept.unionByName(moves.where("added").drop("added")), dates)
     return moves
 

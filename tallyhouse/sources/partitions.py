@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.model.spec import BOOLEAN, Field, TableSpec
@@ -33,14 +33,15 @@ class PartitionedTable:
     table: TableSpec
     folder: str
 
-    def read(self, values: Sequence | None = None) -> DataFrame:
-        """Return the whole table, or the partitions with the given values."""
-        rows = scan_table(self.spark, self.table, self.folder)
-        if values is None:
-            return rows
+    def read(self) -> DataFrame:
+        """Return the whole table."""
+        return scan_table(self.spark, self.table, self.folder)
+
+    def within(self, values: Sequence) -> Column:
+        """Return a filter for the partitions with the given values, of which one may be None."""
         column = F.col(self._column)
         named = column.isin([value for value in values if value is not None])
-        return rows.where(named | column.isNull() if None in values else named)
+        return named | column.isNull() if None in values else named
 
     def update(self, rows: DataFrame, values: Sequence) -> None:
         """Make ``rows`` the whole content of the partitions with the given values."""

@@ -11,9 +11,6 @@ from tallyhouse.session import local_session
 from tests.odd_rows import odd_export
 from tests.support import write_export
 
-# The tests run thousands of tiny stages, which never repay the optimizing compiler.
-_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,10 +18,11 @@ def spark(tmp_path_factory):
     session = local_session(
         settings={
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": _QUICK_START,
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.sql.shuffle.partitions": "3",
+            "spark.sql.ui.explainMode": "simple",
         }
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -1,64 +1,93 @@
 """The bulk replay gives what running the calls one by one gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyhouse.model.forum import FORUM
 from tallyhouse.plans.forum import forum_replay_calls
 from tests.forum.one_by_one import SmallForum
 from tests.odd_rows import odd_export
-from tests.support import call, community, flair, in_order, post, read_export, rows_of, stored, user
+from tests.support import (
+    call,
+    community,
+    flair,
+    in_order,
+    post,
+    read_export,
+    stored,
+    user,
+    write_export,
+)
+
+# Each outcome here depends on earlier calls, and some on the ids that those were given.
+CHAINED_CALLS = [
+    call(1, "delete_user", user_id=2),
+    call(2, "add_post", user_id=2, community_id=1),
+    call(3, "add_post", user_id=3, community_id=1),
+    call(4, "add_comment", user_id=4, post_id=2),
+    call(5, "delete_user", user_id=4),
+    call(6, "delete_post", post_id=2),
+    call(7, "delete_user", user_id=4),
+    call(8, "add_post", user_id=4, community_id=1),
+    call(9, "add_post", user_id=3, community_id=2),
+    call(10, "vote", user_id=1, post_id=3, value=1),
+    call(11, "delete_community", community_id=1),
+    call(12, "delete_flair", flair_id=1),
+    call(13, "delete_community", community_id=1),
+    call(14, "delete_user", user_id=1),
+]
+
+
+@pytest.fixture(scope="module")
+def replayed(spark, shuffling_spark, data_root, tmp_path_factory):
+    """Replay four logs side by side, and give the source and the target of each."""
+    new_folder = tmp_path_factory.mktemp
+    chained = write_export(
+        new_folder("export"),
+        forum_users=[user(id) for id in range(1, 5)],
+        communities=[community(1), community(2)],
+        flairs=[flair(1, 1)],
+        posts=[post(1)],
+        forum_calls=CHAINED_CALLS[::-1] + CHAINED_CALLS,
+    )
+    logs = {
+        "usual": (spark, str(data_root / "sf0.01")),
+        "odd": (spark, write_export(new_folder("export"), **odd_export(2))),
+        "odd_shuffled": (shuffling_spark, write_export(new_folder("export"), **odd_export(3))),
+        "chained": (spark, chained),
+    }
+
+    def replay(session, source, target):
+        forum_replay_calls(session, source, target)
+        return source, target
+
+    with ThreadPoolExecutor(len(logs)) as pool:
+        return {name: pool.submit(replay, *log, new_folder(name)) for name, log in logs.items()}
 
 
-def assert_replayed_one_by_one(spark, source, target):
+@pytest.mark.parametrize("log", ["usual", "odd", "odd_shuffled", "chained"])
+def test_outcomes_and_tables_equal_those_of_single_calls(replayed, log):
+    source, target = replayed[log].result()
     tables = read_export(source)
     expected = SmallForum(tables)
     outcomes = expected.replay(tables["forum_calls"])
-    journal = forum_replay_calls(spark, source, target)
-    assert dict(rows_of(journal, "event_id", "outcome")) == outcomes
+    assert {"accepted", "blocked", "unknown_user"} <= set(outcomes.values())
+    assert ("bad_value" in outcomes.values()) == (log != "chained")
+    assert stored(target, "call_journal", "event_id", "outcome") == sorted(outcomes.items())
     for table in FORUM:
         rows = (map(row.get, table.columns) for row in expected.tables[table.name].values())
         assert stored(target, table.name) == in_order(rows), table.name
-    return outcomes
 
 
-def test_the_usual_calls(spark, data_root, target):
-    assert_replayed_one_by_one(spark, str(data_root / "sf0.01"), target)
-
-
-@pytest.mark.parametrize("seed, session", [(2, "spark"), (3, "shuffling_spark")])
-def test_odd_calls(request, export, target, seed, session):
-    spark = request.getfixturevalue(session)
-    outcomes = assert_replayed_one_by_one(spark, export(**odd_export(seed)), target)
-    assert {"accepted", "blocked", "bad_value", "unknown_user"} <= set(outcomes.values())
-
-
-def test_calls_that_depend_on_each_other_are_replayed_once(spark, export, target, next_target):
-    calls = [
-        call(1, "delete_user", user_id=2),
-        call(2, "add_post", user_id=2, community_id=1),
-        call(3, "add_post", user_id=3, community_id=1),
-        call(4, "add_comment", user_id=4, post_id=2),
-        call(5, "delete_user", user_id=4),
-        call(6, "delete_post", post_id=2),
-        call(7, "delete_user", user_id=4),
-        call(8, "add_post", user_id=4, community_id=1),
-        call(9, "add_post", user_id=3, community_id=2),
-        call(10, "vote", user_id=1, post_id=3, value=1),
-        call(11, "delete_community", community_id=1),
-        call(12, "delete_flair", flair_id=1),
-        call(13, "delete_community", community_id=1),
-        call(14, "delete_user", user_id=1),
-    ]
-    source = export(
-        forum_users=[user(id) for id in range(1, 5)],
-        communities=[community(1), community(2)],
-        flairs=[flair(1, 1)],
-        posts=[post(1)],
-        forum_calls=calls[::-1] + calls,
-    )
-    outcomes = assert_replayed_one_by_one(spark, source, target)
-    refused = {event: outcome for event, outcome in outcomes.items() if outcome != "accepted"}
+def test_each_call_sees_the_effects_of_the_earlier_ones(replayed):
+    _, target = replayed["chained"].result()
+    outcomes = stored(target, "call_journal", "event_id", "outcome")
+    refused = {event: outcome for event, outcome in outcomes if outcome != "accepted"}
     assert refused == {2: "unknown_user", 5: "blocked", 8: "unknown_user", 11: "blocked"}
 
-    assert forum_replay_calls(spark, [target, source], next_target).count() == len(calls)
+
+def test_journaled_calls_are_not_replayed(spark, replayed, next_target):
+    source, target = replayed["chained"].result()
+    assert forum_replay_calls(spark, [target, source], next_target).count() == len(CHAINED_CALLS)
     assert stored(next_target, "posts", "id", "user_id", "score") == [(3, 3, 0)]

@@ -1,10 +1,12 @@
 """Learned models beat their baselines on held-out rows, and never look at those."""
 
 from datetime import datetime
+from itertools import product
 
 import numpy as np
 import pytest
 
+from tallyhouse.parallel import for_each
 from tallyhouse.plans import insights
 from tests.support import account, at, database, payment, rate, read_export, rows_of
 
@@ -124,13 +126,12 @@ def test_held_out_rows_do_not_affect_the_results(spark, odd_folder, export):
             row["flair_id"] = None
     altered = export(**tables)
 
-    for job in (
-        insights.recommend_communities,
-        insights.suggest_flairs,
-        insights.predict_vote_direction,
-    ):
-        before, after = (rows_of(job(spark, each).drop("value")) for each in (odd_folder, altered))
-        assert after == [(*row[:-1], pytest.approx(row[-1])) for row in before], job.__name__
+    jobs = insights.recommend_communities, insights.suggest_flairs, insights.predict_vote_direction
+    runs = product(jobs, (odd_folder, altered))
+    results = for_each(spark, runs, lambda run: rows_of(run[0](spark, run[1]).drop("value")))
+    for job in jobs:
+        before = [(*row[:-1], pytest.approx(row[-1])) for row in results[job, odd_folder]]
+        assert results[job, altered] == before, job.__name__
 
 
 def test_segments_explain_most_of_the_variance(spark, either_size):

@@ -94,7 +94,7 @@ def test_a_batch_counts_only_once_it_is_complete(spark, target):
 def test_an_update_can_empty_partitions_and_leaves_the_others(spark, target):
     refresh_table(items(spark, (1, 1), (2, 2), (3, None), (4, 4)), ITEMS_BY_DAY, target)
     table = PartitionedTable(spark, ITEMS_BY_DAY, target)
-    table.update(table.read([1]).union(items(spark, (5, 1))), [1, 2, None])
+    table.update(table.read().where(table.within([1])).union(items(spark, (5, 1))), [1, 2, None])
     assert rows_of(table.read()) == [(1, 1), (4, 4), (5, 1)]
 
 
@@ -108,7 +108,7 @@ def test_an_update_that_stops_halfway_is_finished_later(spark, target, monkeypat
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(partitions, "refresh_partitions", lose_a_partition_and_stop)
-        table.update(table.read([1]).union(items(spark, (3, 1))), [1])
+        table.update(table.read().where(table.within([1])).union(items(spark, (3, 1))), [1])
     table.finish_interrupted_update()
     assert rows_of(table.read()) == [(1, 1), (2, 2), (3, 1)]
 

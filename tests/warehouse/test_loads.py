@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tallyhouse.model.forum import CALLS
 from tallyhouse.model.warehouse import DIM_COMMENT, DIM_POST, DIM_SUB, FACT_POST_VOTE, WAREHOUSE
 from tallyhouse.plans import warehouse
 from tallyhouse.plans.forum import cast_post_votes
@@ -20,11 +21,13 @@ from tests.support import (
     database,
     in_order,
     post,
+    read_export,
     rows_of,
     stored,
     table_names,
     user,
     vote,
+    write_rows,
 )
 
 
@@ -79,6 +82,16 @@ def test_the_updated_fact_equals_a_rebuild_however_often_it_runs(
         assert rows_of(Snapshot(spark, target)[FACT_POST_VOTE], *FACT_POST_VOTE.columns) == rebuilt
 
 
+def test_a_grown_log_replaces_what_an_earlier_update_added(spark, small_forum, tmp_path, target):
+    warehouse.warehouse_incremental_votes(spark, small_forum, target)
+    next_day = call(3, "vote", datetime(2025, 12, 21), user_id=20, post_id=7, value=1)
+    log = [*read_export(small_forum)["forum_calls"], next_day]
+    write_rows(tmp_path / "forum_calls.parquet", CALLS, log)
+    warehouse.warehouse_incremental_votes(spark, [tmp_path, small_forum], target)
+    fact = Snapshot(spark, target)[FACT_POST_VOTE]
+    assert rows_of(fact, "date_key", "user_key") == [(20250101, 1), (20251221, 2)]
+
+
 def test_an_update_does_not_touch_the_files_of_other_dates(spark, small_forum, target):
     def files():
         folders = ("fact_post_vote.parquet/date_key=20250101", "dim_user.parquet")
