@@ -116,8 +116,8 @@ class _Salting:
     def deal(self, rows: DataFrame) -> DataFrame:
         if self.salts is None:
             return rows
-        salt = F.when(self.salts > 1, F.pmod(F.xxhash64(*rows.columns), self.salts)).otherwise(0)
-        return rows.withColumn(_SALT, salt.cast("int"))
+        salt = F.when(self.salts > 1, F.pmod(F.hash(*rows.columns), self.salts))
+        return rows.withColumn(_SALT, F.coalesce(salt, F.lit(0)))
 
     def join(self, dealt: DataFrame, table: DataFrame, how: str) -> DataFrame:
         copied = table

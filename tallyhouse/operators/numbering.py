@@ -1,26 +1,27 @@
 """Gapless numbers and running totals that never put a whole table or group in one task.
 
-A plain window sorts each of its partitions in a single task. Here the sort order is cut into many
-ranges at sampled keys, so a large group spans many ranges. One pass totals each range, and a window
+A plain window sorts each of its partitions in a single task. Here a sample cuts the sort order into
+one range per task, so a large group spans many ranges. One pass totals each range, and a window
 within each range adds what the earlier ones carry over. The cuts and the carried totals are
-constants in the plan, so a retried task gives the same numbers.
+constants in the plan, so a retried task gives the same numbers, and the rows are shuffled once.
 """
 
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.sizes import tasks_for
 
-RANGES_PER_TASK = 16
+SAMPLES_PER_RANGE = 32
 
-MAX_RANGES = 2**16
-"""Bounds the cuts and totals that are collected, however large the table or the cluster."""
+MAX_RANGES = 2**13
+"""Bounds the samples and totals that are collected, however large the table or the cluster."""
 
 _CUTS, _KEY, _RANGE = "_cuts", "_key", "_range"
 
@@ -71,18 +72,22 @@ def running_total(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     running = F.sum(amount).over(so_far) + earlier + opening
-    return ranged.withColumn(name, running).drop(_CUTS, _KEY, _RANGE)
+    by_range = ranged.repartitionById(len(cuts) + 1, _RANGE)
+    return by_range.withColumn(name, running).drop(_CUTS, _KEY, _RANGE)
 
 
 def _sample_cuts(keys: DataFrame) -> list[Row]:
-    """Pick a bounded number of keys uniformly, one per hash slot; return them sorted, as text."""
-    slots = min(RANGES_PER_TASK * shuffle_partitions(keys.sparkSession), MAX_RANGES) - 1
+    """Return evenly spaced keys as text, from a uniform sample of one key per hash slot."""
+    ranges = min(tasks_for(keys), MAX_RANGES)
+    slots = ranges * SAMPLES_PER_RANGE
     draw = F.xxhash64(*keys.columns)
     picked = keys.groupBy(F.pmod(draw, F.lit(slots))).agg(
         *(F.min_by(column, draw).alias(column) for column in keys.columns)
     )
     as_text = (f"string(`{column}`) AS `{column}`" for column in keys.columns)
-    return picked.orderBy(*keys.columns).limit(slots).selectExpr(*as_text).collect()
+    sample = picked.orderBy(*keys.columns).limit(slots).selectExpr(*as_text).collect()
+    step = math.ceil(len(sample) / ranges) or 1
+    return sample[step::step]
 
 
 def _with_range(rows: DataFrame, key: T.StructType, cuts: list[Row]) -> DataFrame:

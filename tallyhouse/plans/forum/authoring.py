@@ -14,25 +14,12 @@ from tallyhouse.operators.integrity import accepted, rejected
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.numbering import assign_identity
 from tallyhouse.plans.forum.calls import REJECTED_CALLS, calls_of, screen_calls
+from tallyhouse.plans.forum.ledgers import APPLIED_COMMENT_CALLS, APPLIED_POST_CALLS, unhandled
 from tallyhouse.sources.forum import Forum
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import refresh_tables
 from tallyhouse.sources.targets import Source, writes_to_target
 
-APPLIED_POST_CALLS = TableSpec(
-    "applied_post_calls",
-    "The calls that have added a post, each with the post's id.",
-    (*CALLS.pick("event_id"), *POSTS.pick(*POSTS.key)),
-    key=("event_id",),
-)
-
-APPLIED_COMMENT_CALLS = TableSpec(
-    "applied_comment_calls",
-    "The calls that have added a comment, each with the comment's key.",
-    (*CALLS.pick("event_id"), *COMMENTS.pick(*COMMENTS.key)),
-    key=("event_id",),
-)
-
 _LEDGERS = {POSTS: APPLIED_POST_CALLS, COMMENTS: APPLIED_COMMENT_CALLS}
 
 
@@ -71,7 +58,7 @@ def add_posts(spark: SparkSession, source: Source, target: str | None = None) ->
     column's length. A call without a known author and community is set aside and uses up no id.
     """
     forum = Forum(spark, source)
-    screened = _screen_open_calls(forum, POSTS, "add_post", "community")
+    screened = _screen_open_calls(forum, "add_post", "community")
     first_id = next_identity(forum[POSTS], POSTS)
     posts = requested_posts(assign_identity(accepted(screened), "id", CALL_ORDER, first_id))
     return _append(forum, POSTS, posts, rejected(screened), target)
@@ -85,15 +72,15 @@ def add_comments(spark: SparkSession, source: Source, target: str | None = None)
     call without a known author and post is set aside and uses up no number.
     """
     forum = Forum(spark, source)
-    screened = _screen_open_calls(forum, COMMENTS, "add_comment", "post")
+    screened = _screen_open_calls(forum, "add_comment", "post")
     numbered = number_comment_calls(accepted(screened), last_seqs(forum[COMMENTS]))
     return _append(forum, COMMENTS, requested_comments(numbered), rejected(screened), target)
 
 
-def _screen_open_calls(forum: Forum, table: TableSpec, op: str, parent: str) -> DataFrame:
+def _screen_open_calls(forum: Forum, op: str, parent: str) -> DataFrame:
     """Check the author and the parent of the calls that no earlier run has applied."""
     screened = screen_calls(calls_of(forum[CALLS], op), forum, "user", parent)
-    return materialize(screened.join(forum.or_empty(_LEDGERS[table]), "event_id", "left_anti"))
+    return materialize(unhandled(screened, forum))
 
 
 def _append(

@@ -21,7 +21,7 @@ from tallyhouse.model.forum import (
     REQUIRED_ARGUMENTS,
     SUBSCRIPTIONS,
 )
-from tallyhouse.model.spec import TEXT, Field, Tables, TableSpec
+from tallyhouse.model.spec import Tables
 from tallyhouse.operators.deletes import delete_cascade
 from tallyhouse.operators.inserts import insert_rows
 from tallyhouse.operators.joins import lookup
@@ -31,6 +31,7 @@ from tallyhouse.parallel import for_each
 from tallyhouse.plans.forum.authoring import requested_comments, requested_posts
 from tallyhouse.plans.forum.calls import SUBJECTS, calls_of, malformed_call, needed_arguments
 from tallyhouse.plans.forum.deletes import delete_requests
+from tallyhouse.plans.forum.ledgers import CALL_JOURNAL, unhandled
 from tallyhouse.plans.forum.lifetimes import lifetimes, with_end_of
 from tallyhouse.plans.forum.votes import (
     VOTE_KINDS,
@@ -44,17 +45,6 @@ from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import refresh_table, refresh_tables
 from tallyhouse.sources.targets import Source, writes_to_target
 
-CALL_JOURNAL = TableSpec(
-    "call_journal",
-    "Every replayed call with its outcome; an added post or comment shows the key that it got.",
-    (
-        *CALLS.pick("event_id", "op", "called_at"),
-        Field("outcome", TEXT),
-        *CALLS.pick("post_id", "seq"),
-    ),
-    key=("event_id",),
-)
-
 
 def decide_calls(forum: Tables, calls: DataFrame) -> DataFrame:
     """Add the ``step`` and ``outcome`` of each distinct call, and the key of a row that it adds.
@@ -130,14 +120,14 @@ def forum_replay_calls(spark: SparkSession, source: Source, target: str | None =
 
     Unlike the jobs for one kind of call, each call sees the effects of all earlier ones: a vote can
     go to a post added a moment ago, and a user can leave once their last post is gone. Writes the
-    eight forum tables and the ``call_journal``, which it returns. Journaled calls are not replayed.
+    eight forum tables and the ``call_journal``, which it returns. Calls handled before are skipped.
     """
     forum = Forum(spark, source)
-    journal = forum.or_empty(CALL_JOURNAL)
-    calls = materialize(forum[CALLS].distinct().join(journal, "event_id", "left_anti"))
+    calls = materialize(unhandled(forum[CALLS].distinct(), forum))
     decided = materialize(decide_calls(forum, calls))
     apply_calls(forum, decided.where("outcome = 'accepted'"), target)
-    return refresh_table(insert_rows(journal, decided, CALL_JOURNAL), CALL_JOURNAL, target)
+    journal = insert_rows(forum.or_empty(CALL_JOURNAL), decided, CALL_JOURNAL)
+    return refresh_table(journal, CALL_JOURNAL, target)
 
 
 def _losing_voters(votes: DataFrame, calls: DataFrame, kind: VoteKind) -> DataFrame:

@@ -22,16 +22,22 @@ def fits_hash_join(table: DataFrame) -> bool:
 
 def reads_little(rows: DataFrame) -> bool:
     """Tell whether all inputs of ``rows`` together are too small for skew to matter."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return size <= _limit(rows)
+    return _input_bytes(rows) <= _limit(rows)
 
 
 def tasks_for(rows: DataFrame) -> int:
-    """Return over how many tasks to spread costly work on ``rows``: few need one per core."""
+    """Return over how many tasks to spread ``rows``, where adaptive execution must not choose.
+
+    That is one per core, and more as the input grows, up to ``spark.sql.shuffle.partitions``.
+    """
     spark = rows.sparkSession
-    tasks = shuffle_partitions(spark)
-    return min(tasks, spark.sparkContext.defaultParallelism) if reads_little(rows) else tasks
+    by_size = _input_bytes(rows) // max(_limit(rows), 1)
+    return min(max(by_size, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
+
+
+def _input_bytes(frame: DataFrame) -> int:
+    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
 
 
 def _estimated_bytes(frame: DataFrame) -> int:

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tallyhouse.model.forum import FORUM
-from tallyhouse.plans.forum import forum_replay_calls
+from tallyhouse.plans.forum import add_posts, forum_replay_calls
 from tests.forum.one_by_one import SmallForum
 from tests.odd_rows import odd_export
 from tests.support import (
@@ -91,3 +91,4 @@ def test_journaled_calls_are_not_replayed(spark, replayed, next_target):
     source, target = replayed["chained"].result()
     assert forum_replay_calls(spark, [target, source], next_target).count() == len(CHAINED_CALLS)
     assert stored(next_target, "posts", "id", "user_id", "score") == [(3, 3, 0)]
+    assert add_posts(spark, [target, source]).isEmpty()
