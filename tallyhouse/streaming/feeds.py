@@ -18,6 +18,9 @@ BatchAction = Callable[[DataFrame, int], None]
 
 DEFAULT_BATCHES = 3
 
+MAX_PIECE_ROWS = 100_000
+"""A batch of a divided file has many pieces, so that many tasks can read it."""
+
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 _log = logging.getLogger(__name__)
@@ -37,7 +40,7 @@ def read_feed(
         watched = table_path(f"{target}/_feeds", table)
         path = f"{watched}/{files.version_of(spark, path)}"
         if not files.is_complete(spark, path):
-            piece_size = math.ceil(rows.count() / batches)
+            piece_size = min(math.ceil(rows.count() / batches), MAX_PIECE_ROWS)
             rows.write.mode("append").option("maxRecordsPerFile", piece_size).parquet(path)
         rows = spark.read.schema(table.schema).parquet(path)
     reader = spark.readStream.schema(table.schema).options(

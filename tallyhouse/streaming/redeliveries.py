@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.dates import moment, month_key
+from tallyhouse.operators.joins import narrowed
 from tallyhouse.sources import files
 from tallyhouse.sources.scratch import cached
 from tallyhouse.streaming.feeds import BatchAction, each_batch
@@ -31,18 +32,16 @@ class SeenKeys:
         """Return the batch's distinct rows that no earlier batch had."""
         spark = batch.sparkSession
         stored = files.names_in(spark, self.path, "month=*")
-        if not stored:
-            return batch.distinct()
-        months, earliest = batch.agg(F.collect_set(self._month), F.min(self.time)).first()
-        paths = [f"{self.path}/month={month}" for month in months if f"month={month}" in stored]
+        months = batch.groupBy(self._month).agg(F.min(self.time))
+        earliest = dict(months.collect()) if stored else {}
+        paths = [f"{self.path}/month={month}" for month in earliest if f"month={month}" in stored]
         if not paths:
             return batch.distinct()
 
         seen = spark.read.schema(self._entries(batch, batch_id).schema).parquet(*paths)
-        seen = seen.where((F.col("batch") < batch_id) & (F.col(self.time) >= moment(earliest)))
-        # Joined this way round, a small batch is broadcast and the stored keys are only scanned.
-        repeats = seen.join(batch.select(self.key).distinct(), self.key, "left_semi")
-        return batch.distinct().join(repeats, self.key, "left_anti")
+        in_reach = F.col(self.time) >= moment(min(earliest.values()))
+        seen = seen.where(in_reach & (F.col("batch") < batch_id)).select(self.key)
+        return batch.distinct().join(narrowed(seen, batch.select(self.key)), self.key, "left_anti")
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Record a batch's rows. A batch that comes again ignores its own earlier entries."""
@@ -65,7 +64,8 @@ def each_new_batch(
 
     def apply_to_new(batch: DataFrame, batch_id: int) -> None:
         with cached(seen.new_in(batch, batch_id)) as new:
-            seen.add(new, batch_id)
             apply(new, batch_id)
+            # Last, because writing to a table drops the cached frames that were read from it.
+            seen.add(new, batch_id)
 
     return each_batch(stream.where(F.isnotnull(time)), target, name, apply_to_new)

@@ -8,7 +8,7 @@ marked AS (
     FROM calls
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY called_at) AS visit
+    SELECT *, sum(if(after_pause, 1, 0)) OVER (PARTITION BY user_id ORDER BY called_at) AS visit
     FROM marked
 )
 SELECT user_id, min(called_at) AS session_start, max(called_at) AS session_end,

@@ -14,6 +14,7 @@ from tallyhouse.plans.forum.votes import ON_POSTS
 from tallyhouse.sources.batches import BatchedTable
 from tallyhouse.sql_text import sql_for
 from tallyhouse.streaming import changelog
+from tallyhouse.streaming.redeliveries import SeenKeys
 from tallyhouse.streaming.scores import LiveVotes
 from tests.support import (
     at,
@@ -95,6 +96,20 @@ def test_scores_are_current_after_each_batch_and_late_votes_lose(spark, export,
     assert rows_of(live.rejected_calls(), "event_id", "reason") == [(9, "unknown_user")]
 
 
+def test_a_batch_that_comes_again_is_new_again(spark, target):
+    def batch(*events):
+        return spark.createDataFrame([(id, at(id)) for id in events], "id long, time timestamp_ntz")
+
+    seen = SeenKeys(target, "id", "time")
+    last_month, now = -50_000, 0
+    for _ in range(2):
+        new = seen.new_in(batch(last_month, now, now), batch_id=0)
+        assert rows_of(new, "id") == [(last_month,), (now,)]
+        seen.add(new, batch_id=0)
+    assert rows_of(seen.new_in(batch(last_month, now, 1), batch_id=1), "id") == [(1,)]
+    assert all("month=202512" in file for file in seen.new_in(batch(now), 1).inputFiles())
+
+
 def test_a_late_call_joins_two_sessions(spark, tmp_path, target):
     deliver(tmp_path, CALLS, [call(minute, "vote", user_id=1) for minute in (0, 60, 91)])
     assert streaming.stream_user_sessions(spark, tmp_path, target).count() == 3
