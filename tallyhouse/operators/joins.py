@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sizes import fits_broadcast, fits_hash_join, reads_little
@@ -34,6 +35,10 @@ SALTS_PER_TASK = 16
 _SALT = "_salt"
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
+# Left out of the salt: a recomputed floating-point sum can differ in its last digit, and a map has
+# no fixed order.
+_UNSTABLE = (T.FloatType, T.DoubleType, T.MapType)
+
 
 def lookup(
     rows: DataFrame,
@@ -116,7 +121,8 @@ class _Salting:
     def deal(self, rows: DataFrame) -> DataFrame:
         if self.salts is None:
             return rows
-        salt = F.when(self.salts > 1, F.pmod(F.hash(*rows.columns), self.salts))
+        stable = (field.name for field in rows.schema if not isinstance(field.dataType, _UNSTABLE))
+        salt = F.when(self.salts > 1, F.pmod(F.hash(*self.keys, *stable), self.salts))
         return rows.withColumn(_SALT, F.coalesce(salt, F.lit(0)))
 
     def join(self, dealt: DataFrame, table: DataFrame, how: str) -> DataFrame:
@@ -131,7 +137,7 @@ class _Salting:
 def _tasks_filled(values: DataFrame) -> dict[int, float]:
     """Return how many tasks each hot value would fill. There are at most two such per task."""
     tasks = shuffle_partitions(values.sparkSession)
-    counts = values.sample(SAMPLE_FRACTION, seed=0).groupBy("value").count()
+    counts = values.sample(fraction=SAMPLE_FRACTION, seed=0).groupBy("value").count()
     sampled = counts.agg(F.sum("count")).scalar()
     filled = counts.select("value", (F.col("count") / sampled * tasks).alias("tasks"))
     return dict(filled.where(F.col("tasks") > HOT_TASK_SHARE).collect())

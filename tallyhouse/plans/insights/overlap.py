@@ -40,6 +40,8 @@ def similar_audiences(audiences: DataFrame, threshold: float) -> DataFrame:
     Args:
         audiences: ``community_id, user_id``, with repeats; read twice.
     """
+    if not 0 < threshold <= 1:
+        raise ValueError(f"A similarity threshold lies above 0 and up to 1, unlike {threshold}.")
     sketch = F.theta_sketch_agg("user_id", SKETCH_BITS)
     size = F.theta_sketch_estimate(sketch).alias("size")
     sketches = materialize(audiences.groupBy("community_id").agg(sketch.alias("sketch"), size))

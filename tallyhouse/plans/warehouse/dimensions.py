@@ -48,6 +48,8 @@ def dim_date(
     spark: SparkSession, start: date = CALENDAR_START, end: date = CALENDAR_END
 ) -> DataFrame:
     """Return the calendar dimension from ``start`` to ``end``, both included."""
+    if end < start:
+        raise ValueError(f"The calendar can't end on {end}, before its start on {start}.")
     offsets = spark.range(0, (end - start).days + 1, numPartitions=1)
     return _calendar(offsets.select(F.date_add(F.lit(start), F.col("id").cast("int"))))
 

@@ -24,7 +24,8 @@ class BatchedTable:
 
     def write(self, rows: DataFrame, number: int) -> None:
         """Write a batch, in place of whatever an interrupted attempt at it left."""
-        conform(rows, self.table).write.mode("overwrite").parquet(self._path(number))
+        writer = files.marking_writer(conform(rows, self.table))
+        writer.parquet(self._path(number), mode="overwrite")
 
     def start_over(self, rows: DataFrame, number: int) -> None:
         """Replace the whole table with a single batch."""

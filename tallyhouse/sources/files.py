@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from contextlib import closing
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -32,8 +32,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isDirectory()
 
 
+def marking_writer(rows: DataFrame) -> DataFrameWriter:
+    """Return a writer that marks its folder when it is done, even where that is not the default."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Tell whether a Spark write to ``folder`` ran to its end."""
+    """Tell whether a :func:`marking_writer` has finished writing ``folder``."""
     return exists(spark, f"{folder}/_SUCCESS")
 
 

@@ -94,8 +94,8 @@ def _write(rows: DataFrame, table: TableSpec, folder: str, overwrite_mode: str)
     if table.sort_by:
         rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
     path = table_path(folder, table)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-    writer.parquet(path, partitionBy=list(table.partition_by) or None)
+    writer = files.marking_writer(rows).option("partitionOverwriteMode", overwrite_mode)
+    writer.parquet(path, mode="overwrite", partitionBy=list(table.partition_by) or None)
     files.write_text(rows.sparkSession, f"{path}/{DESCRIPTION_FILE}", table.description + "\n")
     _log.info("Wrote %s", path)
 

@@ -34,6 +34,8 @@ def read_feed(
     A folder is streamed in place, and files added to it later are picked up. A file source can't
     divide a single file, so such an export is first copied in pieces to a folder under ``target``.
     """
+    if batches < 1:
+        raise ValueError(f"A feed needs at least one batch, not {batches}.")
     spark, rows = source.spark, source[table]
     path = watched = table_path(source.folder_of(table), table)
     if not files.is_folder(spark, path):
@@ -41,7 +43,8 @@ def read_feed(
         path = f"{watched}/{files.version_of(spark, path)}"
         if not files.is_complete(spark, path):
             piece_size = min(math.ceil(rows.count() / batches), MAX_PIECE_ROWS)
-            rows.write.mode("append").option("maxRecordsPerFile", piece_size).parquet(path)
+            writer = files.marking_writer(rows).option("maxRecordsPerFile", piece_size)
+            writer.parquet(path, mode="append")
         rows = spark.read.schema(table.schema).parquet(path)
     reader = spark.readStream.schema(table.schema).options(
         maxFilesPerTrigger=max(math.ceil(len(rows.inputFiles()) / batches), 1),

@@ -1,7 +1,7 @@
 """A small random export in which everything that may be wrong with the files often is.
 
 The rows are made up, and their text is corrupted on purpose. Ids come from small pools, so that
-keys collide, references dangle and times tie, and each pool's first id draws a third of the picks.
+keys collide, parents are missing and times tie. Each pool's first id draws a third of the picks.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ class _Draw(random.Random):
     def ids(self, count: int) -> list[int]:
         return self.sample([*range(-3, 2 * count), 2**31, 2**40, 2**40 + 1], count)
 
-    def reference(self, ids: list[int]) -> int:
+    def pick(self, ids: list[int]) -> int:
         return self.choices([ids[0], self.choice(ids), max(ids) + 1], [33, 62, 5])[0]
 
     def maybe(self, value, nulls: float = 0.08):
@@ -55,7 +55,7 @@ def _forum(draw: _Draw) -> dict[str, list[dict]]:
     pools = {"user_id": 30, "community_id": 7, "flair_id": 9, "post_id": 40}
     pools = {name: draw.ids(count) for name, count in pools.items()}
     users, communities, flairs, posts = pools.values()
-    authors, pick, maybe = users[:12], draw.reference, draw.maybe
+    authors, pick, maybe = users[:12], draw.pick, draw.maybe
 
     def written() -> dict:
         return {"created_at": maybe(draw.time()), "score": maybe(draw.randint(-2, 4))}
@@ -115,7 +115,7 @@ def _forum(draw: _Draw) -> dict[str, list[dict]]:
 
 
 def _bank(draw: _Draw) -> dict[str, list[dict]]:
-    cards, accounts, pick, maybe = draw.ids(25), draw.ids(40), draw.reference, draw.maybe
+    cards, accounts, pick, maybe = draw.ids(25), draw.ids(40), draw.pick, draw.maybe
 
     def state() -> int:
         return draw.choice([1, 1, 1, 1, 0, 2])

@@ -39,6 +39,18 @@ def test_hot_keys_are_spread_over_the_tasks(spark):
     assert max(size for _, size, _ in sizes) < 2 * 60_000 / 16
 
 
+def test_rounding_noise_does_not_move_a_row_to_another_task(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+
+    def tasks(total):
+        joined = lookup(skewed(session).withColumn("total", F.lit(total)), names(session), "key")
+        return rows_of(joined.select("id", F.spark_partition_id()))
+
+    assert tasks(0.1 + 0.2) == tasks(0.3)
+
+
 def test_a_repeated_lookup_serves_several_tables(shuffling_spark):
     rows, table = skewed(shuffling_spark), names(shuffling_spark)
     with repeated_lookup(rows, "key") as join:

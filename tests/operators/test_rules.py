@@ -53,16 +53,16 @@ def test_every_foreign_key_is_checked_and_acted_on(spark, table, link):
 
     parents = numbered(link.parent, link.parent.key, 2)
     children = numbered(table, table.key + link.columns, 3)
-    reference = link.columns[-1]
-    assert rows_of(check_foreign_key(children, parents, link), reference) == [(3,)]
+    column = link.columns[-1]
+    assert rows_of(check_foreign_key(children, parents, link), column) == [(3,)]
 
     first = {link.parent: numbered(link.parent, link.parent.key, 1).select(*link.parent.key)}
     effect = delete_cascade({link.parent: parents, table: children}, [link.parent, table], first)
     if link.on_delete is OnDelete.RESTRICT:
-        assert rows_of(effect.blockers[table], reference) == [(1,)]
+        assert rows_of(effect.blockers[table], column) == [(1,)]
     else:
         cleared = [(None,)] if link.on_delete is OnDelete.SET_NULL else []
-        assert rows_of(effect.remaining[table], reference) == [*cleared, (2,), (3,)]
+        assert rows_of(effect.remaining[table], column) == [*cleared, (2,), (3,)]
 
 
 def test_a_row_that_goes_with_the_same_delete_does_not_block_it(spark, export):

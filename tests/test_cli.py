@@ -40,6 +40,19 @@ def test_a_job_writes_its_tables_and_its_result(spark, export, target, tmp_path,
     assert "still_valid" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    "arguments, complaint",
+    [
+        ("report_votes_per_day --end 2024-01-01", "before its start"),
+        ("stream_hourly_votes --batches 0", "at least one batch"),
+        ("approx_community_overlap --threshold 0", "above 0"),
+    ],
+)
+def test_impossible_options_are_refused(spark, empty_folder, arguments, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        main([*arguments.split(), "--source", empty_folder])
+
+
 def test_a_check_can_fail_the_run(spark, export):
     check = "check_domains --expect-empty --show 0 --source".split()
     assert main([*check, export(forum_users=[user(1)])]) == 0
