@@ -14,7 +14,6 @@ from tallyhouse.functions.text import folded
 from tallyhouse.functions.values import first_that_holds
 from tallyhouse.model.bank import ACTIVE, BANK_ACCOUNTS, BANK_TRANSACTIONS
 from tallyhouse.operators.joins import flag_matches, lookup
-from tallyhouse.parallel import for_each
 from tallyhouse.plans.bank.conversion import at_latest_rate
 from tallyhouse.plans.bank.rates import daily_rates
 from tallyhouse.sources.bank import Bank
@@ -24,55 +23,46 @@ from tallyhouse.sources.targets import Source
 PRIOR_TRANSACTIONS = 5.0
 """The bank's habits weigh as much as this many of an account's own transactions."""
 
-TAIL_FREEDOM = 8.0
+TAIL_FREEDOM = 30.0
 """Log amounts are taken to follow a Student t distribution with these degrees of freedom."""
 
 HOURS_PER_PERIOD = 4
 
-_HABITS = ("currency", "time", "receiver")
-_ROUTINE = ("payer", "currency", "time")
+# Traits with only a few values. A combination of them is a routine.
+_HABITS = ("sign", "currency", "time")
 
 
 def score_transactions(transactions: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
-    """Return each distinct transaction's four surprises, their sum and the ``main_reason``.
+    """Return each distinct transaction's five surprises, their sum and the ``main_reason``.
 
-    Amounts are compared in BGN, and one that can't be valued causes no surprise. A missing
+    Amounts are compared in BGN, and one that can't be valued causes no surprise. A missing sign,
     currency, time or receiver is a value of its own, and so is a missing account.
     """
     overall = F.expr("struct(count(*) AS total, avg(size) AS mean, var_pop(size) AS variance)")
     traits, bank = materialize_measuring(_traits(transactions, rates), overall)
+    one_offs = traits.groupBy("payer", "receiver").count().where("count = 1").drop("count")
+    one_offs, bank_one_offs = materialize_measuring(one_offs, F.count("*"))
 
-    def count_bank_wide(habit: str) -> DataFrame:
-        return materialize(traits.groupBy(habit).agg(F.count("*").alias(f"common_{habit}")))
-
-    common = for_each(traits.sparkSession, _HABITS, count_bank_wide)
     active = accounts.where(F.col("state") == ACTIVE).select(_payer()).distinct()
-    routines = flag_matches(_routines(traits), active, "account_active", profile=traits)
-    routines = lookup(lookup(routines, common["currency"], "currency"), common["time"], "time")
-    receivers = traits.groupBy("payer", "receiver").agg(F.count("*").alias("own_receiver"))
-    receivers = lookup(receivers, common["receiver"], "receiver", profile=traits)
-    known = lookup(traits, receivers, ["payer", "receiver"])
-    known = lookup(known, routines, _ROUTINE, profile=traits)
-
+    own_one_offs = one_offs.groupBy("payer").agg(F.count("*").alias("own_one_offs"))
+    routines = _own_routines(traits).join(own_one_offs, "payer", "left")
+    routines = routines.join(active.withColumn("active", F.lit(True)), "payer", "left")
+    routines = lookup(routines, materialize(_common_routines(traits)), _HABITS, profile=traits)
+    known = flag_matches(traits, one_offs, "one_off")
+    known = lookup(known, routines, ["payer", *_HABITS], profile=traits)
+
+    total = max(bank.total, 1)
     surprises = {"amount": _amount_surprise(bank.mean or 0.0, bank.variance or 1.0)}
-    surprises |= {habit: _habit_surprise(habit, max(bank.total, 1)) for habit in _HABITS}
-    scored = known.withColumns({f"{trait}_surprise": value for trait, value in surprises.items()})
-    columns = {trait: F.col(f"{trait}_surprise") for trait in surprises}
-    greatest = F.greatest(*columns.values())
-    reason = first_that_holds({trait: value == greatest for trait, value in columns.items()})
-    return scored.select(
-        "transaction_id",
-        "account_id",
-        "amount_bgn",
-        *columns.values(),
-        sum(columns.values()).alias("unusualness"),
-        reason.alias("main_reason"),
-        "account_active",
-    )
+    for habit in _HABITS:
+        surprises[habit] = _rarity(f"own_{habit}", F.col(f"common_{habit}") / total)
+    # Any particular IBAN is unlikely, so what counts is only whether the account has paid it again.
+    novelty = _rarity("own_one_offs", F.lit(bank_one_offs / total))
+    surprises["receiver"] = F.when(F.col("one_off"), novelty).otherwise(0.0)
+    return _with_verdict(known, surprises)
 
 
 def unusual_transactions(spark: SparkSession, source: Source) -> DataFrame:
-    """Score every transaction by how unusual its amount, currency, time and receiver are.
+    """Score every transaction by how unusual its amount, sign, currency, time and receiver are.
 
     Work through the result by descending ``unusualness``. ``main_reason`` names the strangest
     trait, and ``account_active`` is false for a closed, frozen or unknown account.
@@ -86,38 +76,47 @@ def _payer() -> Column:
 
 
 def _traits(transactions: DataFrame, rates: DataFrame) -> DataFrame:
-    """Describe each transaction by hashes, which are narrow and, unlike nulls, can be joined on."""
+    """Describe each transaction by numbers; those that are joined on are never null."""
     return at_latest_rate(transactions, rates, "account_id", "created_on", "receiver_iban").select(
         "transaction_id",
         "account_id",
         "amount_bgn",
         _payer(),
-        F.expr("signum(double(amount_bgn)) * log1p(abs(double(amount_bgn))) AS size"),
+        F.expr("log1p(abs(double(amount_bgn))) AS size"),
+        F.expr("coalesce(int(signum(amount)), 2) AS sign"),
         F.xxhash64("currency_code").alias("currency"),
         F.expr(f"coalesce(hour(created_on) div {HOURS_PER_PERIOD}, -1) AS time"),
         F.xxhash64(folded("receiver_iban")).alias("receiver"),
     )
 
 
-def _routines(traits: DataFrame) -> DataFrame:
-    """Return a payer's history once per currency and time of day that they use: a few rows each."""
-    cells = traits.groupBy(*_ROUTINE).agg(
-        F.expr("count(*) AS history"),
-        F.expr("count(size) AS sizes"),
-        F.expr("sum(size) AS size_sum"),
-        F.expr("sum(size * size) AS size_squares"),
-    )
+def _own_routines(traits: DataFrame) -> DataFrame:
+    """Return a payer's history once for each of their routines, which are few however busy."""
+    history = {
+        "history": F.count("*"),
+        "sizes": F.count("size"),
+        "size_sum": F.sum("size"),
+        "size_squares": F.expr("sum(size * size)"),
+    }
 
     def of_payer(measure: str, *same: str) -> Column:
         return F.sum(measure).over(Window.partitionBy("payer", *same))
 
-    return cells.repartition("payer").select(
-        *_ROUTINE,
-        *(of_payer(measure).alias(measure) for measure in cells.columns[len(_ROUTINE) :]),
-        *(of_payer("history", habit).alias(f"own_{habit}") for habit in ("currency", "time")),
+    return (
+        traits.groupBy("payer", *_HABITS)
+        .agg(*(measure.alias(name) for name, measure in history.items()))
+        .repartition("payer")
+        .withColumns({f"own_{habit}": of_payer("history", habit) for habit in _HABITS})
+        .withColumns({name: of_payer(name) for name in history})
     )
 
 
+def _common_routines(traits: DataFrame) -> DataFrame:
+    """Return, for each routine, how many of the bank's transactions have each of its habits."""
+    counts = {f"common_{name}": F.sum("count").over(Window.partitionBy(name)) for name in _HABITS}
+    return traits.groupBy(*_HABITS).count().withColumns(counts).drop("count")
+
+
 def _amount_surprise(bank_mean: float, bank_variance: float) -> Column:
     """Compare a log amount with the mean and variance of the account's others and the prior."""
     size = F.col("size")
@@ -129,7 +128,24 @@ def _amount_surprise(bank_mean: float, bank_variance: float) -> Column:
     return F.coalesce((TAIL_FREEDOM + 1) / 2 * F.log1p(distance / TAIL_FREEDOM), F.lit(0.0))
 
 
-def _habit_surprise(habit: str, bank_transactions: int) -> Column:
-    """Compare a value with how often the account's other transactions, and the bank's, have it."""
-    prior = PRIOR_TRANSACTIONS * F.col(f"common_{habit}") / bank_transactions
-    return F.log((F.col("history") - 1 + PRIOR_TRANSACTIONS) / (F.col(f"own_{habit}") - 1 + prior))
+def _rarity(own_count: str, bank_share: Column) -> Column:
+    """Compare a trait with how often the account's other transactions, and the bank's, have it."""
+    others = F.col("history") - 1 + PRIOR_TRANSACTIONS
+    return F.log(others / (F.col(own_count) - 1 + PRIOR_TRANSACTIONS * bank_share))
+
+
+def _with_verdict(known: DataFrame, surprises: dict[str, Column]) -> DataFrame:
+    """Show the surprises with their sum and the name of the greatest."""
+    scored = known.withColumns({f"{trait}_surprise": value for trait, value in surprises.items()})
+    columns = {trait: F.col(f"{trait}_surprise") for trait in surprises}
+    greatest = F.greatest(*columns.values())
+    reason = first_that_holds({trait: value == greatest for trait, value in columns.items()})
+    return scored.select(
+        "transaction_id",
+        "account_id",
+        "amount_bgn",
+        *columns.values(),
+        sum(columns.values()).alias("unusualness"),
+        reason.alias("main_reason"),
+        F.isnotnull("active").alias("account_active"),
+    )

@@ -163,6 +163,7 @@ def test_planted_oddities_rank_first_and_name_their_reason(spark, export):
     ]
     planted = {
         "amount": usual[0] | {"amount": usual[1]["amount"]},
+        "sign": usual[0] | {"amount": -usual[0]["amount"]},
         "currency": usual[0] | {"currency_code": "USD"},
         "time": usual[0] | {"created_on": at(13 * 60)},
         "receiver": usual[0] | {"receiver_iban": "STRANGER"},
@@ -174,11 +175,23 @@ def test_planted_oddities_rank_first_and_name_their_reason(spark, export):
         exchange_rates=[rate("USD", "01.01.2025", 1.1, 0.9)],
     )
     scored = insights.unusual_transactions(spark, source).toArrow().to_pandas()
-    first = scored.nlargest(4, "unusualness").sort_values("transaction_id")
+    first = scored.nlargest(len(planted), "unusualness").sort_values("transaction_id")
     assert list(zip(first.transaction_id, first.main_reason)) == list(enumerate(planted, 200))
     assert (scored.account_active == (scored.account_id == 0)).all()
 
 
+def test_outsize_payments_are_not_drowned_by_new_receivers(spark, data_root):
+    usual = str(data_root / "sf0.1")
+    [(typical_rank,)] = beside(insights.unusual_transactions(spark, usual), usual)(
+        """SELECT median(rank) FROM (
+               SELECT percent_rank() OVER (ORDER BY unusualness) AS rank FROM result
+               WINDOW own AS (PARTITION BY account_id)
+               QUALIFY count(*) OVER own >= 5 AND amount_bgn > 50 * median(amount_bgn) OVER own
+           )"""
+    )
+    assert typical_rank > 0.98
+
+
 def test_every_transaction_gets_one_finite_score(spark, odd_folder):
     query = beside(insights.unusual_transactions(spark, odd_folder), odd_folder)
     scored = query("SELECT transaction_id FROM result WHERE isfinite(unusualness) ORDER BY 1")
