@@ -46,6 +46,7 @@ def learn_tastes(subscriptions: DataFrame) -> tuple[DataFrame, DataFrame]:
         first_taste = F.pmod(F.min(F.xxhash64("community_id")), F.lit(TASTES))
         members = own.groupBy("user_id").agg(first_taste.alias("taste"))
         for _ in range(ITERATIONS):
+            # Both sides are already partitioned by user, so merging needs no shuffle.
             profiles, sizes = _describe_tastes(own.join(members.hint("merge"), "user_id"))
             members = _likeliest_tastes(own, profiles, sizes)
         return materialize(members), profiles
