@@ -75,6 +75,12 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has made under a unique name."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def stored_columns(scan: DataFrame) -> set[str] | None:
     """Return the lower-case column names in the first file of a Parquet scan; None without files.
 

@@ -8,11 +8,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import lru_cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyhouse.sources import files
 
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors share, as named by ``spark.checkpoint.dir``.
@@ -25,8 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
 
 
 def new_output_folder(spark: SparkSession) -> str:
@@ -39,12 +41,24 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage as a checkpoint does. Unlike a checkpoint, the result can be read by
     column and has a measured size, so later joins broadcast it exactly when it is small. The files
-    are removed when the application ends.
+    are removed by :func:`release`, or when the application ends.
     """
     spark = rows.sparkSession
     path = f"{_steps_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _written[stored] = path
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Remove the files behind frames that :func:`materialize` returned and nothing reads any more.
+
+    Any other frame is left alone, so only this run's own intermediate results can be removed.
+    """
+    for frame in stored:
+        if path := _written.pop(frame, None):
+            files.remove(frame.sparkSession, path)
 
 
 def materialize_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
@@ -64,6 +78,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@lru_cache(maxsize=1)
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="tallyhouse-")
+
+
 @lru_cache(maxsize=8)
 def _steps_folder(spark: SparkSession) -> str:
     return files.make_temporary_folder(spark, f"{shared_folder(spark)}/tallyhouse")
