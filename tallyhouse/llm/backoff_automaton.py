@@ -108,7 +108,8 @@ class BackoffAutomaton:
             backed_off = backoffs[level.histories] * probabilities[level.suffixes]
             probabilities = counts[index] * per_count[level.histories] + backed_off
             own_states = first_states[index] + np.arange(len(seen))
-            targets = np.where(seen & (index + 1 < self.order), own_states, targets[level.suffixes])
+            is_history = seen & (level.words != END) & (index + 1 < self.order)
+            targets = np.where(is_history, own_states, targets[level.suffixes])
             labels = (first_states[index - 1] + level.histories) * self.vocabulary + level.words
             arcs.append((labels[seen], probabilities[seen], targets[seen]))
 
