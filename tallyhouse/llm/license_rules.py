@@ -44,7 +44,8 @@ class Rule:
         marked = re.fullmatch(r"(.*)<(\w+)>(.*)", signature)
         if not marked:
             raise ValueError(f"The signature {signature!r} marks no keyword.")
-        return cls(label, priority, marked[2], "".join(marked.groups()).replace("licens", "licen[cs]"))
+        before, after = (part.replace("licens", "licen[cs]") for part in (marked[1], marked[3]))
+        return cls(label, priority, marked[2], before + marked[2] + after)
 
 
 PLAIN_PHRASES = (
@@ -307,7 +308,7 @@ _HINTS = (
     ("creative-commons", r"creative <commons> license"),
     ("creative-commons", r"some rights <reserved>"),
     ("unknown", r"<spdx> license identifier \S+"),
-    ("unknown", r"<licensed> under (?:the terms of )?(?:the |an? )?(?:\S+ ){1,5}?license"),
+    ("unknown", r"licensed <under> (?:the terms of )?(?:the |an? )?(?:\S+ ){1,5}?license"),
 )
 
 _BEFORE_VERSION = r"(?: as published by the free software foundation)?(?: either)? (?:version |v ?)?"
