@@ -37,6 +37,7 @@ def assign_shards(documents: DataFrame, shards: int = 8, seed: int = 0) -> DataF
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
+    documents = documents.drop("shard", "slot")
     digest = F.substring(F.sha2(F.to_json(F.struct("*"), _EXACT_TIMES), 256), 1, 32)
     rows = packed(documents, F.struct("doc_id", digest.alias("digest")))
 
@@ -49,9 +50,8 @@ def assign_shards(documents: DataFrame, shards: int = 8, seed: int = 0) -> DataF
 
     numbered = repeat_rows(top_per_group(rows, ["key"], ["key"], 1).join(numbers, "key"), "copies")
     position = permuted(F.col("first") + F.col("repeat"), size, seed)
-    kept = (name for name in documents.columns if name.lower() not in ("shard", "slot"))
     return numbered.select("row", position.alias("position")).select(
-        *(F.col("row")[name].alias(name) for name in kept),
+        "row.*",
         (F.col("position") % shards).cast("int").alias("shard"),
         _quotient(F.col("position"), shards).alias("slot"),
     )
