@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.model.spec import ForeignKey, OnDelete, Tables, TableSpec
-from tallyhouse.operators.joins import flag_matches
+from tallyhouse.operators.joins import KeyProfile, flag_matches
 from tallyhouse.sources.scratch import materialize
 
 _HIT = "_hit"
@@ -108,8 +108,8 @@ def delete_set_null(rows: DataFrame, columns: Sequence[str], deleted_keys: DataF
 def _divide(rows: DataFrame, key_sets: Sequence[DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Return the rows that match any of the sets of keys, and those that match none."""
     flags = [f"{_HIT}_{number}" for number in range(len(key_sets))]
-    marked = rows
+    marked, profile = rows, KeyProfile(rows, *(keys.columns for keys in key_sets))
     for flag, keys in zip(flags, key_sets):
-        marked = flag_matches(marked, keys, flag, profile=rows)
+        marked = flag_matches(marked, keys, flag, profile)
     hit = F.expr(" OR ".join(flags))
     return marked.where(hit).drop(*flags), marked.where(~hit).drop(*flags)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import folded, stored_length
 from tallyhouse.functions.values import first_that_holds
 from tallyhouse.model.spec import TEXT, Field, ForeignKey, Tables, TableSpec
-from tallyhouse.operators.joins import flag_matches, lookup
+from tallyhouse.operators.joins import KeyProfile, flag_matches, lookup
 
 
 def check_not_null(
@@ -63,6 +63,44 @@ def check_foreign_key(rows: DataFrame, parent_rows: DataFrame, link: ForeignKey)
     return lookup(complete, _parent_keys(link, parent_rows), link.columns, "left_anti")
 
 
+def check_links(rows: DataFrame, table: TableSpec, parents: Tables) -> DataFrame:
+    """Return a row once per foreign key by which it is an orphan, testing all of them in one scan.
+
+    ``column_name`` is the key's last column and ``missing_id`` its value.
+    """
+    marked, orphans = _with_parent_flags(_once(rows, table), table, parents, sampled=rows)
+    findings = (
+        F.when(orphan, _finding(link, F.col(link.columns[-1]).alias("missing_id")))
+        for link, orphan in orphans.items()
+    )
+    return _explode_findings(marked, findings, "_found").select(*rows.columns, "_found.*")
+
+
+def check_times(rows: DataFrame, table: TableSpec, parents: Tables) -> DataFrame:
+    """Return a row once per parent that was inserted after it, testing all of them in one scan.
+
+    ``column_name`` is the foreign key's last column and ``parent_time`` the parent's time.
+    """
+    marked, profile, findings = _once(rows, table), link_profile(rows, table), []
+    for number, link in enumerate(timed_links(table)):
+        parent, time = link.parent, f"_parent_time_{number}"
+        times = _once(parents[parent].select(*parent.key, parent.inserted_at), parent)
+        marked = lookup(marked, times.toDF(*link.columns, time), link.columns, "left", profile)
+        finding = _finding(link, F.col(time).alias("parent_time"))
+        findings.append(F.when(F.col(table.inserted_at) < F.col(time), finding))
+    return _explode_findings(marked, findings, "_found").select(*rows.columns, "_found.*")
+
+
+def link_profile(rows: DataFrame, table: TableSpec) -> KeyProfile:
+    """Return the one profile that serves the lookups of all of a table's parents."""
+    return KeyProfile(rows, *(link.columns for link in table.foreign_keys))
+
+
+def timed_links(table: TableSpec) -> list[ForeignKey]:
+    """Return the checked foreign keys whose both ends record when a row was inserted."""
+    return [link for link in checked_links(table) if table.inserted_at and link.parent.inserted_at]
+
+
 def checked_links(table: TableSpec) -> list[ForeignKey]:
     """Return the foreign keys of ``table`` that don't follow from its others."""
     return [link for link in table.foreign_keys if not link.implied]
@@ -77,7 +115,7 @@ def screen(rows: DataFrame, table: TableSpec, parents: Tables) -> DataFrame:
     """
     missing = _any(F.isnull(name) for name in table.required)
     bad_domain = _any(broken for _, broken in _domain_rules(table).values())
-    marked = rows.distinct() if table.redelivered else rows
+    marked = _once(rows, table)
 
     duplicates = []
     for name in table.unique:
@@ -88,18 +126,13 @@ def screen(rows: DataFrame, table: TableSpec, parents: Tables) -> DataFrame:
         marked = lookup(marked.withColumn(text, folded(name)), contested, text, "left")
         duplicates.append(F.col(key) > F.col(first))
 
-    orphans = []
-    for number, link in enumerate(checked_links(table)):
-        found = f"_has_parent_{number}"
-        marked = flag_matches(marked, _parent_keys(link, parents[link.parent]), found, profile=rows)
-        orphans.append(_is_complete(link) & ~F.col(found))
-
+    marked, orphans = _with_parent_flags(marked, table, parents, sampled=rows)
     reason = first_that_holds(
         {
             "missing_value": missing,
             "bad_domain": bad_domain,
             "duplicate": _any(duplicates),
-            "orphan": _any(orphans),
+            "orphan": _any(orphans.values()),
         }
     )
     return marked.select(*rows.columns, reason.alias("reason"))
@@ -115,6 +148,26 @@ def rejected(screened: DataFrame) -> DataFrame:
     return screened.where("reason IS NOT NULL")
 
 
+def _once(rows: DataFrame, table: TableSpec) -> DataFrame:
+    return rows.distinct() if table.redelivered else rows
+
+
+def _with_parent_flags(
+    rows: DataFrame, table: TableSpec, parents: Tables, sampled: DataFrame
+) -> tuple[DataFrame, dict[ForeignKey, Column]]:
+    """Look up all parents; return the rows and, per foreign key, the test for an orphan."""
+    profile, orphans = link_profile(sampled, table), {}
+    for number, link in enumerate(checked_links(table)):
+        found = f"_has_parent_{number}"
+        rows = flag_matches(rows, _parent_keys(link, parents[link.parent]), found, profile)
+        orphans[link] = _is_complete(link) & ~F.col(found)
+    return rows, orphans
+
+
+def _finding(link: ForeignKey, detail: Column) -> Column:
+    return F.struct(F.lit(link.columns[-1]).alias("column_name"), detail)
+
+
 def _domain_rules(table: TableSpec) -> dict[str, tuple[Column, Column]]:
     """Return, per limited column, what is measured and the condition that breaks the limit."""
     limited = (field for field in table.fields if field.allowed or field.max_length is not None)
@@ -137,8 +190,7 @@ def _explode_findings(rows: DataFrame, findings: Iterable[Column], name: str) ->
 
 
 def _parent_keys(link: ForeignKey, parent_rows: DataFrame) -> DataFrame:
-    keys = link.keys_in(parent_rows)
-    return keys.distinct() if link.parent.redelivered else keys
+    return _once(link.keys_in(parent_rows), link.parent)
 
 
 def _is_complete(link: ForeignKey) -> Column:

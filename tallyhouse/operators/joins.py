@@ -15,13 +15,14 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.session import shuffle_partitions
-from tallyhouse.sizes import fits_broadcast, fits_hash_join, reads_little
+from tallyhouse.sizes import fits_broadcast, reads_little
 from tallyhouse.sources.scratch import cached
 
 SAMPLE_FRACTION = 0.02
@@ -40,22 +41,46 @@ _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 _UNSTABLE = (T.FloatType, T.DoubleType, T.MapType)
 
 
+class KeyProfile:
+    """The hot values of several keys of one frame, sampled in a single pass when first needed."""
+
+    def __init__(self, rows: DataFrame, *keys: str | Iterable[str]):
+        self._rows, self._keys = rows, [_columns(key) for key in keys]
+
+    def tasks_filled(self, key: list[str]) -> dict[int, float]:
+        """Return how many tasks each hot value of ``key``, given by its hash, would fill."""
+        number = self._keys.index(key)
+        return {value: tasks for of_key, value, tasks in self._hot if of_key == number}
+
+    @cached_property
+    def _hot(self) -> list[Row]:
+        """A key has at most two hot values per task, which bounds what is collected."""
+        hashes = F.posexplode(F.array(*(F.xxhash64(*key) for key in self._keys)))
+        sample = self._rows.sample(fraction=SAMPLE_FRACTION, seed=0)
+        counts = sample.select(hashes.alias("key", "value")).groupBy("key", "value").count()
+        sampled = counts.agg(F.sum("count") / len(self._keys)).scalar()
+        tasks = F.col("count") / sampled * shuffle_partitions(self._rows.sparkSession)
+        filled = counts.select("key", "value", tasks.alias("tasks"))
+        return filled.where(F.col("tasks") > HOT_TASK_SHARE).collect()
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     on: str | Iterable[str],
     how: str = "inner",
-    profile: DataFrame | None = None,
+    profile: DataFrame | KeyProfile | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with one or a few rows per key, as ``DataFrame.join`` does.
 
     Args:
         profile: A frame with the same keys in about the same proportions, to be sampled instead of
-            ``rows`` where those are costly to compute. It affects speed only.
+            ``rows`` where those are costly to compute, or a :class:`KeyProfile` that several
+            lookups share. It affects speed only.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"A lookup is one of {', '.join(_JOIN_TYPES)}, not {how}.")
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _columns(on)
     if reads_little(rows) or fits_broadcast(table):
         return rows.join(table, keys, how)
     salting = _Salting.fit(rows, keys, rows if profile is None else profile)
@@ -63,7 +88,7 @@ def lookup(
 
 
 def flag_matches(
-    rows: DataFrame, keys: DataFrame, flag: str, profile: DataFrame | None = None
+    rows: DataFrame, keys: DataFrame, flag: str, profile: DataFrame | KeyProfile | None = None
 ) -> DataFrame:
     """Add a column that tells whether a row matches one of the distinct ``keys``; never null."""
     matched = lookup(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left", profile)
@@ -104,10 +129,12 @@ class _Salting:
     salts: Column | None
 
     @classmethod
-    def fit(cls, rows: DataFrame, keys: list[str], profile: DataFrame) -> _Salting:
+    def fit(cls, rows: DataFrame, keys: list[str], profile: DataFrame | KeyProfile) -> _Salting:
         # The casts make equal keys hash alike on both sides, even if one side's type is narrower.
-        fingerprint = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-        hot = _tasks_filled(profile.select(fingerprint.alias("value")))
+        typed = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+        if isinstance(profile, DataFrame):
+            profile = KeyProfile(profile.select(*typed).toDF(*keys), keys)
+        fingerprint, hot = F.xxhash64(*typed), profile.tasks_filled(keys)
         if not hot:
             return cls(keys, None)
         pairs = (f"{value}L, {math.ceil(tasks * SALTS_PER_TASK)}" for value, tasks in hot.items())
@@ -129,15 +156,8 @@ class _Salting:
         copied = table
         if self.salts is not None:
             copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self.salts - 1)))
-        if fits_hash_join(table) and not fits_broadcast(table):
-            copied = copied.hint("shuffle_hash")
         return dealt.join(copied, self.join_keys, how).drop(_SALT)
 
 
-def _tasks_filled(values: DataFrame) -> dict[int, float]:
-    """Return how many tasks each hot value would fill. There are at most two such per task."""
-    tasks = shuffle_partitions(values.sparkSession)
-    counts = values.sample(fraction=SAMPLE_FRACTION, seed=0).groupBy("value").count()
-    sampled = counts.agg(F.sum("count")).scalar()
-    filled = counts.select("value", (F.col("count") / sampled * tasks).alias("tasks"))
-    return dict(filled.where(F.col("tasks") > HOT_TASK_SHARE).collect())
+def _columns(key: str | Iterable[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)

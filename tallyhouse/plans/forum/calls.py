@@ -19,7 +19,7 @@ from tallyhouse.model.forum import (
     VOTE_VALUES,
 )
 from tallyhouse.model.spec import ForeignKey, Tables
-from tallyhouse.operators.joins import flag_matches, narrowed
+from tallyhouse.operators.joins import KeyProfile, flag_matches, narrowed
 
 REJECTED_CALLS = CALLS.quarantine()
 
@@ -58,10 +58,11 @@ def screen_calls(calls: DataFrame, forum: Tables, *subjects: str) -> DataFrame:
     """
     faults = malformed_call()
     marked = calls.distinct()
+    profile = KeyProfile(calls, *(SUBJECTS[subject].columns for subject in subjects))
     for subject in subjects:
         link, known = SUBJECTS[subject], f"_has_{subject}"
         stored = narrowed(link.keys_in(forum[link.parent]), calls.select(*link.columns))
-        marked = flag_matches(marked, stored, known, profile=calls)
+        marked = flag_matches(marked, stored, known, profile)
         faults[f"unknown_{subject}"] = ~F.col(known)
     return marked.select(*calls.columns, first_that_holds(faults).alias("reason"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import key_text
 from tallyhouse.model.bank import BANK_ACCOUNTS, BANK_CARDS, BANK_TRANSACTIONS, EXCHANGE_RATES
 from tallyhouse.model.forum import CALLS, COMMUNITIES, FLAIRS, FORUM, POSTS, USERS, VOTES
-from tallyhouse.model.spec import ForeignKey, Tables, TableSpec
+from tallyhouse.model.spec import Tables, TableSpec
 from tallyhouse.operators import integrity
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.sets import row_counts, stack
@@ -103,37 +103,22 @@ def export_row_counts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _premature(tables: Tables, schema: tuple[TableSpec, ...]) -> Iterator[DataFrame]:
-    for table in schema:
-        for link in integrity.checked_links(table):
-            if not (table.inserted_at and link.parent.inserted_at):
-                continue
-            rows = _once(tables, table, *link.columns, table.inserted_at)
-            parents = _once(tables, link.parent, link.parent.inserted_at)
-            yield (
-                lookup(rows, parents.toDF(*link.columns, "parent_time"), link.columns)
-                .withColumnRenamed(table.inserted_at, "row_time")
-                .where("row_time < parent_time")
-                .select(*_row_label(table), _column_name(link), "row_time", "parent_time")
-            )
+    for table in filter(integrity.timed_links, schema):
+        found = integrity.check_times(_linking(tables, table, table.inserted_at), table, tables)
+        row_time = F.col(table.inserted_at).alias("row_time")
+        yield found.select(*_row_label(table), "column_name", row_time, "parent_time")
 
 
 def _orphans(tables: Tables, schema: tuple[TableSpec, ...]) -> Iterator[DataFrame]:
-    for table in schema:
-        for link in integrity.checked_links(table):
-            rows = _once(tables, table, *link.columns)
-            yield integrity.check_foreign_key(rows, tables[link.parent], link).select(
-                *_row_label(table), _column_name(link), F.col(link.columns[-1]).alias("missing_id")
-            )
+    for table in filter(integrity.checked_links, schema):
+        found = integrity.check_links(_linking(tables, table), table, tables)
+        yield found.select(*_row_label(table), "column_name", "missing_id")
 
 
-def _once(tables: Tables, table: TableSpec, *columns: str) -> DataFrame:
-    """Return the key and the given columns of each of the table's rows, without redeliveries."""
-    rows = tables[table].select(*dict.fromkeys(table.key + columns))
-    return rows.distinct() if table.redelivered else rows
-
-
-def _column_name(link: ForeignKey) -> Column:
-    return F.lit(link.columns[-1]).alias("column_name")
+def _linking(tables: Tables, table: TableSpec, *columns: str) -> DataFrame:
+    """Return a table's key, its foreign keys and the given columns."""
+    links = (name for link in table.foreign_keys for name in link.columns)
+    return tables[table].select(*dict.fromkeys([*table.key, *links, *columns]))
 
 
 def _table_name(table: TableSpec) -> Column:

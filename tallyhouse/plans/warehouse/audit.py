@@ -12,6 +12,7 @@ from tallyhouse.functions.values import first_that_holds, total
 from tallyhouse.model.forum import COMMENT_VOTES, COMMENTS, COMMUNITIES, POST_VOTES, POSTS, USERS
 from tallyhouse.model.spec import Tables, TableSpec
 from tallyhouse.model.warehouse import FACT_COMMENT_VOTE, FACT_POST_DAILY, FACT_POST_VOTE
+from tallyhouse.operators.integrity import link_profile
 from tallyhouse.operators.joins import flag_matches, lookup
 from tallyhouse.operators.sets import stack
 from tallyhouse.plans.warehouse.dimensions import CALENDAR_END, CALENDAR_START
@@ -32,11 +33,13 @@ def fact_outcomes(forum: Tables) -> DataFrame:
     communities = forum[COMMUNITIES].selectExpr("id AS community_id")
     placed_posts = flag_matches(posts, communities, "has_community")
 
+    profiles = {kind: link_profile(forum[kind], kind) for kind in (POST_VOTES, COMMENT_VOTES)}
+
     def traced(kind: TableSpec) -> DataFrame:
         votes = forum[kind].selectExpr(*kind.key, "to_date(voted_at) AS day", "value AS measure")
-        rows = flag_matches(votes, users, "has_user")
+        rows = flag_matches(votes, users, "has_user", profiles[kind])
         parents = placed_posts.select("post_id", "has_community")
-        rows = lookup(rows, parents, "post_id", "left", profile=votes)
+        rows = lookup(rows, parents, "post_id", "left", profiles[kind])
         return rows.withColumn("has_post", F.isnotnull("has_community"))
 
     def labelled(rows: DataFrame, fact: TableSpec, *parents: str) -> DataFrame:
@@ -45,7 +48,8 @@ def fact_outcomes(forum: Tables) -> DataFrame:
         return rows.select(F.lit(fact.name).alias("fact"), outcome, "day", "measure")
 
     comments = forum[COMMENTS].select(*COMMENTS.key)
-    on_comments = flag_matches(traced(COMMENT_VOTES), comments, "has_comment", forum[COMMENT_VOTES])
+    on_comments = traced(COMMENT_VOTES)
+    on_comments = flag_matches(on_comments, comments, "has_comment", profiles[COMMENT_VOTES])
     authored = flag_matches(placed_posts, users, "has_user", profile=posts)
     return stack(
         [

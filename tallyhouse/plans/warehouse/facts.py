@@ -26,7 +26,8 @@ from tallyhouse.model.warehouse import (
     FACT_POST_DAILY,
     FACT_POST_VOTE,
 )
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.integrity import link_profile
+from tallyhouse.operators.joins import KeyProfile, lookup
 from tallyhouse.operators.sets import sum_across
 from tallyhouse.parallel import for_each
 from tallyhouse.plans.warehouse.dimensions import build_dimension
@@ -41,18 +42,19 @@ def keyed_dimensions(fact: TableSpec) -> list[TableSpec]:
 
 def post_vote_fact(votes: DataFrame, dims: Tables, keep: Sequence[str] = ()) -> DataFrame:
     """Resolve post votes to surrogate keys, carrying along the columns named in ``keep``."""
-    rows = _measured(votes, "user_id", "post_id", *keep)
-    rows = _with_user_key(rows, dims, profile=votes)
-    rows = _with_post_keys(rows, dims, profile=votes)
+    profile = link_profile(votes, POST_VOTES)
+    rows = _with_user_key(_measured(votes, "user_id", "post_id", *keep), dims, profile)
+    rows = _with_post_keys(rows, dims, profile)
     return _with_flair_key(rows, dims).select(*FACT_POST_VOTE.columns, *keep)
 
 
 def comment_vote_fact(votes: DataFrame, dims: Tables) -> DataFrame:
     """Resolve comment votes to surrogate keys."""
-    rows = _with_user_key(_measured(votes, "user_id", "post_id", "seq"), dims, profile=votes)
+    profile = link_profile(votes, COMMENT_VOTES)
+    rows = _with_user_key(_measured(votes, "user_id", "post_id", "seq"), dims, profile)
     comments = dims[DIM_COMMENT].select("post_id", "seq", "comment_key")
-    rows = lookup(rows, comments, ["post_id", "seq"], profile=votes)
-    return _with_post_keys(rows, dims, profile=votes).select(*FACT_COMMENT_VOTE.columns)
+    rows = lookup(rows, comments, ["post_id", "seq"], profile=profile)
+    return _with_post_keys(rows, dims, profile).select(*FACT_COMMENT_VOTE.columns)
 
 
 def post_daily_fact(
@@ -71,7 +73,8 @@ def post_daily_fact(
     )
     rows = created.join(activity, ["post_id", "day"], "left")
     rows = rows.fillna(0, ["comment_count", "vote_count"]).withColumn("date_key", date_key("day"))
-    rows = _with_user_key(_with_post_keys(rows, dims, profile=created), dims, profile=created)
+    profile = KeyProfile(created, "post_id", "user_id")
+    rows = _with_user_key(_with_post_keys(rows, dims, profile), dims, profile)
     return _with_flair_key(rows, dims).select(*FACT_POST_DAILY.columns)
 
 
@@ -118,11 +121,11 @@ def _measured(votes: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def _with_user_key(rows: DataFrame, dims: Tables, profile: DataFrame) -> DataFrame:
+def _with_user_key(rows: DataFrame, dims: Tables, profile: KeyProfile) -> DataFrame:
     return lookup(rows, dims[DIM_USER].select("user_id", "user_key"), "user_id", profile=profile)
 
 
-def _with_post_keys(rows: DataFrame, dims: Tables, profile: DataFrame) -> DataFrame:
+def _with_post_keys(rows: DataFrame, dims: Tables, profile: KeyProfile) -> DataFrame:
     posts = dims[DIM_POST].select("post_id", "post_key", "sub_id", "flair_id")
     rows = lookup(rows, posts, "post_id", profile=profile)
     return lookup(rows, dims[DIM_SUB].select("sub_id", "sub_key"), "sub_id")

@@ -15,14 +15,9 @@ def fits_broadcast(table: DataFrame) -> bool:
     return _estimated_bytes(table) <= _limit(table)
 
 
-def fits_hash_join(table: DataFrame) -> bool:
-    """Tell whether each task's part of an evenly shuffled ``table`` is as small as a broadcast."""
-    return _estimated_bytes(table) <= _limit(table) * shuffle_partitions(table.sparkSession)
-
-
 def reads_little(rows: DataFrame) -> bool:
     """Tell whether all inputs of ``rows`` together are too small for skew to matter."""
-    return _input_bytes(rows) <= _limit(rows)
+    return input_bytes(rows) <= _limit(rows)
 
 
 def tasks_for(rows: DataFrame) -> int:
@@ -31,11 +26,12 @@ def tasks_for(rows: DataFrame) -> int:
     That is one per core, and more as the input grows, up to ``spark.sql.shuffle.partitions``.
     """
     spark = rows.sparkSession
-    by_size = _input_bytes(rows) // max(_limit(rows), 1)
+    by_size = input_bytes(rows) // max(_limit(rows), 1)
     return min(max(by_size, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
 
 
-def _input_bytes(frame: DataFrame) -> int:
+def input_bytes(frame: DataFrame) -> int:
+    """Return the size of all that ``frame`` reads."""
     inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
     return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
 
