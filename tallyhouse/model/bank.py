@@ -9,6 +9,7 @@ from tallyhouse.model.spec import (
     DATE,
     DOUBLE,
     MONEY,
+    MONEY_TOTAL,
     NOW,
     SMALLINT,
     TEXT,
@@ -65,7 +66,8 @@ BANK_ACCOUNTS = TableSpec(
     (
         _id("account_id"),
         _text("iban", 34),
-        Field("balance", MONEY, required=True),
+        # Exports have the narrower MONEY, which settled transfers can outgrow.
+        Field("balance", MONEY_TOTAL, required=True),
         _text("bank_code", 11),
         _text("bank_name", 150),
         _text("branch_name", 150),

@@ -65,10 +65,14 @@ def welcome_transactions(
 
 
 def accounts_held_by(accounts: DataFrame, first_name: str, last_name: str) -> DataFrame:
-    """Return the details of the accounts under a name, ignoring case and trailing spaces."""
+    """Return the details of the accounts under a name, ignoring case and trailing spaces.
+
+    A balance that has outgrown ``MONEY`` is shown as null.
+    """
     for column, name in (("first_name", first_name), ("last_name", last_name)):
         accounts = accounts.where(folded(column) == folded(F.lit(name)))
-    return accounts.select(*ACCOUNT_DETAILS).distinct()
+    details = accounts.select(*ACCOUNT_DETAILS).distinct()
+    return details.withColumn("balance", F.col("balance").try_cast(MONEY))
 
 
 def account_info_by_name(

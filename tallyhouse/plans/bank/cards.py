@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import moment, month_start
 from tallyhouse.functions.values import first_that_holds
 from tallyhouse.model.bank import ACTIVE, BANK_ACCOUNTS, BANK_CARDS, CLOSING_DAY
-from tallyhouse.model.spec import BIGINT, DATE, TEXT, Tables, TableSpec, fields
+from tallyhouse.model.spec import BIGINT, DATE, MONEY, TEXT, Tables, TableSpec, fields
 from tallyhouse.operators.deletes import DeleteRefusedError, delete_restrict
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.bank import Bank
@@ -38,12 +38,16 @@ CARD_DELETE_REQUESTS = TableSpec(
 
 
 def cards_in_use(cards: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Return one row per active account with an active card, without the cvv or national id."""
+    """Return one row per active account with an active card, without the cvv or national id.
+
+    A balance that has outgrown ``MONEY`` is shown as null.
+    """
     is_active = F.col("state") == ACTIVE
     holder = ("account_id", "first_name", "last_name")
     card = ("card_number", "validation_date")
     funds = ("balance", "currency_code", "account_type")
     holders = accounts.where(is_active).select("card_id", *holder, *funds).distinct()
+    holders = holders.withColumn("balance", F.col("balance").try_cast(MONEY))
     cards = cards.where(is_active).select("card_id", *card)
     return lookup(holders, cards, "card_id", profile=accounts).select(*holder, *card, *funds)
 

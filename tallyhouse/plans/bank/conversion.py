@@ -1,17 +1,19 @@
 """Converting amounts between currencies.
 
 ``sell`` is the price of a unit in BGN and ``buy`` is its reciprocal. Products are exact decimals,
-cut to four places with halves going away from zero.
+cut to four places with halves going away from zero. A converted amount that is too large for its
+column is null, which tells it apart from the 0 of a missing rate.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import money_total, times_rate
+from tallyhouse.functions.money import money_total, narrow_times_rate, wide_times_rate
 from tallyhouse.model.bank import BANK_TRANSACTIONS, BASE_CURRENCY
 from tallyhouse.model.spec import MONEY
 from tallyhouse.operators.joins import lookup
@@ -29,6 +31,8 @@ from tallyhouse.sources.targets import Source
 SELL, BUY = 0, 1
 DEFAULT_CURRENCY = "EUR"
 
+Multiply = Callable[[Column, Column], Column]
+
 
 def convert_amount(
     rows: DataFrame,
@@ -55,9 +59,9 @@ def convert_amount(
     )
 
 
-def in_base_currency(amount: str) -> Column:
+def in_base_currency(amount: str, multiply: Multiply = wide_times_rate) -> Column:
     """Value an amount in BGN by the row's ``currency_code`` and ``sell``; null without a rate."""
-    converted = times_rate(F.col(amount), F.col("sell"))
+    converted = multiply(F.col(amount), F.col("sell"))
     return F.when(F.col("currency_code") == BASE_CURRENCY, F.col(amount)).otherwise(converted)
 
 
@@ -67,7 +71,9 @@ def dated_amounts(transactions: DataFrame, *columns: str) -> DataFrame:
     return transactions.selectExpr(*kept).distinct()
 
 
-def at_latest_rate(transactions: DataFrame, rates: DataFrame, *columns: str) -> DataFrame:
+def at_latest_rate(
+    transactions: DataFrame, rates: DataFrame, *columns: str, multiply: Multiply = wide_times_rate
+) -> DataFrame:
     """Return :func:`dated_amounts` with ``amount_bgn`` and the ``rate_date`` that it is based on.
 
     The last quote is found once per currency and day in use, and then joined on equality.
@@ -76,7 +82,7 @@ def at_latest_rate(transactions: DataFrame, rates: DataFrame, *columns: str) ->
     quotes = materialize(with_latest_quote(days.distinct(), rates))
     quotes = quotes.where(F.col("currency_code") != BASE_CURRENCY)
     quoted = lookup(dated_amounts(transactions, *columns), quotes, RATE_KEY, "left", profile=days)
-    return quoted.withColumn("amount_bgn", in_base_currency("amount")).drop("sell")
+    return quoted.withColumn("amount_bgn", in_base_currency("amount", multiply)).drop("sell")
 
 
 def convert_amounts(spark: SparkSession, source: Source) -> DataFrame:
@@ -101,8 +107,8 @@ def convert_amounts_asof(spark: SparkSession, source: Source) -> DataFrame:
     This bridges days without a quote. With no earlier quote at all the value is null.
     """
     bank = Bank(spark, source)
-    valued = at_latest_rate(bank[BANK_TRANSACTIONS], daily_rates(bank))
-    return valued.select("transaction_id", "rate_date", F.col("amount_bgn").cast(MONEY))
+    valued = at_latest_rate(bank[BANK_TRANSACTIONS], daily_rates(bank), multiply=narrow_times_rate)
+    return valued.select("transaction_id", "rate_date", "amount_bgn")
 
 
 def rate_gaps(spark: SparkSession, source: Source) -> DataFrame:
@@ -125,4 +131,4 @@ def rate_gaps(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _or_zero(amount: Column, rate: Column) -> Column:
-    return F.when(rate.isNull(), 0).otherwise(times_rate(amount, rate)).cast(MONEY)
+    return F.when(rate.isNull(), 0).otherwise(narrow_times_rate(amount, rate)).cast(MONEY)

@@ -28,6 +28,11 @@ _FORUM_FUNCTIONS = (
 )
 
 _BANK_FUNCTIONS = (
+    """times_rate(amount DECIMAL(19, 4), rate DECIMAL(38, 8)) RETURNS DECIMAL(19, 4)
+       RETURN try_cast(
+           try_multiply(amount, CAST(rate - rate % 1 AS DECIMAL(30, 0)))
+           + round(amount * CAST(rate % 1 AS DECIMAL(8, 8)), 4) AS DECIMAL(19, 4)
+       )""",
     """daily_rate(currency STRING, day DATE)
        RETURN SELECT max(struct(sell, buy)) FROM daily_rates
        WHERE currency_code = currency AND exchange_date = day""",
@@ -39,8 +44,8 @@ _BANK_FUNCTIONS = (
         ) RETURNS DECIMAL(19, 4)
         RETURN CASE
             WHEN daily_rate(currency, day) IS NULL THEN 0
-            WHEN action = {SELL} THEN round(amount * daily_rate(currency, day).sell, 4)
-            ELSE round(amount * daily_rate(currency, day).buy, 4)
+            WHEN action = {SELL} THEN times_rate(amount, daily_rate(currency, day).sell)
+            ELSE times_rate(amount, daily_rate(currency, day).buy)
         END""",
     """account_statement(account BIGINT) RETURNS TABLE
        RETURN SELECT * FROM account_statements WHERE account_id = account""",
