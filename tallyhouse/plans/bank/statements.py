@@ -14,8 +14,10 @@ from tallyhouse.model.spec import DATE, TEXT, Field, TableSpec
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.bank.conversion import BUY, convert_amount
 from tallyhouse.plans.bank.rates import daily_rates
+from tallyhouse.sources import files
 from tallyhouse.sources.bank import Bank
-from tallyhouse.sources.tables import refresh_partitions, scan_table
+from tallyhouse.sources.partitions import PartitionedTable
+from tallyhouse.sources.tables import refresh_partitions, scan_table, table_path
 from tallyhouse.sources.targets import Source, writes_to_target
 
 _LINE_FIELDS = (
@@ -94,14 +96,18 @@ def account_statements_bgn(
 def monthly_statements(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Publish statement lines by month, and return totals per account, currency and month.
 
-    The months in the source replace their folders in the target and other months stay published,
-    so ``running_amount`` covers all of them. Nothing is converted.
+    Every month in which the source has a transaction replaces its folder in the target, even if no
+    line is left of it. Other months stay published, and ``running_amount`` covers all of them.
+    Nothing is converted.
     """
     bank = Bank(spark, source)
     dated = bank[BANK_TRANSACTIONS].where("created_on IS NOT NULL")
     lines = account_transactions(dated, bank[BANK_ACCOUNTS])
-    lines = lines.withColumn("statement_month", month_start("created_on"))
-    refresh_partitions(lines, STATEMENT_LINES, target)
+    month = month_start("created_on").alias("statement_month")
+    if files.exists(spark, table_path(target, STATEMENT_LINES)):
+        emptied = dated.select(month).distinct().subtract(lines.select(month).distinct())
+        PartitionedTable(spark, STATEMENT_LINES, target).clear([day for (day,) in emptied.collect()])
+    refresh_partitions(lines.select("*", month), STATEMENT_LINES, target)
 
     months = (
         scan_table(spark, STATEMENT_LINES, target)

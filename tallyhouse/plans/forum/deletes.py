@@ -20,14 +20,20 @@ from tallyhouse.model.forum import (
 )
 from tallyhouse.model.spec import BIGINT, TEXT, Tables, TableSpec, fields
 from tallyhouse.operators.deletes import Deletion, delete_cascade
-from tallyhouse.operators.joins import flag_matches
+from tallyhouse.operators.joins import flag_matches, narrowed
 from tallyhouse.operators.sets import stack, sum_across
 from tallyhouse.parallel import for_each
 from tallyhouse.plans.forum.calls import SUBJECTS, calls_of
-from tallyhouse.plans.forum.votes import VOTE_KINDS, VoteKind, recount
+from tallyhouse.plans.forum.votes import VOTE_KINDS, VoteKind, recount_changed
 from tallyhouse.sources.forum import Forum, exported_name
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import refresh_table, refresh_tables
+from tallyhouse.sources.tables import (
+    has_table,
+    refresh_table,
+    refresh_tables,
+    scan_table,
+    withdraw_table,
+)
 from tallyhouse.sources.targets import Source, writes_to_target
 
 REFUSED_USERS = TableSpec(
@@ -124,7 +130,12 @@ def delete_users_restrict(
     """Delete all requested users or none, and return the posts and comments that stand in the way.
 
     A single such row refuses the whole request, and then only ``user_delete_blockers`` is written.
+    What an earlier, granted request left in the target is withdrawn.
     """
+    if has_table(spark, DELETE_BLOCKERS, target):
+        if scan_table(spark, DELETE_BLOCKERS, target).isEmpty():
+            for table in (USERS, POSTS, COMMENTS, SUBSCRIPTIONS, POST_VOTES, COMMENT_VOTES):
+                withdraw_table(spark, table, target)
     forum = Forum(spark, source)
     deletion = delete_cascade(forum, FORUM, delete_requests(forum[CALLS], "user"))
     blockers = refresh_table(_listing(deletion.blockers), DELETE_BLOCKERS, target)
@@ -138,8 +149,7 @@ def _remove_users(forum: Forum, deletion: Deletion, target: str) -> DataFrame:
     written = refresh_tables(deletion.remaining, target)
 
     def rescore(kind: VoteKind) -> DataFrame:
-        counts = recount(written[kind.votes], [deletion.deleted[kind.votes]], kind)
-        fresh = materialize(counts.where("changes > 0"))
+        fresh = recount_changed(written[kind.votes], [deletion.deleted[kind.votes]], kind)
         rated = refresh_table(kind.set_scores(forum[kind.rated], fresh), kind.rated, target)
         return kind.keyed_like_votes(rated).join(fresh.drop("score"), kind.rated_key)
 
@@ -193,12 +203,13 @@ def _losses_by_community(deleted: Tables) -> DataFrame:
 
 def _writings_of(user_ids: DataFrame, forum: Tables) -> DataFrame:
     """Return the numbers of ``posts`` and ``comments`` of each stored user among ``user_ids``."""
+    user_ids = materialize(user_ids.distinct())
     counts = sum_across(
         [
             user_ids.selectExpr("user_id", "1 AS requests"),
-            forum[USERS].selectExpr("id AS user_id", "1 AS stored"),
-            forum[POSTS].selectExpr("user_id", "1 AS posts"),
-            forum[COMMENTS].selectExpr("user_id", "1 AS comments"),
+            narrowed(forum[USERS].selectExpr("id AS user_id", "1 AS stored"), user_ids),
+            narrowed(forum[POSTS].selectExpr("user_id", "1 AS posts"), user_ids),
+            narrowed(forum[COMMENTS].selectExpr("user_id", "1 AS comments"), user_ids),
         ],
         by=["user_id"],
     )

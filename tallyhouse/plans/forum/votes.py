@@ -1,8 +1,9 @@
 """Merging vote calls into the stored votes, and keeping scores in step with them.
 
 A member has one vote on a post or comment, and the last write wins. Calls are ordered by their own
-time and id, not by arrival, so late and redelivered calls do no harm. A stored vote beats only
-calls that are strictly older.
+time and id, not by arrival. A stored vote beats only calls that are strictly older. The jobs that
+cast votes also write down the last call on each vote, withdrawals included, so a call that comes
+late or again in a later run does no harm either.
 """
 
 from __future__ import annotations
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import total
 from tallyhouse.model.forum import CALLS, COMMENT_VOTES, POST_VOTES, VOTES
-from tallyhouse.model.spec import TableSpec
+from tallyhouse.model.spec import BIGINT, BOOLEAN, TableSpec, fields
 from tallyhouse.operators.integrity import accepted, rejected
-from tallyhouse.operators.sets import latest_per_key, sum_across
+from tallyhouse.operators.joins import narrowed
+from tallyhouse.operators.sets import latest_per_key, stack, sum_across
 from tallyhouse.plans.forum.calls import (
     BAD_VOTE_VALUE,
     REJECTED_CALLS,
@@ -53,6 +55,16 @@ class VoteKind:
         """The columns by which a vote or a call names a rated row."""
         return list(SUBJECTS[self.subject].columns)
 
+    @property
+    def last_changes(self) -> TableSpec:
+        """The table of the last accepted call on each vote."""
+        return TableSpec(
+            f"last_{self.subject}_vote_changes",
+            f"The last word of each member on each {self.subject}, which may be a withdrawal.",
+            (*self.votes.fields, *fields(event_id=BIGINT, withdrawn=BOOLEAN)),
+            key=self.votes.key,
+        )
+
     def share_of(self, rows: DataFrame) -> DataFrame:
         """Keep the rows of this kind from a frame in which a null ``seq`` stands for a post."""
         return rows.where("seq IS NOT NULL" if "seq" in self.rated_key else "seq IS NULL")
@@ -91,26 +103,21 @@ def vote_changes(calls: DataFrame, table: TableSpec) -> DataFrame:
 
 
 def merge_votes(votes: DataFrame, changes: DataFrame, table: TableSpec) -> DataFrame:
-    """Return the votes after the changes. Both sides are joined on a key that is unique in each."""
-    standing = _contests(votes, changes, table, "full").where(
-        f"({_CHANGE_WINS} AND change.withdrawn) IS NOT TRUE"
-    )
-    return standing.selectExpr(
-        *(f"if({_CHANGE_WINS}, change.{name}, stored.{name}) AS {name}" for name in table.columns)
-    )
-
+    """Return the votes after the changes.
 
-def vote_moves(votes: DataFrame, changes: DataFrame, table: TableSpec) -> DataFrame:
-    """Return the stored votes that the changes remove and the new ones, told apart by ``added``."""
-
-    def side(origin: str, added: bool) -> str:
-        vote = ", ".join(f"{origin}.{name}" for name in table.columns)
-        return f"struct({vote}, {added} AS added)"
-
-    removed = f"if(stored.user_id IS NULL, NULL, {side('stored', False)})"
-    added = f"if(change.withdrawn, NULL, {side('change', True)})"
-    winners = _contests(votes, changes, table, "right").where(_CHANGE_WINS)
-    return winners.selectExpr(f"inline(array({removed}, {added}))").where("added IS NOT NULL")
+    The stored votes are only filtered by the changes, so a small batch is broadcast to their scan
+    and they are not shuffled.
+    """
+    same = " AND ".join(
+        f"stored.{field.name} {'=' if field.required else '<=>'} change.{field.name}"
+        for field in table.pick(*table.key)
+    )
+    stored = votes.select(*table.columns).alias("stored")
+    latest = latest_per_key(changes, table.key, WRITE_ORDER).alias("change")
+    standing = stored.join(latest, F.expr(f"{same} AND {_CHANGE_WINS}"), "left_anti")
+    newer = stored.join(latest, F.expr(f"{same} AND NOT {_CHANGE_WINS}"), "left_semi")
+    winners = latest.where("NOT withdrawn").join(newer, F.expr(same), "left_anti")
+    return standing.unionByName(winners.select(*table.columns))
 
 
 def tally(votes: DataFrame, kind: VoteKind) -> DataFrame:
@@ -127,6 +134,12 @@ def recount(votes: DataFrame, changed: Sequence[DataFrame], kind: VoteKind) -> D
     return sum_across([votes.selectExpr(*key, "value AS score", "1 AS vote_count"), *changes], key)
 
 
+def recount_changed(votes: DataFrame, changed: Sequence[DataFrame], kind: VoteKind) -> DataFrame:
+    """Store :func:`recount` for just the keys that ``changed`` names, summing only their votes."""
+    keys = materialize(stack(rows.select(*kind.rated_key) for rows in changed))
+    return materialize(recount(narrowed(votes, keys), [keys], kind).where("changes > 0"))
+
+
 def refresh_scores(
     rated: DataFrame, votes: DataFrame, changed: Sequence[DataFrame], kind: VoteKind
 ) -> DataFrame:
@@ -136,7 +149,7 @@ def refresh_scores(
     score, even a stale one. The new scores are stored first, so that a few of them are broadcast
     and the wide rows are not shuffled.
     """
-    return kind.set_scores(rated, materialize(recount(votes, changed, kind).where("changes > 0")))
+    return kind.set_scores(rated, recount_changed(votes, changed, kind))
 
 
 def upsert_votes(spark: SparkSession, source: Source) -> DataFrame:
@@ -172,8 +185,14 @@ def _cast_votes(forum: Forum, target: str, kind: VoteKind) -> DataFrame:
     key = kind.rated_key
     screened = materialize(screen_calls(kind.calls_in(forum[CALLS]), forum, "user", kind.subject))
     changes = vote_changes(accepted(screened), kind.votes)
-    merged = merge_votes(forum[kind.votes], changes, kind.votes)
-    written = refresh_tables({kind.votes: merged, REJECTED_CALLS: rejected(screened)}, target)
+    known = stack([forum.or_empty(kind.last_changes), changes.withColumn("new", F.lit(True))])
+    last = latest_per_key(known, kind.votes.key, [*WRITE_ORDER, "new"])
+    tables = {
+        kind.votes: merge_votes(forum[kind.votes], last.where("new"), kind.votes),
+        kind.last_changes: last,
+        REJECTED_CALLS: rejected(screened),
+    }
+    written = refresh_tables(tables, target)
 
     counts = materialize(recount(written[kind.votes], [changes], kind))
     rated = kind.set_scores(forum[kind.rated], counts.where("changes > 0"))
@@ -183,13 +202,3 @@ def _cast_votes(forum: Forum, target: str, kind: VoteKind) -> DataFrame:
         .fillna(0, ["changes", "vote_count"])
         .selectExpr(*key, "changes > 0 AS touched", "score", "vote_count")
     )
-
-
-def _contests(votes: DataFrame, changes: DataFrame, table: TableSpec, how: str) -> DataFrame:
-    """Pair each ``stored`` vote with the last ``change`` to it."""
-    same = (
-        f"stored.{field.name} {'=' if field.required else '<=>'} change.{field.name}"
-        for field in table.pick(*table.key)
-    )
-    latest = latest_per_key(changes, table.key, WRITE_ORDER)
-    return votes.alias("stored").join(latest.alias("change"), F.expr(" AND ".join(same)), how)

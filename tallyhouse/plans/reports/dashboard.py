@@ -14,7 +14,7 @@ from tallyhouse.model.spec import BIGINT, TEXT, Tables, TableSpec, fields
 from tallyhouse.model.warehouse import DIM_DATE, DIM_FLAIR, DIM_POST, DIM_SUB, FACT_POST_VOTE
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.sets import stack, sum_across
-from tallyhouse.plans.warehouse.load import load_warehouse
+from tallyhouse.plans.warehouse.load import is_partitioned, load_warehouse
 from tallyhouse.sources.forum import Forum
 from tallyhouse.sources.tables import refresh_tables
 from tallyhouse.sources.targets import Source, writes_to_target
@@ -100,8 +100,11 @@ def dashboard_refresh(spark: SparkSession, source: Source, target: str | None =
 
     The charts show votes and net score per calendar day, per community, per flair and for the 100
     best posts. If the newest votes in the source are a loaded warehouse, that is used as it is.
+    A warehouse in the target is reloaded with all its facts, so that their keys stay in step.
     """
     forum = Forum(spark, source)
     if forum.newest(FACT_POST_VOTE, POST_VOTES, VOTES) is FACT_POST_VOTE:
         return refresh_charts(forum, target)
-    return refresh_charts(load_warehouse(spark, forum, target, facts=[FACT_POST_VOTE]), target)
+    updatable = is_partitioned(spark, FACT_POST_VOTE, target)
+    warehouse = load_warehouse(spark, forum, target, facts=[FACT_POST_VOTE], updatable=updatable)
+    return refresh_charts(warehouse, target)

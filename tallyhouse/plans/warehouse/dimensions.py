@@ -33,15 +33,29 @@ _ORIGINS = {
 }
 
 
-def build_dimension(dimension: TableSpec, forum: Tables, first_key: int = 1) -> DataFrame:
-    """Return a dimension other than the calendar, with keys that count from ``first_key``."""
-    origin, natural_key = _ORIGINS[dimension]
-    names = {**dict(zip(origin.key, natural_key)), "community_id": "sub_id"}
-    rows = forum[origin].withColumnsRenamed(names)
+def natural_key(dimension: TableSpec) -> list[str]:
+    """Return the columns by which the forum identifies a dimension's members."""
+    return list(_ORIGINS[dimension][1])
+
+
+def members_of(dimension: TableSpec, forum: Tables) -> DataFrame:
+    """Return the rows of a dimension other than the calendar, without their surrogate keys."""
+    origin, key = _ORIGINS[dimension]
+    rows = forum[origin].withColumnsRenamed({**dict(zip(origin.key, key)), "community_id": "sub_id"})
     if "created_date_key" in dimension.columns:
         rows = rows.withColumn("created_date_key", date_key("created_at"))
-    (surrogate,) = dimension.key
-    return assign_identity(rows, surrogate, natural_key, first_key).select(*dimension.columns)
+    return rows.select(*(name for name in dimension.columns if name not in dimension.key))
+
+
+def with_new_keys(members: DataFrame, dimension: TableSpec, first_key: int = 1) -> DataFrame:
+    """Number members from ``first_key`` in the order of their natural key."""
+    keyed = assign_identity(members, *dimension.key, natural_key(dimension), first_key)
+    return keyed.select(*dimension.columns)
+
+
+def build_dimension(dimension: TableSpec, forum: Tables, first_key: int = 1) -> DataFrame:
+    """Return a dimension other than the calendar, with keys that count from ``first_key``."""
+    return with_new_keys(members_of(dimension, forum), dimension, first_key)
 
 
 def dim_date(

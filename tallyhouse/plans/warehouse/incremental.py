@@ -7,22 +7,26 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import date_key, moment
-from tallyhouse.model.forum import CALLS, COMMENTS, POST_VOTES
-from tallyhouse.model.spec import TableSpec
-from tallyhouse.model.warehouse import DIM_COMMENT, FACT_POST_VOTE
-from tallyhouse.operators.inserts import next_identity
-from tallyhouse.operators.sets import stack, sum_across
-from tallyhouse.plans.forum.votes import ON_POSTS, vote_changes, vote_moves
+from tallyhouse.functions.dates import moment
+from tallyhouse.model.forum import CALLS, COMMENTS, POST_VOTES, POSTS, USERS
+from tallyhouse.model.spec import Tables, TableSpec
+from tallyhouse.model.warehouse import DIM_COMMENT, DIM_POST, DIM_SUB, DIM_USER, FACT_POST_VOTE
+from tallyhouse.operators.integrity import accepted, rejected
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.sets import latest_per_key, stack, sum_across
+from tallyhouse.parallel import for_each
+from tallyhouse.plans.forum.calls import REJECTED_CALLS, screen_calls
+from tallyhouse.plans.forum.votes import ON_POSTS, WRITE_ORDER, merge_votes, vote_changes
 from tallyhouse.plans.warehouse.dimensions import build_dimension
-from tallyhouse.plans.warehouse.facts import post_vote_fact
+from tallyhouse.plans.warehouse.facts import keyed_dimensions, post_vote_fact
 from tallyhouse.plans.warehouse.load import comment_loads, load_warehouse, partitioned_by_date
+from tallyhouse.plans.warehouse.members import new_members, next_key
 from tallyhouse.sources import files
 from tallyhouse.sources.batches import BatchedTable
 from tallyhouse.sources.forum import Forum
 from tallyhouse.sources.partitions import PartitionedTable
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import WrittenTables, table_path
+from tallyhouse.sources.tables import WrittenTables, conform, table_path, write_table
 from tallyhouse.sources.targets import Source, writes_to_target
 
 FIRST_LOAD_CUTOFF = date(2025, 12, 1)
@@ -30,30 +34,47 @@ FIRST_LOAD_CUTOFF = date(2025, 12, 1)
 _DATED_FACT = partitioned_by_date(FACT_POST_VOTE)
 
 
-def update_post_vote_fact(votes: DataFrame, changes: DataFrame, folder: str) -> DataFrame:
-    """Apply vote changes to the post-vote fact in ``folder``, rewriting only the affected dates.
+def update_post_vote_fact(forum: Tables, calls: DataFrame, folder: str) -> DataFrame:
+    """Apply vote calls to the post-vote fact in ``folder``, rewriting only the affected dates.
 
-    The fact keeps no time of day, so the changes are weighed against ``votes``, the votes that it
-    was built from. They must be all changes since then, of which any may have been applied before.
-    As in a full load, a change counts only if the dimensions have its voter, post and community.
+    The fact keeps no time of day, so a call is weighed against the forum's stored vote and against
+    the changes that earlier updates applied, which are kept beside the fact. ``calls`` may thus be
+    only the new ones, or all since the load. Those that the dimensions can't place are set aside.
 
     Returns:
         The fact rows that were taken out or put in, told apart by the column ``added``.
     """
-    spark = votes.sparkSession
+    spark, key = calls.sparkSession, list(FACT_POST_VOTE.key)
     fact = PartitionedTable(spark, _DATED_FACT, folder)
     fact.finish_interrupted_update()
-
-    moves = materialize(vote_moves(votes, changes, POST_VOTES))
-    moves = materialize(post_vote_fact(moves, WrittenTables(spark, folder), keep=["added"]))
-
-    # An earlier update may have put a vote on the date of a change that is now superseded.
-    rows, key = fact.read(), list(FACT_POST_VOTE.key)
-    recent = rows.where(F.col("date_key") >= changes.agg(date_key(F.min("voted_at"))).scalar())
-    affected = stack([moves, recent.join(moves, key, "left_semi")]).select("date_key").distinct()
-    dates = [row.date_key for row in affected.collect()]
-    kept = rows.where(fact.within(dates)).join(moves, key, "left_anti")
-    fact.update(kept.unionByName(moves.where("added").drop("added")), dates)
+    applied = BatchedTable(spark, ON_POSTS.last_changes, _state_folder(folder))
+
+    first_new_keys = _append_new_members(spark, forum, folder)
+    dims = WrittenTables(spark, folder)
+    screened = materialize(screen_calls(ON_POSTS.calls_in(calls), _placeable(dims), "user", "post"))
+    write_table(rejected(screened), REJECTED_CALLS, folder)
+    changes = vote_changes(accepted(screened), POST_VOTES)
+    winners = materialize(_winners(changes, stack([forum[POST_VOTES], applied.read()])))
+
+    wanted = post_vote_fact(winners, dims, keep=["withdrawn"])
+    if first_new_keys:
+        # A stored vote that had no place in the fact may have found one through a new member.
+        votes = post_vote_fact(merge_votes(forum[POST_VOTES], applied.read(), POST_VOTES), dims)
+        is_new = " OR ".join(f"{name} >= {first}" for name, first in first_new_keys.items())
+        wanted = stack([wanted, votes.where(is_new).join(wanted, key, "left_anti")])
+    wanted = materialize(wanted)
+
+    removed = fact.read().join(wanted, key, "left_semi").withColumn("added", F.lit(False))
+    added = wanted.where("withdrawn IS NOT TRUE").drop("withdrawn")
+    moves = materialize(removed.unionByName(added.withColumn("added", F.lit(True))))
+    dates = [row.date_key for row in moves.select("date_key").distinct().collect()]
+    kept = fact.read().where(fact.within(dates)).join(wanted, key, "left_anti")
+    fact.update(kept.unionByName(added), dates)
+
+    # Rows are replaced by key, so after a stop before this point the update can simply be repeated.
+    applied.write(winners, applied.finished().stop)
+    for name in first_new_keys:
+        files.write_text(spark, f"{_state_folder(folder)}/{name}", "")
     return moves
 
 
@@ -63,17 +84,17 @@ def warehouse_incremental_votes(
 ) -> DataFrame:
     """Apply new vote calls to the loaded post-vote fact, and report the effect on each date.
 
-    A target without a fact is first loaded from the stored votes. A changed vote leaves the date on
-    which it was cast and enters that of the call; the result equals a full rebuild from the merged
-    votes. Returns, per date, the rows ``removed`` and ``added`` and the totals afterwards.
+    A target without a fact is first loaded from the stored votes; otherwise new users, communities,
+    flairs and posts are appended to its dimensions. A changed vote leaves the date on which it was
+    cast and enters that of the call; the result equals a full rebuild from the merged votes.
+    Returns, per date, the rows ``removed`` and ``added`` and the totals afterwards.
     """
     forum = Forum(spark, source)
     _require_updatable(spark, FACT_POST_VOTE, target)
     if not files.is_complete(spark, table_path(target, FACT_POST_VOTE)):
         load_warehouse(spark, forum, target, facts=[FACT_POST_VOTE], updatable=True)
 
-    changes = vote_changes(ON_POSTS.calls_in(forum[CALLS]), POST_VOTES)
-    moves = update_post_vote_fact(forum[POST_VOTES], changes, target)
+    moves = update_post_vote_fact(forum, forum[CALLS], target)
     fact = PartitionedTable(spark, _DATED_FACT, target).read()
     return sum_across(
         [
@@ -86,16 +107,11 @@ def warehouse_incremental_votes(
 
 def append_comments(comments: DataFrame, dimension: BatchedTable) -> None:
     """Add the comments that the dimension lacks as its next load, continuing its keys."""
-    loads = dimension.finished()
+    forum, loads = {COMMENTS: comments}, dimension.finished()
     if not loads:
-        dimension.write(build_dimension(DIM_COMMENT, {COMMENTS: comments}), 1)
-        return
-    loaded = dimension.read(loads)
-    new = comments.select(*COMMENTS.key, "user_id", "created_at")
-    new = materialize(new.join(loaded, list(COMMENTS.key), "left_anti"))
-    if not new.isEmpty():
-        first_key = next_identity(loaded, DIM_COMMENT)
-        dimension.write(build_dimension(DIM_COMMENT, {COMMENTS: new}, first_key), loads[-1] + 1)
+        dimension.write(build_dimension(DIM_COMMENT, forum), 1)
+    elif new := new_members(dimension.read(loads), DIM_COMMENT, forum, dimension.folder):
+        dimension.write(new, loads.stop)
 
 
 @writes_to_target
@@ -119,6 +135,44 @@ def dim_comment_append(
     return dimension.read()
 
 
+def _state_folder(folder: str) -> str:
+    """Readers skip a name with a leading underscore, and a full load replaces it with the fact."""
+    return f"{table_path(folder, FACT_POST_VOTE)}/_state"
+
+
+def _append_new_members(spark: SparkSession, forum: Tables, folder: str) -> dict[str, int]:
+    """Extend the fact's dimensions; return, by column, the first key that the fact has not seen.
+
+    That key is noted before the append, and stays noted until the fact has been updated.
+    """
+
+    def extend(dim: TableSpec) -> str:
+        loaded, note = WrittenTables(spark, folder)[dim], f"{_state_folder(folder)}/{dim.key[0]}"
+        if new := new_members(loaded, dim, forum, folder):
+            if not files.read_text(spark, note):
+                files.write_text(spark, note, str(next_key(loaded, dim, folder)))
+            conform(new, dim).write.parquet(table_path(folder, dim), mode="append")
+        return files.read_text(spark, note)
+
+    notes = for_each(spark, keyed_dimensions(FACT_POST_VOTE), extend)
+    return {dim.key[0]: int(note) for dim, note in notes.items() if note}
+
+
+def _placeable(dims: Tables) -> Tables:
+    """Return the users and posts that can get a fact row; a post needs its community for that."""
+    posts = lookup(dims[DIM_POST].select("post_id", "sub_id"), dims[DIM_SUB], "sub_id", "left_semi")
+    users = dims[DIM_USER].selectExpr("user_id AS id")
+    return {USERS: users, POSTS: posts.selectExpr("post_id AS id")}
+
+
+def _winners(changes: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Keep each vote's last change if it comes after all that is known of the vote already."""
+    key = list(POST_VOTES.key)
+    rivals = earlier.join(changes.select(*key).distinct(), key, "left_semi")
+    contest = stack([changes, rivals.withColumn("known", F.lit(True))])
+    return latest_per_key(contest, key, [*WRITE_ORDER, "known"]).where("known IS NULL").drop("known")
+
+
 def _require_updatable(spark: SparkSession, table: TableSpec, folder: str) -> None:
     if files.names_in(spark, table_path(folder, table), "*.parquet"):
         raise ValueError(f"The warehouse in {folder} was not loaded as updatable.")

@@ -19,9 +19,11 @@ from tallyhouse.plans.warehouse.dimensions import (
     dim_date,
 )
 from tallyhouse.plans.warehouse.facts import build_fact
+from tallyhouse.plans.warehouse.members import forget_retired_keys
+from tallyhouse.sources import files
 from tallyhouse.sources.batches import BatchedTable
 from tallyhouse.sources.forum import Forum
-from tallyhouse.sources.tables import WrittenTables, write_table
+from tallyhouse.sources.tables import WrittenTables, has_table, table_path, write_table
 from tallyhouse.sources.targets import Source, writes_to_target
 
 
@@ -35,6 +37,11 @@ def comment_loads(spark: SparkSession, folder: str) -> BatchedTable:
     return BatchedTable(spark, DIM_COMMENT, folder, counter="load_no")
 
 
+def is_partitioned(spark: SparkSession, table: TableSpec, folder: str) -> bool:
+    """Tell whether a table is stored in folders by date or by load, as an updatable one is."""
+    return bool(files.names_in(spark, table_path(folder, table), "*=*"))
+
+
 def load_warehouse(
     spark: SparkSession,
     forum: Tables,
@@ -47,8 +54,10 @@ def load_warehouse(
     """Write the dimensions that ``facts`` use, then the facts, and return the written tables.
 
     Each table is replaced as a whole and depends on the forum alone, so running the load again
-    after a stop at any point gives the same warehouse.
+    after a stop at any point gives the same warehouse. The dimensions are numbered anew, so any
+    other fact that is already in the target is rebuilt too.
     """
+    facts = [fact for fact in FACTS if fact in facts or has_table(spark, fact, target)]
     warehouse = WrittenTables(spark, target)
 
     def write_dimension(dim: TableSpec) -> None:
@@ -57,6 +66,7 @@ def load_warehouse(
             comment_loads(spark, target).start_over(rows, 1)
         else:
             write_table(rows, dim, target)
+        forget_retired_keys(spark, dim, target)
 
     def write_fact(fact: TableSpec) -> None:
         layout = partitioned_by_date(fact) if updatable else fact

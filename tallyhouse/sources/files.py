@@ -66,6 +66,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file; a missing one is empty."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return ""
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a uniquely named folder in ``parent``, to be removed when this application ends."""
     path = f"{parent}/steps-{uuid.uuid4().hex}"
@@ -76,7 +85,7 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
 
 
 def remove(spark: SparkSession, path: str) -> None:
-    """Remove a folder that this run has made under a unique name."""
+    """Remove a folder that this run has made."""
     system, location = _locate(spark, path)
     system.delete(location, True)
 

@@ -66,11 +66,15 @@ class PartitionedTable:
         refresh_partitions(staged.where("NOT placeholder"), self.table, self.folder)
 
         emptied = staged.groupBy(self._column).agg(F.every("placeholder").alias("empty"))
+        self.clear([value for value, _ in emptied.where("empty").collect()])
+        files.write_text(self.spark, done, "")
+
+    def clear(self, values: Sequence) -> None:
+        """Leave the partitions with the given values without rows."""
         nothing = empty_table(self.spark, self.table).drop(self._column)
-        for value, _ in emptied.where("empty").collect():
+        for value in values:
             name = f"{self._column}={_NULL_PARTITION if value is None else value}"
             nothing.write.mode("overwrite").parquet(f"{self._path}/{name}")
-        files.write_text(self.spark, done, "")
 
     @property
     def _column(self) -> str:

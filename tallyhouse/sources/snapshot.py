@@ -12,8 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model.spec import TableSpec
-from tallyhouse.sources import files
-from tallyhouse.sources.tables import empty_table, load_table, table_path
+from tallyhouse.sources.tables import empty_table, has_table, load_table
 from tallyhouse.sources.targets import Source, source_folders
 
 
@@ -50,6 +49,6 @@ class Snapshot(dict[TableSpec, DataFrame]):
     def _find(self, tables: Sequence[TableSpec]) -> tuple[TableSpec, str] | tuple[None, None]:
         for folder in self.folders:
             for table in tables:
-                if files.exists(self.spark, table_path(folder, table)):
+                if has_table(self.spark, table, folder):
                     return table, folder
         return None, None

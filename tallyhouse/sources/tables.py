@@ -12,6 +12,7 @@ from tallyhouse.sizes import reads_little, tasks_for
 from tallyhouse.sources import files
 
 DESCRIPTION_FILE = "_DESCRIPTION"
+WITHDRAWN_FILE = "_WITHDRAWN"
 
 _log = logging.getLogger(__name__)
 
@@ -36,6 +37,20 @@ def table_path(folder: str, table: TableSpec) -> str:
     return f"{str(folder).rstrip('/')}/{table.name}.parquet"
 
 
+def has_table(spark: SparkSession, table: TableSpec, folder: str) -> bool:
+    """Tell whether ``folder`` holds the table, and no job has withdrawn it."""
+    path = table_path(folder, table)
+    if not files.exists(spark, path):
+        return False
+    return not (files.is_folder(spark, path) and files.exists(spark, f"{path}/{WITHDRAWN_FILE}"))
+
+
+def withdraw_table(spark: SparkSession, table: TableSpec, folder: str) -> None:
+    """Mark an earlier run's table as void, so that jobs pass it over until it is written again."""
+    if has_table(spark, table, folder):
+        files.write_text(spark, f"{table_path(folder, table)}/{WITHDRAWN_FILE}", "")
+
+
 def scan_table(spark: SparkSession, table: TableSpec, folder: str) -> DataFrame:
     """Scan a table with its declared columns and types, bound by name."""
     return spark.read.schema(table.schema).parquet(table_path(folder, table))
