@@ -7,18 +7,19 @@ a hub does not hold up a task.
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import total
 from tallyhouse.operators.joins import lookup, repeated_lookup
-from tallyhouse.operators.sets import stack
-from tallyhouse.sources.scratch import materialize, materialize_measuring
+from tallyhouse.operators.sets import stack, top_per_group
+from tallyhouse.sources.scratch import materialize, materialize_measuring, release
+
+PLAIN_LEVELS = 10
+"""A search takes this many levels one by one before it adds jumps along chains."""
 
-LEVELS_KEPT_APART = 8
-"""A search merges the levels that it has stored once there are more than this many."""
+CHAIN_WIDTH = 2
+"""A node with at most this many edges out of it is part of a chain, and keeps as many jumps."""
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -51,23 +52,25 @@ def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """Search breadth first along the edges from all ``sources`` at once, to any depth.
 
     Returns each reached ``node`` with the fewest ``hops`` to it and the lowest ``source`` that
-    needs no more.
+    needs no more. Most graphs are exhausted in a few levels. What is left after ``PLAIN_LEVELS`` is
+    long and thin, and is searched without the visited nodes and with jumps.
     """
-    levels = []
-    frontier = sources.selectExpr("node", "node AS source").distinct()
-    with repeated_lookup(materialize(edges.select("src", "dst").distinct()), "src") as edges_from:
-        for hops in count():
-            level = frontier.withColumn("hops", F.lit(hops))
-            level, found = materialize_measuring(level, F.count("*"))
+    levels, edges = [], materialize(edges.select("src", "dst").where("src <> dst").distinct())
+    frontier = sources.selectExpr("node", "node AS source", "0 AS hops").distinct()
+    with repeated_lookup(edges, "src") as edges_from:
+        while len(levels) < PLAIN_LEVELS:
+            level, found = materialize_measuring(frontier, F.count("*"))
             levels.append(level)
             if not found:
-                break
-            if len(levels) > LEVELS_KEPT_APART:
-                levels = [materialize(stack(levels).hint("rebalance"))]
+                return stack(levels)
             onward = edges_from(level.selectExpr("node AS src", "source"), "inner")
-            onward = onward.groupBy("dst").agg(F.min("source")).toDF("node", "source")
-            frontier = onward.join(stack(levels), "node", "left_anti")
-    return stack(levels)
+            onward = onward.groupBy("dst").agg(F.min("source"), F.lit(len(levels)))
+            frontier = onward.toDF(*level.columns).join(stack(levels), "node", "left_anti")
+
+    visited = stack(levels)
+    for end in ("dst", "src"):
+        edges = lookup(edges, visited.select(F.col("node").alias(end)), end, "left_anti")
+    return visited.unionByName(_search_with_jumps(frontier, edges))
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -89,12 +92,47 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
         for _ in range(iterations):
             inflow = damping * (above_floor + floor * F.sum("share"))
             flows = shares_from(received, "left").groupBy("dst").agg(inflow).toDF("src", "received")
+            superseded = received
             received, passed_on = materialize_measuring(flows, total("received"))
+            release(superseded)
             floor = (1 - passed_on) / node_count
     ranks = nodes.join(received.withColumnRenamed("src", "node"), "node", "left")
     return ranks.select("node", (F.coalesce("received", F.lit(0.0)) + floor).alias("rank"))
 
 
+def _search_with_jumps(start: DataFrame, edges: DataFrame) -> DataFrame:
+    """Go on from the nodes in ``start`` until no node's ``hops`` and ``source`` can be bettered.
+
+    Every round adds jumps of twice the length along chains, so a chain is crossed in a logarithmic
+    number of rounds. A jump stands for a real path, and so never makes a distance too short.
+    """
+    edges = materialize(edges.withColumn("length", F.lit(1).cast("long")))
+    narrow = edges.groupBy("src").count().where(F.col("count") <= CHAIN_WIDTH).select("src")
+    jumps, chained = materialize_measuring(lookup(edges, narrow, "src", "left_semi"), F.count("*"))
+    steps, jump_count = [edges], chained
+    best, changes = materialize_measuring(start.withColumn("changed", F.lit(True)), F.count("*"))
+    while changes:
+        if jump_count and 2 ** len(steps) <= chained:
+            jumps, jump_count = materialize_measuring(_doubled(jumps), F.count("*"))
+            steps.append(jumps)
+        frontier = best.where("changed").withColumnRenamed("node", "src")
+        offers = lookup(stack(steps), frontier, "src", profile=edges)
+        offers = offers.selectExpr("dst AS node", "source", "hops + length AS hops", "changed")
+        known = stack([best.withColumn("changed", F.lit(False)), offers]).groupBy("node")
+        least = known.agg(F.min(F.struct("hops", "source", "changed")).alias("least"))
+        superseded = best
+        best, changes = materialize_measuring(least.select("node", "least.*"), F.count_if("changed"))
+        release(superseded)
+    release(*steps)
+    return best.selectExpr("node", "source", "int(hops) AS hops")
+
+
+def _doubled(jumps: DataFrame) -> DataFrame:
+    first = jumps.selectExpr("src", "dst AS middle", "2 * length AS length")
+    both = lookup(first, jumps.selectExpr("src AS middle", "dst"), "middle").where("src <> dst")
+    return top_per_group(both.drop("middle").distinct(), ["src"], ["dst"], CHAIN_WIDTH).drop("place")
+
+
 def _least_neighbours(links: DataFrame, seed: int) -> DataFrame:
     """Pick as ``component`` whichever of each ``node`` and its neighbours hashes least."""
     ends = links.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)")

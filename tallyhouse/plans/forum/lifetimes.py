@@ -6,8 +6,9 @@ is alive.
 
 Lifetimes mostly follow from parent to child. The one loop runs through users: a user can be deleted
 only while they own nothing, but what is added, and under which id, depends on who is still alive.
-Causes precede their effects, so recomputing the users' lifetimes until they stop changing gives the
-same result as taking the calls one by one. That usually takes two passes.
+Causes precede their effects, so recomputing the users' lifetimes until they rule out the same
+additions as before gives the result of taking the calls one by one. That takes a single pass unless
+someone writes after leaving.
 """
 
 from __future__ import annotations
@@ -50,30 +51,37 @@ def lifetimes(forum: Tables, steps: DataFrame) -> dict[str, DataFrame]:
     stored_posts = with_end_of("community", stored_posts, communities)
     stored_posts = materialize(_lives_under("community", "post", stored_posts, steps))
     stored_comments = forum[COMMENTS].selectExpr("post_id", "seq", "user_id", "0L AS step")
-    first_post_id, last_seq = next_identity(forum[POSTS], POSTS), last_seqs(forum[COMMENTS])
+    first_post_id = next_identity(forum[POSTS], POSTS)
+    commented = calls_of(steps, "add_comment").select("post_id").distinct()
+    last_seq = materialize(last_seqs(forum[COMMENTS]).join(commented, "post_id"))
 
     members = forum[USERS].selectExpr("id AS user_id", "0L AS born")
     attempts = calls_of(steps, "delete_user").select("user_id", "step")
     attempts = materialize(lookup(attempts, members, "user_id", "left_semi"))
     deaths = members.selectExpr("user_id", "born AS died").limit(0)
 
+    # Only what the leaving users wrote bears on the next pass.
+    their_posts = materialize(_written_by(attempts, stored_posts))
+    their_comments = materialize(_written_by(attempts, stored_comments))
+
     while True:
         users = members.join(deaths, "user_id", "left").fillna(NEVER, "died")
         added = _possible_additions(steps, "add_post", {"user": users, "community": communities})
         added = assign_identity(added, "post_id", ["step"], first_post_id)
-        posts = stack([stored_posts, materialize(_lives_under("community", "post", added, steps))])
+        new_posts = materialize(_lives_under("community", "post", added, steps))
+        posts = stack([stored_posts, new_posts])
         added = _possible_additions(steps, "add_comment", {"user": users, "post": posts})
         new_comments = materialize(number_comment_calls(added, last_seq))
 
-        # Only what the leaving users wrote bears on the next pass.
-        their = [_written_by(attempts, rows) for rows in (stored_comments, new_comments)]
-        writings = stack([_written_by(attempts, posts), _comment_lives(*their, posts, steps)])
+        comments = _comment_lives(their_comments, _written_by(attempts, new_comments), posts, steps)
+        writings = stack([their_posts, _written_by(attempts, new_posts), comments])
         assumed, deaths = deaths, materialize(_user_deaths(attempts, writings))
-        if _same_rows(assumed, deaths):
+        if _same_rows(_too_late(steps, assumed), _too_late(steps, deaths)):
             break
+        release(assumed, new_posts, new_comments)
 
     return {
-        "user": users,
+        "user": members.join(deaths, "user_id", "left").fillna(NEVER, "died"),
         "community": communities,
         "flair": flairs,
         "post": posts,
@@ -149,6 +157,12 @@ def _user_deaths(attempts: DataFrame, writings: DataFrame) -> DataFrame:
     return free.groupBy("user_id").agg(F.min("step").alias("died"))
 
 
+def _too_late(steps: DataFrame, deaths: DataFrame) -> DataFrame:
+    """Return the steps of the additions whose author has left by then."""
+    additions = calls_of(steps, "add_post", "add_comment").select("user_id", "step")
+    return lookup(additions, deaths, "user_id").where("step > died").select("step")
+
+
 def _same_rows(one: DataFrame, other: DataFrame) -> bool:
     """Compare two frames, neither of which has a row twice."""
     return stack([one, other]).groupBy(*one.columns).count().where("count = 1").isEmpty()

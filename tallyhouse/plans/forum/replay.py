@@ -66,13 +66,14 @@ def decide_calls(forum: Tables, calls: DataFrame) -> DataFrame:
         "comment": on_comment,
     }
     faults = {"unknown_op": ~F.col("op").isin(*REQUIRED_ARGUMENTS), **malformed_call()}
-    marked = steps
-    for subject, is_named in names.items():
-        marked = with_end_of(subject, marked, lives[subject], profile=steps)
-        faults[f"unknown_{subject}"] = is_named & F.isnull(f"{subject}_end")
-    faults["blocked"] = F.expr(
-        "op = 'delete_user' AND user_end > step OR op = 'delete_community' AND community_end > step"
+    obstacles = stack(
+        _obstacles(subject, steps.where(is_named), lives[subject])
+        for subject, is_named in names.items()
     )
+    obstacles = obstacles.groupBy("step").agg(F.collect_set("obstacle").alias("obstacles"))
+    marked = steps.join(obstacles, "step", "left")
+    for obstacle in [*(f"unknown_{subject}" for subject in names), "blocked"]:
+        faults[obstacle] = F.array_contains("obstacles", obstacle)
 
     born = stack(lives[subject].where("born > 0") for subject in ("post", "comment"))
     new_keys = born.selectExpr("born AS step", "post_id AS new_post_id", "seq AS new_seq")
@@ -130,6 +131,16 @@ def forum_replay_calls(spark: SparkSession, source: Source, target: str | None =
     return refresh_table(journal, CALL_JOURNAL, target)
 
 
+def _obstacles(subject: str, calls: DataFrame, lives: DataFrame) -> DataFrame:
+    """Return the steps at which the named subject is unknown, or outlives the call to delete it."""
+    named = with_end_of(subject, calls.select("step", "op", *SUBJECTS[subject].columns), lives)
+    faults = {
+        f"unknown_{subject}": F.isnull(f"{subject}_end"),
+        "blocked": F.expr(f"op = 'delete_{subject}' AND {subject}_end > step"),
+    }
+    return named.select("step", first_that_holds(faults).alias("obstacle")).dropna()
+
+
 def _losing_voters(votes: DataFrame, calls: DataFrame, kind: VoteKind) -> DataFrame:
     """Return the posts or comments that exist when a user with a stored vote on them is deleted."""
     key = kind.rated_key

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_key
 from tallyhouse.model.bank import BANK_TRANSACTIONS
 from tallyhouse.model.forum import POSTS, VOTES
-from tallyhouse.model.spec import MONEY
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.numbering import assign_identity
 from tallyhouse.sources.bank import Bank
 from tallyhouse.sources.forum import Forum
-from tallyhouse.sources.scratch import materialize, materialize_measuring
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.targets import Source
 
 VOTER_SKETCH_BITS = 13
@@ -24,39 +22,34 @@ PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 PERCENTILE_ACCURACY = 10_000
 """An estimate's position is off by at most the group's size divided by this."""
 
-_EXACT_AS_DOUBLE = 1e11
-"""Amounts below this have at most 15 digits, so they pass through a double unchanged."""
-
 
 def amount_percentiles(amounts: DataFrame, group: list[str]) -> DataFrame:
     """Return each group's ``transaction_count`` and ``PERCENTILES``, each an amount that occurs.
 
-    The sketch holds doubles; the rare group whose estimates are too large for that is sorted.
+    A sketch holds doubles, which can't keep all digits of an amount. So it estimates only the whole
+    part. A second pass counts the amounts with that whole part, of which there are at most 10,000
+    different ones however large the group, and picks the one at the percentile's position.
     """
-    sketch = F.percentile_approx(
-        F.col("amount").cast("double"), list(PERCENTILES.values()), PERCENTILE_ACCURACY
-    )
+    whole, shares = F.floor("amount").cast("long"), list(PERCENTILES.values())
     estimates = amounts.groupBy(*group).agg(
         F.count("*").alias("transaction_count"),
-        sketch.alias("estimates"),
-        F.exists(sketch, lambda value: F.abs(value) >= _EXACT_AS_DOUBLE).alias("outsize"),
+        F.percentile_approx(whole, shares, PERCENTILE_ACCURACY).alias("estimates"),
     )
-    estimates, any_outsize = materialize_measuring(estimates, F.bool_or("outsize"))
-    picked = (F.col("estimates")[at].cast(MONEY).alias(name) for at, name in enumerate(PERCENTILES))
-    usual = estimates.where("NOT outsize").select(*group, "transaction_count", *picked)
-    if not any_outsize:
-        return usual
-
-    outsize = estimates.where("outsize").select(*group, "transaction_count")
-    ranked = materialize(lookup(amounts, outsize, group))
-    ranked = assign_identity(ranked, "position", ["amount"], within=group)
-    exact = ranked.groupBy(*group, "transaction_count").agg(
-        *(
-            F.expr(f"min(amount) FILTER (WHERE position >= {share} * transaction_count) AS {name}")
-            for name, share in PERCENTILES.items()
-        )
+    placed = lookup(amounts, materialize(estimates), group)
+    placed = placed.select("*", F.posexplode("estimates").alias("percentile", "estimate"))
+    candidate = F.when(whole == F.col("estimate"), F.col("amount")).alias("candidate")
+    counts = placed.where(whole <= F.col("estimate"))
+    counts = counts.groupBy(*group, "transaction_count", "percentile", candidate).count()
+
+    position = F.sum("count").over(Window.partitionBy(*group, "percentile").orderBy("candidate"))
+    wanted = F.lit(shares)[F.col("percentile")] * F.col("transaction_count")
+    picks = (
+        f"coalesce(min(candidate) FILTER (WHERE percentile = {at} AND reached),"
+        f" max(candidate) FILTER (WHERE percentile = {at})) AS {name}"
+        for at, name in enumerate(PERCENTILES)
     )
-    return usual.unionByName(exact)
+    reached = counts.withColumn("reached", position >= wanted)
+    return reached.groupBy(*group, "transaction_count").agg(*map(F.expr, picks))
 
 
 def approx_amount_percentiles(spark: SparkSession, source: Source) -> DataFrame:
@@ -64,7 +57,7 @@ def approx_amount_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     month = month_key("created_on").alias("month_key")
     transactions = Bank(spark, source)[BANK_TRANSACTIONS]
     amounts = transactions.select("transaction_id", "currency_code", month, "amount").dropna()
-    return amount_percentiles(amounts.distinct(), ["currency_code", "month_key"])
+    return amount_percentiles(materialize(amounts.distinct()), ["currency_code", "month_key"])
 
 
 def approx_monthly_voters(spark: SparkSession, source: Source) -> DataFrame:

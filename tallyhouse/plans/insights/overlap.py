@@ -1,13 +1,15 @@
 """Finding communities that share much of their audience, without comparing all with all.
 
-Each audience is reduced to a small sample, which finds the pairs worth estimating, and to a theta
-sketch, which estimates their similarity. Both are bounded in size however large the audience is,
-ignore repeated members, and are combined in each task before the shuffle.
+Each audience is reduced to a MinHash signature, whose bands find the pairs worth estimating, and to
+a theta sketch, which estimates their similarity. Both are bounded in size however large the
+audience is, ignore repeated members, and are combined in each task before the shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.model.forum import VOTES
@@ -24,14 +26,14 @@ SKETCH_BITS = 12
 ESTIMATE_MARGIN = 0.02
 """Pairs estimated this far below the threshold are reported too, so that none is lost to error."""
 
-EXPECTED_SHARED = 75
-"""Samples are sized so that those of a large pair at the threshold share this many on average."""
+SIGNATURE_SLOTS = 512
+BAND_ROWS = 3
 
-REQUIRED_PART = 0.6
-"""A pair is estimated if its samples share this part of what the threshold leads one to expect."""
+EXPECTED_BANDS = 10
+"""There are enough bands for a pair at the threshold to agree in this many on average."""
 
-MOST_WIDESPREAD = 12
-"""The number of a sample's most widespread members that needn't be used to find its partners."""
+BUCKET_PART = 128
+"""The communities that agree in a band are paired with the others about this many at a time."""
 
 
 def similar_audiences(audiences: DataFrame, threshold: float) -> DataFrame:
@@ -47,7 +49,7 @@ def similar_audiences(audiences: DataFrame, threshold: float) -> DataFrame:
     sketches = materialize(audiences.groupBy("community_id").agg(sketch.alias("sketch"), size))
 
     # A pair is a few bytes but costly to estimate, so the pairs are spread over all tasks.
-    pairs = _candidates(materialize(_samples(audiences, sketches, threshold)), threshold)
+    pairs = candidate_pairs(audiences, threshold)
     pairs = pairs.repartition(tasks_for(pairs), *pairs.columns)
     for side in "ab":
         named = sketches.toDF(f"community_{side}", f"sketch_{side}", f"size_{side}")
@@ -71,41 +73,48 @@ def approx_community_overlap(
     return similar_audiences(materialize(voted.select("community_id", "user_id")), threshold)
 
 
-def _samples(audiences: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
-    """Keep all of a small audience, and of a large one the least hash in each of some slots."""
-    slots = int(EXPECTED_SHARED / threshold)
-    sizes = materialize(sketches.select("community_id", "size"))
-    member = F.xxhash64("user_id")
-    slot = F.when(F.col("size") > slots, F.pmod(member, F.lit(slots))).otherwise(member)
-    slotted = lookup(audiences, sizes, "community_id").groupBy("community_id", slot)
-    return slotted.agg(F.min(member).alias("member")).select("community_id", "member")
+def candidate_pairs(audiences: DataFrame, threshold: float) -> DataFrame:
+    """Return the pairs that agree in some band; one at the threshold does in 99.9% of cases."""
+    bands = materialize(_bands(materialize(_signatures(audiences)), threshold))
+    shared = bands.groupBy("bucket").count().where("count > 1")
+    parts = materialize(shared.select("bucket", F.ceil(F.col("count") / BUCKET_PART).alias("parts")))
+    members = lookup(bands, parts, "bucket")
+    own_part, every_part = "pmod(xxhash64(community_id), parts)", "explode(sequence(0, parts - 1))"
+    a = members.selectExpr("bucket", "community_id AS community_a", f"{own_part} AS part")
+    b = members.selectExpr("bucket", "community_id AS community_b", f"{every_part} AS part")
+    pairs = a.join(b, ["bucket", "part"]).where("community_a < community_b")
+    return pairs.select("community_a", "community_b").distinct()
 
 
-def _candidates(samples: DataFrame, threshold: float) -> DataFrame:
-    """Return the pairs that can be similar, by prefix and count filtering on their samples.
+def _signatures(audiences: DataFrame) -> DataFrame:
+    """Return each community's ``signature`` of members, and how many slots they ``filled``.
 
-    The samples of a pair at the threshold share the ``required`` number of members with a
-    probability above 99.9%. Leaving a few members out of a sample lowers that number by at most as
-    many, so the most widespread are left out at no loss. A member who votes everywhere then pairs
-    only communities so small that one shared member could make them similar.
+    One hash puts a member in a slot, where the least wins. An empty slot then borrows from the
+    filled ones in an order of its own that is the same for all communities (Shrivastava, 2017).
     """
-    spread = samples.groupBy("member").agg(F.count("*").alias("spread"))
-    sample = Window.partitionBy("community_id")
-    required = F.ceil(F.count("*").over(sample) * threshold * REQUIRED_PART)
-    position = F.row_number().over(sample.orderBy(F.desc("spread"), "member"))
-    probes = (
-        lookup(samples, spread, "member")
-        .withColumns({"required": required, "position": position})
-        .withColumn("left_out", F.expr(f"least(required - 1, {MOST_WIDESPREAD})"))
-        .where("position > left_out AND spread > 1")
-        .selectExpr("member", "community_id", "required - left_out")
+    member = F.xxhash64("user_id")
+    slotted = audiences.groupBy("community_id", F.pmod(member, F.lit(SIGNATURE_SLOTS)).alias("home"))
+    winners = slotted.agg(F.min(member).alias("member"))
+    offers = winners.repartition(tasks_for(audiences), "community_id").selectExpr(
+        "*", f"explode(sequence(0L, {SIGNATURE_SLOTS - 1}L)) AS slot"
     )
-    a, b = (probes.toDF("member", f"community_{side}", f"required_{side}") for side in "ab")
-    return (
-        a.join(b, "member")
-        .where("community_a < community_b")
-        .groupBy("community_a", "community_b")
-        .agg(F.expr("count(*) >= max(greatest(required_a, required_b)) AS enough"))
-        .where("enough")
-        .drop("enough")
+    preference = F.expr("if(slot = home, -1, shiftrightunsigned(xxhash64(slot, home), 1))")
+    slots = offers.groupBy("community_id", "slot").agg(
+        F.min_by("member", preference).alias("member"), F.count("*").alias("filled")
     )
+    in_order = F.sort_array(F.collect_list(F.struct("slot", "member")))
+    return slots.groupBy("community_id", "filled").agg(in_order["member"].alias("signature"))
+
+
+def _bands(signatures: DataFrame, threshold: float) -> DataFrame:
+    """Hash random choices of ``BAND_ROWS`` slots into a ``bucket`` each.
+
+    A band whose slots all hold one member shows just one shared voter. That makes no audience of
+    more than 1 / threshold members similar to another, so for these it counts as no agreement.
+    """
+    count = math.ceil(EXPECTED_BANDS / threshold**BAND_ROWS)
+    slots = (f"pmod(hash(band, {row}), {SIGNATURE_SLOTS})" for row in range(BAND_ROWS))
+    members = [F.expr(f"signature[{slot}]") for slot in slots]
+    telling = (F.least(*members) < F.greatest(*members)) | (F.col("filled") * threshold <= 1)
+    bands = signatures.selectExpr("*", f"explode(sequence(1, {count})) AS band").where(telling)
+    return bands.select("community_id", F.xxhash64("band", *members).alias("bucket"))

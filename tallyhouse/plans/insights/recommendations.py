@@ -33,26 +33,36 @@ PRIOR_SUBSCRIPTIONS = 100
 """Each taste is smoothed with this many subscriptions, spread as those of all members are."""
 
 
-def learn_tastes(subscriptions: DataFrame) -> tuple[DataFrame, DataFrame]:
+def learn_tastes(
+    subscriptions: DataFrame, tastes: int = TASTES, iterations: int = ITERATIONS
+) -> tuple[DataFrame, DataFrame]:
     """Fit the model to distinct ``user_id, community_id``; no user has more rows than communities.
 
     Returns:
         Each ``user_id``'s ``taste`` and the number of communities that they ``follow``, and each
         followed ``community_id``'s ``shares`` by taste.
     """
+    if min(tastes, iterations) < 1:
+        raise ValueError("The model needs at least one taste and one iteration.")
     by_user = subscriptions.repartition(tasks_for(subscriptions), "user_id")
     with cached(by_user.sortWithinPartitions("user_id")) as own:
         # Members who share a community start with the same taste more often than others do.
-        first_taste = F.pmod(F.min(F.xxhash64("community_id")), F.lit(TASTES))
+        first_taste = F.pmod(F.min(F.xxhash64("community_id")), F.lit(tastes))
         members = own.groupBy("user_id").agg(first_taste.alias("taste"))
-        for _ in range(ITERATIONS):
+        for _ in range(iterations):
             # Both sides are already partitioned by user, so merging needs no shuffle.
-            profiles, sizes = _describe_tastes(own.join(members.hint("merge"), "user_id"))
-            members = _likeliest_tastes(own, profiles, sizes)
+            profiles, sizes = _describe_tastes(own.join(members.hint("merge"), "user_id"), tastes)
+            members = _likeliest_tastes(own, profiles, sizes, tastes)
         return materialize(members), profiles
 
 
-def suggest_communities(subscriptions: DataFrame, communities: DataFrame, places: int) -> DataFrame:
+def suggest_communities(
+    subscriptions: DataFrame,
+    communities: DataFrame,
+    places: int,
+    tastes: int = TASTES,
+    iterations: int = ITERATIONS,
+) -> DataFrame:
     """Return, for every subscriber, the best public communities that they don't follow yet.
 
     The ``affinity`` is the community's share of the subscriptions of the member's taste.
@@ -60,9 +70,9 @@ def suggest_communities(subscriptions: DataFrame, communities: DataFrame, places
     communities = communities.selectExpr("id AS community_id", "is_private")
     followed = lookup(subscriptions, communities, "community_id", "left_semi")
     followed = materialize(followed.select("user_id", "community_id"))
-    members, profiles = learn_tastes(followed)
+    members, profiles = learn_tastes(followed, tastes, iterations)
 
-    shares = F.coalesce("shares", _per_taste("0D"))
+    shares = F.coalesce("shares", _per_taste("0D", tastes))
     offers = communities.where("is_private IS NOT TRUE").join(profiles, "community_id", "left")
     offers = offers.select("community_id", F.posexplode(shares).alias("taste", "affinity"))
     offers = materialize(offers.withColumn("aversion", 0 - F.col("affinity")))
@@ -77,33 +87,43 @@ def suggest_communities(subscriptions: DataFrame, communities: DataFrame, places
 
 
 def recommend_communities(
-    spark: SparkSession, source: Source, train_before: date = TRAIN_BEFORE, places: int = 5
+    spark: SparkSession,
+    source: Source,
+    train_before: date = TRAIN_BEFORE,
+    places: int = 5,
+    tastes: int = TASTES,
+    iterations: int = ITERATIONS,
 ) -> DataFrame:
     """Suggest public communities to each member, learned from the subscriptions of all members.
 
     Subscriptions from ``train_before`` on are held out, so that they can measure the suggestions.
+    Members are sorted into ``tastes`` groups, which are refined ``iterations`` times.
     """
     forum = Forum(spark, source)
     early = F.isnull("since") | (F.col("since") < moment(train_before))
-    return suggest_communities(forum[SUBSCRIPTIONS].where(early), forum[COMMUNITIES], places)
+    known = forum[SUBSCRIPTIONS].where(early)
+    return suggest_communities(known, forum[COMMUNITIES], places, tastes, iterations)
 
 
-def _describe_tastes(subscriptions: DataFrame) -> tuple[DataFrame, Column]:
+def _describe_tastes(subscriptions: DataFrame, tastes: int) -> tuple[DataFrame, Column]:
     """Return each community's smoothed ``shares`` of the tastes, and an array of their sizes."""
     counts = subscriptions.groupBy("community_id").agg(
-        _per_taste("count_if(taste = {})").alias("counts"), F.count("*").alias("followers")
+        _per_taste("count_if(taste = {})", tastes).alias("counts"), F.count("*").alias("followers")
     )
-    counts, totals = materialize_measuring(counts, _per_taste("coalesce(sum(counts[{}]), 0)"))
+    by_taste = _per_taste("coalesce(sum(counts[{}]), 0)", tastes)
+    counts, totals = materialize_measuring(counts, by_taste)
     prior = PRIOR_SUBSCRIPTIONS * F.col("followers") / max(sum(totals), 1)
     sizes = F.lit([total + PRIOR_SUBSCRIPTIONS for total in totals])
     shares = F.zip_with("counts", sizes, lambda count, size: (count + prior) / size)
     return counts.select("community_id", shares.alias("shares")), sizes
 
 
-def _likeliest_tastes(subscriptions: DataFrame, profiles: DataFrame, sizes: Column) -> DataFrame:
+def _likeliest_tastes(
+    subscriptions: DataFrame, profiles: DataFrame, sizes: Column, tastes: int
+) -> DataFrame:
     """Give each member the taste whose size and shares make their subscriptions likeliest."""
     logs = F.transform("shares", lambda share: fixed_point(F.log(share))).alias("logs")
-    evidence = _per_taste("sum(logs[{}])")
+    evidence = _per_taste("sum(logs[{}])", tastes)
     fit = F.zip_with(evidence, sizes, lambda summed, size: summed + fixed_point(F.log(size)))
     return (
         lookup(subscriptions, profiles.select("community_id", logs), "community_id")
@@ -113,6 +133,6 @@ def _likeliest_tastes(subscriptions: DataFrame, profiles: DataFrame, sizes: Colu
     )
 
 
-def _per_taste(expression: str) -> Column:
+def _per_taste(expression: str, tastes: int) -> Column:
     """Return an array of the SQL expression with each taste's number in place of ``{}``."""
-    return F.expr(f"array({', '.join(expression.format(taste) for taste in range(TASTES))})")
+    return F.expr(f"array({', '.join(expression.format(taste) for taste in range(tastes))})")

@@ -2,7 +2,7 @@
 
 The model is a logistic one with an effect for each community and post type, each voter and each
 post. That is far too many coefficients for one machine, so each kind of effect is a table, fitted
-by one regularized Newton step on what the earlier kinds leave unexplained.
+in turn by regularized Newton steps on what the other kinds leave unexplained.
 """
 
 from __future__ import annotations
@@ -35,16 +35,21 @@ class VoteModel:
     effects: tuple[DataFrame, ...] = ()
 
     @classmethod
-    def fit(cls, votes: DataFrame) -> VoteModel:
+    def fit(cls, votes: DataFrame, steps: int = 1) -> VoteModel:
         """Learn from votes with a ``value`` of -1 or 1 and the columns of ``EFFECT_PENALTIES``."""
         ups, downs = votes.selectExpr("count_if(value = 1)", "count_if(value = -1)").first()
         model = cls(math.log((ups + 1) / (downs + 1)))
-        residual = F.expr("sum(int(value = 1) - up_probability)")
-        curvature = F.expr("sum(up_probability * (1 - up_probability))")
-        for key, penalty in EFFECT_PENALTIES.items():
-            step = (residual / (curvature + penalty)).alias("effect")
-            effect = materialize(model.predict(votes).groupBy(*key).agg(step))
-            model = cls(model.base, (*model.effects, effect))
+        residual = F.expr("sum(int(value = 1) - up_probability) AS residual")
+        curvature = F.expr("sum(up_probability * (1 - up_probability)) AS curvature")
+        effects: dict[tuple[str, ...], DataFrame] = {}
+        for key, penalty in [*EFFECT_PENALTIES.items()] * steps:
+            sums = model.predict(votes).groupBy(*key).agg(residual, curvature)
+            pull = F.col("residual")
+            if key in effects:
+                sums, pull = sums.join(effects[key], list(key)), pull + F.expr("curvature * effect")
+            effect = (pull / (F.col("curvature") + penalty)).alias("effect")
+            effects[key] = materialize(sums.select(*key, effect))
+            model = cls(model.base, tuple(effects.values()))
         return model
 
     def predict(self, votes: DataFrame) -> DataFrame:
@@ -57,16 +62,17 @@ class VoteModel:
 
 
 def predict_vote_direction(
-    spark: SparkSession, source: Source, train_before: date = TRAIN_BEFORE
+    spark: SparkSession, source: Source, train_before: date = TRAIN_BEFORE, steps: int = 1
 ) -> DataFrame:
     """Learn from the post votes before ``train_before`` how likely each later one was to be up.
 
-    Each later vote's real ``value`` stands beside its prediction, to measure the model by.
+    Each later vote's real ``value`` stands beside its prediction, to measure the model by. Every
+    effect takes ``steps`` Newton steps, each of which reads the training votes once.
     """
     forum = Forum(spark, source)
     votes = forum[POST_VOTES].where(F.col("value").isin(*VOTE_VALUES) & F.isnotnull("voted_at"))
     posts = forum[POSTS].selectExpr("id AS post_id", "community_id", "coalesce(type, '') AS type")
     votes = materialize(lookup(votes, posts, "post_id"))
     earlier = F.col("voted_at") < moment(train_before)
-    predicted = VoteModel.fit(votes.where(earlier)).predict(votes.where(~earlier))
+    predicted = VoteModel.fit(votes.where(earlier), steps).predict(votes.where(~earlier))
     return predicted.select("user_id", "post_id", "value", "up_probability")
