@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model.spec import INT, TableSpec
 from tallyhouse.sources import files
-from tallyhouse.sources.tables import conform, empty_table, table_path
+from tallyhouse.sources.tables import empty_table, laid_out, table_path
+
+_written_in_this_run: set[str] = set()
 
 
 @dataclass(frozen=True)
@@ -24,8 +26,15 @@ class BatchedTable:
 
     def write(self, rows: DataFrame, number: int) -> None:
         """Write a batch, in place of whatever an interrupted attempt at it left."""
-        writer = files.marking_writer(conform(rows, self.table))
-        writer.parquet(self._path(number), mode="overwrite")
+        writer = files.marking_writer(laid_out(rows, self.table))
+        writer = writer.option("partitionOverwriteMode", "static").mode("overwrite")
+        writer.parquet(self.path(number), partitionBy=list(self.table.partition_by) or None)
+        _written_in_this_run.add(self.path(number))
+
+    def expire(self, number: int, partition: str = "") -> None:
+        """Remove a superseded batch, or one partition of it, if this very run has written it."""
+        if self.path(number) in _written_in_this_run:
+            files.remove(self.spark, f"{self.path(number)}/{partition}")
 
     def start_over(self, rows: DataFrame, number: int) -> None:
         """Replace the whole table with a single batch."""
@@ -40,15 +49,20 @@ class BatchedTable:
         if not begun:
             return range(0)
         last = max(begun)
-        return range(min(begun), last + files.is_complete(self.spark, self._path(last)))
+        return range(min(begun), last + files.is_complete(self.spark, self.path(last)))
 
     def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
         """Return the given batches, or all finished ones."""
-        paths = [self._path(number) for number in (self.finished() if numbers is None else numbers)]
+        return self.read_folders(map(self.path, self.finished() if numbers is None else numbers))
+
+    def read_folders(self, folders: Iterable[str]) -> DataFrame:
+        """Return the rows in the folders of some batches, or of some of their partitions."""
+        paths = list(folders)
         if not paths:
             return empty_table(self.spark, self.table).withColumn(self.counter, F.lit(0))
         reader = self.spark.read.schema(self.table.schema.add(self.counter, INT))
         return reader.option("basePath", table_path(self.folder, self.table)).parquet(*paths)
 
-    def _path(self, number: int) -> str:
+    def path(self, number: int) -> str:
+        """Return the folder of a batch."""
         return f"{table_path(self.folder, self.table)}/{self.counter}={number}"

@@ -102,12 +102,18 @@ def refresh_partitions(rows: DataFrame, table: TableSpec, folder: str) -> None:
     _write(rows, table, folder, "dynamic")
 
 
-def _write(rows: DataFrame, table: TableSpec, folder: str, overwrite_mode: str) -> None:
+def laid_out(rows: DataFrame, table: TableSpec) -> DataFrame:
+    """Conform ``rows``, and deal and sort them for the table's partitions and file order."""
     rows = conform(rows, table)
     if table.partition_by:
         rows = _by_partition(rows, table.partition_by)
     if table.sort_by:
         rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
+    return rows
+
+
+def _write(rows: DataFrame, table: TableSpec, folder: str, overwrite_mode: str) -> None:
+    rows = laid_out(rows, table)
     path = table_path(folder, table)
     writer = files.marking_writer(rows).option("partitionOverwriteMode", overwrite_mode)
     writer.parquet(path, mode="overwrite", partitionBy=list(table.partition_by) or None)

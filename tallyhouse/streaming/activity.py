@@ -9,13 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.functions.dates import slot_start
 from tallyhouse.model.forum import CALL_ORDER, CALLS, POSTS
 from tallyhouse.model.spec import BIGINT, DATE, TIMESTAMP, TableSpec, fields
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, narrowed
 from tallyhouse.operators.sets import sum_across
 from tallyhouse.plans.forum.calls import calls_of
 from tallyhouse.sources.forum import Forum
 from tallyhouse.sources.targets import Source, writes_to_target
 from tallyhouse.streaming.changelog import ChangeLog, add_to_totals, read_totals
-from tallyhouse.streaming.feeds import DEFAULT_BATCHES, catch_up, read_feed
+from tallyhouse.streaming.feeds import DEFAULT_BATCH_MB, DEFAULT_BATCHES, catch_up, read_feed
 from tallyhouse.streaming.redeliveries import each_new_batch
 
 SESSION_GAP_MINUTES = 30
@@ -59,7 +59,8 @@ def hourly_vote_counts(calls: DataFrame, posts: DataFrame) -> DataFrame:
         F.expr("count_if(op = 'vote' AND value = -1) AS downvotes"),
         F.expr("count_if(op = 'unvote') AS withdrawals"),
     )
-    placed = per_post.join(posts.selectExpr("id AS post_id", "community_id"), "post_id")
+    posts = narrowed(posts.selectExpr("id AS post_id", "community_id"), calls.select("post_id"))
+    placed = per_post.join(posts, "post_id")
     return sum_across([placed.drop("post_id")], by=HOURLY_VOTES.key)
 
 
@@ -137,7 +138,11 @@ def read_sessions(spark: SparkSession, target: str) -> DataFrame:
 
 @writes_to_target
 def stream_hourly_votes(
-    spark: SparkSession, source: Source, target: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    batch_mb: float = DEFAULT_BATCH_MB,
 ) -> DataFrame:
     """Count vote calls per community and hour as they arrive, for a live chart.
 
@@ -145,7 +150,8 @@ def stream_hourly_votes(
     supersedes it.
     """
     forum = Forum(spark, source)
-    catch_up(hourly_votes_writer(read_feed(forum, CALLS, target, batches), forum[POSTS], target))
+    calls = read_feed(forum, CALLS, target, batches, batch_mb)
+    catch_up(hourly_votes_writer(calls, forum[POSTS], target))
     return read_totals(spark, HOURLY_VOTES, target)
 
 
@@ -155,12 +161,13 @@ def stream_user_sessions(
     source: Source,
     target: str | None = None,
     batches: int = DEFAULT_BATCHES,
+    batch_mb: float = DEFAULT_BATCH_MB,
     gap_minutes: int = SESSION_GAP_MINUTES,
 ) -> DataFrame:
     """Group each user's calls into visits as they arrive, to follow engagement and bursts of votes.
 
     A pause of more than ``gap_minutes`` ends a visit. A late call can extend one or join two.
     """
-    forum = Forum(spark, source)
-    catch_up(user_sessions_writer(read_feed(forum, CALLS, target, batches), target, gap_minutes))
+    calls = read_feed(Forum(spark, source), CALLS, target, batches, batch_mb)
+    catch_up(user_sessions_writer(calls, target, gap_minutes))
     return read_sessions(spark, target)

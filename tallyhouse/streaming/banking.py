@@ -18,7 +18,7 @@ from tallyhouse.sources.bank import Bank
 from tallyhouse.sources.batches import BatchedTable
 from tallyhouse.sources.targets import Source, writes_to_target
 from tallyhouse.streaming.changelog import add_to_totals, read_totals
-from tallyhouse.streaming.feeds import DEFAULT_BATCHES, catch_up, read_feed
+from tallyhouse.streaming.feeds import DEFAULT_BATCH_MB, DEFAULT_BATCHES, catch_up, read_feed
 from tallyhouse.streaming.redeliveries import each_new_batch
 
 WELCOME_TRANSACTIONS = TableSpec(
@@ -84,17 +84,25 @@ def daily_turnover_writer(
 
 @writes_to_target
 def stream_welcome_transactions(
-    spark: SparkSession, source: Source, target: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    batch_mb: float = DEFAULT_BATCH_MB,
 ) -> DataFrame:
     """Emit exactly one welcome transaction per account, however late or often it is delivered."""
     bank = Bank(spark, source)
-    catch_up(welcome_writer(read_feed(bank, BANK_ACCOUNTS, target, batches), target))
+    catch_up(welcome_writer(read_feed(bank, BANK_ACCOUNTS, target, batches, batch_mb), target))
     return BatchedTable(spark, WELCOME_TRANSACTIONS, target).read().drop("batch")
 
 
 @writes_to_target
 def stream_daily_turnover(
-    spark: SparkSession, source: Source, target: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    batch_mb: float = DEFAULT_BATCH_MB,
 ) -> DataFrame:
     """Keep each branch's daily turnover in BGN current as transactions arrive.
 
@@ -102,6 +110,6 @@ def stream_daily_turnover(
     for that day adds nothing and counts as unpriced.
     """
     bank = Bank(spark, source)
-    transactions = read_feed(bank, BANK_TRANSACTIONS, target, batches)
+    transactions = read_feed(bank, BANK_TRANSACTIONS, target, batches, batch_mb)
     catch_up(daily_turnover_writer(transactions, bank[BANK_ACCOUNTS], daily_rates(bank), target))
     return read_totals(spark, DAILY_TURNOVER, target)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Iterable, Sequence
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.model.spec import TableSpec
+from tallyhouse.model.spec import INT, Field, TableSpec
 from tallyhouse.operators.sets import latest_per_key, sum_across
+from tallyhouse.sizes import input_bytes
 from tallyhouse.sources import files
 from tallyhouse.sources.batches import BatchedTable
 from tallyhouse.sources.tables import (
@@ -19,13 +24,17 @@ from tallyhouse.sources.tables import (
 
 SNAPSHOT_EVERY = 30
 
+PART_BYTES = 2**28
+MIN_PARTS, MAX_PARTS = 8, 2**14
+
 
 class ChangeLog:
     """A table stored as numbered versions, in which a key's row is the one written last.
 
     Version ``n`` is computed from the versions before it alone, so writing it again after a stop
     does no harm. Every ``SNAPSHOT_EVERY``-th version, starting with 0, holds all rows; reads begin
-    there, and older folders can be expired.
+    there. A running stream removes what it wrote before the last but one of these; older folders
+    from earlier runs are not read either, and are left for the owner to remove.
     """
 
     def __init__(self, spark: SparkSession, table: TableSpec, folder: str):
@@ -49,6 +58,8 @@ class ChangeLog:
         if version and version % SNAPSHOT_EVERY == 0:
             entries = conform(changed, self.table).withColumn("version", F.lit(version))
             changed = self.merge(self.entries(version - 1).unionByName(entries))
+            for old in range(version - 2 * SNAPSHOT_EVERY, version - SNAPSHOT_EVERY):
+                self.versions.expire(old)
         self.versions.write(changed, version)
 
 
@@ -60,6 +71,77 @@ class TotalsLog(ChangeLog):
         return conform(sum_across([entries.drop("version")], by=self.table.key), self.table)
 
 
+class PartedLog:
+    """A change log cut into parts by a hash of the column ``by``, for tables too large to scan.
+
+    A batch reads only the parts that it touches, and rewrites such a part in full once it is spread
+    over ``SNAPSHOT_EVERY`` versions. Each version ends with a note of the versions that make up
+    every part. The number of parts follows the size of the first version.
+    """
+
+    def __init__(self, spark: SparkSession, table: TableSpec, folder: str, by: str):
+        self.spark, self.table, self.by = spark, table, by
+        fields = (*table.fields, Field("part", INT))
+        parted = replace(table, fields=fields, partition_by=("part",), sort_by=(by,))
+        self.versions = BatchedTable(spark, parted, folder, counter="version")
+
+    def last_version(self) -> int | None:
+        """Return the last version that is complete, if there is one."""
+        return next(filter(self._layout, reversed(self.versions.finished())), None)
+
+    def start(self, rows: DataFrame) -> None:
+        """Write version 0."""
+        count = min(max(input_bytes(rows) // PART_BYTES, MIN_PARTS), MAX_PARTS)
+        self._write(rows, 0, [[] for _ in range(count)])
+
+    def parts_of(self, rows: DataFrame, version: int) -> list[int]:
+        """Return the parts that ``rows`` fall into."""
+        return rows.agg(F.collect_set(self._part(self._layout(version)))).first()[0]
+
+    def entries(self, version: int, parts: Iterable[int] | None = None) -> DataFrame:
+        """Return the unmerged rows behind a version, of all parts or of the given ones."""
+        layout = self._layout(version)
+        return self.versions.read_folders(
+            f"{self.versions.path(number)}/part={part}"
+            for part in (range(len(layout)) if parts is None else parts)
+            for number in layout[part]
+        )
+
+    def read(self) -> DataFrame:
+        """Return the table as of the last complete version."""
+        return self._merge(self.entries(self.last_version() or 0))
+
+    def write(self, changed: DataFrame, version: int, parts: Sequence[int]) -> None:
+        """Store the new and changed rows, one per key and all within ``parts``, as a version."""
+        layout = self._layout(version - 1)
+        for part, earlier in enumerate(self._layout(version - 2)):
+            for superseded in set(earlier) - set(layout[part]):
+                self.versions.expire(superseded, f"part={part}")
+
+        if due := {part for part in parts if len(layout[part]) >= SNAPSHOT_EVERY}:
+            entries = conform(changed, self.table).withColumn("version", F.lit(version))
+            changed = self._merge(self.entries(version - 1, due).drop("part").unionByName(entries))
+        self._write(changed, version, [[] if at in due else part for at, part in enumerate(layout)])
+
+    def _write(self, rows: DataFrame, version: int, layout: list[list[int]]) -> None:
+        self.versions.write(rows.withColumn("part", self._part(layout)), version)
+        for name in files.names_in(self.spark, self.versions.path(version), "part=*"):
+            layout[int(name.removeprefix("part="))].append(version)
+        files.write_text(self.spark, self._note(version), json.dumps(layout))
+
+    def _merge(self, entries: DataFrame) -> DataFrame:
+        return conform(latest_per_key(entries, self.table.key, ["version"]), self.table)
+
+    def _part(self, layout: list[list[int]]) -> Column:
+        return F.pmod(F.xxhash64(self.by), F.lit(len(layout))).cast("int")
+
+    def _layout(self, version: int) -> list[list[int]]:
+        return json.loads(files.read_text(self.spark, self._note(version)) or "[]")
+
+    def _note(self, version: int) -> str:
+        return f"{self.versions.path(version)}/_PARTS"
+
+
 def add_to_totals(increments: DataFrame, table: TableSpec, target: str, batch_id: int) -> None:
     """Add a batch's figures, one row per key, to a plain table of totals with a folder per period.
 

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import math
+import re
 from collections.abc import Callable
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tallyhouse.model.spec import TableSpec
+from tallyhouse.sizes import input_bytes
 from tallyhouse.sources import files
 from tallyhouse.sources.snapshot import Snapshot
 from tallyhouse.sources.tables import table_path
@@ -17,42 +22,61 @@ from tallyhouse.sources.tables import table_path
 BatchAction = Callable[[DataFrame, int], None]
 
 DEFAULT_BATCHES = 3
+DEFAULT_BATCH_MB = 256
 
 MAX_PIECE_ROWS = 100_000
 """A batch of a divided file has many pieces, so that many tasks can read it."""
 
+OVERSIZE = 1.5
+"""A file is divided if it is more than this many times as large as a batch."""
+
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_SCHEME = "^[^/]*/+"
 
 _log = logging.getLogger(__name__)
 
 
 def read_feed(
-    source: Snapshot, table: TableSpec, target: str, batches: int = DEFAULT_BATCHES
+    source: Snapshot,
+    table: TableSpec,
+    target: str,
+    batches: int = DEFAULT_BATCHES,
+    batch_mb: float = DEFAULT_BATCH_MB,
 ) -> DataFrame:
-    """Stream a table with its declared schema, in about ``batches`` micro-batches.
+    """Stream a table with its declared schema, picking up files that are added to it later.
 
-    A folder is streamed in place, and files added to it later are picked up. A file source can't
-    divide a single file, so such an export is first copied in pieces to a folder under ``target``.
+    What has arrived since the last run comes in about ``batches`` micro-batches, and in more if
+    these would exceed ``batch_mb`` of files. A file source can't divide a file, so one that is too
+    large for a batch is read from pieces that are copied to a folder under ``target``.
     """
-    if batches < 1:
-        raise ValueError(f"A feed needs at least one batch, not {batches}.")
-    spark, rows = source.spark, source[table]
-    path = watched = table_path(source.folder_of(table), table)
-    if not files.is_folder(spark, path):
-        watched = table_path(f"{target}/_feeds", table)
-        path = f"{watched}/{files.version_of(spark, path)}"
-        if not files.is_complete(spark, path):
-            piece_size = min(math.ceil(rows.count() / batches), MAX_PIECE_ROWS)
-            writer = files.marking_writer(rows).option("maxRecordsPerFile", piece_size)
-            writer.parquet(path, mode="append")
-        rows = spark.read.schema(table.schema).parquet(path)
-    reader = spark.readStream.schema(table.schema).options(
-        maxFilesPerTrigger=max(math.ceil(len(rows.inputFiles()) / batches), 1),
-        recursiveFileLookup=path != watched,
-        # By default a file would be skipped if it arrives with a timestamp over a week old.
-        maxFileAge="36500d",
-    )
-    return reader.parquet(watched)
+    if batches < 1 or batch_mb <= 0:
+        raise ValueError("A feed needs at least one batch, of a positive size.")
+    spark, path = source.spark, table_path(source.folder_of(table), table)
+    is_folder, pieces = files.is_folder(spark, path), table_path(f"{target}/_feeds", table)
+
+    # For every file that an earlier run has seen: whether it was divided.
+    seen = json.loads(files.read_text(spark, f"{pieces}/_seen") or "{}") if is_folder else {}
+    arrived = (uri for uri in source[table].inputFiles() if uri not in seen)
+    sizes = {uri: files.size_of(spark, unquote(uri)) for uri in arrived}
+    most_bytes = math.ceil(batch_mb * 2**20)
+    limit = min(math.ceil(sum(sizes.values()) / batches) or most_bytes, most_bytes)
+
+    piece_limits = []
+    for uri, size in sizes.items():
+        seen[uri] = size > OVERSIZE * limit or not is_folder
+        if seen[uri]:
+            reader = spark.read.schema(table.schema).options(**{"basePath": path} if is_folder else {})
+            folder = f"{pieces}/{files.version_of(spark, unquote(uri))}"
+            piece_limits.append(_divide(reader.parquet(unquote(uri)), folder, size / limit))
+    files.write_text(spark, f"{pieces}/_seen", json.dumps(seen))
+
+    piece_limit = min([*piece_limits, most_bytes])
+    divided = _reader(spark, table, piece_limit).parquet(pieces, recursiveFileLookup=True)
+    if not is_folder:
+        return divided
+    skipped = [re.sub(_SCHEME, "", uri) for uri, is_divided in seen.items() if is_divided]
+    is_whole = ~F.regexp_replace("_metadata.file_path", _SCHEME, "").isin(skipped)
+    return divided.unionByName(_reader(spark, table, limit).parquet(path).where(is_whole))
 
 
 def each_batch(stream: DataFrame, target: str, name: str, apply: BatchAction) -> DataStreamWriter:
@@ -75,3 +99,19 @@ def each_batch(stream: DataFrame, target: str, name: str, apply: BatchAction) ->
 def catch_up(writer: DataStreamWriter) -> None:
     """Process everything that has arrived, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def _divide(rows: DataFrame, folder: str, batches: float) -> int:
+    """Copy a file in pieces unless that has been done; return how many of their bytes fill a batch."""
+    spark = rows.sparkSession
+    if not files.is_complete(spark, folder):
+        piece_rows = min(math.ceil(rows.count() / batches), MAX_PIECE_ROWS)
+        writer = files.marking_writer(rows).option("maxRecordsPerFile", piece_rows)
+        writer.parquet(folder, mode="append")
+    return max(math.ceil(input_bytes(spark.read.schema(rows.schema).parquet(folder)) / batches), 1)
+
+
+def _reader(spark: SparkSession, table: TableSpec, batch_bytes: int) -> DataStreamReader:
+    # By default a file would be skipped if it arrives with a timestamp over a week old.
+    reader = spark.readStream.schema(table.schema)
+    return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")

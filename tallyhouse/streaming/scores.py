@@ -2,13 +2,14 @@
 
 A vote can change at any time, so there is no point at which it could be forgotten. The votes are
 therefore kept in a table rather than in stream state, withdrawn ones included: an older call that
-arrives late simply loses against what is there. Scores move by the difference that a batch makes,
-so a post with millions of votes costs no more than any other.
+arrives late simply loses against what is there. That table is laid out by post, so a batch reads
+only the parts that hold its posts, and scores move by the difference that the batch makes.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +32,14 @@ from tallyhouse.plans.forum.votes import (
 from tallyhouse.sources.forum import Forum
 from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.targets import Source, writes_to_target
-from tallyhouse.streaming.changelog import ChangeLog, TotalsLog
-from tallyhouse.streaming.feeds import DEFAULT_BATCHES, catch_up, each_batch, read_feed
+from tallyhouse.streaming.changelog import ChangeLog, PartedLog, TotalsLog
+from tallyhouse.streaming.feeds import (
+    DEFAULT_BATCH_MB,
+    DEFAULT_BATCHES,
+    catch_up,
+    each_batch,
+    read_feed,
+)
 
 
 class LiveVotes:
@@ -40,12 +47,7 @@ class LiveVotes:
 
     def __init__(self, spark: SparkSession, kind: VoteKind, target: str):
         self.spark, self.kind = spark, kind
-        votes = TableSpec(
-            f"live_{kind.subject}_votes",
-            f"The last word of each member on each {kind.subject}.",
-            (*kind.votes.fields, *fields(event_id=BIGINT, withdrawn=BOOLEAN)),
-            key=kind.votes.key,
-        )
+        votes = replace(kind.last_changes, name=f"live_{kind.subject}_votes")
         scores = TableSpec(
             f"live_{kind.subject}_scores",
             f"What each batch adds to the score and the number of votes of a {kind.subject}.",
@@ -56,7 +58,7 @@ class LiveVotes:
             key=tuple(kind.rated_key),
         )
         refused = replace(REJECTED_CALLS, name=f"live_{kind.subject}_calls_rejected", key=CALLS.key)
-        self._votes = ChangeLog(spark, votes, target)
+        self._votes = PartedLog(spark, votes, target, by="post_id")
         self._scores = TotalsLog(spark, scores, target)
         self._rejected = ChangeLog(spark, refused, target)
 
@@ -77,32 +79,35 @@ class LiveVotes:
 
         A stored vote has a null event id, and so loses against a call of the same instant.
         """
-        opening = {
-            self._votes: stored_votes.selectExpr("*", "NULL AS event_id", "false AS withdrawn"),
-            self._scores: tally(stored_votes, self.kind).withColumn("touches", F.lit(0)),
-        }
-        unwritten = [log for log in opening if not log.versions.finished()]
-        for_each(self.spark, unwritten, lambda log: log.write(opening[log], 0))
+        votes = stored_votes.selectExpr("*", "NULL AS event_id", "false AS withdrawn")
+        scores = tally(stored_votes, self.kind).withColumn("touches", F.lit(0))
+        writes = []
+        if self._votes.last_version() is None:
+            writes.append(lambda: self._votes.start(votes))
+        if not self._scores.versions.finished():
+            writes.append(lambda: self._scores.write(scores, 0))
+        for_each(self.spark, writes, call)
 
     def apply(self, screened_calls: DataFrame, batch_id: int) -> None:
         """Take the votes and scores from version ``batch_id`` to the next."""
         with cached(screened_calls):
-            # This first write also measures the batch, so that a small one is then broadcast to
+            # Finding the parts also measures the batch, so that a small one is then broadcast to
             # the scan of the votes instead of making them shuffle.
-            self._rejected.write(rejected(screened_calls), batch_id)
-            with cached(self._moves(accepted(screened_calls), batch_id)) as moves:
-                changed = {
-                    self._votes: moves.select(*self.kind.votes.key, "after.*"),
-                    self._scores: self._differences(moves),
-                }
-                for_each(self.spark, changed, lambda log: log.write(changed[log], batch_id + 1))
-
-    def _moves(self, calls: DataFrame, version: int) -> DataFrame:
-        """Return each called vote as it was ``before`` the calls, if at all, and is ``after``."""
+            changes = vote_changes(accepted(screened_calls), self.kind.votes)
+            parts = self._votes.parts_of(changes, batch_id)
+            with cached(self._moves(changes, self._votes.entries(batch_id, parts))) as moves:
+                votes = moves.select(*self.kind.votes.key, "after.*")
+                writes = [
+                    lambda: self._rejected.write(rejected(screened_calls), batch_id),
+                    lambda: self._votes.write(votes, batch_id + 1, parts),
+                    lambda: self._scores.write(self._differences(moves), batch_id + 1),
+                ]
+                for_each(self.spark, writes, call)
+
+    def _moves(self, changes: DataFrame, entries: DataFrame) -> DataFrame:
+        """Return each called vote as it was ``before`` the changes, if at all, and is ``after``."""
         key = self.kind.votes.key
-        changes = vote_changes(calls, self.kind.votes)
-        called = changes.select(*key).distinct()
-        earlier = self._votes.entries(version).join(called, list(key), "left_semi")
+        earlier = entries.join(changes.select(*key).distinct(), list(key), "left_semi")
         state = F.struct(*WRITE_ORDER, "value", "withdrawn")
         return (
             stack([earlier, changes])
@@ -141,26 +146,35 @@ def vote_score_writer(
 
 @writes_to_target
 def stream_post_scores(
-    spark: SparkSession, source: Source, target: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    batch_mb: float = DEFAULT_BATCH_MB,
 ) -> DataFrame:
     """Keep post votes and scores current as calls arrive, under the rules of ``cast_post_votes``.
 
     Returns the final score and number of votes of each post that an accepted call named.
     """
-    return _follow(Forum(spark, source), target, batches, ON_POSTS)
+    return _follow(Forum(spark, source), target, batches, batch_mb, ON_POSTS)
 
 
 @writes_to_target
 def stream_comment_scores(
-    spark: SparkSession, source: Source, target: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    batch_mb: float = DEFAULT_BATCH_MB,
 ) -> DataFrame:
     """Keep comment votes and scores current as calls arrive, as ``cast_comment_votes`` would.
 
     Returns the final score and number of votes of each comment that an accepted call named.
     """
-    return _follow(Forum(spark, source), target, batches, ON_COMMENTS)
+    return _follow(Forum(spark, source), target, batches, batch_mb, ON_COMMENTS)
 
 
-def _follow(forum: Forum, target: str, batches: int, kind: VoteKind) -> DataFrame:
-    catch_up(vote_score_writer(read_feed(forum, CALLS, target, batches), forum, kind, target))
+def _follow(forum: Forum, target: str, batches: int, batch_mb: float, kind: VoteKind) -> DataFrame:
+    calls = read_feed(forum, CALLS, target, batches, batch_mb)
+    catch_up(vote_score_writer(calls, forum, kind, target))
     return LiveVotes(forum.spark, kind, target).scores().where("touched").drop("touched")
