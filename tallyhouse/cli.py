@@ -55,11 +55,20 @@ def sample_sizes(text: str) -> SampleSizes:
     return SampleSizes(**{name: int(count) for name, count in pairs})
 
 
+def id_pair(text: str) -> tuple[int, int]:
+    """Read two ids written like ``7:1042``."""
+    one, other = text.split(":")
+    return int(one), int(other)
+
+
 # How the options for each type of parameter are read.
 _OPTION_TYPES = {
     Source: {"nargs": "+", "metavar": "FOLDER", "help": "the tables to read, newest folder first"},
     str | None: {"metavar": "FOLDER", "help": "default: a new folder under spark.checkpoint.dir"},
-    Sequence[int] | None: {"nargs": "+", "type": int, "metavar": "ID", "help": "default: all"},
+    Sequence[int] | None: {"nargs": "+", "type": int, "metavar": "ID", "help": "optional"},
+    Sequence[str] | None: {"nargs": "+", "metavar": "TEXT", "help": "optional"},
+    Sequence[str]: {"nargs": "+", "metavar": "TEXT"},
+    Sequence[tuple[int, int]] | None: {"nargs": "+", "type": id_pair, "metavar": "ID:ID"},
     SampleSizes | None: {"type": sample_sizes, "help": "for example users=1000,posts=5000"},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     bool: {"action": "store_true"},

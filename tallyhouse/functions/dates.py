@@ -25,6 +25,11 @@ def date_key(time: Column | str) -> Column:
     return month_key(time) * 100 + F.dayofmonth(time)
 
 
+def day_of_key(key: Column) -> Column:
+    """Return the date that a yyyyMMdd number stands for."""
+    return F.make_date(F.floor(key / 10_000), F.floor(key / 100) % 100, key % 100)
+
+
 def month_key(time: Column | str) -> Column:
     """Return the month as a yyyyMM number."""
     return F.year(time) * 100 + F.month(time)

@@ -29,6 +29,7 @@ CLOSING_DAY = date(2025, 12, 31)
 """The business day that jobs take for today unless they are given another."""
 
 # Values of the state columns: of accounts and cards, then of transactions.
+CLOSED = 0
 ACTIVE = 1
 FROZEN = 2
 BOOKED = 1

@@ -1,4 +1,4 @@
-"""The forum's eight tables, and the two files that only its export has."""
+"""The forum's eight tables, and the three files that only its export has."""
 
 from tallyhouse.model.spec import (
     BIGINT,
@@ -170,7 +170,21 @@ CALLS = TableSpec(
     redelivered=True,
 )
 
-EXPORT = (USERS, COMMUNITIES, FLAIRS, POSTS, COMMENTS, SUBSCRIPTIONS, VOTES, CALLS)
+USER_CHANGES = TableSpec(
+    "user_changes",
+    "Unchecked changes to members' names and statuses, in which a null keeps the value as it is.",
+    (
+        Field("change_id", BIGINT, required=True),
+        Field("user_id", BIGINT),
+        Field("changed_at", TIMESTAMP, required=True),
+        Field("username", TEXT, max_length=50),
+        Field("status", TEXT, max_length=20),
+    ),
+    key=("change_id",),
+    redelivered=True,
+)
+
+EXPORT = (USERS, COMMUNITIES, FLAIRS, POSTS, COMMENTS, SUBSCRIPTIONS, VOTES, CALLS, USER_CHANGES)
 """The files that the forum hands over."""
 
 CALL_ORDER = ("called_at", "event_id")

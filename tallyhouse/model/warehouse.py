@@ -1,6 +1,16 @@
 """The star schema over the forum: six dimensions and three facts. A community is a ``sub`` here."""
 
-from tallyhouse.model.spec import BIGINT, BOOLEAN, DATE, INT, SMALLINT, TEXT, TableSpec, fields
+from tallyhouse.model.spec import (
+    BIGINT,
+    BOOLEAN,
+    DATE,
+    INT,
+    SMALLINT,
+    TEXT,
+    TIMESTAMP,
+    TableSpec,
+    fields,
+)
 
 DIM_DATE = TableSpec(
     "dim_date",
@@ -105,3 +115,36 @@ FACT_POST_DAILY = TableSpec(
 DIMENSIONS = (DIM_DATE, DIM_USER, DIM_SUB, DIM_FLAIR, DIM_POST, DIM_COMMENT)
 FACTS = (FACT_POST_VOTE, FACT_COMMENT_VOTE, FACT_POST_DAILY)
 WAREHOUSE = (*DIMENSIONS, *FACTS)
+
+# The user history and its fact have keys of their own, and are not part of a full load.
+DIM_USER_HISTORY = TableSpec(
+    "dim_user_history",
+    "One row per version of a member; a null time is open, and valid_to is exclusive.",
+    fields(
+        user_key=BIGINT,
+        user_id=BIGINT,
+        version=INT,
+        username=TEXT,
+        status=TEXT,
+        valid_from=TIMESTAMP,
+        valid_to=TIMESTAMP,
+        is_current=BOOLEAN,
+    ),
+    key=("user_key",),
+)
+
+FACT_USER_CALLS = TableSpec(
+    "fact_user_calls",
+    "One row per call; user_key is the version of its user that held when it was made.",
+    fields(
+        event_id=BIGINT,
+        date_key=INT,
+        op=TEXT,
+        user_id=BIGINT,
+        user_key=BIGINT,
+        status=TEXT,
+        current_status=TEXT,
+    ),
+    key=("event_id",),
+    sort_by=("date_key",),
+)

@@ -1,4 +1,4 @@
-"""Gapless numbers and running totals that never put a whole table or group in one task.
+"""Gapless numbers, running totals and carried values that never put a whole table or group in one task.
 
 A plain window sorts each of its partitions in a single task. Here a sample cuts the sort order into
 one range per task, so a large group spans many ranges. One pass totals each range, and a window
@@ -76,6 +76,35 @@ def running_total(
     return by_range.withColumn(name, running).drop(_CUTS, _KEY, _RANGE)
 
 
+def with_previous(
+    rows: DataFrame, columns: Sequence[str], order_by: Sequence[str], within: Sequence[str]
+) -> DataFrame:
+    """Add ``previous_<column>``: the last value that is not null among the group's earlier rows.
+
+    The order must be unique in a group. The rows are read three times, so materialize costly ones.
+    """
+    keys = rows.select(*within, *order_by)
+    cuts = _sample_cuts(keys)
+    ranged = _with_range(rows, keys.schema, cuts)
+
+    # What a group has at the end of a range enters the next range as an extra first row.
+    continuing = F.when(_shares_group(_RANGE, within), F.struct(*within)).alias("_group")
+    lasts = (F.max_by(name, F.when(F.isnotnull(name), F.col(_KEY))).alias(name) for name in columns)
+    so_far = Window.partitionBy("_group").orderBy(_RANGE)
+    carried = ranged.groupBy(_RANGE, continuing).agg(*lasts).select(
+        F.inline(F.array_compact(F.array("_group"))),
+        (F.col(_RANGE) + 1).alias(_RANGE),
+        *(F.last(name, ignorenulls=True).over(so_far).alias(name) for name in columns),
+    )
+    own = ranged.drop(_CUTS, _KEY).withColumn("_own", F.lit(True))
+    both = own.unionByName(carried, allowMissingColumns=True).repartitionById(len(cuts) + 1, _RANGE)
+
+    in_range = Window.partitionBy(_RANGE, *within).orderBy("_own", *order_by)
+    earlier = in_range.rowsBetween(Window.unboundedPreceding, -1)
+    previous = {f"previous_{name}": F.last(name, ignorenulls=True).over(earlier) for name in columns}
+    return both.withColumns(previous).where("_own").drop("_own", _RANGE)
+
+
 def _sample_cuts(keys: DataFrame) -> list[Row]:
     """Return evenly spaced keys as text, from a uniform sample of one key per hash slot."""
     ranges = min(tasks_for(keys), MAX_RANGES)

@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import total
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], **types: str) -> DataFrame:
+    """Return a job's few argument rows, of numbers and text, as a constant that needs no Python."""
+    text = json.dumps([dict(zip(types, row, strict=True)) for row in rows])
+    columns = ", ".join(f"{name}: {data_type}" for name, data_type in types.items())
+    return spark.tvf.inline(F.from_json(F.lit(text), f"array<struct<{columns}>>"))
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """Put frames under each other by column name; a column that a frame lacks is null there."""
     return reduce(lambda top, part: top.unionByName(part, allowMissingColumns=True), parts)

@@ -1,4 +1,4 @@
-"""The bank: loading it, statements, currency conversion, cards and transfers.
+"""The bank: loading it, statements, currency conversion, cards, transfers and its star schema.
 
 Accounts and transactions are delivered at least once, so every job counts repeated rows once.
 """
@@ -7,10 +7,12 @@ from tallyhouse.plans.bank.accounts import account_info_by_name, open_accounts
 from tallyhouse.plans.bank.cards import (
     active_cards,
     cards_due_for_renewal,
+    delete_cards_by_id,
     delete_cards_guarded,
     purge_expired_cards,
 )
 from tallyhouse.plans.bank.conversion import convert_amounts, convert_amounts_asof, rate_gaps
+from tallyhouse.plans.bank.deletes import delete_bank_rows_guarded
 from tallyhouse.plans.bank.holdings import branch_assets, client_holdings
 from tallyhouse.plans.bank.load import bank_load
 from tallyhouse.plans.bank.rates import exchange_rates_load, suspect_rates
@@ -20,6 +22,7 @@ from tallyhouse.plans.bank.statements import (
     monthly_statements,
 )
 from tallyhouse.plans.bank.transfers import account_ledger, branch_flows, settle_transfers
+from tallyhouse.plans.bank.warehouse import bank_warehouse_load
 
 __all__ = [
     "account_info_by_name",
@@ -28,12 +31,15 @@ __all__ = [
     "account_statements_bgn",
     "active_cards",
     "bank_load",
+    "bank_warehouse_load",
     "branch_assets",
     "branch_flows",
     "cards_due_for_renewal",
     "client_holdings",
     "convert_amounts",
     "convert_amounts_asof",
+    "delete_bank_rows_guarded",
+    "delete_cards_by_id",
     "delete_cards_guarded",
     "exchange_rates_load",
     "monthly_statements",

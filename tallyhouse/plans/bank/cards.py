@@ -6,6 +6,7 @@ still valid.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import moment, month_start
 from tallyhouse.functions.values import first_that_holds
-from tallyhouse.model.bank import ACTIVE, BANK_ACCOUNTS, BANK_CARDS, CLOSING_DAY
+from tallyhouse.model.bank import ACTIVE, BANK_ACCOUNTS, BANK_CARDS, CLOSED, CLOSING_DAY
 from tallyhouse.model.spec import BIGINT, DATE, MONEY, TEXT, Tables, TableSpec, fields
 from tallyhouse.operators.deletes import DeleteRefusedError, delete_restrict
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.sets import literal_rows
 from tallyhouse.sources.bank import Bank
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import refresh_table
@@ -74,6 +76,16 @@ def card_standing(cards: DataFrame, accounts: DataFrame, today: date) -> DataFra
     return cards.join(holders, "card_id", "left").fillna(0, "accounts")
 
 
+def judge_card_requests(bank: Tables, requests: DataFrame, today: date) -> DataFrame:
+    """Decide requests given as ``request_id, card_id``, each as a whole against the stored cards."""
+    standing = card_standing(bank[BANK_CARDS], bank[BANK_ACCOUNTS], today)
+    standing = standing.selectExpr("card_id", "valid AS is_valid", "accounts")
+    cards = materialize(lookup(requests.distinct(), standing, "card_id"))
+    outcome = _outcome(F.bool_or("is_valid"), F.max("accounts") > 0).alias("outcome")
+    judged = lookup(cards, cards.groupBy("request_id").agg(outcome), "request_id")
+    return judged.select("request_id", "card_id", "is_valid", "accounts", "outcome")
+
+
 def active_cards(spark: SparkSession, source: Source, view: str = "active_cards") -> DataFrame:
     """List active cards on active accounts with holder and balance, also as a temporary ``view``.
 
@@ -146,6 +158,40 @@ def purge_expired_cards(
     return kept
 
 
+@writes_to_target
+def delete_cards_by_id(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    requests: Sequence[tuple[int, int]] | None = None,
+    today: date = CLOSING_DAY,
+) -> DataFrame:
+    """Delete the cards of each request, all or none, and show which card stops a refused one.
+
+    ``requests`` are pairs of a request's id and a card's; unknown cards are ignored. By default,
+    each card number with a closed card is one request for all cards with that number. Returns each
+    request's cards with its outcome: ``deleted``, ``still_valid`` or ``referenced``.
+    """
+    bank = Bank(spark, source)
+    if requests is None:
+        asked = _closed_numbers(bank[BANK_CARDS])
+    else:
+        asked = literal_rows(spark, requests, request_id="long", card_id="long")
+    judged = materialize(judge_card_requests(bank, asked, today))
+    deleted = judged.where("outcome = 'deleted'")
+    refresh_table(bank[BANK_CARDS].join(deleted, "card_id", "left_anti"), BANK_CARDS, target)
+    return judged
+
+
+def _closed_numbers(cards: DataFrame) -> DataFrame:
+    """Request all cards that share a closed card's number, under the lowest of their ids."""
+    numbered = cards.selectExpr("card_id", "state", "replace(card_number, ' ', '') AS number")
+    numbers = numbered.groupBy("number").agg(
+        F.min("card_id").alias("request_id"), F.bool_or(F.col("state") == CLOSED).alias("closed")
+    )
+    return materialize(lookup(numbered, numbers.where("closed"), "number").select("request_id", "card_id"))
+
+
 def _is_valid(today: date) -> Column:
     return F.col("validation_date") >= moment(today)
 

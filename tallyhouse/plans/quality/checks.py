@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import key_text
-from tallyhouse.model.bank import BANK_ACCOUNTS, BANK_CARDS, BANK_TRANSACTIONS, EXCHANGE_RATES
+from tallyhouse.functions.dates import parse_dotted_day
+from tallyhouse.functions.text import folded, key_text
+from tallyhouse.model.bank import (
+    BANK_ACCOUNTS,
+    BANK_CARDS,
+    BANK_TRANSACTIONS,
+    CURRENCY_NAMES,
+    EXCHANGE_RATES,
+)
 from tallyhouse.model.forum import CALLS, COMMUNITIES, FLAIRS, FORUM, POSTS, USERS, VOTES
 from tallyhouse.model.spec import Tables, TableSpec
 from tallyhouse.operators import integrity
@@ -71,6 +78,31 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     return stack([*_orphans(forum, FORUM), *_orphans(bank, _BANK_FILES)])
 
 
+def check_currency_references(
+    spark: SparkSession, source: Source, registered: Sequence[str] = tuple(CURRENCY_NAMES)
+) -> DataFrame:
+    """Find the rates, accounts and transactions in currencies that the bank has not ``registered``.
+
+    Codes are compared, and returned, without case and trailing spaces; a null code is exempt.
+    Returns, per table and code, the number of ``orphan_rows`` and the days that they span.
+    """
+    bank, known = Bank(spark, source), [folded(F.lit(code)) for code in registered]
+    code = folded("currency_code").alias("currency_code")
+    days = {
+        EXCHANGE_RATES: parse_dotted_day("exchange_date"),
+        BANK_ACCOUNTS: F.to_date("opened_at"),
+        BANK_TRANSACTIONS: F.to_date("created_on"),
+    }
+
+    def orphans(table: TableSpec) -> DataFrame:
+        rows = bank[table].select(_table_name(table), *table.key, code, days[table].alias("day"))
+        rows = rows.where(F.isnotnull("currency_code") & ~F.col("currency_code").isin(known))
+        return rows.distinct() if table.redelivered else rows
+
+    figures = ("count(*) AS orphan_rows", "min(day) AS first_day", "max(day) AS last_day")
+    return stack(map(orphans, days)).groupBy("table_name", "currency_code").agg(*map(F.expr, figures))
+
+
 def check_domains(spark: SparkSession, source: Source) -> DataFrame:
     """Find vote values other than -1 and 1, and text that is longer than its column allows.
 

@@ -68,6 +68,11 @@ def dim_date(
     return _calendar(offsets.select(F.date_add(F.lit(start), F.col("id").cast("int"))))
 
 
+def calendar_between(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Return the calendar from one aggregate of ``rows`` to another; no days if either is null."""
+    return _calendar(rows.agg(F.sequence(first, last).alias("days")).select(F.explode("days")))
+
+
 def dim_date_covering(
     spark: SparkSession, source: Source, start: date = CALENDAR_START, end: date = CALENDAR_END
 ) -> DataFrame:
@@ -78,8 +83,8 @@ def dim_date_covering(
     forum = Forum(spark, source)
     times = {POSTS: "created_at", COMMENTS: "created_at", VOTES: "voted_at"}
     used = stack(forum[table].select(F.to_date(time).alias("day")) for table, time in times.items())
-    span = F.sequence(F.least(F.min("day"), F.lit(start)), F.greatest(F.max("day"), F.lit(end)))
-    return _calendar(used.agg(span.alias("days")).select(F.explode("days")))
+    first, last = F.least(F.min("day"), F.lit(start)), F.greatest(F.max("day"), F.lit(end))
+    return calendar_between(used, first, last)
 
 
 def dim_user(spark: SparkSession, source: Source) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model.spec import INT, Field, TableSpec
 from tallyhouse.operators.sets import latest_per_key, sum_across
-from tallyhouse.sizes import input_bytes
 from tallyhouse.sources import files
 from tallyhouse.sources.batches import BatchedTable
 from tallyhouse.sources.tables import (
@@ -24,7 +23,7 @@ from tallyhouse.sources.tables import (
 
 SNAPSHOT_EVERY = 30
 
-PART_BYTES = 2**28
+PART_ROWS = 2**24
 MIN_PARTS, MAX_PARTS = 8, 2**14
 
 
@@ -91,7 +90,7 @@ class PartedLog:
 
     def start(self, rows: DataFrame) -> None:
         """Write version 0."""
-        count = min(max(input_bytes(rows) // PART_BYTES, MIN_PARTS), MAX_PARTS)
+        count = min(max(rows.count() // PART_ROWS, MIN_PARTS), MAX_PARTS)
         self._write(rows, 0, [[] for _ in range(count)])
 
     def parts_of(self, rows: DataFrame, version: int) -> list[int]:

@@ -58,8 +58,8 @@ def read_feed(
     seen = json.loads(files.read_text(spark, f"{pieces}/_seen") or "{}") if is_folder else {}
     arrived = (uri for uri in source[table].inputFiles() if uri not in seen)
     sizes = {uri: files.size_of(spark, unquote(uri)) for uri in arrived}
-    most_bytes = math.ceil(batch_mb * 2**20)
-    limit = min(math.ceil(sum(sizes.values()) / batches) or most_bytes, most_bytes)
+    most_bytes = batch_mb * 2**20
+    limit = min(sum(sizes.values()) / batches or most_bytes, most_bytes)
 
     piece_limits = []
     for uri, size in sizes.items():
@@ -67,7 +67,7 @@ def read_feed(
         if seen[uri]:
             reader = spark.read.schema(table.schema).options(**{"basePath": path} if is_folder else {})
             folder = f"{pieces}/{files.version_of(spark, unquote(uri))}"
-            piece_limits.append(_divide(reader.parquet(unquote(uri)), folder, size / limit))
+            piece_limits.append(_divide(reader.parquet(unquote(uri)), folder, round(size / limit, 6)))
     files.write_text(spark, f"{pieces}/_seen", json.dumps(seen))
 
     piece_limit = min([*piece_limits, most_bytes])
@@ -101,17 +101,17 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def _divide(rows: DataFrame, folder: str, batches: float) -> int:
+def _divide(rows: DataFrame, folder: str, batches: float) -> float:
     """Copy a file in pieces unless that has been done; return how many of their bytes fill a batch."""
     spark = rows.sparkSession
     if not files.is_complete(spark, folder):
         piece_rows = min(math.ceil(rows.count() / batches), MAX_PIECE_ROWS)
         writer = files.marking_writer(rows).option("maxRecordsPerFile", piece_rows)
         writer.parquet(folder, mode="append")
-    return max(math.ceil(input_bytes(spark.read.schema(rows.schema).parquet(folder)) / batches), 1)
+    return input_bytes(spark.read.schema(rows.schema).parquet(folder)) / batches
 
 
-def _reader(spark: SparkSession, table: TableSpec, batch_bytes: int) -> DataStreamReader:
+def _reader(spark: SparkSession, table: TableSpec, batch_bytes: float) -> DataStreamReader:
     # By default a file would be skipped if it arrives with a timestamp over a week old.
     reader = spark.readStream.schema(table.schema)
-    return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    return reader.options(maxBytesPerTrigger=math.ceil(batch_bytes), maxFileAge="36500d")

@@ -46,9 +46,23 @@ class _Draw(random.Random):
 
 
 def odd_export(seed: int) -> dict[str, list[dict]]:
-    """Return the rows of all twelve files, by name."""
+    """Return the rows of all thirteen files, by name."""
     draw = _Draw(seed)
-    return _forum(draw) | _bank(draw)
+    tables = _forum(draw) | _bank(draw)
+    return tables | {"user_changes": _user_changes(draw, [row["id"] for row in tables["forum_users"]])}
+
+
+def _user_changes(draw: _Draw, users: list[int]) -> list[dict]:
+    def a_change(change_id: int) -> dict:
+        return {
+            "change_id": change_id,
+            "user_id": draw.maybe(draw.pick(users)),
+            "changed_at": draw.time(),
+            "username": draw.maybe(draw.text("renamed", 50), 0.9),
+            "status": draw.maybe(draw.text(draw.choice(["active", "suspended"]), 20), 0.3),
+        }
+
+    return draw.delivered([a_change(change_id) for change_id in draw.ids(200)])
 
 
 def _forum(draw: _Draw) -> dict[str, list[dict]]:

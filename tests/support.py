@@ -62,6 +62,10 @@ def call(event_id: int, op: str, called_at: datetime | None = None, **columns) -
     return {"event_id": event_id, "op": op, "called_at": called_at or at(event_id), **columns}
 
 
+def user_change(change_id: int, user_id: int | None, minute: float, **columns) -> dict:
+    return {"change_id": change_id, "user_id": user_id, "changed_at": at(minute), **columns}
+
+
 def card(card_id: int, expires: str = "2030-01-31", **columns) -> dict:
     return {
         "card_id": card_id,
@@ -118,7 +122,7 @@ def write_rows(path: Path, table: TableSpec, rows: Iterable[dict]) -> None:
 
 
 def write_export(folder: Path, **tables: Iterable[dict]) -> str:
-    """Write all twelve exported files, leaving empty those that aren't named."""
+    """Write all thirteen exported files, leaving empty those that aren't named."""
     assert set(tables) <= {table.name for table in EXPORTED}
     for table in EXPORTED:
         write_rows(folder / f"{table.name}.parquet", table, tables.get(table.name, ()))
@@ -126,7 +130,7 @@ def write_export(folder: Path, **tables: Iterable[dict]) -> str:
 
 
 def read_export(folder: str | Path) -> dict[str, list[dict]]:
-    """Return the rows of all twelve exported files, by name."""
+    """Return the rows of all thirteen exported files, by name."""
     names = (table.name for table in EXPORTED)
     return {name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in names}
 
