@@ -98,6 +98,44 @@ def test_publishing_a_month_again_replaces_that_month_alone(spark, export, targe
     assert months == [(1, "2025-05-01"), (2, "2025-06-01")]
     assert rows_of(totals, "running_amount") == [(1,), (3,)]
 
+    closed = export(bank_accounts=[account(1, state=0)], bank_transactions=lines)
+    assert rows_of(bank.monthly_statements(spark, closed, target), "total_amount") == [(1,)]
+
+
+def test_a_balance_may_outgrow_the_type_of_amounts(spark, export, target):
+    paid = [payment(id, 1, "600000000000000", receiver_iban="XX2") for id in (1, 2)]
+    source = export(bank_accounts=[account(1), account(2)], bank_transactions=paid)
+    balances = [(1, -12 * 10**14), (2, 12 * 10**14)]
+    settled = bank.settle_transfers(spark, source, target)
+    assert rows_of(settled, "account_id", "new_balance") == balances
+    assert stored(target, "bank_accounts", "account_id", "balance") == balances
+    assert rows_of(bank.client_holdings(spark, [target, source]), "client_id", "total_bgn") == balances
+
+
+def test_named_cards_are_deleted_request_by_request(spark, export, target):
+    source = export(bank_cards=[card(1, "2020-01-31"), card(2, "2020-01-31"), card(3)])
+    requests = [(7, 1), (7, 1), (7, 99), (7, None), (8, 2), (8, 3)]
+    judged = bank.delete_cards_by_id(spark, source, target, requests)
+    outcomes = rows_of(judged, "card_id", "outcome")
+    assert outcomes == [(1, "deleted"), (2, "still_valid"), (3, "still_valid")]
+    assert stored(target, "bank_cards", "card_id") == [(2,), (3,)]
+
+
+def test_named_rows_are_deleted_unless_something_refers_to_them(spark, export, target):
+    source = export(bank_accounts=[account(1), account(2)], bank_transactions=[payment(5, 1, "1")] * 2)
+    decided = bank.delete_bank_rows_guarded(spark, source, target, accounts=[1, 2, 3], users=["ID2 "])
+    assert rows_of(decided) == [
+        ("accounts", "1", 1, False),
+        ("accounts", "2", 0, True),
+        ("users", "id2", 1, False),
+    ]
+    assert stored(target, "bank_delete_blockers") == [
+        ("accounts", "1", "bank_transactions", "5"),
+        ("users", "id2", "bank_clients", "2"),
+    ]
+    assert stored(target, "bank_accounts", "account_id") == [(1,)]
+    assert stored(target, "bank_clients") == [(1, "id1"), (2, "id2")]
+
 
 @pytest.mark.parametrize(
     "ids, today, why",

@@ -6,6 +6,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.jobs import JOBS
+from tallyhouse.parallel import for_each
 from tallyhouse.plans import bank
 from tallyhouse.plans.bank.conversion import BUY, SELL, convert_amount
 from tallyhouse.plans.bank.rates import daily_rates
@@ -62,3 +64,31 @@ def test_statements_of_chosen_accounts_read_only_those(spark, export):
     for action, amount in ((BUY, "43.06"), (SELL, "232.234")):
         converted = bank.account_statements_bgn(spark, source, [1], action)
         assert rows_of(converted, "amount") == [(Decimal(amount),)]
+
+
+def test_an_outsize_rate_that_nothing_uses_changes_nothing(spark, export):
+    tables = {
+        "bank_accounts": [account(1, "5", currency_code="GBP")],
+        "bank_transactions": [payment(1, 1, "8", currency_code="GBP", created_on=datetime(2024, 9, 2))],
+    }
+    usual = export(**tables, exchange_rates=[POUND])
+    outsize = export(**tables, exchange_rates=[POUND, rate("XTS", "02.09.2024", 1e300, 1e11)])
+    names = """convert_amounts account_statements_bgn settle_transfers convert_amounts_asof
+        client_holdings branch_assets account_ledger unusual_transactions stream_daily_turnover"""
+    cases = [(name, source) for name in names.split() for source in (usual, outsize)]
+    results = for_each(spark, cases, lambda case: rows_of(JOBS[case[0]](spark, case[1])))
+    assert all(results[name, outsize] == results[name, usual] for name in names.split())
+
+
+def test_an_outsize_rate_gives_the_exact_product_where_that_fits(spark, export):
+    amounts = ["0.0003", "-0.0001", "0", "10000"]
+    source = export(
+        bank_transactions=[payment(id, 1, text, currency_code="XTS") for id, text in enumerate(amounts)],
+        exchange_rates=[rate("XTS", "20.12.2025", 123456789012.5, 1e300)],
+    )
+    assert rows_of(bank.convert_amounts(spark, source)) == [
+        (0, True, Decimal("37037036.7038"), None),
+        (1, True, Decimal("-12345678.9013"), None),
+        (2, True, 0, 0),
+        (3, True, None, None),
+    ]

@@ -160,6 +160,10 @@ def test_one_author_among_the_users_refuses_the_whole_delete(spark, with_calls,
     assert forum.delete_users_restrict(spark, with_calls(voter), target).isEmpty()
     assert stored(target, "forum_users", "id") == [(1,), (3,)]
 
+    source = with_calls(voter, author)
+    forum.delete_users_restrict(spark, source, target)
+    assert rows_of(forum.post_count_per_user(spark, [target, source]), "user_id") == [(1,), (2,), (3,)]
+
 
 def test_repaired_scores_stay_right(spark, with_calls, target):
     source = with_calls()

@@ -45,6 +45,8 @@ def test_a_score_follows_its_votes(spark, apply, folders):
     assert apply(forum.cast_post_votes, *votes(30, "vote", {1: None}))[0] == (1, True, -1, 2)
     assert rows_of(forum.avg_post_score(spark, folders)) == [(1, -1.0), (2, 0.0)]
     assert apply(forum.cast_post_votes, *votes(40, "unvote", {1: 0, 2: 0}))[0] == (1, True, 0, 0)
+    redelivered = votes(10, "vote", {1: 1})
+    assert apply(forum.cast_post_votes, *redelivered)[0] == (1, True, 0, 0)
 
 
 def test_a_community_can_go_once_its_flair_has(spark, apply, folders):

@@ -7,8 +7,8 @@ from itertools import combinations
 import pytest
 
 from tallyhouse.plans import insights
-from tallyhouse.plans.insights.estimates import PERCENTILES
-from tallyhouse.plans.insights.overlap import similar_audiences
+from tallyhouse.plans.insights.estimates import PERCENTILES, amount_percentiles
+from tallyhouse.plans.insights.overlap import candidate_pairs, similar_audiences
 from tests.support import database, payment, rows_of
 
 
@@ -73,3 +73,18 @@ def test_large_audiences_at_the_threshold_are_found(spark):
     voters = "explode(array_append(sequence(id * 17000, id * 17000 + 22999), -1)) AS user_id"
     pairs = similar_audiences(spark.range(20).selectExpr("id AS community_id", voters), 0.15)
     assert rows_of(pairs) == [(a, a + 1, pytest.approx(0.15, abs=0.02)) for a in range(19)]
+
+
+def test_percentiles_of_mostly_equal_outsize_amounts(spark):
+    amount = "CAST(if(id < 180000, 0, id - 179999) / 10000BD + 900000000000000 AS DECIMAL(19, 4))"
+    amounts = spark.range(200_000).selectExpr("'all' AS group", f"{amount} AS amount")
+    ((_, count, *found),) = amount_percentiles(amounts, ["group"]).collect()
+    assert count == 200_000
+    assert [float(value - 9 * 10**14) for value in found] == pytest.approx([0, 1, 1.8], abs=0.02)
+
+
+def test_one_voter_shared_by_thousands_of_communities_pairs_none(spark):
+    # Only communities 0 and 1 have more in common than that voter.
+    own = "sequence(greatest(id, 1) * 100, greatest(id, 1) * 100 + 10)"
+    audiences = spark.range(2000).selectExpr("id AS community_id", f"explode({own} || array(-1L)) AS user_id")
+    assert rows_of(candidate_pairs(audiences, 0.15)) == [(0, 1)]

@@ -1,7 +1,10 @@
 """Graph algorithms on shapes that are hard for them."""
 
+import random
+
 import pytest
 
+from tallyhouse.operators import graphs
 from tallyhouse.operators.graphs import connected_components, nearest_sources, page_rank
 from tests.support import rows_of
 
@@ -29,6 +32,27 @@ def test_a_search_goes_to_any_depth_and_prefers_the_lowest_source(spark):
     assert rows_of(reached, "node", "hops", "source") == [*around, (20, 0, 20), (21, 0, 21)]
 
 
+def test_long_chains_are_crossed_in_few_rounds(spark, monkeypatch):
+    draw = random.Random(0)
+    one_way = [(node, node + 1) for node in range(1000)]
+    both_ways = [(node + 1, node) for node in range(600, 1000)]
+    tangle = [(draw.randrange(1000, 1040), draw.randrange(1000, 1040)) for _ in range(150)]
+    pairs = [*one_way, *both_ways, *tangle, (-1, 1), (100, 160), (2000, 2001)]
+
+    expected, frontier, hops = [], {-1: -1, 0: 0}, 0
+    while frontier:
+        expected += [(node, hops, source) for node, source in frontier.items()]
+        seen = {row[0] for row in expected}
+        onward = ((dst, frontier[src]) for src, dst in pairs if src in frontier and dst not in seen)
+        frontier, hops = dict(sorted(onward, reverse=True)), hops + 1
+
+    writes, write = [], graphs.materialize_measuring
+    monkeypatch.setattr(graphs, "materialize_measuring", lambda *args: writes.append(1) or write(*args))
+    reached = nearest_sources(spark.range(-1, 1).toDF("node"), edges_of(spark, pairs))
+    assert rows_of(reached, "node", "hops", "source") == sorted(expected)
+    assert len(writes) < 50 < 900 < hops
+
+
 def test_ranks_follow_the_definition(spark):
     pairs = [(0, 1), (0, 1), (0, 2), (1, 2), (3, 0)]
     ranks = [0.2] * 5

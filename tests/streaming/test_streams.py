@@ -9,14 +9,17 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse import streaming
 from tallyhouse.model.bank import BANK_ACCOUNTS, BANK_TRANSACTIONS
-from tallyhouse.model.forum import CALLS
+from tallyhouse.model.forum import CALLS, POST_VOTES
 from tallyhouse.plans.forum.votes import ON_POSTS
 from tallyhouse.sources.batches import BatchedTable
+from tallyhouse.sources.snapshot import Snapshot
 from tallyhouse.sql_text import sql_for
 from tallyhouse.streaming import changelog
+from tallyhouse.streaming.feeds import catch_up, each_batch, read_feed
 from tallyhouse.streaming.redeliveries import SeenKeys
 from tallyhouse.streaming.scores import LiveVotes
 from tests.support import (
+    account,
     at,
     call,
     database,
@@ -60,15 +63,14 @@ def resumed(spark, odd_folder, tmp_path_factory):
         table, inbox, target = FEEDS[job], folder / "inbox", str(folder / "target")
         rows = read_export(odd_folder)[table.name]
         deliver(inbox, table, rows[0::3])
-        job(spark, [inbox, odd_folder], target)
+        job(spark, [inbox, odd_folder], target, batches=1)
         deliver(inbox, table, rows[1::3])
-        if job is not streaming.stream_welcome_transactions:
-            stopping.add(target)
-            with pytest.raises(StreamingQueryException, match="before the commit"):
-                job(spark, [inbox, odd_folder], target)
-            stopping.remove(target)
+        stopping.add(target)
+        with pytest.raises(StreamingQueryException, match="before the commit"):
+            job(spark, [inbox, odd_folder], target, batches=1)
+        stopping.remove(target)
         deliver(inbox, table, rows[2::3] + rows[:50])
-        return rows_of(job(spark, [inbox, odd_folder], target))
+        return rows_of(job(spark, [inbox, odd_folder], target, batches=1))
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(FEEDS)) as pool:
         patch.setattr(BatchedTable, "write", write_and_stop)
@@ -127,3 +129,44 @@ def test_a_single_file_is_read_in_batches_and_only_once(spark, odd_folder, targe
     commits = Path(target, "_checkpoints", "welcome_transactions", "commits").glob("[0-9]")
     assert len(list(commits)) == 4
     assert results[0] == results[1]
+
+
+def test_batches_follow_what_has_arrived_and_are_bounded_by_bytes(spark, tmp_path, target):
+    inbox = tmp_path / "in box"
+
+    def batch_sizes(**options):
+        sizes = []
+        feed = read_feed(Snapshot(spark, inbox), BANK_ACCOUNTS, target, **options)
+        catch_up(each_batch(feed, target, "sizes", lambda rows, _: sizes.append(rows.count())))
+        return sizes
+
+    deliver(inbox, BANK_ACCOUNTS, map(account, range(90)))
+    assert batch_sizes() == [30, 30, 30]
+    for _ in range(4):
+        file = deliver(inbox, BANK_ACCOUNTS, [account(1)] * 5)
+    assert batch_sizes(batches=1, batch_mb=2.5 * file.stat().st_size / 2**20) == [10, 10]
+
+
+def test_a_batch_reads_and_compacts_only_the_part_of_its_post(spark, target, monkeypatch):
+    monkeypatch.setattr(changelog, "SNAPSHOT_EVERY", 2)
+    read, read_folders = [], BatchedTable.read_folders
+
+    def recording(table, folders):
+        folders = list(folders)
+        read.extend(Path(folder).name for folder in folders if "live_post_votes" in folder)
+        return read_folders(table, folders)
+
+    live = LiveVotes(spark, ON_POSTS, target)
+    live.start_from(spark.createDataFrame([vote(1, id) for id in range(100)], POST_VOTES.schema))
+    with monkeypatch.context() as patch:
+        patch.setattr(BatchedTable, "read_folders", recording)
+        for batch_id in range(3):
+            arrival = call(batch_id, "vote", user_id=2 + batch_id, post_id=7, value=1)
+            live.apply(spark.createDataFrame([arrival], CALLS.quarantine().schema), batch_id)
+
+    (part,) = set(read)
+    folders = list(Path(target, "live_post_votes.parquet").glob("*/part=*"))
+    assert {path.parent.name for path in folders if path.name == part} == {"version=2", "version=3"}
+    assert {path.parent.name for path in folders if path.name != part} == {"version=0"}
+    assert live.votes().count() == 103
+    assert rows_of(live.scores().where("touched")) == [(7, 4, 4, True)]

@@ -1,22 +1,18 @@
-"""Every job on usual, odd and empty tables: against its SQL, and for the shape of its plan."""
+"""Every job on usual, odd and empty tables: against its SQL, and for the shape of all its plans."""
 
 from __future__ import annotations
 
-import re
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pytest
 
 from tallyhouse.jobs import JOBS
+from tallyhouse.model.warehouse import WAREHOUSE
 from tallyhouse.sql_text import sql_for
+from tests.plans import PYTHON, UNSCALABLE, PlanRecorder
 from tests.support import database, in_order
 
-# Python in the hot path, products of tables, and windows without a partition.
-_UNSCALABLE = re.compile(
-    r"EvalPython|CartesianProduct|BroadcastNestedLoopJoin|windowspecdefinition\(\S+ (?:ASC|DESC)"
-)
-
 # No row of the usual tables is older than its parents.
 _NOTHING_TO_FIND = {("check_chronology", "usual")}
 
@@ -28,7 +24,7 @@ class Outcome:
     folder: str
     columns: list[str]
     rows: list[tuple]
-    plan: str
+    plans: str
 
 
 @pytest.fixture(scope="module")
@@ -42,15 +38,15 @@ def outcomes(request, spark, shuffling_spark, data_root, odd_folder, empty_folde
 
     def run(name: str, tables: str) -> Outcome:
         session, folder = inputs[tables]
-        result = JOBS[name](session, folder)
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        return Outcome(folder, result.columns, in_order(result.collect()), plan)
+        columns, rows, plans = recorder.run(JOBS[name], session, folder)
+        return Outcome(folder, columns, in_order(rows), plans)
 
     selected = (item for item in request.session.items if item.module is request.module)
     cases = {(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected}
-    pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(run, *case) for case in sorted(cases)}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        recorder, pool = PlanRecorder(patch), ThreadPoolExecutor(6)
+        yield {case: pool.submit(run, *case) for case in sorted(cases)}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["usual", "odd", "empty"])
@@ -65,7 +61,8 @@ def test_job_agrees_with_its_sql(outcomes, name, tables):
 @pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if not sql_for(job)])
 def test_job_without_sql_gives_no_rows_for_none(outcomes, name, tables):
-    assert outcomes[name, tables].result().rows == []
+    rows = outcomes[name, tables].result().rows
+    assert len(rows) == (len(WAREHOUSE) if name == "warehouse_sync" else 0)
 
 
 @pytest.mark.parametrize("tables", ["usual", "odd"])
@@ -73,13 +70,24 @@ def test_job_without_sql_gives_no_rows_for_none(outcomes, name, tables):
 def test_job_finds_rows_with_a_plan_that_scales(outcomes, name, tables):
     outcome = outcomes[name, tables].result()
     assert (outcome.rows == []) == ((name, tables) in _NOTHING_TO_FIND)
-    assert _UNSCALABLE.findall(outcome.plan) == []
+    assert UNSCALABLE.findall(outcome.plans) + PYTHON.findall(outcome.plans) == []
 
 
 @pytest.mark.parametrize("tables", ["odd"])
 @pytest.mark.parametrize("name", JOBS)
 def test_job_broadcasts_nothing_above_the_limit(outcomes, name, tables):
-    assert "BroadcastExchange" not in outcomes[name, tables].result().plan
+    assert "BroadcastExchange" not in outcomes[name, tables].result().plans
+
+
+@pytest.mark.parametrize("tables", ["odd"])
+@pytest.mark.parametrize(
+    "name", ["check_foreign_keys", "check_chronology", "warehouse_reconcile", "calendar_gaps"]
+)
+def test_audit_reads_each_kind_of_vote_at_most_twice(outcomes, name, tables):
+    scans = [line for line in outcomes[name, tables].result().plans.splitlines() if "Scan" in line]
+    of_votes = [scan for scan in scans if "user_id#" in scan and "(seq#" in scan]
+    for kind in ("isnull(seq#", "isnotnull(seq#"):
+        assert 1 <= sum(kind in scan for scan in of_votes) <= 2
 
 
 def _close(value):

@@ -13,7 +13,7 @@ from tallyhouse.sources.batches import BatchedTable
 from tallyhouse.sources.catalog import register_tables
 from tallyhouse.sources.forum import Forum
 from tallyhouse.sources.partitions import PartitionedTable
-from tallyhouse.sources.scratch import materialize, shared_folder
+from tallyhouse.sources.scratch import materialize, release, shared_folder
 from tallyhouse.sources.tables import MissingColumnsError, load_table, refresh_table
 from tallyhouse.sources.targets import UnfinishedTargetError, writes_to_target
 from tests.support import post, rows_of, user, vote, write_rows
@@ -128,6 +128,16 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_only_intermediate_results_can_be_released(spark, target):
+    table = refresh_table(items(spark, (1, 1)), ITEMS, target)
+    step = materialize(table)
+    folder = Path(step.inputFiles()[0].removeprefix("file://")).parent
+    release(table, step.select("id"))
+    assert rows_of(step) == [(1, 1)]
+    release(step)
+    assert rows_of(table) == [(1, 1)] and not folder.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

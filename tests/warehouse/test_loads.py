@@ -12,6 +12,7 @@ from tallyhouse.plans.forum import cast_post_votes
 from tallyhouse.plans.reports import dashboard_refresh
 from tallyhouse.plans.reports.dashboard import star_report
 from tallyhouse.plans.warehouse import load
+from tallyhouse.sources.batches import BatchedTable
 from tallyhouse.sources.snapshot import Snapshot
 from tallyhouse.sql_text import sql_for
 from tests.support import (
@@ -92,6 +93,41 @@ def test_a_grown_log_replaces_what_an_earlier_update_added(spark, small_forum, t
     assert rows_of(fact, "date_key", "user_key") == [(20250101, 1), (20251221, 2)]
 
 
+def test_daily_runs_with_only_their_own_calls_equal_a_rebuild(
+    spark, small_forum, export, target, monkeypatch
+):
+    def on(day, event_id, op, user_id, post_id, value=None):
+        arguments = {"user_id": user_id, "post_id": post_id, "value": value}
+        return call(event_id, op, datetime(2025, 12, day), **arguments)
+
+    def run(calls, **grown):
+        source = export(**read_export(small_forum) | grown | {"forum_calls": calls})
+        warehouse.warehouse_incremental_votes(spark, source, target)
+        fact = Snapshot(spark, target)[FACT_POST_VOTE]
+        return rows_of(fact, "user_key", "post_key", "date_key", "vote_value")
+
+    first, undated = (1, 1, 20250101, 1), (3, 2, None, -1)
+    assert run([on(20, 1, "vote", 20, 7, -1)]) == [first, (2, 1, 20251220, -1), undated]
+    second_day = [on(21, 3, "vote", 20, 7, 1), on(21, 4, "unvote", 30, 9)]
+    assert run(second_day) == [first, (2, 1, 20251221, 1)]
+
+    # Post 8 is new and comes with a stored vote. Call 2 is late, and post 66 is unknown.
+    tables = read_export(small_forum)
+    grown = {"posts": [*tables["posts"], post(8, 10, 4)], "votes": [*tables["votes"], vote(30, 8)]}
+    third_day = [on(22, 5, "unvote", 20, 7), on(20, 2, "vote", 30, 9, 1)]
+    third_day += [on(22, 6, "vote", 10, 8, 1), on(22, 7, "vote", 10, 66, 1)]
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(BatchedTable, "write", stop)
+        run(third_day, **grown)
+    assert run(third_day, **grown) == [first, (1, 3, 20251222, 1), (3, 3, None, 1)]
+    assert stored(target, "dim_post", "post_key", "post_id") == [(1, 7), (2, 9), (3, 8)]
+    assert stored(target, "forum_calls_rejected", "event_id", "reason") == [(7, "unknown_post")]
+
+
 def test_an_update_does_not_touch_the_files_of_other_dates(spark, small_forum, target):
     def files():
         folders = ("fact_post_vote.parquet/date_key=20250101", "dim_user.parquet")
@@ -140,3 +176,17 @@ def test_the_dashboard_leaves_its_charts_and_a_star_to_report_from(spark, small_
     by = {DIM_SUB: ["name"], DIM_POST: ["type"]}
     report = star_report(Snapshot(spark, target), FACT_POST_VOTE, by, {"votes": "vote_count"})
     assert rows_of(report) == [("section4", "link", 3)]
+
+
+def test_the_dashboard_keeps_all_facts_of_its_target_in_step(spark, export, target):
+    tables = {
+        "communities": [community(1)],
+        "posts": [post(1, 20)],
+        "post_comments": [comment(1, 1, 20)],
+        "votes": [vote(20, 1, seq=1)],
+    }
+    warehouse.warehouse_load(spark, export(forum_users=[user(20)], **tables), target)
+    dashboard_refresh(spark, export(forum_users=[user(10), user(20)], **tables), target)
+    assert stored(target, "dim_user", "user_key", "user_id") == [(1, 10), (2, 20)]
+    for fact in ("fact_comment_vote", "fact_post_daily"):
+        assert stored(target, fact, "user_key") == [(2,)]
