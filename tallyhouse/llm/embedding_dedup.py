@@ -130,14 +130,15 @@ def _counted_in_tiles(members: DataFrame, threshold: float) -> DataFrame:
 
 def _count_links(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for tile, other_tile in zip(*batch.columns):
-            members, others = tile.values, other_tile.values
-            linked = _linked(pa.record_batch(members), pa.record_batch(others), threshold)
+        names = batch["members"].type.value_type.names
+        for pair in zip(*batch.columns):
+            members, others = (pa.record_batch(tile.values.flatten(), names) for tile in pair)
+            linked = _linked(members, others, threshold)
             yield pa.record_batch(
                 {
-                    "node": members.field("node"),
+                    "node": members["node"],
                     "partners": linked.sum(axis=1),
-                    "linked_rows": linked @ others.field("copies").to_numpy(),
+                    "linked_rows": linked @ others["copies"].to_numpy(),
                 }
             )
 
