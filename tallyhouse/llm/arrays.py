@@ -44,7 +44,8 @@ def spread(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def flat_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """Return the elements of lists of numbers one after another, and the length of each list."""
-    return pc.list_flatten(lists).to_numpy(), pc.list_value_length(lists).to_numpy().astype(np.int64)
+    lengths = pc.list_value_length(lists).to_numpy().astype(np.int64)
+    return pc.list_flatten(lists).to_numpy(), lengths
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -34,7 +34,7 @@ class Smoothing:
     Attributes:
         order: The length of the longest n-grams.
         prior: How many observations the shorter history's estimate is worth.
-        reserve: The share of probability left to the shorter history however often this one is seen.
+        reserve: The share left to the shorter history, however often this one has been seen.
     """
 
     order: int = 3
@@ -118,7 +118,7 @@ class BackoffAutomaton:
         self.weights, self.backoffs = np.log10(weights), np.log10(backoffs)
 
     def step(self, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Read one word in each state; return the next states and the words' log10 probabilities."""
+        """Read one word in each state; return the next states and the log10 probabilities."""
         states, weights = states.copy(), np.zeros(len(states))
         waiting = np.arange(len(states))
         while len(waiting):

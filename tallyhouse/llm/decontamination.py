@@ -42,7 +42,8 @@ def find_contamination(
     document = ["segment", "entry"]
     windows = stage(benchmark_windows(benchmark, window_words))
     matches = corpus.search(windows, slop)
-    items = lookup(matches.select(*document, "phrase").distinct(), windows, "phrase", profile=matches)
+    occurring = matches.select(*document, "phrase").distinct()
+    items = lookup(occurring, windows, "phrase", profile=matches)
     items = items.groupBy(*document).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     hits = _merged_spans(matches, document).join(items, document)
     found = corpus.documents().join(hits, document, "left")
@@ -75,7 +76,8 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
     items = benchmark.select("item_id", ALPHANUMERIC.extract(F.col("text")).alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
     phrases = F.transform(starts, lambda at: F.array_join(F.slice("words", at, window_words), " "))
-    return items.select("item_id", F.explode(phrases).alias("phrase")).where("phrase <> ''").distinct()
+    windows = items.select("item_id", F.explode(phrases).alias("phrase"))
+    return windows.where("phrase <> ''").distinct()
 
 
 def _merged_spans(matches: DataFrame, document: list[str]) -> DataFrame:
@@ -83,8 +85,10 @@ def _merged_spans(matches: DataFrame, document: list[str]) -> DataFrame:
     in_order = Window.partitionBy(*document).orderBy("first_word", "last_word")
     reached = F.max("last_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = matches.withColumn("opens", F.col("first_word") > reached + 1)
-    spans = opening.withColumn("span", F.count_if("opens").over(in_order)).groupBy(*document, "span")
-    spans = spans.agg(F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"))
+    numbered = opening.withColumn("span", F.count_if("opens").over(in_order))
+    spans = numbered.groupBy(*document, "span").agg(
+        F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word")
+    )
     return spans.groupBy(*document).agg(
         F.sum(F.expr("last_word - first_word + 1")).alias("n_hit"),
         F.sort_array(F.collect_list(F.struct("first_word", "last_word"))).alias("spans"),

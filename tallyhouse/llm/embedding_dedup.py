@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.values import total
+from tallyhouse.functions.values import summed
 from tallyhouse.llm.frames import stage, tiles
 from tallyhouse.llm.nn_descent import SPACE, Descent, descend, unit_rows
 from tallyhouse.operators.graphs import connected_components
@@ -96,20 +96,22 @@ def _distinct_points(rows: DataFrame) -> DataFrame:
 
 def _grouped(points: DataFrame, graph: DataFrame, threshold: float) -> DataFrame:
     """Give each point its ``component_id``, its linked ``partners`` and their rows, ``n_links``."""
-    links = graph.where("is_link").selectExpr("stack(2, node, neighbour, neighbour, node) AS (src, dst)")
+    both_ways = "stack(2, node, neighbour, neighbour, node) AS (src, dst)"
+    links = graph.where("is_link").selectExpr(both_ways)
     links = stage(links.distinct())
     placed = stage(points.join(connected_components(points, links), "node"))
 
     saturated = graph.where("saturated").select("node", "saturated").distinct()
     groups = placed.join(saturated, "node", "left").groupBy("component")
-    groups = stage(groups.agg(F.min("first_id").alias("component_id"), F.max("saturated").alias("dense")))
+    figures = F.min("first_id").alias("component_id"), F.max("saturated").alias("dense")
+    groups = stage(groups.agg(*figures))
     members = lookup(placed, groups, "component")
 
     listed = lookup(links, points.selectExpr("node AS dst", "copies"), "dst")
     listed = listed.selectExpr("src AS node", "1L AS partners", "copies AS linked_rows")
     listed = listed.join(members.where("dense"), "node", "left_anti")
-    counts = listed.unionByName(_counted_in_tiles(members.where("dense"), threshold)).groupBy("node")
-    counts = counts.agg(total("partners").alias("partners"), total("linked_rows").alias("linked_rows"))
+    counts = listed.unionByName(_counted_in_tiles(members.where("dense"), threshold))
+    counts = counts.groupBy("node").agg(*summed("partners", "linked_rows"))
     linked = members.join(counts, "node", "left").fillna(0, ["partners", "linked_rows"])
     linked = linked.withColumn("n_links", F.expr("linked_rows + copies - 1"))
     linked = stage(linked.select("content", "node", "component_id", "partners", "n_links"))
@@ -145,20 +147,23 @@ def _count_links(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterato
 
 def _linked(points: pa.RecordBatch, others: pa.RecordBatch, threshold: float) -> np.ndarray:
     """Tell for each point and each of the others, all of one space, whether they are linked."""
-    left, right = (unit_rows(side["embedding"])[0].reshape(len(side), -1) for side in (points, others))
+    left, right = (
+        unit_rows(side["embedding"])[0].reshape(len(side), -1) for side in (points, others)
+    )
     different = points["node"].to_numpy()[:, None] != others["node"].to_numpy()
     return (left @ right.T >= threshold) & different
 
 
 def _links_by_brute_force(points: DataFrame, threshold: float) -> DataFrame:
-    """Count the ``expected`` partners of the sample. Nodes are in hash order, so the first will do."""
+    """Count the ``expected`` partners of the first nodes, which hash order makes a fair sample."""
     points = points.select("node", "embedding", F.xxhash64(*SPACE).alias("space"))
     sample = points.where(F.col("node") < AUDIT_POINTS).toArrow()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for space in np.intersect1d(batch["space"], sample["space"]):
-                asked, others = (side.filter(pc.equal(side["space"], space)) for side in (sample, batch))
+                asked = sample.filter(pc.equal(sample["space"], space))
+                others = batch.filter(pc.equal(batch["space"], space))
                 partners = _linked(asked, others, threshold).sum(axis=1)
                 yield pa.record_batch({"node": asked["node"].to_numpy(), "partners": partners})
 
@@ -167,7 +172,7 @@ def _links_by_brute_force(points: DataFrame, threshold: float) -> DataFrame:
 
 
 def _recall(linked: DataFrame, truth: DataFrame) -> float:
-    """Return the share of the sample's links that were found, or its mean by point if that is less."""
+    """Return the share of the sample's links that were found, or its mean by point if less."""
     audited = truth.join(linked.where(F.col("node") < AUDIT_POINTS), "node")
     shares = "try_divide(sum(partners), sum(expected)), avg(partners / expected)"
     return round(audited.selectExpr(f"least({shares}, 1D)").first()[0], 6)

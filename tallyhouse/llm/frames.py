@@ -37,7 +37,7 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
 
 
 def packed(rows: DataFrame, key: Column) -> DataFrame:
-    """Return ``key`` and the struct ``row`` of all columns, whose names can then clash with none."""
+    """Return ``key`` and the struct ``row`` of all columns, whose names then clash with none."""
     return rows.select(key.alias("key"), F.struct("*").alias("row"))
 
 

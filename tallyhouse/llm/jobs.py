@@ -81,7 +81,7 @@ def token_counts(
 ) -> DataFrame:
     """Count each document's tokens, by default with a model in the folder ``$TOKENIZER_DIR``."""
     if tokenizer_file is None and "TOKENIZER_DIR" not in os.environ:
-        raise ValueError(f"Name a tokenizer file, or set TOKENIZER_DIR to the folder of {TOKENIZER}.")
+        raise ValueError(f"Name a tokenizer file, or set TOKENIZER_DIR to where {TOKENIZER} is.")
     path = tokenizer_file or Path(os.environ["TOKENIZER_DIR"], TOKENIZER)
     counts = count_tokens(read_table(spark, folder, "documents"), path)
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
@@ -105,7 +105,7 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Plan a mix of 150% of the words, with sources weighing 5, 2, 1 in turn and two epochs at most."""
+    """Plan a mix of 150% of the words, with sources weighing 5, 2, 1 and two epochs at most."""
     return plan_mix(read_table(spark, folder, "documents"))
 
 
@@ -125,7 +125,10 @@ def shard_manifest(spark: SparkSession, folder: str, shards: int = 8) -> DataFra
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
     entries = read_table(spark, folder, "documents").select(
-        "doc_id", size.alias("size"), F.crc32("text").alias("text_crc32"), F.lit("rows").alias("law")
+        "doc_id",
+        size.alias("size"),
+        F.crc32("text").alias("text_crc32"),
+        F.lit("rows").alias("law"),
     )
     return assign_shards(entries, shards).withColumn("grown_shard", F.lit(None).cast("int"))
 

@@ -75,7 +75,9 @@ def fit_languages(
 
     parts = examples.withColumn("part", F.pmod("draw", F.lit(_TRAINING_PARTS)).cast("int"))
     parts = parts.repartitionById(_TRAINING_PARTS, "part").groupBy("part")
-    parts = parts.applyInArrow(lambda rows: _normal_equations(rows, basis, languages), "sums binary")
+    parts = parts.applyInArrow(
+        lambda rows: _normal_equations(rows, basis, languages), "sums binary"
+    )
     sums = sum(np.frombuffer(part) for part in sorted(row.sums for row in parts.collect()))
     release(examples)
 
@@ -83,7 +85,8 @@ def fit_languages(
     size = len(among_landmarks)
     products, moments = np.hsplit(sums.reshape(size, -1), [size])
     # The small diagonal keeps the system solvable if two landmarks have the same grams.
-    coefficients = np.linalg.solve(products + ridge * among_landmarks + 1e-8 * np.eye(size), moments)
+    penalty = ridge * among_landmarks + 1e-8 * np.eye(size)
+    coefficients = np.linalg.solve(products + penalty, moments)
     return LanguageModel(languages, basis.grams, basis.folded(coefficients))
 
 
@@ -129,8 +132,9 @@ def _has_letter() -> Column:
 def _sample(labelled: DataFrame, per_language: int) -> tuple[tuple[str, ...], DataFrame]:
     """Return the languages and their texts of least hash. Only hashes are shuffled to find them."""
     usable = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
-    usable = usable.where(F.isnotnull("lang") & _has_letter()).withColumn("draw", F.xxhash64("text"))
-    drawn = top_per_group(usable.select("lang", "draw").distinct(), ["lang"], ["draw"], per_language)
+    usable = usable.where(F.isnotnull("lang") & _has_letter())
+    usable = usable.withColumn("draw", F.xxhash64("text"))
+    drawn = top_per_group(usable.drop("text").distinct(), ["lang"], ["draw"], per_language)
     limits = dict(drawn.groupBy("lang").agg(F.max("draw")).orderBy("lang").take(MAX_LANGUAGES + 1))
     if len(limits) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} different values.")
@@ -144,7 +148,8 @@ def _with_passages(sample: DataFrame) -> DataFrame:
     """Add short passages as examples, so that short texts are scored as surely as long ones."""
 
     def passage(chars: int) -> Column:
-        start = F.pmod(F.xxhash64("draw", F.lit(chars)), F.greatest(F.length("text") - chars, F.lit(1)))
+        room = F.greatest(F.length("text") - chars, F.lit(1))
+        start = F.pmod(F.xxhash64("draw", F.lit(chars)), room)
         return F.substr("text", start.cast("int") + 1, F.lit(chars))
 
     texts = F.array_distinct(F.array("text", *map(passage, PASSAGE_CHARS)))

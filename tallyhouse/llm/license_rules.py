@@ -66,19 +66,19 @@ _DENIALS = (
 
 # Sentences from the licenses' own texts and standard headers, and their canonical addresses.
 _WORDINGS = (
-    ("mit", r"permission is hereby granted free of charge to any person <obtaining> a copy of this software"),
-    ("mit", r"permission notice shall be included in all copies or <substantial> portions of the software"),
+    ("mit", r"granted free of charge to any person <obtaining> a copy of this software"),
+    ("mit", r"shall be included in all copies or <substantial> portions of the software"),
     ("mit", r"<opensource> org licenses? mit"),
     ("apache-2", r"<apache> org licenses license 2 0"),
-    ("apache-2", r"licensed to the <apache> software foundation asf under one or more contributor license"),
-    ("bsd-3-clause", r"neither the name of (?:\S+ ){1,12}may be used to <endorse> or promote products"),
-    ("bsd-4-clause", r"all advertising materials <mentioning> features or use of this software must display"),
-    ("bsd", r"<redistribution> and use in source and binary forms with or without modification are permitted"),
-    ("isc", r"for any purpose with or without fee is <hereby> granted provided that the above copyright notice"),
+    ("apache-2", r"licensed to the <apache> software foundation asf under one or more"),
+    ("bsd-3-clause", r"neither the name of (?:\S+ ){1,12}may be used to <endorse> or promote"),
+    ("bsd-4-clause", r"all advertising materials <mentioning> features or use of this software"),
+    ("bsd", r"<redistribution> and use in source and binary forms with or without modification"),
+    ("isc", r"with or without fee is <hereby> granted provided that the above copyright notice"),
     ("0bsd", r"for any purpose with or without fee is <hereby> granted the software is provided"),
     ("zlib", r"the origin of this software must not be <misrepresented>"),
     ("zlib", r"altered source versions must be <plainly> marked as such"),
-    ("bsl-1", r"to any person or organization <obtaining> a copy of the software and accompanying documentation"),
+    ("bsl-1", r"to any person or organization <obtaining> a copy of the software and accompanying"),
     ("unlicense", r"this is free and <unencumbered> software released into the public domain"),
     ("mpl-2", r"if a copy of the <mpl> was not distributed with this file"),
     ("mpl-2", r"<mozilla> org mpl 2 0"),
@@ -92,11 +92,11 @@ _WORDINGS = (
     ("gfdl", r"with no <invariant> sections no front cover texts"),
     ("ofl", r"to any person obtaining a copy of the <font> software"),
     ("ncsa", r"to deal with the software without <restriction>"),
-    ("postgresql", r"for any purpose without fee and without a written agreement is <hereby> granted"),
+    ("postgresql", r"without fee and without a written agreement is <hereby> granted"),
     ("json", r"the software shall be used for good not <evil>"),
     ("beerware", r"you can buy me a <beer> in return"),
     ("blessing", r"in place of a legal notice here is a <blessing>"),
-    ("fsfap", r"are permitted in any medium without <royalty> provided the copyright notice and this notice"),
+    ("fsfap", r"are permitted in any medium without <royalty> provided the copyright notice"),
     ("cc0", r"<creativecommons> org publicdomain zero"),
     ("cc0", r"has <waived> all copyright and related or neighbou?ring rights"),
     ("public-domain", r"<creativecommons> org publicdomain mark"),
@@ -295,14 +295,14 @@ _HINTS = (
     ("proprietary", r"<proprietary> and confidential"),
     ("proprietary", r"confidential and <proprietary>"),
     ("proprietary", r"end user license <agreement>"),
-    ("proprietary", r"may not be (?:\S+ ){1,8}without (?:the )?(?:prior |express )+<written> (?:permission|consent)"),
+    ("proprietary", r"may not be (?:\S+ ){1,8}without (?:\S+ ){0,3}<written> permission"),
     ("non-commercial", r"for (?:personal )?(?:and )?non <commercial> (?:use|purposes) only"),
     ("non-commercial", r"for (?:personal )?(?:and )?<noncommercial> (?:use|purposes) only"),
     ("non-commercial", r"not for <commercial> use"),
     ("research-only", r"for (?:academic )?<research> (?:use|purposes) only"),
     ("no-training", r"not be used (?:for|in) (?:ai|machine learning|model) <training>"),
-    ("no-training", r"not be used to <train> (?:any )?(?:ai|artificial intelligence|machine learning)"),
-    ("no-training", r"text and data <mining> (?:rights )?(?:is|are) (?:expressly )?(?:reserved|prohibited)"),
+    ("no-training", r"not be used to <train> (?:ai|artificial intelligence|machine learning)"),
+    ("no-training", r"text and data <mining> (?:rights are|is) (?:\S+ )?(?:reserved|prohibited)"),
     ("public-domain", r"(?:released|dedicated|placed) (?:in|into|to) the public <domain>"),
     ("public-domain", r"this (?:work|file|code|text|software) is in the public <domain>"),
     ("creative-commons", r"creative <commons> license"),
@@ -311,7 +311,9 @@ _HINTS = (
     ("unknown", r"licensed <under> (?:the terms of )?(?:the |an? )?(?:\S+ ){1,5}?license"),
 )
 
-_BEFORE_VERSION = r"(?: as published by the free software foundation)?(?: either)? (?:version |v ?)?"
+_BEFORE_VERSION = (
+    r"(?: as published by the free software foundation)?(?: either)? (?:version |v ?)?"
+)
 
 
 def _names_by_version() -> Iterator[tuple[str, str]]:

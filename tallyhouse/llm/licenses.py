@@ -48,7 +48,7 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFr
 
 
 def _detections(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Return a row for each match, and at least one, with null extent, for each distinct document."""
+    """Return a row for each match, and one with null extent for a document without any."""
     gated = defaultdict(list)
     for index, rule in enumerate(rules):
         gated[rule.keyword].append(index)

@@ -42,7 +42,7 @@ def dedup_lines(
 
     Lines end at a line feed and are compared without surrounding spaces, tabs and carriage
     returns. *Earlier* is by ``doc_id``, null first, and then by line number, whether or not that
-    line stays itself. Lines of fewer than ``min_chars`` characters recur by chance and take no part.
+    line stays itself. Lines shorter than ``min_chars`` recur by chance and take no part.
 
     Returns for every row ``doc_id``, the remaining ``text``, ``n_lines`` as there were,
     ``n_removed``, and the ``removed_lines``, numbered from 0.
@@ -154,7 +154,8 @@ def _near_an_earlier_line(ranked: DataFrame, max_edits: int) -> DataFrame:
     pairs = stage(pairs.select("rank", "other").distinct())
     release(variants)
 
-    texts = lookup(pairs.join(lines, "rank"), lines.toDF("other", "earlier"), "other", profile=pairs)
+    earlier = lines.toDF("other", "earlier")
+    texts = lookup(pairs.join(lines, "rank"), earlier, "other", profile=pairs)
     return texts.where(F.levenshtein("line", "earlier", max_edits) >= 0).select("rank")
 
 

@@ -28,7 +28,13 @@ from xxhash import xxh64_intdigest
 
 from tallyhouse.functions.values import total
 from tallyhouse.llm.arrays import bounds_of, scramble, text_blocks
-from tallyhouse.llm.backoff_automaton import END, BackoffAutomaton, Grams, Smoothing, grams_by_length
+from tallyhouse.llm.backoff_automaton import (
+    END,
+    BackoffAutomaton,
+    Grams,
+    Smoothing,
+    grams_by_length,
+)
 from tallyhouse.llm.frames import stage
 from tallyhouse.llm.words import SPACED
 from tallyhouse.operators.sets import stack
@@ -111,10 +117,12 @@ def _tokenize(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[p
         )
 
 
-def _request(batches: Iterator[pa.RecordBatch], length: int, shards: int) -> Iterator[pa.RecordBatch]:
-    """Deal each block's n-grams of one length, in hash order, to shards that own ranges of hashes."""
+def _request(
+    batches: Iterator[pa.RecordBatch], length: int, shards: int
+) -> Iterator[pa.RecordBatch]:
+    """Deal each block's n-grams of one length to the shards, which own ranges of hashes."""
     shard_starts = np.arange(shards, dtype=np.uint64) * np.uint64((2**64 - 1) // shards)
-    for block in (batch[row : row + 1].to_pylist()[0] for batch in batches for row in range(len(batch))):
+    for block in (row.as_py() for batch in batches for row in batch.to_struct_array()):
         tokens = _unpack(block["tokens"])
         levels = grams_by_length(tokens, length)
         hashes = _hashes(levels, _unpack(block["word_hashes"]))[-1]
@@ -166,6 +174,7 @@ def _score(
     for in_hash_order, hashes in zip(counts, _hashes(levels, _unpack(block["word_hashes"]))):
         in_hash_order[np.argsort(hashes)] = in_hash_order.copy()
 
+    automaton = BackoffAutomaton(levels, counts, root_mass, smoothing)
     lengths = _text_lengths(tokens)
     per_text = partial(np.add.reduceat, indices=bounds_of(lengths)[:-1])
     return pa.table(
@@ -176,7 +185,7 @@ def _score(
             "n_known": per_text((counts[0] > 0).astype(np.int64)[tokens]),
             "train_tokens": np.full(len(lengths), train_tokens),
             "unigram_score": per_text(np.log10((counts[0] + 1) / root_mass)[tokens]),
-            "score": per_text(BackoffAutomaton(levels, counts, root_mass, smoothing).traverse(tokens)),
+            "score": per_text(automaton.traverse(tokens)),
         }
     )
 
@@ -194,7 +203,7 @@ def _hashes(levels: list[Grams], word_hashes: np.ndarray) -> list[np.ndarray]:
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Compress integers that aren't negative, with bytes of equal significance next to each other."""
+    """Compress unsigned integers, with the bytes of equal significance next to each other."""
     width = max(-(-int(values.max()).bit_length() // 8), 1)
     planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
     return bytes([width]) + zstandard.compress(np.ascontiguousarray(planes).tobytes(), 1)

@@ -94,7 +94,7 @@ def _origin() -> Column:
 
 
 def _select(documents: DataFrame, mixture: Mixture, quality: Column | None) -> DataFrame:
-    """For each set of ``n_rows`` equal rows, find its ``epochs`` and how many get an ``extra`` one."""
+    """For each set of ``n_rows`` equal rows, find its ``epochs`` and how many get one ``extra``."""
     text = F.col("text").cast("string")
     quality = (prose_share(text) if quality is None else quality).cast("double")
     measured = documents.select(
@@ -113,7 +113,8 @@ def _select(documents: DataFrame, mixture: Mixture, quality: Column | None) -> D
     targets = _with_targets(stage(_with_weights(sources, mixture.weights)), mixture)
 
     order = ["draw", "doc_id", "text_hash"]
-    summed = running_total(drawn.select("*", "key.*", "origin.*"), "so_far", words, order, ["source"])
+    flat = drawn.select("*", "key.*", "origin.*")
+    summed = running_total(flat, "so_far", words, order, within=["source"])
     epochs = F.floor(F.try_divide("target", "source_size"))
     left = F.col("target") - epochs * F.col("source_size") - (F.col("so_far") - words)
     extra = F.least(F.greatest(F.floor(F.try_divide(left, "size") + 0.5), F.lit(0)), "n_rows")

@@ -5,7 +5,7 @@ random hyperplanes. In each round, the points that a hub lists or is listed by a
 each other, since a neighbour's neighbour is a likely neighbour.
 
 A neighbour at or above the threshold is a *link*. A list that fills up with links is doubled, up to
-a bound; beyond that its point is marked *saturated*, for the caller to treat exactly. So every group
+a bound; beyond that its point is marked *saturated*, for the caller to treat exactly. So any group
 that a task compares has a fixed size, however dense the data.
 
 Points are rows of ``node`` (dense, from 0), ``embedding`` (finite, not zero), ``label`` and
@@ -65,8 +65,10 @@ class Descent:
     tolerance: float = 0.002
 
     def __post_init__(self):
-        if not 1 <= self.neighbours <= self.max_neighbours or self.tables < 1 or self.bucket_size < 2:
-            raise ValueError("Lists, tables and buckets can't be empty, nor a list above its bound.")
+        if not 1 <= self.neighbours <= self.max_neighbours:
+            raise ValueError("A list starts with at least one place, and no more than its bound.")
+        if self.tables < 1 or self.bucket_size < 2:
+            raise ValueError("Seeding needs a table, and buckets of at least two points.")
 
 
 def descend(
@@ -80,7 +82,8 @@ def descend(
     # Seeding goes a few tables at a time, which bounds how often a shuffle holds each vector.
     for start in range(0, len(tables), settings.tables):
         buckets = _buckets(points, settings, tables[start : start + settings.tables])
-        graph, links = _merged(graph, _compared(buckets, settings, -(-settings.neighbours // 2)), settings)
+        seeds = _compared(buckets, settings, best=(settings.neighbours + 1) // 2)
+        graph, links = _merged(graph, seeds, settings)
     while True:
         offers = _compared(_neighbourhoods(points, graph, settings), settings, settings.neighbours)
         before, (graph, links) = links, _merged(graph, offers, settings)
@@ -98,7 +101,7 @@ def unit_rows(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _buckets(points: DataFrame, settings: Descent, tables: range) -> DataFrame:
-    """Group points by their side of just enough hyperplanes, and split any bucket still too full."""
+    """Group points by their side of just enough hyperplanes, and split any overfull bucket."""
     needed = F.ceil(F.log2(F.count("*") / settings.bucket_size) + 0.5)
     planes = F.when(F.count("*") > settings.bucket_size, needed).otherwise(0).cast("int")
     sized = lookup(points, stage(points.groupBy(*SPACE).agg(planes.alias("planes"))), SPACE)
@@ -186,8 +189,10 @@ def _offer_batches(
             yield _offers(batch["members"][groups].flatten(), sizes[groups], settings, best)
 
 
-def _offers(members: pa.StructArray, sizes: np.ndarray, settings: Descent, best: int) -> pa.RecordBatch:
-    """Offer each member its links and its ``best`` few others in its group, if new and good enough."""
+def _offers(
+    members: pa.StructArray, sizes: np.ndarray, settings: Descent, best: int
+) -> pa.RecordBatch:
+    """Offer each member its links and ``best`` few others in its group, if new and good enough."""
     nodes, floors = members.field("node").to_numpy(), members.field("floor").to_numpy()
     values, bounds = unit_rows(members.field("embedding"))
     firsts = bounds_of(sizes)[:-1]

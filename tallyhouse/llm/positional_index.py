@@ -67,7 +67,7 @@ class PositionalIndex:
         return entries.selectExpr("segment", "bigint(pos) AS entry", "col.*")
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
-        """Find every place where the words of a ``phrase``, joined by single spaces, stand in order.
+        """Find every place where the space-separated words of a ``phrase`` stand in order.
 
         Up to ``slop`` other words may stand among them in all; a match then ends as early as it
         can. Returns ``segment``, ``entry``, ``doc_id``, ``phrase``, and the match's ``first_word``
@@ -76,7 +76,8 @@ class PositionalIndex:
         if slop < 0:
             raise ValueError("The slop can't be negative.")
         phrases = phrases.select("phrase").distinct()
-        uses = stage(phrases.withColumn("term", F.explode(F.array_distinct(F.split("phrase", " ")))))
+        own_terms = F.array_distinct(F.split("phrase", " "))
+        uses = stage(phrases.withColumn("term", F.explode(own_terms)))
         terms = stage(uses.select("term").distinct())
         lists = self.table.join(terms, "term", "left_semi")
         present = stage(lists.select("term", "segment", "frequency"))
@@ -95,7 +96,9 @@ class PositionalIndex:
         return matches
 
 
-def _index_batches(batches: Iterator[pa.RecordBatch], segment_bytes: int) -> Iterator[pa.RecordBatch]:
+def _index_batches(
+    batches: Iterator[pa.RecordBatch], segment_bytes: int
+) -> Iterator[pa.RecordBatch]:
     """Yield the rows of each segment. One task attempt writes them all, so retries are harmless."""
     first_segment = TaskContext.get().partitionId() << 32
     for segment, block in enumerate(text_blocks(batches, segment_bytes), first_segment):
@@ -105,7 +108,7 @@ def _index_batches(batches: Iterator[pa.RecordBatch], segment_bytes: int) -> Ite
         by_term = np.sort(_posting(numbers, np.arange(len(numbers)))).astype(np.int32)
 
         starts = bounds_of(words.counts).astype(np.int32)
-        lengths = np.concatenate([[len(starts)], frequencies])
+        positions, lengths = np.append(starts, by_term), np.append(len(starts), frequencies)
         key_bounds = np.minimum(np.arange(len(lengths) + 1), 1) * len(block)
         names = terms.view(pa.large_string()).cast(pa.string())
         yield pa.record_batch(
@@ -113,7 +116,7 @@ def _index_batches(batches: Iterator[pa.RecordBatch], segment_bytes: int) -> Ite
                 "segment": np.full(len(lengths), segment),
                 "term": pa.concat_arrays([pa.nulls(1, pa.string()), names]),
                 "frequency": lengths.astype(np.int32),
-                "positions": pa.ListArray.from_arrays(bounds_of(lengths), np.append(starts, by_term)),
+                "positions": pa.ListArray.from_arrays(bounds_of(lengths), positions),
                 "keys": pa.ListArray.from_arrays(key_bounds, block["key"]),
             }
         )
@@ -165,12 +168,13 @@ class _Postings:
         ordered = _posting(np.repeat(np.arange(len(lengths)), lengths), positions)
         self.ordered = np.append(ordered, np.iinfo(np.int64).max)
 
-    def intersect(self, phrases: np.ndarray, slop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def intersect(self, phrases: np.ndarray, slop: int) -> tuple[np.ndarray, ...]:
         """Return the row in ``phrases``, first position and last position of every match."""
         offsets = np.argsort(self.lengths[phrases], axis=1, kind="stable")
         by_rarity = np.take_along_axis(phrases, offsets, axis=1)
         rows, places = spread(self.lengths[by_rarity[:, 0]])
-        first = self.positions[bounds_of(self.lengths)[by_rarity[rows, 0]] + places] - offsets[rows, 0]
+        anchors = self.positions[bounds_of(self.lengths)[by_rarity[rows, 0]] + places]
+        first = anchors - offsets[rows, 0]
         if slop:
             earlier = np.maximum(first[:, None] - np.arange(slop + 1), 0)
             rows, first = np.divmod(np.unique(_posting(rows[:, None], earlier)), 2**32)

@@ -58,7 +58,7 @@ def assign_shards(documents: DataFrame, shards: int = 8, seed: int = 0) -> DataF
 
 
 def permuted(number: Column, size: int, seed: int = 0) -> Column:
-    """Map the numbers from 0 to ``size - 1`` one to one onto themselves, in an order set by ``seed``.
+    """Map the numbers below ``size`` one to one onto themselves, in an order set by ``seed``.
 
     The Feistel network works on a rectangle just large enough for ``size`` (Black and Rogaway,
     2002). A result beyond ``size`` is encrypted again until it falls inside. Such a walk visits

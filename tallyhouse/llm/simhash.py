@@ -109,7 +109,8 @@ def link_fingerprints(
     )
     others = tiled.selectExpr("mask", "value AS other", "tile AS other_tile", "members AS others")
     pairs = wanted.join(others, ["mask", "other", "other_tile"]).select("members", "others")
-    links = stage(pairs.mapInArrow(partial(_verify, max_distance=max_distance), "src long, dst long"))
+    verifying = partial(_verify, max_distance=max_distance)
+    links = stage(pairs.mapInArrow(verifying, "src long, dst long"))
     release(tiled, matching)
     return links
 
@@ -158,7 +159,8 @@ def _one_bit_apart(values: DataFrame) -> DataFrame:
     )
     with_bit = variants.where("is_set").select("variant", "wildcard")
     shared = variants.where("NOT is_set").join(with_bit, ["variant", "wildcard"])
-    return shared.selectExpr("mask", "variant AS value", "variant | shiftleft(1L, wildcard) AS other")
+    other = "variant | shiftleft(1L, wildcard) AS other"
+    return shared.selectExpr("mask", "variant AS value", other)
 
 
 def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:

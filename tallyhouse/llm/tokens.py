@@ -156,7 +156,8 @@ def token_count(
         for texts in batches:
             counts = np.zeros(len(texts), np.int64)
             for rows in runs(byte_lengths(texts), batch_bytes):
-                counts[rows] = count_in_pieces(encoder, decoded(texts[rows]), batch_bytes, piece_chars)
+                batch = decoded(texts[rows])
+                counts[rows] = count_in_pieces(encoder, batch, batch_bytes, piece_chars)
             yield pa.array(counts)
 
     return token_lengths(text)
@@ -166,7 +167,8 @@ def count_in_pieces(
     encoder: Encoder, texts: list[str], batch_bytes: int, piece_chars: int
 ) -> np.ndarray:
     """Count the tokens of each text by adding up those of its pieces."""
-    cut = [(row, *part) for row, text in enumerate(texts) for part in _cut(encoder, text, piece_chars)]
+    parts = (_cut(encoder, text, piece_chars) for text in texts)
+    cut = [(row, piece, sign) for row, own in enumerate(parts) for piece, sign in own]
     counts = np.zeros(len(texts), np.int64)
     for batch in runs(np.array([len(piece.encode()) for _, piece, _ in cut]), batch_bytes):
         rows, pieces, signs = map(list, zip(*cut[batch]))

@@ -10,7 +10,7 @@ from tests.llm.corpus import document, write_corpus
 
 @pytest.fixture(scope="session")
 def benchmark(data_root) -> list[dict]:
-    """The smallest benchmark, and made-up items that are short, empty, repeated or without an id."""
+    """The smallest benchmark, and made-up items that are short, empty, repeated or without id."""
     items = pq.read_table(data_root / "sf0.001" / "benchmark.parquet").to_pylist()
     texts = ["Quokka zebra?", None, "", "?!", "la " * 12, items[0]["text"]]
     odd = [{"item_id": 1000 + index, "text": text} for index, text in enumerate(texts)]
@@ -34,9 +34,10 @@ def documents(data_root, benchmark) -> list[dict]:
         "CC BY-NC-SA, cc by nc\nnot released under the MIT license; Apache License, Version 2.0",
     ]
     rows += [document(2**40 + index, text) for index, text in enumerate(texts)]
-    rows += [document(None, english[0]), document(None, None, None, None), document(-5, "a b", None)]
+    rows += [document(None, english[0]), document(None, None, None, None)]
+    rows += [document(-5, "a b", lang=None), document(901, "", source="void")]
     rows += [document(3, "Another text under an id that is taken.", source=None)]
-    rows += [document(900, english[1] + " extra", source="Ünique"), document(901, "", source="void")]
+    rows += [document(900, english[1] + " extra", source="Ünique")]
     return rows + [rows[7]] * 3
 
 

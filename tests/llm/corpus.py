@@ -20,7 +20,7 @@ _EXTRAS = [*((name, pa.string()) for name in CLASHING.split()), ("tags", pa.map_
 
 SCHEMAS = {
     "documents": pa.schema(
-        [("doc_id", "int64"), ("text", "string"), ("lang", "string"), ("source", "string"), *_EXTRAS]
+        [("doc_id", "int64"), *((name, "string") for name in ("text", "lang", "source")), *_EXTRAS]
     ),
     "benchmark": pa.schema([("item_id", "int64"), ("text", "string"), *_EXTRAS]),
     "embeddings": pa.schema(

@@ -14,7 +14,9 @@ from tests.llm.corpus import alphanumeric_words, spaced_words
 from tests.support import rows_of
 
 
-@pytest.mark.parametrize("rule, plain", [(SPACED, spaced_words), (ALPHANUMERIC, alphanumeric_words)])
+@pytest.mark.parametrize(
+    "rule, plain", [(SPACED, spaced_words), (ALPHANUMERIC, alphanumeric_words)]
+)
 @settings(deadline=None, database=None, derandomize=True)
 @given(texts=st.lists(st.none() | st.text() | st.text("aZÉ9_@[ \t\n\x1f ")))
 def test_blocks_are_split_like_single_texts(rule, plain, texts):
@@ -33,7 +35,8 @@ def test_runs_are_balanced_by_weight_and_lose_nothing():
 def test_the_copies_of_a_hot_row_are_made_in_several_tasks(spark):
     many = 20 * REPEATS_PER_TASK + 1
     rows = repeat_rows(spark.createDataFrame([(0,), (2,), (many,)], "times long"), "times")
-    figures = (F.count("*"), F.count_distinct("repeat"), F.max("repeat"), F.count_distinct("task") > 1)
+    is_spread = F.count_distinct("task") > 1
+    figures = (F.count("*"), F.count_distinct("repeat"), F.max("repeat"), is_spread)
     found = rows.withColumn("task", F.spark_partition_id()).groupBy("times").agg(*figures)
     assert rows_of(found) == [(2, 2, 2, 1, False), (many, many, many, many - 1, True)]
 

@@ -34,7 +34,7 @@ def test_hit_words_and_items_are_those_of_a_sliding_window(spark, corpus, docume
 
 def test_a_stored_index_finds_phrases_with_inserted_words(shuffling_spark, target):
     draw = random.Random(1)
-    texts = [" ".join(draw.choices("abcde", [9, 5, 3, 2, 1], k=draw.randrange(30))) for _ in range(60)]
+    texts = [" ".join(draw.choices("abcde", [9, 5, 3, 2, 1], k=size % 30)) for size in range(60)]
     phrases = {" ".join(draw.choices("abcdez", k=draw.randint(1, 4))) for _ in range(60)}
     PositionalIndex.build(texts_frame(shuffling_spark, texts), target, segment_bytes=200)
     index = PositionalIndex.open(shuffling_spark, target)

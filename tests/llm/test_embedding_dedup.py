@@ -39,7 +39,8 @@ def test_links_and_groups_are_those_of_all_pairs(spark, tmp_path, monkeypatch):
 
     broken = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     loners = [(vector, 0) for vector in [*broken, [1.0, 2.0]]] + [(vectors[0].tolist(), None)] * 2
-    loners = [(-1 - at, *loner) for at, loner in enumerate(loners)] + [(None, vectors[0].tolist(), 0)]
+    loners = [(-1 - at, *loner) for at, loner in enumerate(loners)]
+    loners.append((None, vectors[0].tolist(), 0))
     expected += [(vec_id, 0, vec_id, True) for vec_id, _, _ in loners]
 
     rows = [*zip(ids, vectors.tolist(), labels), *loners]

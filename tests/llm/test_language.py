@@ -18,11 +18,15 @@ def grams_of(text):
     return {padded[at : at + size] for size in lengths for at in range(len(padded) - size + 1)}
 
 
+def kernel_of(grams, others):
+    return len(grams & others) / max(len(grams) * len(others), 1) ** 0.5
+
+
 def test_the_kernel_counts_shared_grams_of_whole_texts():
     landmarks = ["The cat sat.", "Die Katze saß!", "zq"]
     texts = ["", "the CAT, the cat", "42", "z", "saß " * 80_000 + "zq"]
     expected = [
-        [len(one & other) / max(len(one) * len(other), 1) ** 0.5 for other in map(grams_of, landmarks)]
+        [kernel_of(one, other) for other in map(grams_of, landmarks)]
         for one in map(grams_of, texts)
     ]
     basis, presence = Landmarks(landmarks), Presence.of(texts)
@@ -35,8 +39,9 @@ def test_the_kernel_counts_shared_grams_of_whole_texts():
 
 def test_held_out_documents_get_their_language(spark, corpus, documents):
     predicted = jobs.language_id(spark, corpus).collect()
-    assert in_order((row.doc_id, row.held_out, row.lang_pred == "und") for row in predicted) == in_order(
-        (row["doc_id"], fold_of(row["doc_id"], 5) == 0, not any(map(str.isalpha, row["text"] or "")))
+    found = in_order((row.doc_id, row.held_out, row.lang_pred != "und") for row in predicted)
+    assert found == in_order(
+        (row["doc_id"], fold_of(row["doc_id"], 5) == 0, any(map(str.isalpha, row["text"] or "")))
         for row in documents
     )
     assert all(0 <= row.score <= (row.lang_pred != "und") for row in predicted)

@@ -81,7 +81,8 @@ def test_the_report_counts_plain_notices_even_where_suppressed(spark, corpus, do
         plain = [each for each in found if RULES[each[2]] in PLAIN_PHRASES]
         standing = [each for each in found if not each[4] and each[3]]
         starts = [each[0] for each in plain] or [None]
-        labels = (",".join(sorted({each[3] for each in part})) for part in (plain, plain + standing))
+        both = (plain, plain + standing)
+        labels = (",".join(sorted({each[3] for each in part})) for part in both)
         score = max((CONFIDENCE[RULES[each[2]].priority] for each in standing), default=0)
         return row["doc_id"], len(words), len(plain), starts[0], starts[-1], *labels, score
 

@@ -41,9 +41,9 @@ def test_odd_rows_crowds_and_very_long_lines(spark, tmp_path):
     footer, long = "Subscribe to our newsletter", "".join(random.Random(0).choices("abc", k=60_000))
     pages = [f"You are reading page {chr(0x4E00 + number)}" for number in range(2000)]
     cases = [
-        (None, f"The first line of them all\n{footer}", f"The first line of them all\n{footer}", 2, 0),
+        (None, f"The very first line\n{footer}", f"The very first line\n{footer}", 2, 0),
         (1, f"Short\n\n  {footer}!\r\nShort\n", "Short\n\nShort\n", 5, 1),
-        *[(2, "Repeated row with a line of its own", "Repeated row with a line of its own", 1, 0)] * 2,
+        *[(2, "The line of a repeated row", "The line of a repeated row", 1, 0)] * 2,
         (2, footer, "", 1, 1),
         (3, None, None, 0, 0),
         (4, "", "", 1, 0),
@@ -51,4 +51,5 @@ def test_odd_rows_crowds_and_very_long_lines(spark, tmp_path):
         (6, "\n".join(pages), pages[0], 2000, 1999),
     ]
     folder = write_corpus(tmp_path, documents=[document(*case[:2]) for case in cases])
-    assert rows_of(jobs.line_dedup(spark, folder)) == in_order((id, *rest) for id, _, *rest in cases)
+    expected = in_order((doc_id, *result) for doc_id, _, *result in cases)
+    assert rows_of(jobs.line_dedup(spark, folder)) == expected

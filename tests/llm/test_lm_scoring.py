@@ -30,7 +30,8 @@ def scores_by_formula(rows, smoothing):
         if len(gram) == 1:
             return (counts[gram] + 1) / root_mass
         shorter = probability(gram[1:])
-        smoothed = (counts[gram] + smoothing.prior * shorter) / (followed[gram[:-1]] + smoothing.prior)
+        observations = followed[gram[:-1]] + smoothing.prior
+        smoothed = (counts[gram] + smoothing.prior * shorter) / observations
         return (1 - smoothing.reserve) * smoothed + smoothing.reserve * shorter
 
     for doc_id, in_training, text in rows:
@@ -46,7 +47,8 @@ def close_to(rows):
 
 def test_scores_follow_the_formula(spark, corpus, documents):
     rows = [(row["doc_id"], fold_of(row["doc_id"], 7) != 2, row["text"]) for row in documents]
-    found = jobs.lm_scores(spark, corpus).withColumn("held_out", ~F.col("held_out")).drop("perplexity")
+    found = jobs.lm_scores(spark, corpus).drop("perplexity")
+    found = found.withColumn("held_out", ~F.col("held_out"))
     assert (found := rows_of(found)) == close_to(scores_by_formula(rows, Smoothing()))
     assert sum(row[6] - row[5] for row in found if not row[1]) > 0
 

@@ -34,7 +34,8 @@ def test_sources_come_near_their_targets_however_rows_are_dealt(spark, corpus, d
     for source, target in targets_for(sizes).items():
         rows = [row for row in planned if row.source == source]
         epochs = target // max(sizes[source], 1)
-        assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in rows)
+        assert all(row.source_size == sizes[source] for row in rows)
+        assert all(row.target == pytest.approx(target) for row in rows)
         assert all(epochs * row.size <= row.taken <= min(epochs + 1, 2) * row.size for row in rows)
         assert abs(sum(row.taken for row in rows) - target) <= max(row.size for row in rows) / 2
 
@@ -48,7 +49,8 @@ def test_sources_come_near_their_targets_however_rows_are_dealt(spark, corpus, d
 def test_quality_and_named_weights_decide_what_is_taken(shuffling_spark):
     source = "CASE WHEN id < 6000 THEN 'web' WHEN id < 9000 THEN NULL ELSE 'unnamed' END AS source"
     # The rows without a source are 3,000 repeats of one row.
-    rows = shuffling_spark.range(10_000).selectExpr("least(id, 6000) AS doc_id", "'w' AS text", source)
+    columns = ("least(id, 6000) AS doc_id", "'w' AS text", source)
+    rows = shuffling_spark.range(10_000).selectExpr(*columns)
     quality = F.expr("element_at(array(4D, 1D, double('nan')), int(doc_id % 3 + 1))")
     plan = plan_mix(rows, Mixture({"web": 3, None: 1}, budget=0.08), quality).collect()
 

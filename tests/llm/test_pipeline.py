@@ -57,18 +57,20 @@ def test_texts_without_letters_go_and_prose_stays(tables):
 
 def test_one_document_of_each_group_stays(tables):
     rows, prints = tables[1], [fingerprint_of(row.text) for row in tables[1]]
-    groups = components(len(rows), lambda one, other: (prints[one] ^ prints[other]).bit_count() <= 3)
-    firsts = {min(group, key=lambda at: (rows[at].doc_id is None, rows[at].doc_id)) for group in groups}
+    groups = components(len(rows), lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 3)
+    order = [(row.doc_id is None, row.doc_id) for row in rows]
+    firsts = {min(group, key=order.__getitem__) for group in groups}
     assert counted(tables[2]) == counted(rows[at] for at in firsts) != counted(rows)
 
 
 def test_exactly_the_documents_with_benchmark_passages_go(tables, benchmark):
     items = [words for item in benchmark if (words := alphanumeric_words(item["text"]))]
-    windows = {tuple(words[at : at + 10]) for words in items for at in range(max(len(words) - 9, 1))}
+    windows = {tuple(item[at : at + 10]) for item in items for at in range(max(len(item) - 9, 1))}
 
     def is_clean(row):
         words, widths = alphanumeric_words(row.text), set(map(len, windows))
-        return windows.isdisjoint(tuple(words[at : at + n]) for n in widths for at in range(len(words)))
+        starts = range(len(words))
+        return windows.isdisjoint(tuple(words[at : at + n]) for n in widths for at in starts)
 
     assert counted(tables[3]) == counted(filter(is_clean, tables[2])) != counted(tables[2])
 
@@ -76,7 +78,9 @@ def test_exactly_the_documents_with_benchmark_passages_go(tables, benchmark):
 def test_the_mix_repeats_documents_up_to_its_budget(tables):
     before, after = map(counted, tables[3:5])
     assert after.keys() < before.keys() and set(after.values()) == {1, 2}
-    words_before, words_after = (sum(len(spaced_words(row.text)) for row in rows) for rows in tables[3:5])
+    words_before, words_after = (
+        sum(len(spaced_words(row.text)) for row in rows) for rows in tables[3:5]
+    )
     assert words_after == pytest.approx(1.5 * words_before, rel=0.05)
 
 

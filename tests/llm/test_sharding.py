@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import jobs
@@ -21,19 +22,21 @@ def test_every_size_is_permuted_and_the_seed_matters(spark):
         orders = spark.range(size).select(*(permuted(F.col("id"), size, seed) for seed in (0, 1)))
         one, other = np.array(orders.collect()).T
         assert sorted(one) == sorted(other) == list(range(size))
-    assert np.abs(np.corrcoef([np.arange(size), one, other, np.roll(one, 1)]) - np.eye(4)).max() < 0.05
+    correlations = np.corrcoef([np.arange(size), one, other, np.roll(one, 1)])
+    assert correlations == pytest.approx(np.eye(4), abs=0.05)
 
 
 def test_trillions_of_rows_stay_in_range(spark):
     size = 5 * 10**12 + 1
-    positions = {row[0] for row in spark.range(size - 99, size).select(permuted(F.col("id"), size)).collect()}
+    last_rows = spark.range(size - 99, size)
+    positions = {position for (position,) in rows_of(last_rows.select(permuted(F.col("id"), size)))}
     assert len(positions) == 99 and all(0 <= position < size for position in positions)
 
 
 def test_the_manifest_gives_every_row_its_own_place(spark, corpus, documents):
     manifest = jobs.shard_manifest(spark, corpus).collect()
     assert sorted((row.shard, row.slot) for row in manifest) == places(len(documents), 8)
-    texts = [(row["doc_id"], row["text"] is None, (row["text"] or "").encode()) for row in documents]
+    texts = [(d["doc_id"], d["text"] is None, (d["text"] or "").encode()) for d in documents]
     assert in_order((*row[:4], row.grown_shard) for row in manifest) == in_order(
         (doc_id, len(text) + 1, None if is_null else zlib.crc32(text), "rows", None)
         for doc_id, is_null, text in texts

@@ -21,7 +21,7 @@ def fingerprint_of(text):
 
 def test_groups_are_those_of_all_pairs(spark, corpus, documents):
     prints = [fingerprint_of(row["text"]) for row in documents]
-    groups = components(len(prints), lambda one, other: (prints[one] ^ prints[other]).bit_count() <= 3)
+    groups = components(len(prints), lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 3)
     ids = [row["doc_id"] for row in documents]
     firsts = [min(ids[member] for member in group if ids[member] is not None) for group in groups]
     found = rows_of(jobs.simhash_duplicates(spark, corpus), "doc_id", "fingerprint", "component_id")

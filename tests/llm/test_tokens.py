@@ -15,7 +15,7 @@ from tests.support import in_order, rows_of
 FILES = ["piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json", "byte_bpe_50k.tiktoken"]
 
 # Made-up fragments that put spaces, marks and special strings next to the cuts.
-_FRAGMENTS = "the|ing|A|1|23| | |  |\n|\r\n|\t|'s|.|▁|é|é|ﬁ|日本|🙂|<s>|<|endoftext|>|\x00".split("|")
+_FRAGMENTS = "the/ing/A/1/23/ / /  /\n/\r\n/\t/'s/./▁/é/é/ﬁ/日本/🙂/<s>/<|endoftext|>/\x00".split("/")
 
 
 @pytest.fixture(scope="module", params=FILES)
@@ -26,7 +26,7 @@ def encoder(request):
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
 @given(
-    texts=st.lists(st.lists(st.sampled_from([*_FRAGMENTS, "<|endoftext|>"])).map("".join), min_size=1),
+    texts=st.lists(st.lists(st.sampled_from(_FRAGMENTS)).map("".join), min_size=1),
     piece_chars=st.integers(1, 6),
 )
 def test_no_cut_changes_a_count(encoder, texts, piece_chars):
@@ -49,7 +49,8 @@ def test_every_row_gets_the_count_of_the_library(spark, corpus, documents):
     library = SentencePieceProcessor(model_file=f"{os.environ['TOKENIZER_DIR']}/{jobs.TOKENIZER}")
     texts = [(row["doc_id"], row["text"] or "") for row in documents]
     counts = [(doc_id, len(text.encode()), len(library.encode(text))) for doc_id, text in texts]
-    assert rows_of(jobs.token_counts(spark, corpus)) == in_order((*row, row[2] > 4096) for row in counts)
+    expected = in_order((*row, row[2] > 4096) for row in counts)
+    assert rows_of(jobs.token_counts(spark, corpus)) == expected
 
 
 def test_an_unknown_kind_of_file_is_refused(spark, corpus):
