@@ -30,7 +30,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have ten consecutive words of a benchmark item, or all of a shorter."""
+    """Drop the documents with ten consecutive words of a benchmark item, or all of a short one."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
