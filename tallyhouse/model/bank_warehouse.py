@@ -34,7 +34,7 @@ BANK_DIMENSIONS = (DIM_ACCOUNT, DIM_CLIENT, DIM_BRANCH, DIM_ACCOUNT_TYPE, DIM_CU
 
 FACT_TRANSACTION = TableSpec(
     "fact_transaction",
-    "One row per transaction. Client, branch and type are the sender's; a null receiver is outside.",
+    "One row per transaction, with the sender's client, branch and type.",
     (
         *fields(transaction_id=BIGINT, date_key=INT, sender_key=BIGINT, receiver_key=BIGINT),
         *fields(client_key=BIGINT, branch_key=BIGINT, type_key=BIGINT, currency_key=BIGINT),

@@ -121,7 +121,8 @@ def _search_with_jumps(start: DataFrame, edges: DataFrame) -> DataFrame:
         known = stack([best.withColumn("changed", F.lit(False)), offers]).groupBy("node")
         least = known.agg(F.min(F.struct("hops", "source", "changed")).alias("least"))
         superseded = best
-        best, changes = materialize_measuring(least.select("node", "least.*"), F.count_if("changed"))
+        least = least.select("node", "least.*")
+        best, changes = materialize_measuring(least, F.count_if("changed"))
         release(superseded)
     release(*steps)
     return best.selectExpr("node", "source", "int(hops) AS hops")
@@ -130,7 +131,8 @@ def _search_with_jumps(start: DataFrame, edges: DataFrame) -> DataFrame:
 def _doubled(jumps: DataFrame) -> DataFrame:
     first = jumps.selectExpr("src", "dst AS middle", "2 * length AS length")
     both = lookup(first, jumps.selectExpr("src AS middle", "dst"), "middle").where("src <> dst")
-    return top_per_group(both.drop("middle").distinct(), ["src"], ["dst"], CHAIN_WIDTH).drop("place")
+    kept = top_per_group(both.drop("middle").distinct(), ["src"], ["dst"], CHAIN_WIDTH)
+    return kept.drop("place")
 
 
 def _least_neighbours(links: DataFrame, seed: int) -> DataFrame:

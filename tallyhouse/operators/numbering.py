@@ -1,4 +1,4 @@
-"""Gapless numbers, running totals and carried values that never put a whole table or group in one task.
+"""Gapless numbers, running totals and carried values, with no whole table or group in one task.
 
 A plain window sorts each of its partitions in a single task. Here a sample cuts the sort order into
 one range per task, so a large group spans many ranges. One pass totals each range, and a window
@@ -101,7 +101,7 @@ def with_previous(
 
     in_range = Window.partitionBy(_RANGE, *within).orderBy("_own", *order_by)
     earlier = in_range.rowsBetween(Window.unboundedPreceding, -1)
-    previous = {f"previous_{name}": F.last(name, ignorenulls=True).over(earlier) for name in columns}
+    previous = {f"previous_{name}": F.last(name, True).over(earlier) for name in columns}
     return both.withColumns(previous).where("_own").drop("_own", _RANGE)
 
 

@@ -77,7 +77,7 @@ def card_standing(cards: DataFrame, accounts: DataFrame, today: date) -> DataFra
 
 
 def judge_card_requests(bank: Tables, requests: DataFrame, today: date) -> DataFrame:
-    """Decide requests given as ``request_id, card_id``, each as a whole against the stored cards."""
+    """Decide each request, given as ``request_id, card_id``, against the stored cards."""
     standing = card_standing(bank[BANK_CARDS], bank[BANK_ACCOUNTS], today)
     standing = standing.selectExpr("card_id", "valid AS is_valid", "accounts")
     cards = materialize(lookup(requests.distinct(), standing, "card_id"))
@@ -189,7 +189,8 @@ def _closed_numbers(cards: DataFrame) -> DataFrame:
     numbers = numbered.groupBy("number").agg(
         F.min("card_id").alias("request_id"), F.bool_or(F.col("state") == CLOSED).alias("closed")
     )
-    return materialize(lookup(numbered, numbers.where("closed"), "number").select("request_id", "card_id"))
+    requested = lookup(numbered, numbers.where("closed"), "number")
+    return materialize(requested.select("request_id", "card_id"))
 
 
 def _is_valid(today: date) -> Column:

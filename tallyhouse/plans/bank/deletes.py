@@ -29,7 +29,10 @@ BANK_CLIENTS = TableSpec(
 )
 
 BANK_USERS = TableSpec(
-    "bank_users", "The persons, by folded national id.", fields(national_id=TEXT), key=("national_id",)
+    "bank_users",
+    "The persons, by folded national id.",
+    fields(national_id=TEXT),
+    key=("national_id",),
 )
 
 BANK_CURRENCIES = TableSpec(
@@ -74,7 +77,8 @@ def delete_unreferenced(tables: Tables, requests: Tables) -> tuple[Tables, DataF
         label = (F.lit(name).alias("table_name"), key_text(key).alias("row_key"))
         asked = requests[table].select(_key_of(table)).distinct()
         asked = materialize(asked.join(remaining[table], key, "left_semi"))
-        referring = (_referring(remaining[child], child, table, asked) for child in _REFERRERS[table])
+        children = _REFERRERS[table]
+        referring = (_referring(remaining[child], child, table, asked) for child in children)
         blocking = materialize(stack(referring))
 
         decided = asked.join(blocking.groupBy(key).count(), key, "left").fillna(0, "count")
@@ -96,7 +100,7 @@ def delete_bank_rows_guarded(
     users: Sequence[str] | None = None,
     currencies: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Delete closed accounts, then their clients, persons and currencies, where nothing refers to them.
+    """Delete closed accounts, then their clients, persons and currencies, unless still in use.
 
     If any ``accounts``, ``clients``, ``users`` or ``currencies`` are named, only these are tried.
     Writes what survives and ``bank_delete_blockers``. Returns each requested row with its number of
@@ -153,7 +157,7 @@ def _key_of(table: TableSpec) -> Column:
 
 
 def _referring(rows: DataFrame, child: TableSpec, parent: TableSpec, keys: DataFrame) -> DataFrame:
-    """List the rows that refer to the parent's ``keys``. A rate has no key, so all of it is shown."""
+    """List the rows that refer to the parent's ``keys``; a rate, having no key, is shown whole."""
     own_key = key_text(*(child.key or child.columns)).alias("blocker_key")
     named = rows.select(_key_of(parent), F.lit(child.name).alias("blocker_table"), own_key)
     found = lookup(named, keys, parent.key, "left_semi")

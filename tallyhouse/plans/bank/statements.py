@@ -106,7 +106,8 @@ def monthly_statements(spark: SparkSession, source: Source, target: str | None =
     month = month_start("created_on").alias("statement_month")
     if files.exists(spark, table_path(target, STATEMENT_LINES)):
         emptied = dated.select(month).distinct().subtract(lines.select(month).distinct())
-        PartitionedTable(spark, STATEMENT_LINES, target).clear([day for (day,) in emptied.collect()])
+        published = PartitionedTable(spark, STATEMENT_LINES, target)
+        published.clear([row.statement_month for row in emptied.collect()])
     refresh_partitions(lines.select("*", month), STATEMENT_LINES, target)
 
     months = (

@@ -34,7 +34,7 @@ from tallyhouse.operators.numbering import assign_identity, running_total
 from tallyhouse.operators.sets import stack
 from tallyhouse.plans.forum.authoring import last_seqs, number_comment_calls
 from tallyhouse.plans.forum.calls import SUBJECTS, calls_of
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, release
 
 NEVER = 2**63 - 1
 

@@ -77,7 +77,7 @@ def candidate_pairs(audiences: DataFrame, threshold: float) -> DataFrame:
     """Return the pairs that agree in some band; one at the threshold does in 99.9% of cases."""
     bands = materialize(_bands(materialize(_signatures(audiences)), threshold))
     shared = bands.groupBy("bucket").count().where("count > 1")
-    parts = materialize(shared.select("bucket", F.ceil(F.col("count") / BUCKET_PART).alias("parts")))
+    parts = materialize(shared.selectExpr("bucket", f"ceil(count / {BUCKET_PART}) AS parts"))
     members = lookup(bands, parts, "bucket")
     own_part, every_part = "pmod(xxhash64(community_id), parts)", "explode(sequence(0, parts - 1))"
     a = members.selectExpr("bucket", "community_id AS community_a", f"{own_part} AS part")
@@ -93,7 +93,8 @@ def _signatures(audiences: DataFrame) -> DataFrame:
     filled ones in an order of its own that is the same for all communities (Shrivastava, 2017).
     """
     member = F.xxhash64("user_id")
-    slotted = audiences.groupBy("community_id", F.pmod(member, F.lit(SIGNATURE_SLOTS)).alias("home"))
+    home = F.pmod(member, F.lit(SIGNATURE_SLOTS)).alias("home")
+    slotted = audiences.groupBy("community_id", home)
     winners = slotted.agg(F.min(member).alias("member"))
     offers = winners.repartition(tasks_for(audiences), "community_id").selectExpr(
         "*", f"explode(sequence(0L, {SIGNATURE_SLOTS - 1}L)) AS slot"

@@ -19,7 +19,6 @@ from tallyhouse.model.bank import (
 from tallyhouse.model.forum import CALLS, COMMUNITIES, FLAIRS, FORUM, POSTS, USERS, VOTES
 from tallyhouse.model.spec import Tables, TableSpec
 from tallyhouse.operators import integrity
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.sets import row_counts, stack
 from tallyhouse.plans.forum.calls import needed_arguments
 from tallyhouse.sources.bank import Bank
@@ -100,7 +99,8 @@ def check_currency_references(
         return rows.distinct() if table.redelivered else rows
 
     figures = ("count(*) AS orphan_rows", "min(day) AS first_day", "max(day) AS last_day")
-    return stack(map(orphans, days)).groupBy("table_name", "currency_code").agg(*map(F.expr, figures))
+    by_code = stack(map(orphans, days)).groupBy("table_name", "currency_code")
+    return by_code.agg(*map(F.expr, figures))
 
 
 def check_domains(spark: SparkSession, source: Source) -> DataFrame:

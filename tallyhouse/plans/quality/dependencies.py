@@ -19,15 +19,17 @@ _PAIR = ["determinant", "dependent"]
 
 
 def column_dependencies(rows: DataFrame) -> DataFrame:
-    """Measure exactly, for every ordered pair of columns, how nearly the first determines the second.
+    """Measure exactly, for every ordered pair of columns, how nearly one determines the other.
 
     One pass counts the values of each column. That settles every pair in which a column is a key,
     so the second pass counts combinations only among the others, each pair once for both ways.
     """
     spark, names = rows.sparkSession, rows.columns
-    cells = materialize(rows.select(F.array(*(rows[name].cast("string") for name in names)).alias("cells")))
+    as_text = F.array(*(rows[name].cast("string") for name in names))
+    cells = materialize(rows.select(as_text.alias("cells")))
     sizes = cells.select(F.posexplode("cells")).groupBy("pos", "col").count()
-    totals = sizes.groupBy("pos").agg(*map(F.expr, ("count(*)", "count_if(count > 1)", "sum(count - 1)")))
+    per_column = ("count(*)", "count_if(count > 1)", "sum(count - 1)")
+    totals = sizes.groupBy("pos").agg(*map(F.expr, per_column))
     measured = {column: (0, 0, 0) for column in range(len(names))}
     measured |= {column: tuple(figures) for column, *figures in totals.collect()}
     keys = {column for column, (_, shared, _) in measured.items() if not shared}
@@ -52,7 +54,7 @@ def profile_dependencies(spark: SparkSession, source: Source) -> DataFrame:
     """Find which columns of the account export determine which others, to check its normalization.
 
     A group is the accounts that share a value of the determinant. ``conflicting_rows`` counts those
-    that lack their group's commonest dependent value, so the dependency ``holds`` if there are none.
+    that lack their group's commonest dependent value; the dependency ``holds`` if there are none.
     Text is compared without case and trailing spaces.
     """
     texts = {field.name: folded(field.name) for field in BANK_ACCOUNTS.fields if field.type == TEXT}
@@ -62,7 +64,7 @@ def profile_dependencies(spark: SparkSession, source: Source) -> DataFrame:
 def _conflicts(cells: DataFrame, pairs: list[tuple[int, int]]) -> DataFrame:
     listed = F.expr(f"array({', '.join(f'struct{pair}' for pair in pairs)})")
     paired = cells.select("cells", F.inline(listed.cast("array<struct<one: int, other: int>>")))
-    together = paired.groupBy("one", "other", *map(F.expr, ("cells[one] AS a", "cells[other] AS b")))
+    together = paired.groupBy("one", "other", F.expr("cells[one] a"), F.expr("cells[other] b"))
     both_ways = together.count().selectExpr(
         "stack(2, one, other, a, other, one, b) AS (determinant, dependent, value)", "count"
     )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_key
@@ -41,7 +41,8 @@ def natural_key(dimension: TableSpec) -> list[str]:
 def members_of(dimension: TableSpec, forum: Tables) -> DataFrame:
     """Return the rows of a dimension other than the calendar, without their surrogate keys."""
     origin, key = _ORIGINS[dimension]
-    rows = forum[origin].withColumnsRenamed({**dict(zip(origin.key, key)), "community_id": "sub_id"})
+    names = {**dict(zip(origin.key, key)), "community_id": "sub_id"}
+    rows = forum[origin].withColumnsRenamed(names)
     if "created_date_key" in dimension.columns:
         rows = rows.withColumn("created_date_key", date_key("created_at"))
     return rows.select(*(name for name in dimension.columns if name not in dimension.key))

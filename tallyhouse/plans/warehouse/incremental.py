@@ -170,7 +170,8 @@ def _winners(changes: DataFrame, earlier: DataFrame) -> DataFrame:
     key = list(POST_VOTES.key)
     rivals = earlier.join(changes.select(*key).distinct(), key, "left_semi")
     contest = stack([changes, rivals.withColumn("known", F.lit(True))])
-    return latest_per_key(contest, key, [*WRITE_ORDER, "known"]).where("known IS NULL").drop("known")
+    last = latest_per_key(contest, key, [*WRITE_ORDER, "known"])
+    return last.where("known IS NULL").drop("known")
 
 
 def _require_updatable(spark: SparkSession, table: TableSpec, folder: str) -> None:

@@ -135,7 +135,8 @@ def _compare(before: DataFrame, after: DataFrame, table: TableSpec) -> Row:
 
 def _copy_in(spark: SparkSession, folder: str) -> None:
     """Replace the tables whose staged content is complete and has not been copied in yet."""
-    note, staged = f"{_staging_folder(folder)}/_PENDING", WrittenTables(spark, _staging_folder(folder))
+    staged = WrittenTables(spark, _staging_folder(folder))
+    note = f"{staged.folder}/_PENDING"
 
     def replace(table: TableSpec) -> None:
         if table is DIM_COMMENT and is_partitioned(spark, table, folder):

@@ -39,7 +39,7 @@ def changed_users(users: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def user_versions(users: DataFrame, changes: DataFrame) -> DataFrame:
-    """Return each stored user's first version, and one for each instant that alters their values."""
+    """Return each stored user's first version, and one for each instant that alters a value."""
     stored = users.selectExpr("id AS user_id", *TRACKED)
     instants = stack([stored, last_values(changes, "user_id", "changed_at")])
     instants = with_previous(materialize(instants), TRACKED, ["changed_at"], within=["user_id"])
@@ -59,7 +59,8 @@ def user_versions(users: DataFrame, changes: DataFrame) -> DataFrame:
 
 def user_call_fact(calls: DataFrame, history: DataFrame) -> DataFrame:
     """Tie each distinct call to the version of its user that held then; a change comes first."""
-    versions = history.selectExpr("user_id", "valid_from AS time", "struct(user_key, status) AS held")
+    held = F.struct("user_key", "status").alias("held")
+    versions = history.select("user_id", F.col("valid_from").alias("time"), held)
     made = calls.selectExpr("user_id", "called_at AS time", "event_id", "op").distinct()
     timeline = materialize(stack([versions, made]))
     placed = with_previous(timeline, ["held"], ["time", "event_id"], within=["user_id"])
@@ -70,7 +71,7 @@ def user_call_fact(calls: DataFrame, history: DataFrame) -> DataFrame:
 
 @writes_to_target
 def dim_user_history(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Write and return each version of every user's name and status, with the times it held between.
+    """Write and return each version of every user's name and status, with the times it held.
 
     The stored values hold from always. Changes apply in the order of their time and id, and only
     the values after an instant's last change count. Changes of null or unknown users are set aside.
@@ -88,7 +89,8 @@ def fact_user_calls(spark: SparkSession, source: Source, target: str | None = No
     """
     forum = Forum(spark, source)
     calls = forum[CALLS].where("user_id IS NOT NULL AND op <> 'delete_user'")
-    return refresh_table(user_call_fact(calls, _write_history(forum, target)), FACT_USER_CALLS, target)
+    fact = user_call_fact(calls, _write_history(forum, target))
+    return refresh_table(fact, FACT_USER_CALLS, target)
 
 
 def _write_history(forum: Forum, target: str) -> DataFrame:

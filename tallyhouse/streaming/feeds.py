@@ -65,9 +65,10 @@ def read_feed(
     for uri, size in sizes.items():
         seen[uri] = size > OVERSIZE * limit or not is_folder
         if seen[uri]:
-            reader = spark.read.schema(table.schema).options(**{"basePath": path} if is_folder else {})
+            partitions = {"basePath": path} if is_folder else {}
+            rows = spark.read.schema(table.schema).options(**partitions).parquet(unquote(uri))
             folder = f"{pieces}/{files.version_of(spark, unquote(uri))}"
-            piece_limits.append(_divide(reader.parquet(unquote(uri)), folder, round(size / limit, 6)))
+            piece_limits.append(_divide(rows, folder, round(size / limit, 6)))
     files.write_text(spark, f"{pieces}/_seen", json.dumps(seen))
 
     piece_limit = min([*piece_limits, most_bytes])
@@ -102,7 +103,7 @@ def catch_up(writer: DataStreamWriter) -> None:
 
 
 def _divide(rows: DataFrame, folder: str, batches: float) -> float:
-    """Copy a file in pieces unless that has been done; return how many of their bytes fill a batch."""
+    """Copy a file in pieces unless that is done; return how many of their bytes fill a batch."""
     spark = rows.sparkSession
     if not files.is_complete(spark, folder):
         piece_rows = min(math.ceil(rows.count() / batches), MAX_PIECE_ROWS)

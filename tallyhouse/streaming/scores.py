@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.model.forum import CALLS
-from tallyhouse.model.spec import BIGINT, BOOLEAN, Tables, TableSpec, fields
+from tallyhouse.model.spec import BIGINT, Tables, TableSpec, fields
 from tallyhouse.operators.integrity import accepted, rejected
 from tallyhouse.operators.sets import stack, sum_across
 from tallyhouse.parallel import for_each

@@ -109,7 +109,8 @@ def test_a_balance_may_outgrow_the_type_of_amounts(spark, export, target):
     settled = bank.settle_transfers(spark, source, target)
     assert rows_of(settled, "account_id", "new_balance") == balances
     assert stored(target, "bank_accounts", "account_id", "balance") == balances
-    assert rows_of(bank.client_holdings(spark, [target, source]), "client_id", "total_bgn") == balances
+    holdings = bank.client_holdings(spark, [target, source])
+    assert rows_of(holdings, "client_id", "total_bgn") == balances
 
 
 def test_named_cards_are_deleted_request_by_request(spark, export, target):
@@ -122,8 +123,9 @@ def test_named_cards_are_deleted_request_by_request(spark, export, target):
 
 
 def test_named_rows_are_deleted_unless_something_refers_to_them(spark, export, target):
-    source = export(bank_accounts=[account(1), account(2)], bank_transactions=[payment(5, 1, "1")] * 2)
-    decided = bank.delete_bank_rows_guarded(spark, source, target, accounts=[1, 2, 3], users=["ID2 "])
+    paid = [payment(5, 1, "1")] * 2
+    source = export(bank_accounts=[account(1), account(2)], bank_transactions=paid)
+    decided = bank.delete_bank_rows_guarded(spark, source, target, [1, 2, 3], users=["ID2 "])
     assert rows_of(decided) == [
         ("accounts", "1", 1, False),
         ("accounts", "2", 0, True),

@@ -69,7 +69,9 @@ def test_statements_of_chosen_accounts_read_only_those(spark, export):
 def test_an_outsize_rate_that_nothing_uses_changes_nothing(spark, export):
     tables = {
         "bank_accounts": [account(1, "5", currency_code="GBP")],
-        "bank_transactions": [payment(1, 1, "8", currency_code="GBP", created_on=datetime(2024, 9, 2))],
+        "bank_transactions": [
+            payment(1, 1, "8", currency_code="GBP", created_on=datetime(2024, 9, 2))
+        ],
     }
     usual = export(**tables, exchange_rates=[POUND])
     outsize = export(**tables, exchange_rates=[POUND, rate("XTS", "02.09.2024", 1e300, 1e11)])
@@ -83,7 +85,7 @@ def test_an_outsize_rate_that_nothing_uses_changes_nothing(spark, export):
 def test_an_outsize_rate_gives_the_exact_product_where_that_fits(spark, export):
     amounts = ["0.0003", "-0.0001", "0", "10000"]
     source = export(
-        bank_transactions=[payment(id, 1, text, currency_code="XTS") for id, text in enumerate(amounts)],
+        bank_transactions=[payment(id, 1, amounts[id], currency_code="XTS") for id in range(4)],
         exchange_rates=[rate("XTS", "20.12.2025", 123456789012.5, 1e300)],
     )
     assert rows_of(bank.convert_amounts(spark, source)) == [

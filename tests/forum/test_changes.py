@@ -162,7 +162,8 @@ def test_one_author_among_the_users_refuses_the_whole_delete(spark, with_calls,
 
     source = with_calls(voter, author)
     forum.delete_users_restrict(spark, source, target)
-    assert rows_of(forum.post_count_per_user(spark, [target, source]), "user_id") == [(1,), (2,), (3,)]
+    users = rows_of(forum.post_count_per_user(spark, [target, source]), "user_id")
+    assert users == [(1,), (2,), (3,)]
 
 
 def test_repaired_scores_stay_right(spark, with_calls, target):

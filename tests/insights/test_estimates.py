@@ -86,5 +86,6 @@ def test_percentiles_of_mostly_equal_outsize_amounts(spark):
 def test_one_voter_shared_by_thousands_of_communities_pairs_none(spark):
     # Only communities 0 and 1 have more in common than that voter.
     own = "sequence(greatest(id, 1) * 100, greatest(id, 1) * 100 + 10)"
-    audiences = spark.range(2000).selectExpr("id AS community_id", f"explode({own} || array(-1L)) AS user_id")
+    voters = f"explode({own} || array(-1L)) AS user_id"
+    audiences = spark.range(2000).selectExpr("id AS community_id", voters)
     assert rows_of(candidate_pairs(audiences, 0.15)) == [(0, 1)]

@@ -49,7 +49,8 @@ def odd_export(seed: int) -> dict[str, list[dict]]:
     """Return the rows of all thirteen files, by name."""
     draw = _Draw(seed)
     tables = _forum(draw) | _bank(draw)
-    return tables | {"user_changes": _user_changes(draw, [row["id"] for row in tables["forum_users"]])}
+    users = [row["id"] for row in tables["forum_users"]]
+    return tables | {"user_changes": _user_changes(draw, users)}
 
 
 def _user_changes(draw: _Draw, users: list[int]) -> list[dict]:

@@ -47,7 +47,12 @@ def test_long_chains_are_crossed_in_few_rounds(spark, monkeypatch):
         frontier, hops = dict(sorted(onward, reverse=True)), hops + 1
 
     writes, write = [], graphs.materialize_measuring
-    monkeypatch.setattr(graphs, "materialize_measuring", lambda *args: writes.append(1) or write(*args))
+
+    def counting(rows, aggregate):
+        writes.append(rows)
+        return write(rows, aggregate)
+
+    monkeypatch.setattr(graphs, "materialize_measuring", counting)
     reached = nearest_sources(spark.range(-1, 1).toDF("node"), edges_of(spark, pairs))
     assert rows_of(reached, "node", "hops", "source") == sorted(expected)
     assert len(writes) < 50 < 900 < hops

@@ -1,5 +1,6 @@
 """A synced warehouse equals a full load of the changed forum, except that its keys stay."""
 
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -24,7 +25,10 @@ def by_natural_keys(tables):
     }
 
     def keyed(table):
-        plain = ({name: natural.get((name, row[name]), row[name]) for name in row} for row in rows[table])
+        plain = (
+            {name: natural.get((name, value), value) for name, value in row.items()}
+            for row in rows[table]
+        )
         return {tuple(map(row.get, table.key)): row for row in plain}
 
     return {table: keyed(table) for table in tables}
@@ -36,18 +40,20 @@ def full_load(folder):
 
 
 def test_calls_and_user_changes_reach_every_table(spark, odd_folder, export, target):
-    report = {name: figures for name, *figures in warehouse.warehouse_sync(spark, odd_folder, target).collect()}
+    synced = warehouse.warehouse_sync(spark, odd_folder, target)
+    report = {name: figures for name, *figures in synced.collect()}
 
     tables = read_export(odd_folder)
     forum = SmallForum(tables)
     forum.replay(tables["forum_calls"])
     changed = {name: list(rows.values()) for name, rows in forum.tables.items()}
     changed["votes"] = changed.pop("post_votes") + changed.pop("comment_votes")
-    for change in sorted(tables["user_changes"], key=lambda row: (row["changed_at"], row["change_id"])):
+    for change in sorted(tables["user_changes"], key=itemgetter("changed_at", "change_id")):
+        values = {name: change[name] for name in ("username", "status") if change[name] is not None}
         for member in (row for row in changed["forum_users"] if row["id"] == change["user_id"]):
-            member |= {name: change[name] for name in ("username", "status") if change[name] is not None}
+            member |= values
 
-    before, after = (by_natural_keys(full_load(folder)) for folder in (odd_folder, export(**changed)))
+    before, after = (by_natural_keys(full_load(each)) for each in (odd_folder, export(**changed)))
     assert by_natural_keys({table: stored(target, table.name) for table in after}) == after
     assert report[DIM_DATE.name] == [0, 0, 0, 365, None]
     for table in after:
@@ -60,7 +66,8 @@ def test_calls_and_user_changes_reach_every_table(spark, odd_folder, export, tar
 def test_keys_survive_a_stop_and_are_never_reused(spark, export, target, monkeypatch):
     def forum_of(*ids):
         votes = [vote(id, 1, voted_at=at(id * 1440)) for id in ids]
-        return export(forum_users=map(user, ids), communities=[community(1)], posts=[post(1, 5)], votes=votes)
+        others = {"communities": [community(1)], "posts": [post(1, 5)]}
+        return export(forum_users=map(user, ids), votes=votes, **others)
 
     def sync_to(*ids):
         return rows_of(sync.sync_warehouse(spark, Forum(spark, forum_of(*ids)), target))
