@@ -49,19 +49,19 @@ class KeyProfile:
 
     def tasks_filled(self, key: list[str]) -> dict[int, float]:
         """Return how many tasks each hot value of ``key``, given by its hash, would fill."""
-        number = self._keys.index(key)
-        return {value: tasks for of_key, value, tasks in self._hot if of_key == number}
+        number, tasks = self._keys.index(key), shuffle_partitions(self._rows.sparkSession)
+        sampled = max((count for *_, count in self._commonest), default=1)
+        filled = {value: n / sampled * tasks for of, value, n in self._commonest if of == number}
+        return {value: share for value, share in filled.items() if share > HOT_TASK_SHARE}
 
     @cached_property
-    def _hot(self) -> list[Row]:
-        """A key has at most two hot values per task, which bounds what is collected."""
-        hashes = F.posexplode(F.array(*(F.xxhash64(*key) for key in self._keys)))
+    def _commonest(self) -> list[Row]:
+        """Collect as many values as can be hot at all. A constant extra key counts the sample."""
+        hashes = F.array(*(F.xxhash64(*key) for key in self._keys), F.lit(0))
         sample = self._rows.sample(fraction=SAMPLE_FRACTION, seed=0)
-        counts = sample.select(hashes.alias("key", "value")).groupBy("key", "value").count()
-        sampled = counts.agg(F.sum("count") / len(self._keys)).scalar()
-        tasks = F.col("count") / sampled * shuffle_partitions(self._rows.sparkSession)
-        filled = counts.select("key", "value", tasks.alias("tasks"))
-        return filled.where(F.col("tasks") > HOT_TASK_SHARE).collect()
+        counts = sample.select(F.posexplode(hashes)).groupBy("pos", "col").count()
+        per_key = math.ceil(shuffle_partitions(self._rows.sparkSession) / HOT_TASK_SHARE)
+        return counts.orderBy(F.desc("count")).take(per_key * len(self._keys) + 1)
 
 
 def lookup(

@@ -116,7 +116,7 @@ def _sample_cuts(keys: DataFrame) -> list[Row]:
     as_text = (f"string(`{column}`) AS `{column}`" for column in keys.columns)
     sample = picked.orderBy(*keys.columns).limit(slots).selectExpr(*as_text).collect()
     step = math.ceil(len(sample) / ranges) or 1
-    return sample[step::step]
+    return sample[step::step] or sample[:1]
 
 
 def _with_range(rows: DataFrame, key: T.StructType, cuts: list[Row]) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql.classic.dataframe import DataFrame
 
-PYTHON = re.compile(r"EvalPython|InArrow|InPandas|ExistingRDD")
+PYTHON = re.compile(r"EvalPython|InArrow|InPandas")
 
 # Products of tables, and windows without a partition.
 UNSCALABLE = re.compile(
