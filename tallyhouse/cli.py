@@ -5,8 +5,9 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from pathlib import Path
 from typing import get_type_hints
 
 from pyspark.sql import DataFrame
@@ -21,10 +22,10 @@ FOUND_ROWS = 3
 """The exit status under ``--expect-empty`` if the result has rows."""
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
     """Run the job that the arguments name, and return the exit status."""
-    options = vars(build_parser().parse_args(arguments))
-    job = JOBS[options.pop("job")]
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job = jobs[options.pop("job")]
     delivery = {name: options.pop(name) for name in ("result", "show", "expect_empty")}
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
@@ -32,11 +33,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return _deliver(job(build_session(), **options), **delivery)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """Return a parser with a command for every job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="tallyhouse", description=tallyhouse.__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         _add_parameters(command, job)
@@ -70,6 +71,7 @@ _OPTION_TYPES = {
     Sequence[str]: {"nargs": "+", "metavar": "TEXT"},
     Sequence[tuple[int, int]] | None: {"nargs": "+", "type": id_pair, "metavar": "ID:ID"},
     SampleSizes | None: {"type": sample_sizes, "help": "for example users=1000,posts=5000"},
+    Path | None: {"type": Path, "metavar": "FILE", "help": "optional"},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     bool: {"action": "store_true"},
     float: {"type": float},
