@@ -77,7 +77,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_counts(
-    spark: SparkSession, folder: str, tokenizer_file: str | None = None, limit: int = 4096
+    spark: SparkSession, folder: str, tokenizer_file: Path | None = None, limit: int = 4096
 ) -> DataFrame:
     """Count each document's tokens, by default with a model in the folder ``$TOKENIZER_DIR``."""
     if tokenizer_file is None and "TOKENIZER_DIR" not in os.environ:
@@ -133,5 +133,22 @@ def shard_manifest(spark: SparkSession, folder: str, shards: int = 8) -> DataFra
     return assign_shards(entries, shards).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        language_id,
+        license_scan,
+        benchmark_overlap,
+        token_counts,
+        embedding_duplicates,
+        simhash_duplicates,
+        line_dedup,
+        source_mix,
+        lm_scores,
+        shard_manifest,
+    )
+}
+
+
 def _listed(values: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(values)), ",")

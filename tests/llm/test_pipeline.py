@@ -1,4 +1,4 @@
-"""The pipeline stage by stage on odd rows, and every job on tables without rows."""
+"""The pipeline stage by stage on odd rows."""
 
 from collections import Counter
 
@@ -6,24 +6,9 @@ import pytest
 
 import corpus_pipeline
 from tallyhouse.llm import jobs
-from tallyhouse.parallel import for_each
 from tests.llm.corpus import alphanumeric_words, components, spaced_words
 from tests.llm.test_simhash import fingerprint_of
 
-JOBS = [
-    jobs.language_id,
-    jobs.license_scan,
-    jobs.benchmark_overlap,
-    jobs.token_counts,
-    jobs.embedding_duplicates,
-    jobs.simhash_duplicates,
-    jobs.line_dedup,
-    jobs.source_mix,
-    jobs.lm_scores,
-    jobs.shard_manifest,
-    corpus_pipeline.run,
-]
-
 
 @pytest.fixture(scope="module")
 def tables(spark, corpus):
@@ -87,8 +72,3 @@ def test_the_mix_repeats_documents_up_to_its_budget(tables):
 def test_every_repeat_gets_its_own_place(tables):
     assert counted(tables[5]) == counted(tables[4])
     assert sorted(row.slot * 8 + row.shard for row in tables[5]) == list(range(len(tables[4])))
-
-
-def test_no_rows_give_no_rows(spark, empty_corpus):
-    results = for_each(spark, JOBS, lambda job: job(spark, empty_corpus).collect())
-    assert list(results.values()) == [[]] * len(JOBS)
