@@ -121,13 +121,14 @@ def shard_manifest(spark: SparkSession, folder: str, shards: int = 8) -> DataFra
     """List each document's shard and slot, with a size and checksum to verify the shards by.
 
     Shards are balanced by rows, so no document has a ``grown_shard``: a place that it would keep
-    if a shard were added. The texts are reduced to their figures first and are not shuffled.
+    if a shard were added. The texts are reduced to their figures first and are not shuffled. The
+    size counts one byte for a separator, and a null text has the figures of an empty one.
     """
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
+    text = F.coalesce("text", F.lit(""))
     entries = read_table(spark, folder, "documents").select(
         "doc_id",
-        size.alias("size"),
-        F.crc32("text").alias("text_crc32"),
+        (F.octet_length(text).cast("long") + 1).alias("size"),
+        F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"),
     )
     return assign_shards(entries, shards).withColumn("grown_shard", F.lit(None).cast("int"))

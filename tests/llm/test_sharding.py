@@ -36,10 +36,9 @@ def test_trillions_of_rows_stay_in_range(spark):
 def test_the_manifest_gives_every_row_its_own_place(spark, corpus, documents):
     manifest = jobs.shard_manifest(spark, corpus).collect()
     assert sorted((row.shard, row.slot) for row in manifest) == places(len(documents), 8)
-    texts = [(d["doc_id"], d["text"] is None, (d["text"] or "").encode()) for d in documents]
+    texts = [(row["doc_id"], (row["text"] or "").encode()) for row in documents]
     assert in_order((*row[:4], row.grown_shard) for row in manifest) == in_order(
-        (doc_id, len(text) + 1, None if is_null else zlib.crc32(text), "rows", None)
-        for doc_id, is_null, text in texts
+        (doc_id, len(text) + 1, zlib.crc32(text), "rows", None) for doc_id, text in texts
     )
 
 
