@@ -21,7 +21,7 @@ def links_among(vectors, labels):
     return (units @ units.T >= 0.93) & same_label & ~np.eye(len(vectors), dtype=bool)
 
 
-def test_links_and_groups_are_those_of_all_pairs(spark, tmp_path, monkeypatch):
+def test_links_and_groups_are_those_of_all_pairs(shuffling_spark, tmp_path, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "TILE_SIZE", 50)
     draw = np.random.default_rng(1)
     angles = np.arange(6) * 0.3
@@ -45,7 +45,7 @@ def test_links_and_groups_are_those_of_all_pairs(spark, tmp_path, monkeypatch):
 
     rows = [*zip(ids, vectors.tolist(), labels), *loners]
     named = (dict(zip(["vec_id", "embedding", "label"], row)) for row in rows)
-    found = jobs.embedding_duplicates(spark, write_corpus(tmp_path, embeddings=named))
+    found = jobs.embedding_duplicates(shuffling_spark, write_corpus(tmp_path, embeddings=named))
     assert rows_of(found) == in_order((*row, 1.0) for row in expected)
 
 
