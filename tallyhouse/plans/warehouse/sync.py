@@ -1,7 +1,8 @@
 """Carrying a changed forum into a loaded warehouse while its surrogate keys stay in use.
 
 The dimensions hold keys that nothing else could restore, and replacing a table is not atomic. So
-the changed tables are first written in full beside the warehouse, and copied in from there.
+the tables are first written in full to ``_sync`` beside the warehouse, compared, and copied in from
+there where they differ. The next sync overwrites that folder.
 """
 
 from __future__ import annotations

@@ -75,13 +75,11 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a uniquely named folder in ``parent``, to be removed when this application ends."""
-    path = f"{parent}/steps-{uuid.uuid4().hex}"
+def make_temporary(spark: SparkSession, path: str) -> None:
+    """Make a folder under a name of this run's own, to be removed when the application ends."""
     system, location = _locate(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)
-    return path
 
 
 def remove(spark: SparkSession, path: str) -> None:

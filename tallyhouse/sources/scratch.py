@@ -17,23 +17,21 @@ from tallyhouse.sources import files
 _written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
-def shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str | None:
     """Return the folder that all executors share, as named by ``spark.checkpoint.dir``.
 
-    A session on a single machine that names none is given a temporary one.
+    Only a session on a single machine may name none, and then uses temporary folders.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not folder and context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    return _single_machine_folder()
+    return folder and folder.rstrip("/")
 
 
 def new_output_folder(spark: SparkSession) -> str:
     """Return an unused path in the shared folder, for tables that outlast the application."""
-    return f"{shared_folder(spark)}/tallyhouse/output-{uuid.uuid4().hex}"
+    return _new_folder(spark, "output")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -78,11 +76,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@lru_cache(maxsize=1)
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="tallyhouse-")
-
-
 @lru_cache(maxsize=8)
 def _steps_folder(spark: SparkSession) -> str:
-    return files.make_temporary_folder(spark, f"{shared_folder(spark)}/tallyhouse")
+    folder = _new_folder(spark, "steps")
+    files.make_temporary(spark, folder)
+    return folder
+
+
+def _new_folder(spark: SparkSession, kind: str) -> str:
+    if shared := shared_folder(spark):
+        return f"{shared}/tallyhouse/{kind}-{uuid.uuid4().hex}"
+    return tempfile.mkdtemp(prefix=f"tallyhouse-{kind}-")
