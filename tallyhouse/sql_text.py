@@ -14,5 +14,7 @@ from importlib import resources
 def sql_for(job: Callable) -> str | None:
     """Return the SQL that states the result of ``job``, or None if it has none."""
     package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
     file = resources.files(package) / "sql" / f"{job.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
