@@ -131,7 +131,8 @@ class _Salting:
     @classmethod
     def fit(cls, rows: DataFrame, keys: list[str], profile: DataFrame | KeyProfile) -> _Salting:
         # The casts make equal keys hash alike on both sides, even if one side's type is narrower.
-        typed = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+        schema = rows.schema.toNullable()
+        typed = [F.col(key).try_cast(schema[key].dataType) for key in keys]
         if isinstance(profile, DataFrame):
             profile = KeyProfile(profile.select(*typed).toDF(*keys), keys)
         fingerprint, hot = F.xxhash64(*typed), profile.tasks_filled(keys)

@@ -23,6 +23,12 @@ def test_salting_changes_no_row(shuffling_spark, how):
     assert rows_of(lookup(rows, table, "key", how)) == rows_of(rows.join(table, "key", how))
 
 
+def test_a_struct_key_is_salted_whichever_side_allows_nulls_in_it(shuffling_spark):
+    rows = skewed(shuffling_spark).selectExpr("id", "struct(coalesce(key, 7) AS number) AS key")
+    table = shuffling_spark.createDataFrame([((7,),)], "key struct<number: bigint>")
+    assert rows_of(lookup(rows, table, "key"), "id") == rows_of(rows.join(table, "key"), "id")
+
+
 def test_a_misleading_profile_changes_no_row(shuffling_spark):
     rows, table = skewed(shuffling_spark), names(shuffling_spark)
     joined = lookup(rows, table, "key", profile=rows.withColumn("key", F.lit(9)))
