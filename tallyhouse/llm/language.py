@@ -59,7 +59,7 @@ def fit_languages(
     repeated text counts once for its language. Without any other row the model knows no language.
 
     Args:
-        per_language: The bound on the sample: this many distinct texts of each language.
+        per_language: The bound on the sample: at most this many distinct texts of a language.
         landmarks: The number of landmarks, which the languages share evenly.
         ridge: The penalty on the norm of each language's function.
     """
@@ -130,18 +130,18 @@ def _has_letter() -> Column:
 
 
 def _sample(labelled: DataFrame, per_language: int) -> tuple[tuple[str, ...], DataFrame]:
-    """Return the languages and their texts of least hash. Only hashes are shuffled to find them."""
+    """Return the languages, and the text of least hash in each of a language's slots."""
     usable = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
     usable = usable.where(F.isnotnull("lang") & _has_letter())
     usable = usable.withColumn("draw", F.xxhash64("text"))
-    drawn = top_per_group(usable.drop("text").distinct(), ["lang"], ["draw"], per_language)
-    limits = dict(drawn.groupBy("lang").agg(F.max("draw")).orderBy("lang").take(MAX_LANGUAGES + 1))
-    if len(limits) > MAX_LANGUAGES:
+    slots = usable.groupBy("lang", F.pmod("draw", F.lit(per_language)))
+    drawn = stage(slots.agg(F.min("draw").alias("draw")).select("lang", "draw"))
+    languages = sorted(row.lang for row in drawn.select("lang").distinct().take(MAX_LANGUAGES + 1))
+    if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} different values.")
-    limit = F.map_from_arrays(
-        F.lit(list(limits)).cast("array<string>"), F.lit(list(limits.values())).cast("array<long>")
-    )
-    return tuple(limits), usable.where(F.col("draw") <= limit[F.col("lang")]).distinct()
+    # At most MAX_LANGUAGES * per_language hashes are broadcast.
+    sample = usable.join(F.broadcast(drawn), ["lang", "draw"], "left_semi")
+    return tuple(languages), sample.distinct()
 
 
 def _with_passages(sample: DataFrame) -> DataFrame:
