@@ -73,7 +73,8 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
     """Return the distinct pairs of ``item_id`` and a window's words as a ``phrase``."""
     if window_words < 1:
         raise ValueError("A window has at least one word.")
-    items = benchmark.select("item_id", ALPHANUMERIC.extract(F.col("text")).alias("words"))
+    words = ALPHANUMERIC.extract(F.col("text").cast("string"))
+    items = benchmark.select("item_id", words.alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
     phrases = F.transform(starts, lambda at: F.array_join(F.slice("words", at, window_words), " "))
     windows = items.select("item_id", F.explode(phrases).alias("phrase"))

@@ -124,7 +124,7 @@ def shard_manifest(spark: SparkSession, folder: str, shards: int = 8) -> DataFra
     if a shard were added. The texts are reduced to their figures first and are not shuffled. The
     size counts one byte for a separator, and a null text has the figures of an empty one.
     """
-    text = F.coalesce("text", F.lit(""))
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     entries = read_table(spark, folder, "documents").select(
         "doc_id",
         (F.octet_length(text).cast("long") + 1).alias("size"),
