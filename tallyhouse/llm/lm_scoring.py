@@ -11,12 +11,16 @@ Such a model is about as large as the corpus, so it is neither broadcast nor hel
 A block sends an n-gram once however often it occurs, and hashes spread evenly, so no word is hot.
 What a block and a shard exchange travels as one compressed array instead of a row for each n-gram.
 N-grams are told apart by 64-bit hashes.
+
+The totals can also be stored, to score other texts later. They then go to the shards like the
+counts of one more block, which needs no answer.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +43,7 @@ from tallyhouse.llm.frames import stage
 from tallyhouse.llm.words import SPACED
 from tallyhouse.operators.sets import stack
 from tallyhouse.session import shuffle_partitions
+from tallyhouse.sources.scratch import release
 
 BLOCK_BYTES = 2**22
 
@@ -49,20 +54,45 @@ _BLOCKS = """block long, n_tokens long, n_training long, tokens binary, word_has
     doc_ids array<long>, in_training array<boolean>"""
 _REQUESTS = "shard long, block long, hashes binary, counts binary"
 _REPLIES = "shard long, block long, totals binary, n_seen long"
+_COUNTS = "occurrences long, hashes binary, counts binary"
 _SCORES = """doc_id long, in_training boolean, n_tokens long, n_known long, train_tokens long,
     unigram_score double, score double"""
 
+_GRAMS_PER_ROW = 2**12
+
+_STORED = -1
+"""The block number under which stored counts are sent to the shards."""
+
+
+def write_ngram_counts(
+    documents: DataFrame, path: str, order: int = Smoothing.order, block_bytes: int = BLOCK_BYTES
+) -> None:
+    """Count the n-grams up to length ``order`` of all whole texts into the new folder ``path``.
+
+    The Parquet table is a model for :func:`score_texts`, with any smoothing up to that order.
+    Counts add up, so the union of several such tables is the model of all their texts.
+    """
+    blocks = _blocks(documents, F.lit(True), block_bytes)
+    shards = _shard_count(blocks, blocks.agg(total("n_tokens")).first()[0])
+    lengths = range(1, order + 1)
+    by_shard = (_requests(blocks, length, shards).groupBy("shard") for length in lengths)
+    counts = [stage(requests.applyInArrow(_keep, _COUNTS)) for requests in by_shard]
+    _by_length(counts).write.parquet(path)
+    release(blocks, *counts)
+
 
 def score_texts(
     documents: DataFrame,
-    training: Column,
+    training: Column | None = None,
     smoothing: Smoothing = Smoothing(),
     block_bytes: int = BLOCK_BYTES,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Learn from the rows for which ``training`` is true, and score every row's whole text.
 
     Tokens are the lower-cased words between white space, and then one end token. To score against
-    a trusted corpus, put the two under each other and let ``training`` pick the trusted rows.
+    a trusted corpus, give the table of :func:`write_ngram_counts` as ``counts``; its texts count as
+    further training rows. A table of a lower order than the smoothing is refused.
 
     Returns ``doc_id``, ``in_training``, ``n_tokens``, how many of them training has seen as
     ``n_known``, the number of ``train_tokens``, and the text's log10 probability by add-one
@@ -72,30 +102,64 @@ def score_texts(
     rows every score is 0. Each row is learned from and scored on its own, whether it or its id is
     repeated or null. Other columns are ignored, and no rows give no rows.
     """
-    texts = documents.select(
-        F.col("doc_id").cast("long"),
-        F.col("text").cast("string"),
-        F.coalesce(training, F.lit(False)).alias("in_training"),
-    )
-    blocks = stage(texts.mapInArrow(partial(_tokenize, block_bytes=block_bytes), _BLOCKS))
+    blocks = _blocks(documents, F.lit(False) if training is None else training, block_bytes)
     all_tokens, train_tokens = blocks.agg(total("n_tokens"), total("n_training")).first()
-    shards = max(-(-all_tokens // SHARD_TOKENS), shuffle_partitions(documents.sparkSession))
+    stored_tokens = 0 if counts is None else _stored_tokens(counts, smoothing.order)
+    train_tokens += stored_tokens
+    shards = _shard_count(blocks, all_tokens + stored_tokens)
 
     replies = []
     for length in range(1, smoothing.order + 1):
-        requests = blocks.mapInArrow(partial(_request, length=length, shards=shards), _REQUESTS)
-        totals = stage(requests.groupBy("shard").applyInArrow(_add_up, _REPLIES))
-        replies.append(totals.withColumn("length", F.lit(length)))
+        requests = _requests(blocks, length, shards, counts)
+        replies.append(stage(requests.groupBy("shard").applyInArrow(_add_up, _REPLIES)))
     root_mass = train_tokens + replies[0].agg(total("n_seen")).first()[0] + 1
 
     def score(block: pa.Table, totals: pa.Table) -> pa.Table:
         return _score(block, totals, train_tokens, root_mass, smoothing)
 
-    answered = blocks.groupBy("block").cogroup(stack(replies).groupBy("block"))
+    answers = _by_length(replies).where(F.col("block") != _STORED)
+    answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
     scores = answered.applyInArrow(score, _SCORES)
     return scores.withColumn("perplexity", F.expr("power(10, -score / n_tokens)"))
 
 
+def _blocks(documents: DataFrame, training: Column, block_bytes: int) -> DataFrame:
+    texts = documents.select(
+        F.col("doc_id").cast("long"),
+        F.col("text").cast("string"),
+        F.coalesce(training, F.lit(False)).alias("in_training"),
+    )
+    return stage(texts.mapInArrow(partial(_tokenize, block_bytes=block_bytes), _BLOCKS))
+
+
+def _shard_count(blocks: DataFrame, tokens: int) -> int:
+    return max(-(-tokens // SHARD_TOKENS), shuffle_partitions(blocks.sparkSession))
+
+
+def _by_length(tables: list[DataFrame]) -> DataFrame:
+    """Stack a table for each ``length`` from 1, and note the longest as the ``order``."""
+    labelled = (rows.withColumn("length", F.lit(at)) for at, rows in enumerate(tables, 1))
+    return stack(labelled).withColumn("order", F.lit(len(tables)))
+
+
+def _stored_tokens(counts: DataFrame, order: int) -> int:
+    words = counts.where("length = 1")
+    tokens, stored_order = words.agg(total("occurrences"), F.min("order")).first()
+    if tokens and stored_order < order:
+        raise ValueError(f"The stored counts have order {stored_order}, which is below {order}.")
+    return tokens
+
+
+def _requests(
+    blocks: DataFrame, length: int, shards: int, counts: DataFrame | None = None
+) -> DataFrame:
+    requests = blocks.mapInArrow(partial(_request, length=length, shards=shards), _REQUESTS)
+    if counts is None:
+        return requests
+    stored = counts.where(F.col("length") == length).select("hashes", "counts")
+    return requests.unionByName(stored.mapInArrow(partial(_resend, shards=shards), _REQUESTS))
+
+
 def _tokenize(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     first_block = TaskContext.get().partitionId() << 32
     for number, block in enumerate(text_blocks(batches, block_bytes), first_block):
@@ -120,8 +184,7 @@ def _tokenize(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[p
 def _request(
     batches: Iterator[pa.RecordBatch], length: int, shards: int
 ) -> Iterator[pa.RecordBatch]:
-    """Deal each block's n-grams of one length to the shards, which own ranges of hashes."""
-    shard_starts = np.arange(shards, dtype=np.uint64) * np.uint64((2**64 - 1) // shards)
+    """Send each block's n-grams of one length to the shards, with their training counts."""
     for block in (row.as_py() for batch in batches for row in batch.to_struct_array()):
         tokens = _unpack(block["tokens"])
         levels = grams_by_length(tokens, length)
@@ -130,37 +193,66 @@ def _request(
         counts = np.bincount(levels[-1].at[in_training] + 1, minlength=len(hashes) + 1)[1:]
 
         order = np.argsort(hashes)
-        hashes, counts = hashes[order], counts[order]
-        cuts = np.append(np.searchsorted(hashes, shard_starts), len(hashes))
-        owners = np.flatnonzero(np.diff(cuts))
-        parts = [slice(cuts[shard], cuts[shard + 1]) for shard in owners]
-        yield pa.record_batch(
-            {
-                "shard": owners,
-                "block": np.full(len(owners), block["block"]),
-                "hashes": pa.array([_pack(hashes[part]) for part in parts], pa.binary()),
-                "counts": pa.array([_pack(counts[part]) for part in parts], pa.binary()),
-            }
-        )
+        yield _dealt(block["block"], hashes[order], counts[order], shards)
 
 
-def _add_up(requests: pa.Table) -> pa.Table:
-    """Answer the requests to one shard. Its first reply also tells how many n-grams it has seen."""
+def _resend(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    for row in (row.as_py() for batch in batches for row in batch.to_struct_array()):
+        hashes = _unpack(row["hashes"]).view(np.uint64)
+        yield _dealt(_STORED, hashes, _unpack(row["counts"]), shards)
+
+
+def _dealt(block: int, hashes: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Cut n-grams, in the order of their hashes, into the ranges that the shards own."""
+    owners = (hashes // np.uint64((2**64 - 1) // shards)).view(np.int64)
+    starts = np.flatnonzero(np.diff(owners, prepend=-1))
+    parts = [slice(*ends) for ends in pairwise([*starts, len(hashes)])]
+    return pa.record_batch(
+        {
+            "shard": owners[starts],
+            "block": np.full(len(parts), block),
+            "hashes": pa.array([_pack(hashes[part]) for part in parts], pa.binary()),
+            "counts": pa.array([_pack(counts[part]) for part in parts], pa.binary()),
+        }
+    )
+
+
+def _tally(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Return a shard's sorted hashes, their totals, and where each request's are among them."""
     counts = [_unpack(part.as_py()) for part in requests["counts"]]
     hashes = np.concatenate([_unpack(part.as_py()) for part in requests["hashes"]])
-    numbers = np.unique(hashes, return_inverse=True)[1]
+    hashes, numbers = np.unique(hashes.view(np.uint64), return_inverse=True)
     totals = np.bincount(numbers, np.concatenate(counts)).astype(np.int64)
-    answers = np.split(totals[numbers], np.cumsum([len(part) for part in counts[:-1]], dtype=int))
+    return hashes, totals, np.split(numbers, bounds_of([len(part) for part in counts])[1:-1])
+
+
+def _add_up(requests: pa.Table) -> pa.Table:
+    """Answer the requests to one shard. Its first reply also tells how many n-grams it has seen."""
+    _, totals, places = _tally(requests)
+    asking = zip(requests["block"].to_pylist(), places)
     return pa.table(
         {
             "shard": requests["shard"],
             "block": requests["block"],
-            "totals": [_pack(answer) for answer in answers],
+            "totals": [b"" if block == _STORED else _pack(totals[at]) for block, at in asking],
             "n_seen": np.count_nonzero(totals) * (np.arange(len(requests)) == 0),
         }
     )
 
 
+def _keep(requests: pa.Table) -> pa.Table:
+    """Return one shard's totals in rows small enough for a reader to take thousands at once."""
+    hashes, totals, _ = _tally(requests)
+    parts = [slice(at, at + _GRAMS_PER_ROW) for at in range(0, len(hashes), _GRAMS_PER_ROW)]
+    return pa.table(
+        {
+            "occurrences": [totals[part].sum() for part in parts],
+            "hashes": [_pack(hashes[part]) for part in parts],
+            "counts": [_pack(totals[part]) for part in parts],
+        }
+    )
+
+
 def _score(
     stored: pa.Table, replies: pa.Table, train_tokens: int, root_mass: int, smoothing: Smoothing
 ) -> pa.Table:
