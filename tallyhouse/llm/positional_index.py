@@ -84,15 +84,16 @@ class PositionalIndex:
 
         totals = present.groupBy("term").agg(F.sum("frequency").alias("total"))
         rarest = lookup(uses, totals, "term", "left").groupBy("phrase")
-        rarest = rarest.agg(F.min(F.struct("total", "term"))["term"].alias("term"))
-        probes = rarest.join(present, "term").select("segment", "phrase")
+        rarest = stage(rarest.agg(F.min(F.struct("total", "term"))["term"].alias("term")))
+        # A term that is the rarest of many phrases has its segments dealt over many tasks.
+        probes = lookup(present, rarest, "term", profile=rarest).select("segment", "phrase")
 
         segments = lists.unionByName(self.table.where("term IS NULL")).groupBy("segment")
         matches = segments.cogroup(probes.groupBy("segment")).applyInArrow(
             lambda rows, asked: _search_segment(rows, asked["phrase"], slop), _MATCHES
         )
         matches = stage(matches)
-        release(uses, terms, present)
+        release(uses, terms, present, rarest)
         return matches
 
 

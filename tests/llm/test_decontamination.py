@@ -63,3 +63,13 @@ def test_overlapping_and_touching_matches_form_one_span(spark):
     found = rows_of(find_contamination(documents, items, 3), "doc_id", "item_ids", "spans")
     assert found == [(0, [7], [(1, 7), (9, 11)]), (1, [], [])]
     assert rows_of(find_contamination(documents, items.limit(0)), "n_hit") == [(0,), (0,)]
+
+
+def test_one_term_may_be_the_rarest_of_all_phrases(shuffling_spark):
+    words = [f"w{number}" for number in range(40)]
+    texts = [" ".join([*words, *words, "rare", word, word]) for word in words]
+    phrases = [(f"rare {one} {other}",) for one in words for other in words]
+    index = PositionalIndex.build(texts_frame(shuffling_spark, texts), segment_bytes=700)
+    found = index.search(shuffling_spark.createDataFrame(phrases, "phrase string"))
+    expected = [(doc_id, f"rare {word} {word}", 80) for doc_id, word in enumerate(words)]
+    assert rows_of(found, "doc_id", "phrase", "first_word") == expected
