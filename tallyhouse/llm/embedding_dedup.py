@@ -2,15 +2,13 @@
 
 Equal vectors collapse into one point first. The graph's recall is audited against brute force for a
 sample of points, and the descent goes on with more seeds until it is high enough. Where a list was
-too short to hold all links, the whole group is compared exactly in tiles, which count their links
-without listing them.
+too short to hold all links, those of the whole group are counted exactly.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import summed
-from tallyhouse.llm.frames import stage, tiles
-from tallyhouse.llm.nn_descent import SPACE, Descent, descend, unit_rows
+from tallyhouse.llm.dense_groups import count_links, link_matrix
+from tallyhouse.llm.frames import stage
+from tallyhouse.llm.nn_descent import SPACE, Descent, descend
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.numbering import assign_identity
@@ -29,8 +28,6 @@ from tallyhouse.sources.scratch import release
 AUDIT_POINTS = 1000
 """The bound on the points that are collected and compared with all others."""
 
-TILE_SIZE = 512
-
 _log = logging.getLogger(__name__)
 
 
@@ -110,50 +107,15 @@ def _grouped(points: DataFrame, graph: DataFrame, threshold: float) -> DataFrame
     listed = lookup(links, points.selectExpr("node AS dst", "copies"), "dst")
     listed = listed.selectExpr("src AS node", "1L AS partners", "copies AS linked_rows")
     listed = listed.join(members.where("dense"), "node", "left_anti")
-    counts = listed.unionByName(_counted_in_tiles(members.where("dense"), threshold))
-    counts = counts.groupBy("node").agg(*summed("partners", "linked_rows"))
+    dense = count_links(members.where("dense"), threshold)
+    counts = listed.groupBy("node").agg(*summed("partners", "linked_rows")).unionByName(dense)
     linked = members.join(counts, "node", "left").fillna(0, ["partners", "linked_rows"])
     linked = linked.withColumn("n_links", F.expr("linked_rows + copies - 1"))
     linked = stage(linked.select("content", "node", "component_id", "partners", "n_links"))
-    release(links, placed, groups)
+    release(links, placed, groups, dense)
     return linked
 
 
-def _counted_in_tiles(members: DataFrame, threshold: float) -> DataFrame:
-    """Count the links of each point with each tile of its component."""
-    member = F.struct("node", "embedding", "copies")
-    tiled = tiles(members, ["component"], member, F.xxhash64("node"), TILE_SIZE)
-    wanted = tiled.withColumn("other_tile", F.expr("explode(sequence(0, n_tiles - 1))"))
-    others = tiled.selectExpr("component", "tile AS other_tile", "members AS others")
-    pairs = wanted.join(others, ["component", "other_tile"]).select("members", "others")
-    counting = partial(_count_links, threshold=threshold)
-    return pairs.mapInArrow(counting, "node long, partners long, linked_rows long")
-
-
-def _count_links(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        names = batch["members"].type.value_type.names
-        for pair in zip(*batch.columns):
-            members, others = (pa.record_batch(tile.values.flatten(), names) for tile in pair)
-            linked = _linked(members, others, threshold)
-            yield pa.record_batch(
-                {
-                    "node": members["node"],
-                    "partners": linked.sum(axis=1),
-                    "linked_rows": linked @ others["copies"].to_numpy(),
-                }
-            )
-
-
-def _linked(points: pa.RecordBatch, others: pa.RecordBatch, threshold: float) -> np.ndarray:
-    """Tell for each point and each of the others, all of one space, whether they are linked."""
-    left, right = (
-        unit_rows(side["embedding"])[0].reshape(len(side), -1) for side in (points, others)
-    )
-    different = points["node"].to_numpy()[:, None] != others["node"].to_numpy()
-    return (left @ right.T >= threshold) & different
-
-
 def _links_by_brute_force(points: DataFrame, threshold: float) -> DataFrame:
     """Count the ``expected`` partners of the first nodes, which hash order makes a fair sample."""
     points = points.select("node", "embedding", F.xxhash64(*SPACE).alias("space"))
@@ -164,7 +126,7 @@ def _links_by_brute_force(points: DataFrame, threshold: float) -> DataFrame:
             for space in np.intersect1d(batch["space"], sample["space"]):
                 asked = sample.filter(pc.equal(sample["space"], space))
                 others = batch.filter(pc.equal(batch["space"], space))
-                partners = _linked(asked, others, threshold).sum(axis=1)
+                partners = link_matrix(asked, others, threshold).sum(axis=1)
                 yield pa.record_batch({"node": asked["node"].to_numpy(), "partners": partners})
 
     counts = points.mapInArrow(count, "node long, partners long").where("partners > 0")

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tallyhouse.llm import embedding_dedup, jobs
+from tallyhouse.llm import dense_groups, jobs
 from tallyhouse.llm.embedding_dedup import link_embeddings
 from tallyhouse.llm.nn_descent import Descent
 from tests.llm.corpus import components, write_corpus
@@ -22,7 +22,7 @@ def links_among(vectors, labels):
 
 
 def test_links_and_groups_are_those_of_all_pairs(shuffling_spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(embedding_dedup, "TILE_SIZE", 50)
+    monkeypatch.setattr(dense_groups, "TILE_SIZE", 50)
     draw = np.random.default_rng(1)
     angles = np.arange(6) * 0.3
     chain = np.pad(np.stack([np.cos(angles), np.sin(angles)], axis=1), ((0, 0), (0, 30)))
@@ -58,3 +58,31 @@ def test_the_audit_asks_for_more_seeds_until_pairs_at_the_threshold_are_found(sp
     recall = sum(row.n_links for row in found) / links_among(vectors, [0] * len(rows)).sum()
     assert "recall of only" in caplog.text
     assert 0.9 <= recall == pytest.approx(found[0].recall)
+
+
+def counted_in_one_group(spark, vectors):
+    rows = [(0, node, vector, 2) for node, vector in enumerate(vectors.tolist())]
+    columns = "component long, node long, embedding array<double>, copies long"
+    return rows_of(dense_groups.count_links(spark.createDataFrame(rows, columns), 0.93))
+
+
+def test_links_across_core_and_rings_are_counted_once(shuffling_spark, monkeypatch):
+    monkeypatch.setattr(dense_groups, "TILE_SIZE", 20)
+    angles = np.random.default_rng(3).normal(0, 0.9, 400)
+    vectors = np.stack([np.cos(angles), np.sin(angles)], axis=1)
+    partners = links_among(vectors, [0] * 400).sum(axis=1).tolist()
+    expected = [(node, count, 2 * count) for node, count in enumerate(partners)]
+    assert counted_in_one_group(shuffling_spark, vectors) == expected
+
+
+def test_close_copies_are_counted_without_comparing_them(spark, monkeypatch):
+    tile_pairs, compared = dense_groups._tile_pairs, []
+
+    def recording(tiled):
+        compared.append(tile_pairs(tiled).count())
+        return tile_pairs(tiled)
+
+    monkeypatch.setattr(dense_groups, "_tile_pairs", recording)
+    found = counted_in_one_group(spark, clusters(np.random.default_rng(4), [5000], 0.05))
+    assert found == [(node, 4999, 9998) for node in range(5000)]
+    assert compared == [0]
