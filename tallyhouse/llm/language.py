@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import byte_lengths, decoded, runs
@@ -49,6 +49,23 @@ class LanguageModel:
     grams: np.ndarray
     weights: np.ndarray
 
+    def write(self, spark: SparkSession, path: str) -> None:
+        """Store the model in the new folder ``path``, to label corpora that have no labels."""
+        fields = {
+            "languages": pa.array([self.languages], pa.list_(pa.string())),
+            "grams": [self.grams.astype("<u4").tobytes()],
+            "weights": [self.weights.astype("<f8").tobytes()],
+        }
+        spark.createDataFrame(pa.table(fields)).write.parquet(path)
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """Return the model that :meth:`write` stored in ``path``."""
+        languages, grams, weights = spark.read.parquet(path).first()
+        grams = np.frombuffer(grams, "<u4")
+        weights = np.frombuffer(weights, "<f8").reshape(len(languages), len(grams) + 1)
+        return cls(tuple(languages), grams, weights)
+
 
 def fit_languages(
     labelled: DataFrame, per_language: int = 1000, landmarks: int = 512, ridge: float = 0.01

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import jobs
-from tallyhouse.llm.language import fit_languages, keep_identified
+from tallyhouse.llm.language import LanguageModel, fit_languages, keep_identified
 from tallyhouse.llm.string_kernel import LONGEST_GRAM, Landmarks, Presence, gram_columns
 from tests.llm.corpus import fold_of, texts_frame
 from tests.support import in_order, rows_of
@@ -64,3 +64,12 @@ def test_the_model_depends_on_the_texts_alone_and_rejects_other_scripts(spark, c
 def test_without_labels_only_texts_without_letters_are_rejected(spark):
     texts = texts_frame(spark, ["words", "123"]).withColumn("lang", F.lit(None))
     assert rows_of(keep_identified(texts, fit_languages(texts)), "doc_id") == [(0,)]
+
+
+@pytest.mark.parametrize("languages, grams", [(("de", "en"), [7, 2**21]), ((), [])])
+def test_a_stored_model_is_read_back_exactly(spark, target, languages, grams):
+    weights = np.random.default_rng(0).standard_normal((len(languages), len(grams) + 1))
+    LanguageModel(languages, np.array(grams, np.uint32), weights).write(spark, target)
+    model = LanguageModel.open(spark, target)
+    assert (model.languages, model.grams.tolist()) == (languages, grams)
+    assert np.array_equal(model.weights, weights)
