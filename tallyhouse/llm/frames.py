@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
@@ -75,6 +75,16 @@ def tiles(rows: DataFrame, group: list[str], member: Column, salt: Column, size:
     return dealt.groupBy(*group, "n_tiles", tile).agg(F.collect_list(member).alias("members"))
 
 
+def grouped_in_turn(rows: DataFrame, number: str) -> GroupedData:
+    """Group by a number with few gaps, dealing the groups to the tasks in turn.
+
+    Where groups are few and large, hashing would give some tasks several and others none.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    rows = rows.withColumn("task", F.pmod(number, F.lit(tasks)).cast("int"))
+    return rows.repartitionById(tasks, "task").groupBy("task", number)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Store ``rows`` in the shared folder and free the shuffle files that led to them."""
     with freeing_shuffles(rows.sparkSession):

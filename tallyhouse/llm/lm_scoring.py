@@ -39,7 +39,7 @@ from tallyhouse.llm.backoff_automaton import (
     Smoothing,
     grams_by_length,
 )
-from tallyhouse.llm.frames import stage
+from tallyhouse.llm.frames import grouped_in_turn, stage
 from tallyhouse.llm.words import SPACED
 from tallyhouse.operators.sets import stack
 from tallyhouse.session import shuffle_partitions
@@ -50,8 +50,8 @@ BLOCK_BYTES = 2**22
 SHARD_TOKENS = 2**21
 """There is a shard for at most this many tokens of the corpus, which bounds its memory."""
 
-_BLOCKS = """block long, n_tokens long, n_training long, tokens binary, word_hashes binary,
-    doc_ids array<long>, in_training array<boolean>"""
+_BLOCKS = """part long, place long, n_tokens long, n_training long, tokens binary,
+    word_hashes binary, doc_ids array<long>, in_training array<boolean>"""
 _REQUESTS = "shard long, block long, hashes binary, counts binary"
 _REPLIES = "shard long, block long, totals binary, n_seen long"
 _COUNTS = "occurrences long, hashes binary, counts binary"
@@ -72,13 +72,14 @@ def write_ngram_counts(
     The Parquet table is a model for :func:`score_texts`, with any smoothing up to that order.
     Counts add up, so the union of several such tables is the model of all their texts.
     """
-    blocks = _blocks(documents, F.lit(True), block_bytes)
+    stored = _blocks(documents, F.lit(True), block_bytes)
+    blocks = _numbered(stored)
     shards = _shard_count(blocks, blocks.agg(total("n_tokens")).first()[0])
     lengths = range(1, order + 1)
-    by_shard = (_requests(blocks, length, shards).groupBy("shard") for length in lengths)
+    by_shard = (grouped_in_turn(_requests(blocks, length, shards), "shard") for length in lengths)
     counts = [stage(requests.applyInArrow(_keep, _COUNTS)) for requests in by_shard]
     _by_length(counts).write.parquet(path)
-    release(blocks, *counts)
+    release(stored, *counts)
 
 
 def score_texts(
@@ -102,7 +103,8 @@ def score_texts(
     rows every score is 0. Each row is learned from and scored on its own, whether it or its id is
     repeated or null. Other columns are ignored, and no rows give no rows.
     """
-    blocks = _blocks(documents, F.lit(False) if training is None else training, block_bytes)
+    training = F.lit(False) if training is None else training
+    blocks = _numbered(_blocks(documents, training, block_bytes))
     all_tokens, train_tokens = blocks.agg(total("n_tokens"), total("n_training")).first()
     stored_tokens = 0 if counts is None else _stored_tokens(counts, smoothing.order)
     train_tokens += stored_tokens
@@ -110,20 +112,21 @@ def score_texts(
 
     replies = []
     for length in range(1, smoothing.order + 1):
-        requests = _requests(blocks, length, shards, counts)
-        replies.append(stage(requests.groupBy("shard").applyInArrow(_add_up, _REPLIES)))
+        requests = grouped_in_turn(_requests(blocks, length, shards, counts), "shard")
+        replies.append(stage(requests.applyInArrow(_add_up, _REPLIES)))
     root_mass = train_tokens + replies[0].agg(total("n_seen")).first()[0] + 1
 
     def score(block: pa.Table, totals: pa.Table) -> pa.Table:
         return _score(block, totals, train_tokens, root_mass, smoothing)
 
     answers = _by_length(replies).where(F.col("block") != _STORED)
-    answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    answered = grouped_in_turn(blocks, "block").cogroup(grouped_in_turn(answers, "block"))
     scores = answered.applyInArrow(score, _SCORES)
     return scores.withColumn("perplexity", F.expr("power(10, -score / n_tokens)"))
 
 
 def _blocks(documents: DataFrame, training: Column, block_bytes: int) -> DataFrame:
+    """Store the texts as blocks of tokens, which ``part`` and ``place`` identify."""
     texts = documents.select(
         F.col("doc_id").cast("long"),
         F.col("text").cast("string"),
@@ -132,6 +135,12 @@ def _blocks(documents: DataFrame, training: Column, block_bytes: int) -> DataFra
     return stage(texts.mapInArrow(partial(_tokenize, block_bytes=block_bytes), _BLOCKS))
 
 
+def _numbered(blocks: DataFrame) -> DataFrame:
+    """Number every part's first ``block``, then every part's second, which leaves few gaps."""
+    parts = blocks.agg(F.max("part") + 1).first()[0] or 0
+    return blocks.withColumn("block", F.col("place") * parts + F.col("part"))
+
+
 def _shard_count(blocks: DataFrame, tokens: int) -> int:
     return max(-(-tokens // SHARD_TOKENS), shuffle_partitions(blocks.sparkSession))
 
@@ -161,8 +170,8 @@ def _requests(
 
 
 def _tokenize(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    first_block = TaskContext.get().partitionId() << 32
-    for number, block in enumerate(text_blocks(batches, block_bytes), first_block):
+    part = TaskContext.get().partitionId()
+    for place, block in enumerate(text_blocks(batches, block_bytes)):
         words = SPACED.split(block["text"])
         distinct, numbers = words.numbered()
         tokens = np.insert(numbers + 1, np.cumsum(words.counts), END)
@@ -170,7 +179,8 @@ def _tokenize(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[p
         in_training = block["in_training"].to_numpy(zero_copy_only=False)
         yield pa.record_batch(
             {
-                "block": [number],
+                "part": [part],
+                "place": [place],
                 "n_tokens": [len(tokens)],
                 "n_training": [(words.counts + 1) @ in_training],
                 "tokens": [_pack(tokens)],

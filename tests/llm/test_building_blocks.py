@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import runs
-from tallyhouse.llm.frames import REPEATS_PER_TASK, repeat_rows, tiles
+from tallyhouse.llm.frames import REPEATS_PER_TASK, grouped_in_turn, repeat_rows, tiles
 from tallyhouse.llm.words import ALPHANUMERIC, SPACED
 from tests.llm.corpus import alphanumeric_words, spaced_words
 from tests.support import rows_of
@@ -46,3 +46,9 @@ def test_tiles_split_a_hot_group_and_keep_every_row(shuffling_spark):
     tiled = tiles(rows, ["group"], F.col("id"), F.xxhash64("id"), 100).collect()
     assert sorted(member for tile in tiled for member in tile.members) == list(range(3000))
     assert max(len(tile.members) for tile in tiled) < 150
+
+
+def test_numbered_groups_are_dealt_evenly(spark):
+    groups = grouped_in_turn(spark.range(600).selectExpr("id % 6 AS number"), "number").count()
+    per_task = groups.groupBy(F.spark_partition_id()).agg(F.sum("count").alias("rows"))
+    assert rows_of(per_task, "rows") == [(200,)] * 3
