@@ -21,13 +21,12 @@ from tallyhouse.functions.values import summed
 from tallyhouse.llm.frames import stage, tiles
 from tallyhouse.llm.nn_descent import unit_rows
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.sets import top_per_group
 from tallyhouse.sources.scratch import release
 
 TILE_SIZE = 512
 
 CENTRE_POINTS = 64
-"""A centre is the mean of this many points. Any centre gives the same counts, at another cost."""
+"""A centre is the mean of up to this many points. It sets the cost, and never the counts."""
 
 # In radians: far above rounding errors, so that a pair at the threshold is always compared.
 _MARGIN = 1e-6
@@ -80,7 +79,8 @@ def _with_rings(members: DataFrame, threshold: float) -> DataFrame:
     def ring(embeddings: pa.Array, centres: pa.Array) -> pa.Array:
         return pa.array(rings_of(embeddings, centres, threshold))
 
-    first = top_per_group(members, ["component"], ["node"], CENTRE_POINTS).groupBy("component")
+    slots = members.groupBy("component", (F.col("node") % CENTRE_POINTS).alias("slot"))
+    first = slots.agg(F.min_by("embedding", "node").alias("embedding")).groupBy("component")
     centres = stage(first.applyInArrow(_centre, "component long, centre array<double>"))
     centred = lookup(members, centres, "component")
     ringed = stage(centred.withColumn("ring", ring("embedding", "centre")).drop("centre"))
