@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 
 def runs(weights: np.ndarray, limit: int) -> Iterator[slice]:
@@ -65,3 +66,19 @@ def decoded(texts: pa.Array) -> list[str]:
     """Return texts as strings. Null is empty, and bytes that are not UTF-8 become U+FFFD."""
     raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
     return [text.decode(errors="replace") for text in raw]
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Compress unsigned integers, with the bytes of equal significance next to each other."""
+    width = max(-(-int(values.max()).bit_length() // 8), 1)
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
+    return bytes([width]) + zstandard.compress(np.ascontiguousarray(planes).tobytes(), 1)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """Return the integers that :func:`pack` compressed, as signed ones of 64 bits."""
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    for index, plane in enumerate(planes):
+        values[:, index] = plane
+    return values.view("<i8").ravel()

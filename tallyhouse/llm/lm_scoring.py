@@ -8,9 +8,8 @@ Such a model is about as large as the corpus, so it is neither broadcast nor hel
 3. From the totals a block builds the part of the backoff automaton that its texts can reach, and
    traverses it.
 
-A block sends an n-gram once however often it occurs, and hashes spread evenly, so no word is hot.
-What a block and a shard exchange travels as one compressed array instead of a row for each n-gram.
-N-grams are told apart by 64-bit hashes.
+A block sends an n-gram once however often it occurs, and :mod:`ngram_totals` pools the requests of
+many blocks, so no word is hot. N-grams are told apart by 64-bit hashes.
 
 The totals can also be stored, to score other texts later. They then go to the shards like the
 counts of one more block, which needs no answer.
@@ -18,20 +17,18 @@ counts of one more block, which needs no answer.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyhouse.functions.values import total
-from tallyhouse.llm.arrays import bounds_of, scramble, text_blocks
+from tallyhouse.llm.arrays import bounds_of, pack, scramble, text_blocks, unpack
 from tallyhouse.llm.backoff_automaton import (
     END,
     BackoffAutomaton,
@@ -40,6 +37,7 @@ from tallyhouse.llm.backoff_automaton import (
     grams_by_length,
 )
 from tallyhouse.llm.frames import grouped_in_turn, stage
+from tallyhouse.llm.ngram_totals import FAN_OUT, REQUESTS, STORED, Route, add_up, answer
 from tallyhouse.llm.words import SPACED
 from tallyhouse.operators.sets import stack
 from tallyhouse.session import shuffle_partitions
@@ -52,20 +50,16 @@ SHARD_TOKENS = 2**21
 
 _BLOCKS = """part long, place long, n_tokens long, n_training long, tokens binary,
     word_hashes binary, doc_ids array<long>, in_training array<boolean>"""
-_REQUESTS = "shard long, block long, hashes binary, counts binary"
-_REPLIES = "shard long, block long, totals binary, n_seen long"
-_COUNTS = "occurrences long, hashes binary, counts binary"
 _SCORES = """doc_id long, in_training boolean, n_tokens long, n_known long, train_tokens long,
     unigram_score double, score double"""
 
-_GRAMS_PER_ROW = 2**12
-
-_STORED = -1
-"""The block number under which stored counts are sent to the shards."""
-
 
 def write_ngram_counts(
-    documents: DataFrame, path: str, order: int = Smoothing.order, block_bytes: int = BLOCK_BYTES
+    documents: DataFrame,
+    path: str,
+    order: int = Smoothing.order,
+    block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> None:
     """Count the n-grams up to length ``order`` of all whole texts into the new folder ``path``.
 
@@ -74,10 +68,9 @@ def write_ngram_counts(
     """
     stored = _blocks(documents, F.lit(True), block_bytes)
     blocks = _numbered(stored)
-    shards = _shard_count(blocks, blocks.agg(total("n_tokens")).first()[0])
+    route = _route(blocks, blocks.agg(total("n_tokens")).first()[0], fan_out)
     lengths = range(1, order + 1)
-    by_shard = (grouped_in_turn(_requests(blocks, length, shards), "shard") for length in lengths)
-    counts = [stage(requests.applyInArrow(_keep, _COUNTS)) for requests in by_shard]
+    counts = [stage(add_up(_requests(blocks, length, route), route)) for length in lengths]
     _by_length(counts).write.parquet(path)
     release(stored, *counts)
 
@@ -88,12 +81,14 @@ def score_texts(
     smoothing: Smoothing = Smoothing(),
     block_bytes: int = BLOCK_BYTES,
     counts: DataFrame | None = None,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Learn from the rows for which ``training`` is true, and score every row's whole text.
 
     Tokens are the lower-cased words between white space, and then one end token. To score against
     a trusted corpus, give the table of :func:`write_ngram_counts` as ``counts``; its texts count as
-    further training rows. A table of a lower order than the smoothing is refused.
+    further training rows. A table of a lower order than the smoothing is refused. Neither
+    ``block_bytes`` nor ``fan_out`` changes a score; they bound what a task holds at once.
 
     Returns ``doc_id``, ``in_training``, ``n_tokens``, how many of them training has seen as
     ``n_known``, the number of ``train_tokens``, and the text's log10 probability by add-one
@@ -108,18 +103,19 @@ def score_texts(
     all_tokens, train_tokens = blocks.agg(total("n_tokens"), total("n_training")).first()
     stored_tokens = 0 if counts is None else _stored_tokens(counts, smoothing.order)
     train_tokens += stored_tokens
-    shards = _shard_count(blocks, all_tokens + stored_tokens)
+    route = _route(blocks, all_tokens + stored_tokens, fan_out)
 
-    replies = []
-    for length in range(1, smoothing.order + 1):
-        requests = grouped_in_turn(_requests(blocks, length, shards, counts), "shard")
-        replies.append(stage(requests.applyInArrow(_add_up, _REPLIES)))
-    root_mass = train_tokens + replies[0].agg(total("n_seen")).first()[0] + 1
+    def totals_for(length: int) -> tuple[DataFrame, int]:
+        stored = None if counts is None else counts.where(F.col("length") == length)
+        return answer(_requests(blocks, length, route), route, stored)
+
+    replies, n_seen = zip(*map(totals_for, range(1, smoothing.order + 1)))
+    root_mass = train_tokens + n_seen[0] + 1
 
     def score(block: pa.Table, totals: pa.Table) -> pa.Table:
         return _score(block, totals, train_tokens, root_mass, smoothing)
 
-    answers = _by_length(replies).where(F.col("block") != _STORED)
+    answers = _by_length(replies).where(F.col("block") != STORED)
     answered = grouped_in_turn(blocks, "block").cogroup(grouped_in_turn(answers, "block"))
     scores = answered.applyInArrow(score, _SCORES)
     return scores.withColumn("perplexity", F.expr("power(10, -score / n_tokens)"))
@@ -141,11 +137,12 @@ def _numbered(blocks: DataFrame) -> DataFrame:
     return blocks.withColumn("block", F.col("place") * parts + F.col("part"))
 
 
-def _shard_count(blocks: DataFrame, tokens: int) -> int:
-    return max(-(-tokens // SHARD_TOKENS), shuffle_partitions(blocks.sparkSession))
+def _route(blocks: DataFrame, tokens: int, fan_out: int) -> Route:
+    shards = max(-(-tokens // SHARD_TOKENS), shuffle_partitions(blocks.sparkSession))
+    return Route.to(shards, fan_out)
 
 
-def _by_length(tables: list[DataFrame]) -> DataFrame:
+def _by_length(tables: Sequence[DataFrame]) -> DataFrame:
     """Stack a table for each ``length`` from 1, and note the longest as the ``order``."""
     labelled = (rows.withColumn("length", F.lit(at)) for at, rows in enumerate(tables, 1))
     return stack(labelled).withColumn("order", F.lit(len(tables)))
@@ -159,14 +156,8 @@ def _stored_tokens(counts: DataFrame, order: int) -> int:
     return tokens
 
 
-def _requests(
-    blocks: DataFrame, length: int, shards: int, counts: DataFrame | None = None
-) -> DataFrame:
-    requests = blocks.mapInArrow(partial(_request, length=length, shards=shards), _REQUESTS)
-    if counts is None:
-        return requests
-    stored = counts.where(F.col("length") == length).select("hashes", "counts")
-    return requests.unionByName(stored.mapInArrow(partial(_resend, shards=shards), _REQUESTS))
+def _requests(blocks: DataFrame, length: int, route: Route) -> DataFrame:
+    return blocks.mapInArrow(partial(_request, length=length, route=route), REQUESTS)
 
 
 def _tokenize(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -183,8 +174,8 @@ def _tokenize(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[p
                 "place": [place],
                 "n_tokens": [len(tokens)],
                 "n_training": [(words.counts + 1) @ in_training],
-                "tokens": [_pack(tokens)],
-                "word_hashes": [_pack(hashes)],
+                "tokens": [pack(tokens)],
+                "word_hashes": [pack(hashes)],
                 "doc_ids": pa.ListArray.from_arrays([0, len(block)], block["doc_id"]),
                 "in_training": pa.ListArray.from_arrays([0, len(block)], block["in_training"]),
             }
@@ -192,88 +183,31 @@ def _tokenize(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[p
 
 
 def _request(
-    batches: Iterator[pa.RecordBatch], length: int, shards: int
+    batches: Iterator[pa.RecordBatch], length: int, route: Route
 ) -> Iterator[pa.RecordBatch]:
     """Send each block's n-grams of one length to the shards, with their training counts."""
     for block in (row.as_py() for batch in batches for row in batch.to_struct_array()):
-        tokens = _unpack(block["tokens"])
+        tokens = unpack(block["tokens"])
         levels = grams_by_length(tokens, length)
-        hashes = _hashes(levels, _unpack(block["word_hashes"]))[-1]
+        hashes = _hashes(levels, unpack(block["word_hashes"]))[-1]
         in_training = np.repeat(block["in_training"], _text_lengths(tokens))
         counts = np.bincount(levels[-1].at[in_training] + 1, minlength=len(hashes) + 1)[1:]
 
         order = np.argsort(hashes)
-        yield _dealt(block["block"], hashes[order], counts[order], shards)
-
-
-def _resend(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    for row in (row.as_py() for batch in batches for row in batch.to_struct_array()):
-        hashes = _unpack(row["hashes"]).view(np.uint64)
-        yield _dealt(_STORED, hashes, _unpack(row["counts"]), shards)
-
-
-def _dealt(block: int, hashes: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Cut n-grams, in the order of their hashes, into the ranges that the shards own."""
-    owners = (hashes // np.uint64((2**64 - 1) // shards)).view(np.int64)
-    starts = np.flatnonzero(np.diff(owners, prepend=-1))
-    parts = [slice(*ends) for ends in pairwise([*starts, len(hashes)])]
-    return pa.record_batch(
-        {
-            "shard": owners[starts],
-            "block": np.full(len(parts), block),
-            "hashes": pa.array([_pack(hashes[part]) for part in parts], pa.binary()),
-            "counts": pa.array([_pack(counts[part]) for part in parts], pa.binary()),
-        }
-    )
-
-
-def _tally(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Return a shard's sorted hashes, their totals, and where each request's are among them."""
-    counts = [_unpack(part.as_py()) for part in requests["counts"]]
-    hashes = np.concatenate([_unpack(part.as_py()) for part in requests["hashes"]])
-    hashes, numbers = np.unique(hashes.view(np.uint64), return_inverse=True)
-    totals = np.bincount(numbers, np.concatenate(counts)).astype(np.int64)
-    return hashes, totals, np.split(numbers, bounds_of([len(part) for part in counts])[1:-1])
-
-
-def _add_up(requests: pa.Table) -> pa.Table:
-    """Answer the requests to one shard. Its first reply also tells how many n-grams it has seen."""
-    _, totals, places = _tally(requests)
-    asking = zip(requests["block"].to_pylist(), places)
-    return pa.table(
-        {
-            "shard": requests["shard"],
-            "block": requests["block"],
-            "totals": [b"" if block == _STORED else _pack(totals[at]) for block, at in asking],
-            "n_seen": np.count_nonzero(totals) * (np.arange(len(requests)) == 0),
-        }
-    )
-
-
-def _keep(requests: pa.Table) -> pa.Table:
-    """Return one shard's totals in rows small enough for a reader to take thousands at once."""
-    hashes, totals, _ = _tally(requests)
-    parts = [slice(at, at + _GRAMS_PER_ROW) for at in range(0, len(hashes), _GRAMS_PER_ROW)]
-    return pa.table(
-        {
-            "occurrences": [totals[part].sum() for part in parts],
-            "hashes": [_pack(hashes[part]) for part in parts],
-            "counts": [_pack(totals[part]) for part in parts],
-        }
-    )
+        yield route.requests(block["block"], hashes[order], counts[order])
 
 
 def _score(
     stored: pa.Table, replies: pa.Table, train_tokens: int, root_mass: int, smoothing: Smoothing
 ) -> pa.Table:
     (block,) = stored.to_pylist()
-    tokens = _unpack(block["tokens"])
+    tokens = unpack(block["tokens"])
     levels = grams_by_length(tokens, smoothing.order)
 
     replies = replies.sort_by([("length", "ascending"), ("shard", "ascending")])
-    totals = np.concatenate([_unpack(part.as_py()) for part in replies["totals"]])
+    totals = np.concatenate([unpack(part.as_py()) for part in replies["totals"]])
     counts = np.split(totals, bounds_of([len(level.words) for level in levels])[1:-1])
-    for in_hash_order, hashes in zip(counts, _hashes(levels, _unpack(block["word_hashes"]))):
+    for in_hash_order, hashes in zip(counts, _hashes(levels, unpack(block["word_hashes"]))):
         in_hash_order[np.argsort(hashes)] = in_hash_order.copy()
 
     automaton = BackoffAutomaton(levels, counts, root_mass, smoothing)
@@ -302,18 +236,3 @@ def _hashes(levels: list[Grams], word_hashes: np.ndarray) -> list[np.ndarray]:
     for level in levels[1:]:
         hashes.append(scramble(hashes[-1])[level.histories] + hashes[0][level.words])
     return hashes
-
-
-def _pack(values: np.ndarray) -> bytes:
-    """Compress unsigned integers, with the bytes of equal significance next to each other."""
-    width = max(-(-int(values.max()).bit_length() // 8), 1)
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
-    return bytes([width]) + zstandard.compress(np.ascontiguousarray(planes).tobytes(), 1)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    values = np.zeros((planes.shape[1], 8), np.uint8)
-    for index, plane in enumerate(planes):
-        values[:, index] = plane
-    return values.view("<i8").ravel()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import jobs
 from tallyhouse.llm.backoff_automaton import END, BackoffAutomaton, Smoothing, grams_by_length
 from tallyhouse.llm.lm_scoring import score_texts, write_ngram_counts
+from tallyhouse.llm.ngram_totals import FAN_OUT
 from tests.llm.corpus import fold_of, spaced_words, texts_frame
 from tests.support import in_order, rows_of
 
@@ -65,17 +66,18 @@ def test_the_cut_into_blocks_changes_no_score(spark, order, every):
     assert rows_of(found.drop("perplexity")) == close_to(scores_by_formula(rows, smoothing))
 
 
-def test_stored_counts_score_like_training_rows(spark, tmp_path):
+@pytest.mark.parametrize("fan_out", [2, FAN_OUT])
+def test_stored_counts_score_like_training_rows(spark, tmp_path, fan_out):
     draw = np.random.default_rng(5)
     texts = [" ".join(draw.choice(list("abcdef"), size)) for size in draw.integers(0, 90, 30)]
     texts = ["only stored", None, *texts, "", "never seen"]
     documents, paths = texts_frame(spark, texts), [f"{tmp_path}/first", f"{tmp_path}/second"]
     write_ngram_counts(documents.where("doc_id < 10"), paths[0], order=2, block_bytes=300)
-    write_ngram_counts(documents.where("doc_id BETWEEN 10 AND 19"), paths[1])
+    write_ngram_counts(documents.where("doc_id BETWEEN 10 AND 19"), paths[1], fan_out=fan_out)
 
     counts, later = spark.read.parquet(*paths), documents.where("doc_id >= 20")
     smoothing = Smoothing(2, prior=2.0)
-    found = score_texts(later, F.col("doc_id") < 23, smoothing, counts=counts)
+    found = score_texts(later, F.col("doc_id") < 23, smoothing, counts=counts, fan_out=fan_out)
     rows = [(doc_id, doc_id < 23, text) for doc_id, text in enumerate(texts)]
     assert rows_of(found.drop("perplexity")) == close_to(scores_by_formula(rows, smoothing))[20:]
     with pytest.raises(ValueError, match="order 2"):
