@@ -32,11 +32,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     merges = []
     links, remaining = _undirected(edges)
     while remaining:
-        merge = _least_neighbours(links, seed=len(merges))
+        merge = materialize(_least_neighbours(links, seed=len(merges)))
         merges.append(merge)
         moved = lookup(links, merge.toDF("src", "new_src"), "src")
         moved = lookup(moved, merge.toDF("dst", "new_dst"), "dst", profile=links)
+        superseded = links
         links, remaining = _undirected(moved.selectExpr("new_src AS src", "new_dst AS dst"))
+        release(superseded)
 
     # Composing from the last, smallest graph backwards touches each merge once.
     labels = None
