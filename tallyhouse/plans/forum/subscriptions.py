@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model.forum import CALL_ORDER, CALLS, COMMUNITIES, SUBSCRIPTIONS
 from tallyhouse.operators.integrity import accepted, rejected
-from tallyhouse.operators.sets import latest_per_key
+from tallyhouse.operators.joins import narrowed
+from tallyhouse.operators.sets import latest_per_key, stack
 from tallyhouse.plans.forum.calls import REJECTED_CALLS, calls_of, screen_calls
 from tallyhouse.sources.forum import Forum
 from tallyhouse.sources.scratch import materialize
@@ -19,12 +20,13 @@ def subscription_changes(subscriptions: DataFrame, calls: DataFrame) -> DataFram
     """Return each stored or called pair with whether it exists ``before`` and ``after`` the calls.
 
     The last call on a pair decides. A stored pair keeps its ``since``; a new one gets that call's
-    time.
+    time. If the calls are few enough to be broadcast, only the pairs that they name are shuffled.
     """
     pair = list(SUBSCRIPTIONS.key)
     deciding = latest_per_key(calls.select(*pair, *CALL_ORDER, "op"), pair, CALL_ORDER)
-    both = subscriptions.withColumn("stored", F.lit(True)).join(deciding, pair, "full")
-    return both.selectExpr(
+    stored = subscriptions.withColumn("stored", F.lit(True)).join(deciding, pair, "left")
+    new = deciding.join(narrowed(subscriptions, calls.select(*pair)), pair, "left_anti")
+    return stack([stored, new]).selectExpr(
         *pair,
         "if(stored, since, called_at) AS since",
         "stored IS NOT NULL AS before",
