@@ -103,24 +103,34 @@ def _index_batches(
     """Yield the rows of each segment. One task attempt writes them all, so retries are harmless."""
     first_segment = TaskContext.get().partitionId() << 32
     for segment, block in enumerate(text_blocks(batches, segment_bytes), first_segment):
-        words = ALPHANUMERIC.split(block["text"])
-        terms, numbers = words.numbered()
-        frequencies = np.bincount(numbers, minlength=len(terms))
-        by_term = np.sort(_posting(numbers, np.arange(len(numbers)))).astype(np.int32)
-
-        starts = bounds_of(words.counts).astype(np.int32)
-        positions, lengths = np.append(starts, by_term), np.append(len(starts), frequencies)
-        key_bounds = np.minimum(np.arange(len(lengths) + 1), 1) * len(block)
-        names = terms.view(pa.large_string()).cast(pa.string())
-        yield pa.record_batch(
-            {
-                "segment": np.full(len(lengths), segment),
-                "term": pa.concat_arrays([pa.nulls(1, pa.string()), names]),
-                "frequency": lengths.astype(np.int32),
-                "positions": pa.ListArray.from_arrays(bounds_of(lengths), positions),
-                "keys": pa.ListArray.from_arrays(key_bounds, block["key"]),
-            }
-        )
+        yield _index_segment(segment, block)
+
+
+def _index_segment(segment: int, block: pa.RecordBatch) -> pa.RecordBatch:
+    terms, numbers, starts = _numbered_words(block["text"])
+    lengths = np.append(len(starts), np.bincount(numbers, minlength=len(terms)))
+    postings = _posting(numbers, np.arange(len(numbers), dtype=np.int32))
+    postings.sort()
+    # Narrowing a posting to 32 bits leaves its position.
+    positions = np.concatenate([starts, postings], dtype=np.int32)
+
+    key_bounds = np.minimum(np.arange(len(lengths) + 1), 1) * len(block)
+    names = terms.view(pa.large_string()).cast(pa.string())
+    return pa.record_batch(
+        {
+            "segment": np.full(len(lengths), segment),
+            "term": pa.concat_arrays([pa.nulls(1, pa.string()), names]),
+            "frequency": lengths.astype(np.int32),
+            "positions": pa.ListArray.from_arrays(bounds_of(lengths), positions),
+            "keys": pa.ListArray.from_arrays(key_bounds, block["key"]),
+        }
+    )
+
+
+def _numbered_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Return the terms, each word's term, and each text's first word; the spellings are let go."""
+    words = ALPHANUMERIC.split(texts)
+    return *words.numbered(), bounds_of(words.counts)
 
 
 def _search_segment(rows: pa.Table, phrases: pa.ChunkedArray, slop: int) -> pa.Table:

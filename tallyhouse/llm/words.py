@@ -7,6 +7,7 @@ locale or Unicode version.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from io import BytesIO
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -15,9 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import bounds_of, byte_lengths
+from tallyhouse.llm.arrays import bounds_of, byte_lengths, runs
 
 _SPACE = ord(" ")
+_BYTES_AT_ONCE = 2**18
 
 
 @dataclass(frozen=True)
@@ -65,21 +67,25 @@ class WordRule:
         lowered = F.coalesce(F.when(is_ascii, F.lower(text)), translated, F.lit(""))
         return F.regexp_extract_all(lowered, F.lit(self.pattern), 0)
 
-    def split(self, texts: pa.Array) -> Words:
+    def split(self, texts: pa.Array, bytes_at_once: int = _BYTES_AT_ONCE) -> Words:
         """Find the same words as :meth:`extract` in many texts, with no object for each word."""
         table = bytearray(bytes(range(256)).lower())
         for low, high in self.separators:
             table[low : high + 1] = b" " * (high + 1 - low)
-        raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-        codes = np.frombuffer(b" ".join([*raw, b""]).translate(table), np.uint8)
-
-        wanted = codes != _SPACE
-        ends = np.flatnonzero(wanted[:-1] & ~wanted[1:]) + 1
-        wanted[ends] = True
-        data = codes[wanted]
-        bounds = np.concatenate([[0], np.flatnonzero(data == _SPACE) + 1])
-        counts = np.diff(np.searchsorted(ends, bounds_of(byte_lengths(texts) + 1)))
-        return Words(data.tobytes(), bounds, counts)
+        sizes = byte_lengths(texts) + 1
+
+        data, bounds, counts = BytesIO(), [[0]], np.zeros(len(texts), np.int64)
+        for rows in runs(sizes, bytes_at_once):
+            raw = texts[rows].cast(pa.large_binary()).fill_null(b"").to_pylist()
+            codes = np.frombuffer(b" ".join([*raw, b""]).translate(table), np.uint8)
+            wanted = codes != _SPACE
+            ends = np.flatnonzero(wanted[:-1] & ~wanted[1:]) + 1
+            wanted[ends] = True
+            codes = codes[wanted]
+            bounds.append(np.flatnonzero(codes == _SPACE) + (data.tell() + 1))
+            counts[rows] = np.diff(np.searchsorted(ends, bounds_of(sizes[rows])))
+            data.write(codes)
+        return Words(data.getvalue(), np.concatenate(bounds), counts)
 
 
 SPACED = WordRule(((0x09, 0x0D), (0x20, 0x20)))

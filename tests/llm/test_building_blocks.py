@@ -17,10 +17,11 @@ from tests.support import rows_of
 @pytest.mark.parametrize(
     "rule, plain", [(SPACED, spaced_words), (ALPHANUMERIC, alphanumeric_words)]
 )
+@pytest.mark.parametrize("bytes_at_once", [9, 2**20])
 @settings(deadline=None, database=None, derandomize=True)
 @given(texts=st.lists(st.none() | st.text() | st.text("aZÉ9_@[ \t\n\x1f ")))
-def test_blocks_are_split_like_single_texts(rule, plain, texts):
-    words = rule.split(pa.array(["cut off", *texts], pa.string())[1:])
+def test_blocks_are_split_like_single_texts(rule, plain, bytes_at_once, texts):
+    words = rule.split(pa.array(["cut off", *texts], pa.string())[1:], bytes_at_once)
     distinct, numbers = words.numbered()
     assert words.counts.tolist() == [len(plain(text)) for text in texts]
     expected = [word.encode() for text in texts for word in plain(text)]
