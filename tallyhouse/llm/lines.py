@@ -42,7 +42,8 @@ def dedup_lines(
 
     Lines end at a line feed and are compared without surrounding spaces, tabs and carriage
     returns. *Earlier* is by ``doc_id``, null first, and then by line number, whether or not that
-    line stays itself. Lines shorter than ``min_chars`` recur by chance and take no part.
+    line stays itself. Lines shorter than ``min_chars`` are near each other by chance, so they match
+    only their exact copies. Blank lines always stay.
 
     Returns for every row ``doc_id``, the remaining ``text``, ``n_lines`` as there were,
     ``n_removed``, and the ``removed_lines``, numbered from 0.
@@ -76,12 +77,13 @@ def repeated_lines(
     firsts = suspects.groupBy("line").agg(F.min(F.struct(*_PLACE)).alias("place"))
     firsts = stage(firsts.select("line", "place.*"))
 
-    similar = stage(firsts.join(_sharing_a_piece(firsts, max_edits), _PLACE).select("*", "key.*"))
+    places = _sharing_a_piece(firsts.where(F.length("line") >= min_chars), max_edits, min_chars)
+    similar = stage(firsts.join(places, _PLACE).select("*", "key.*"))
     ranked = stage(assign_identity(similar, "rank", ["doc_id", "text_hash", "line_no"]))
     near = ranked.join(_near_an_earlier_line(ranked, max_edits), "rank", "left_semi")
     exact = suspects.join(firsts, _PLACE, "left_anti")
     repeats = stage(exact.select(*_PLACE).unionByName(near.select(*_PLACE)))
-    release(suspects, firsts, similar, ranked)
+    release(suspects, firsts, places, similar, ranked)
     return repeats
 
 
@@ -100,8 +102,8 @@ def _numbers_by_document(places: DataFrame) -> DataFrame:
 def _suspects(texts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """Store the lines that share a piece with another; all others travel only as hashes."""
     lines = texts.select("key", F.posexplode(_split()).alias("line_no", "line"))
-    lines = lines.select(*_PLACE, _trimmed(F.col("line"))).where(F.length("line") >= min_chars)
-    places = _sharing_a_piece(lines, max_edits)
+    lines = lines.select(*_PLACE, _trimmed(F.col("line"))).where(F.col("line") != "")
+    places = _sharing_a_piece(lines, max_edits, min_chars)
     wanted = texts.join(_numbers_by_document(places), "key")
     wanted = wanted.select("key", "numbers", _split().alias("lines"))
     picked = F.transform(
@@ -112,9 +114,12 @@ def _suspects(texts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     return suspects
 
 
-def _sharing_a_piece(lines: DataFrame, max_edits: int) -> DataFrame:
-    """Return the places of the lines that might be within ``max_edits`` of another one."""
-    hashed = stage(lines.select(*_PLACE, _piece_hashes(F.col("line"), max_edits).alias("pieces")))
+def _sharing_a_piece(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    """Return the places of the lines that might match another one. A short line is one piece."""
+    line = F.col("line")
+    whole = F.when(F.length(line) < min_chars, F.array(F.xxhash64(line)))
+    hashes = whole.otherwise(_piece_hashes(line, max_edits))
+    hashed = stage(lines.select(*_PLACE, hashes.alias("pieces")))
     pieces = hashed.select(*_PLACE, F.explode("pieces").alias("piece"))
     shared = stage(pieces.groupBy("piece").count().where("count > 1").select("piece"))
     places = stage(lookup(pieces, shared, "piece", "left_semi").select(*_PLACE).distinct())

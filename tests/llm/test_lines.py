@@ -26,8 +26,9 @@ def test_a_line_goes_exactly_if_an_earlier_one_is_near(shuffling_spark, max_edit
     expected, earlier = [], set()
     for doc_id, lines in enumerate(texts):
         removed = []
-        for number, line in ((at, line) for at, line in enumerate(lines) if len(line) >= min_chars):
-            if any(edit_distance(line, other) <= max_edits for other in earlier):
+        for number, line in ((at, line) for at, line in enumerate(lines) if line):
+            long = (other for other in earlier if min(len(line), len(other)) >= min_chars)
+            if line in earlier or any(edit_distance(line, other) <= max_edits for other in long):
                 removed.append(number)
             earlier.add(line)
         staying = "\n".join(line for number, line in enumerate(lines) if number not in removed)
@@ -37,12 +38,25 @@ def test_a_line_goes_exactly_if_an_earlier_one_is_near(shuffling_spark, max_edit
     assert rows_of(dedup_lines(documents, max_edits, min_chars)) == expected
 
 
+def test_short_lines_go_only_as_exact_copies_and_blank_lines_stay(spark, tmp_path):
+    # The page texts are made up for the test.
+    first = "Advertisement\n\n版权所有\nPage 1\n}"
+    cases = [
+        (1, first, first, 5, 0),
+        (2, " Advertisement\r\n\n \t\nPage 2\n版权所有\n}", "\n \t\nPage 2", 6, 3),
+        (3, "Read more\n \t\nRead more\nAdvertisement", "Read more\n \t", 4, 2),
+    ]
+    folder = write_corpus(tmp_path, documents=[document(*case[:2]) for case in cases])
+    expected = [(doc_id, *result) for doc_id, _, *result in cases]
+    assert rows_of(jobs.line_dedup(spark, folder)) == expected
+
+
 def test_odd_rows_crowds_and_very_long_lines(spark, tmp_path):
     footer, long = "Subscribe to our newsletter", "".join(random.Random(0).choices("abc", k=60_000))
     pages = [f"You are reading page {chr(0x4E00 + number)}" for number in range(2000)]
     cases = [
         (None, f"The very first line\n{footer}", f"The very first line\n{footer}", 2, 0),
-        (1, f"Short\n\n  {footer}!\r\nShort\n", "Short\n\nShort\n", 5, 1),
+        (1, f"Short\n\n  {footer}!\r\nShort\n", "Short\n\n", 5, 2),
         *[(2, "The line of a repeated row", "The line of a repeated row", 1, 0)] * 2,
         (2, footer, "", 1, 1),
         (3, None, None, 0, 0),
