@@ -4,22 +4,25 @@ Angles obey the triangle inequality, so a point's angle to its group's centre se
 Points within half a link's angle of the centre, the *core*, all link with each other and are only
 counted: a group of close copies costs time in proportion to its size. The other points lie in
 *rings* as wide as a link's angle, and are compared in tiles with their own and the adjacent rings.
+
+A point outside a group can link into it only from within a link's angle of the group's radius. All
+such points are the group's *guests*, and are compared with its rings and with each other.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import summed
 from tallyhouse.llm.frames import stage, tiles
-from tallyhouse.llm.nn_descent import unit_rows
+from tallyhouse.llm.nn_descent import SPACE, unit_rows
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import release
 
@@ -32,6 +35,9 @@ CENTRE_POINTS = 64
 _MARGIN = 1e-6
 _CORE = 0
 _COUNTS = "node long, partners long, linked_rows long"
+_CROSSINGS = f"{_COUNTS}, src long, dst long"
+_ADJACENT = "explode(sequence(if(ring > 2, ring - 1, 0), greatest(ring, 1) + 1))"
+_RING = ["host", "ring"]
 
 
 def count_links(members: DataFrame, threshold: float) -> DataFrame:
@@ -56,36 +62,86 @@ def count_links(members: DataFrame, threshold: float) -> DataFrame:
     return counts
 
 
+def border_links(points: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Find all links that leave a ``dense`` ``component``, and those among its guests.
+
+    ``points`` are all points, dense or not. Two stored frames are returned. The first counts, in
+    one or more rows for a ``node`` of the component ``src``, its ``partners`` and ``linked_rows``
+    across a border; the edges from ``src`` to ``dst`` connect all components that these links join.
+    The second lists the links between guests that are not dense, as nodes ``src`` and ``dst``.
+    """
+    members = points.where("dense")
+    centres = _centres(members)
+    angled = lookup(members, centres, "component").withColumn("angle", _angle_to_centre())
+    angled = stage(angled.drop("centre"))
+    radii = angled.groupBy("component", *SPACE).agg(F.max("angle").alias("radius"))
+    balls = stage(radii.join(centres, "component"))
+    guests = _guests(points, balls, threshold)
+    if guests.isEmpty():
+        release(centres, angled, balls, guests)
+        return _no_rows(points, _CROSSINGS), _no_rows(points, "src long, dst long")
+
+    point = ["node", "component", "embedding", "copies"]
+    hosts = angled.withColumns({"host": F.col("component"), "ring": _ring(threshold)})
+    hosts = lookup(hosts, guests.select("host").distinct(), "host", "left_semi")
+    inside, outside, loose = (
+        _tiled(rows, _RING, point) for rows in (hosts, guests, guests.where("NOT dense"))
+    )
+
+    def compared(tiled: DataFrame, others: DataFrame, compare: Callable, schema: str) -> DataFrame:
+        pairs = _beside(tiled.withColumn("ring", F.expr(_ADJACENT)), others, _RING)
+        return pairs.mapInArrow(partial(compare, threshold=threshold), schema)
+
+    crossing = compared(outside, inside, _count_crossings, _CROSSINGS).groupBy("node", "src", "dst")
+    crossing = stage(crossing.agg(*summed("partners", "linked_rows")))
+    among_guests = stage(compared(loose, loose, _list_links, "src long, dst long").distinct())
+    release(centres, angled, balls, guests, inside, outside, loose)
+    return crossing, among_guests
+
+
 def link_matrix(points: pa.RecordBatch, others: pa.RecordBatch, threshold: float) -> np.ndarray:
     """Tell for each point and each of the others, all of one space, whether they are linked."""
-    left, right = (
-        unit_rows(side["embedding"])[0].reshape(len(side), -1) for side in (points, others)
-    )
     different = points["node"].to_numpy()[:, None] != others["node"].to_numpy()
-    return (left @ right.T >= threshold) & different
+    return (_cosines(points["embedding"], others["embedding"]) >= threshold) & different
 
 
-def rings_of(embeddings: pa.Array, centres: pa.Array, threshold: float) -> np.ndarray:
-    """Number each vector's ring around its centre from 1; the core, inside the first, is 0."""
-    (values, bounds), (towards, _) = unit_rows(embeddings), unit_rows(centres)
-    angles = np.arccos(np.add.reduceat(values * towards, bounds[:-1]).clip(-1, 1))
-    reach = math.acos(max(threshold, -1))
-    rings = 1 + (angles / (reach + _MARGIN)).astype(np.int64)
-    return np.where(angles < reach / 2 - _MARGIN, _CORE, rings)
+def _cosines(vectors: pa.Array, others: pa.Array) -> np.ndarray:
+    left, right = (unit_rows(side)[0].reshape(len(side), -1) for side in (vectors, others))
+    return left @ right.T
+
+
+def _reach(threshold: float) -> float:
+    return math.acos(max(threshold, -1))
+
+
+def _angle_to_centre() -> Column:
+    @F.arrow_udf("double")
+    def angle(embeddings: pa.Array, centres: pa.Array) -> pa.Array:
+        (values, bounds), (towards, _) = unit_rows(embeddings), unit_rows(centres)
+        return pa.array(np.arccos(np.add.reduceat(values * towards, bounds[:-1]).clip(-1, 1)))
+
+    return angle("embedding", "centre")
+
+
+def _ring(threshold: float) -> Column:
+    """Number the ring of an ``angle`` to the centre from 1; the core, inside the first, is 0."""
+    angle, reach = F.col("angle"), _reach(threshold)
+    ring = 1 + F.floor(angle / (reach + _MARGIN))
+    return F.when(angle < reach / 2 - _MARGIN, _CORE).otherwise(ring)
 
 
 def _with_rings(members: DataFrame, threshold: float) -> DataFrame:
-    @F.arrow_udf("long")
-    def ring(embeddings: pa.Array, centres: pa.Array) -> pa.Array:
-        return pa.array(rings_of(embeddings, centres, threshold))
+    centres = _centres(members)
+    angled = lookup(members, centres, "component").withColumn("angle", _angle_to_centre())
+    ringed = stage(angled.withColumn("ring", _ring(threshold)).drop("centre", "angle"))
+    release(centres)
+    return ringed
+
 
+def _centres(members: DataFrame) -> DataFrame:
     slots = members.groupBy("component", (F.col("node") % CENTRE_POINTS).alias("slot"))
     first = slots.agg(F.min_by("embedding", "node").alias("embedding")).groupBy("component")
-    centres = stage(first.applyInArrow(_centre, "component long, centre array<double>"))
-    centred = lookup(members, centres, "component")
-    ringed = stage(centred.withColumn("ring", ring("embedding", "centre")).drop("centre"))
-    release(centres)
-    return ringed
+    return stage(first.applyInArrow(_centre, "component long, centre array<double>"))
 
 
 def _centre(points: pa.Table) -> pa.Table:
@@ -99,7 +155,7 @@ def _centre(points: pa.Table) -> pa.Table:
 def _tile_pairs(tiled: DataFrame) -> DataFrame:
     """Set each tile's ``members`` beside the ``others`` of every tile that it is compared with."""
     tile = ["component", "ring", "tile"]
-    adjacent = "explode(sequence(if(ring > 2, ring - 1, 0), greatest(ring, 1) + 1)) AS other_ring"
+    adjacent = f"{_ADJACENT} AS other_ring"
     wanted = tiled.selectExpr(*tile, adjacent).where(F.greatest("ring", "other_ring") != _CORE)
     rings = tiled.selectExpr("component", "ring AS other_ring", "n_tiles").distinct()
     wanted = lookup(wanted, rings, ["component", "other_ring"]).join(tiled.drop("n_tiles"), tile)
@@ -111,16 +167,80 @@ def _tile_pairs(tiled: DataFrame) -> DataFrame:
     return pairs.select("members", "others")
 
 
-def _compare_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+def _guests(points: DataFrame, balls: DataFrame, threshold: float) -> DataFrame:
+    """Store each point once for every ``host`` group within its reach, with its ``ring`` there."""
+    hosts = _tiled(balls, SPACE, ["component", "centre", "radius"])
+    nearby = lookup(points, balls.select(*SPACE).distinct(), SPACE, "left_semi")
+    tiled = _tiled(nearby, SPACE, ["node", "component", "dense", "embedding"])
+    finding = partial(_find_guests, threshold=threshold)
+    found = _beside(tiled, hosts, SPACE).mapInArrow(finding, "node long, host long, angle double")
+    guests = stage(found.withColumn("ring", _ring(threshold)).join(points, "node"))
+    release(hosts, tiled)
+    return guests
+
+
+def _tiled(rows: DataFrame, group: list[str], columns: list[str]) -> DataFrame:
+    """Store the ``columns`` in tiles, dealt by the first of them."""
+    return stage(tiles(rows, group, F.struct(*columns), F.xxhash64(columns[0]), TILE_SIZE))
+
+
+def _beside(tiled: DataFrame, others: DataFrame, group: list[str]) -> DataFrame:
+    """Set each tile's ``members`` beside the ``others`` of every other tile of its group."""
+    tile = [*group, "tile"]
+    sizes = others.select(*group, "n_tiles").distinct()
+    wanted = lookup(tiled.selectExpr(*group, "tile AS own_tile", "members"), sizes, group)
+    wanted = wanted.withColumn("tile", F.expr("explode(sequence(0, n_tiles - 1))"))
+    pairs = lookup(wanted, others.selectExpr(*tile, "members AS others"), tile)
+    return pairs.select("members", "others")
+
+
+def _no_rows(like: DataFrame, schema: str) -> DataFrame:
+    return like.sparkSession.createDataFrame([], schema).limit(0)
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
     for batch in batches:
-        names = batch["members"].type.value_type.names
         for pair in zip(*batch.columns):
-            members, others = (pa.record_batch(tile.values.flatten(), names) for tile in pair)
-            linked = link_matrix(members, others, threshold)
-            yield pa.record_batch(
-                {
-                    "node": members["node"],
-                    "partners": linked.sum(axis=1),
-                    "linked_rows": linked @ others["copies"].to_numpy(),
-                }
-            )
+            yield [pa.RecordBatch.from_struct_array(tile.values) for tile in pair]
+
+
+def _compare_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    for members, others in _unpacked(batches):
+        yield pa.record_batch(_counts(members, others, link_matrix(members, others, threshold)))
+
+
+def _counts(members: pa.RecordBatch, others: pa.RecordBatch, linked: np.ndarray) -> dict:
+    return {
+        "node": members["node"],
+        "partners": linked.sum(axis=1),
+        "linked_rows": linked @ others["copies"].to_numpy(),
+    }
+
+
+def _find_guests(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    for points, balls in _unpacked(batches):
+        angles = np.arccos(_cosines(points["embedding"], balls["centre"]).clip(-1, 1))
+        near = angles <= balls["radius"].to_numpy() + _reach(threshold) + _MARGIN
+        own, hosts = points["component"].to_numpy()[:, None], balls["component"].to_numpy()
+        # Of two dense groups only one visits the other, so that their links are counted once.
+        visiting = ~points["dense"].to_numpy(zero_copy_only=False)[:, None] | (own > hosts)
+        guest, host = np.nonzero(near & visiting)
+        yield pa.record_batch(
+            {"node": points["node"].take(guest), "host": hosts[host], "angle": angles[guest, host]}
+        )
+
+
+def _count_crossings(
+    batches: Iterator[pa.RecordBatch], threshold: float
+) -> Iterator[pa.RecordBatch]:
+    for guests, members in _unpacked(batches):
+        matrix = link_matrix(guests, members, threshold)
+        for own, others, linked in (guests, members, matrix), (members, guests, matrix.T):
+            ends = {"src": own["component"], "dst": others["component"].take(linked.argmax(axis=1))}
+            yield pa.record_batch(_counts(own, others, linked) | ends).filter(linked.any(axis=1))
+
+
+def _list_links(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    for members, others in _unpacked(batches):
+        src, dst = np.nonzero(link_matrix(members, others, threshold))
+        yield pa.record_batch({"src": members["node"].take(src), "dst": others["node"].take(dst)})

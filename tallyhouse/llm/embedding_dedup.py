@@ -2,7 +2,7 @@
 
 Equal vectors collapse into one point first. The graph's recall is audited against brute force for a
 sample of points, and the descent goes on with more seeds until it is high enough. Where a list was
-too short to hold all links, those of the whole group are counted exactly.
+too short to hold all links, those of the whole group are counted exactly, with any point in reach.
 """
 
 from __future__ import annotations
@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import summed
-from tallyhouse.llm.dense_groups import count_links, link_matrix
+from tallyhouse.llm.dense_groups import border_links, count_links, link_matrix
 from tallyhouse.llm.frames import stage
 from tallyhouse.llm.nn_descent import SPACE, Descent, descend
 from tallyhouse.operators.graphs import connected_components
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import flag_matches, lookup
 from tallyhouse.operators.numbering import assign_identity
 from tallyhouse.sources.scratch import release
 
@@ -55,7 +55,9 @@ def link_embeddings(
     graph, tables = None, range(settings.tables)
     for _ in range(attempts):
         graph = descend(points, settings, tables, graph)
-        linked = _grouped(points, graph, settings.threshold)
+        members = _placed(points, graph)
+        linked = _grouped(members, graph, settings.threshold)
+        release(members)
         if (recall := _recall(linked, truth)) >= min_recall:
             break
         _log.warning("The neighbour graph has a recall of only %.3f.", recall)
@@ -91,31 +93,55 @@ def _distinct_points(rows: DataFrame) -> DataFrame:
     return points
 
 
-def _grouped(points: DataFrame, graph: DataFrame, threshold: float) -> DataFrame:
-    """Give each point its ``component_id``, its linked ``partners`` and their rows, ``n_links``."""
+def _links(graph: DataFrame) -> DataFrame:
     both_ways = "stack(2, node, neighbour, neighbour, node) AS (src, dst)"
-    links = graph.where("is_link").selectExpr(both_ways)
-    links = stage(links.distinct())
-    placed = stage(points.join(connected_components(points, links), "node"))
-
-    saturated = graph.where("saturated").select("node", "saturated").distinct()
-    groups = placed.join(saturated, "node", "left").groupBy("component")
-    figures = F.min("first_id").alias("component_id"), F.max("saturated").alias("dense")
-    groups = stage(groups.agg(*figures))
-    members = lookup(placed, groups, "component")
-
-    listed = lookup(links, points.selectExpr("node AS dst", "copies"), "dst")
-    listed = listed.selectExpr("src AS node", "1L AS partners", "copies AS linked_rows")
-    listed = listed.join(members.where("dense"), "node", "left_anti")
+    return graph.where("is_link").selectExpr(both_ways)
+
+
+def _placed(points: DataFrame, graph: DataFrame) -> DataFrame:
+    """Store each point with its ``component`` in the graph, ``dense`` if a list there is full."""
+    links = stage(_links(graph).distinct())
+    placed = stage(connected_components(points, links))
+    dense = placed.join(graph.where("saturated"), "node", "left_semi").select("component")
+    members = stage(points.join(flag_matches(placed, dense.distinct(), "dense"), "node"))
+    release(links, placed)
+    return members
+
+
+def _grouped(members: DataFrame, graph: DataFrame, threshold: float) -> DataFrame:
+    """Give each point its ``component_id``, its linked ``partners`` and their rows, ``n_links``."""
     dense = count_links(members.where("dense"), threshold)
-    counts = listed.groupBy("node").agg(*summed("partners", "linked_rows")).unionByName(dense)
-    linked = members.join(counts, "node", "left").fillna(0, ["partners", "linked_rows"])
+    crossing, among_guests = border_links(members, threshold)
+    loose = members.where("NOT dense")
+    links = _links(graph).unionByName(among_guests)
+    links = stage(lookup(links, loose.selectExpr("node AS src", "component"), "src").distinct())
+    listed = lookup(links, loose.selectExpr("node AS dst", "copies", "component AS other"), "dst")
+    listed = listed.selectExpr(
+        "src AS node", "1L AS partners", "copies AS linked_rows", "component AS src", "other AS dst"
+    )
+    found = stage(listed.unionByName(crossing))
+    ids = _component_ids(members, found.where("src <> dst").select("src", "dst"))
+
+    counts = found.select(*dense.columns).unionByName(dense)
+    counts = counts.groupBy("node").agg(*summed("partners", "linked_rows"))
+    linked = lookup(members.drop("embedding"), ids, "component").join(counts, "node", "left")
+    linked = linked.fillna(0, ["partners", "linked_rows"])
     linked = linked.withColumn("n_links", F.expr("linked_rows + copies - 1"))
     linked = stage(linked.select("content", "node", "component_id", "partners", "n_links"))
-    release(links, placed, groups, dense)
+    release(dense, crossing, among_guests, links, found, ids)
     return linked
 
 
+def _component_ids(members: DataFrame, joins: DataFrame) -> DataFrame:
+    """Store for each ``component`` the smallest id in all the components that it is joined to."""
+    firsts = members.groupBy(F.col("component").alias("node")).agg(F.min("first_id").alias("id"))
+    merged = stage(firsts.join(connected_components(firsts, joins), "node"))
+    least = merged.groupBy("component").agg(F.min("id").alias("component_id"))
+    ids = stage(lookup(merged, least, "component").selectExpr("node AS component", "component_id"))
+    release(merged)
+    return ids
+
+
 def _links_by_brute_force(points: DataFrame, threshold: float) -> DataFrame:
     """Count the ``expected`` partners of the first nodes, which hash order makes a fair sample."""
     points = points.select("node", "embedding", F.xxhash64(*SPACE).alias("space"))

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tallyhouse.llm import dense_groups, jobs
+from tallyhouse.llm import dense_groups, embedding_dedup, jobs
 from tallyhouse.llm.embedding_dedup import link_embeddings
 from tallyhouse.llm.nn_descent import Descent
 from tests.llm.corpus import components, write_corpus
@@ -60,6 +60,36 @@ def test_the_audit_asks_for_more_seeds_until_pairs_at_the_threshold_are_found(sp
     assert 0.9 <= recall == pytest.approx(found[0].recall)
 
 
+def vectors_frame(spark, vectors):
+    rows = [(vec_id, vector, 0) for vec_id, vector in enumerate(vectors.tolist())]
+    return spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+
+
+def search_finds(monkeypatch, pairs, saturated):
+    """Replace the search by one that finds only the given pairs of ids."""
+
+    def descend(points, *_):
+        nodes = dict(points.select("first_id", "node").collect())
+        rows = [(nodes[one], nodes[other], True, one in saturated) for one, other in pairs]
+        columns = "node long, neighbour long, is_link boolean, saturated boolean"
+        return points.sparkSession.createDataFrame(rows, columns).localCheckpoint()
+
+    monkeypatch.setattr(embedding_dedup, "descend", descend)
+
+
+def test_links_that_the_search_misses_around_dense_groups_are_all_found(spark, monkeypatch):
+    monkeypatch.setattr(dense_groups, "TILE_SIZE", 16)
+    group = np.linspace(0, 0.1, 40)
+    angles = np.array([*group, *(group + 0.46), *(group + 1.28), -0.37, -0.36, 0.92, 0.92, 3])
+    vectors = np.stack([np.cos(angles), np.sin(angles)], axis=1)
+    search_finds(monkeypatch, [(at, at - 1) for at in range(120) if at % 40], range(120))
+
+    partners = links_among(vectors, [0] * len(vectors)).sum(axis=1).tolist()
+    expected = [(at, count, 0 if count else at) for at, count in enumerate(partners)]
+    found = link_embeddings(vectors_frame(spark, vectors), attempts=1)
+    assert rows_of(found.select("vec_id", "n_links", "component_id")) == expected
+
+
 def counted_in_one_group(spark, vectors):
     rows = [(0, node, vector, 2) for node, vector in enumerate(vectors.tolist())]
     columns = "component long, node long, embedding array<double>, copies long"
