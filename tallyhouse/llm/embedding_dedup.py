@@ -1,8 +1,9 @@
 """Near-duplicate vectors by cosine, from a neighbour graph that NN-descent refines.
 
-Equal vectors collapse into one point first. The graph's recall is audited against brute force for a
-sample of points, and the descent goes on with more seeds until it is high enough. Where a list was
-too short to hold all links, those of the whole group are counted exactly, with any point in reach.
+Equal vectors collapse into one point first. Where a list was too short to hold all links, those of
+the whole *dense* group are counted exactly, with any point in reach. Only links among the other
+points can be missed, so they alone decide when the search ends: their recall is audited against
+brute force for a sample of points, and the descent goes on with more seeds until it is high enough.
 """
 
 from __future__ import annotations
@@ -19,14 +20,20 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.values import summed
 from tallyhouse.llm.dense_groups import border_links, count_links, link_matrix
 from tallyhouse.llm.frames import stage
-from tallyhouse.llm.nn_descent import SPACE, Descent, descend
+from tallyhouse.llm.nn_descent import SPACE, Descent, descend, settled
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import flag_matches, lookup
 from tallyhouse.operators.numbering import assign_identity
 from tallyhouse.sources.scratch import release
 
 AUDIT_POINTS = 1000
-"""The bound on the points that are collected and compared with all others."""
+"""About how many points the audit's first block collects and compares with all others."""
+
+MAX_AUDIT_BLOCK = 8000
+"""Further blocks double up to about this many points. Their number has no bound."""
+
+AUDIT_LINKED = 300
+"""The audit goes on until this many of its points have a link, or no point is left."""
 
 _log = logging.getLogger(__name__)
 
@@ -40,6 +47,8 @@ def link_embeddings(
     smallest id that links lead to as ``component_id``, ``kept`` for the row with that id, and the
     audited ``recall``. Each of the ``attempts`` doubles the seeding; if the last still falls short
     of ``min_recall``, that is logged and shows in ``recall``. No link is below the threshold.
+    The recall is that of the links outside the exactly counted dense groups. It is null if there is
+    no such link, which the audit has then established by comparing all those points.
 
     A row links with nothing if its id or label is null, or its ``embedding`` is null, empty, zero
     or has a null or non-finite component. Vectors of different lengths don't link. Repeated rows
@@ -50,19 +59,18 @@ def link_embeddings(
         raise ValueError("There must be an attempt, and no cosine is above 1.")
     rows = vectors.select("vec_id", "label", "embedding", _content_key().alias("content"))
     points = _distinct_points(rows.where("content IS NOT NULL"))
-    truth = _links_by_brute_force(points, settings.threshold)
 
     graph, tables = None, range(settings.tables)
     for _ in range(attempts):
-        graph = descend(points, settings, tables, graph)
-        members = _placed(points, graph)
+        graph, members = _searched(points, settings, tables, graph)
         linked = _grouped(members, graph, settings.threshold)
+        recall = _recall(members.where("NOT dense"), linked, settings.threshold)
         release(members)
-        if (recall := _recall(linked, truth)) >= min_recall:
+        if recall is None or recall >= min_recall:
             break
         _log.warning("The neighbour graph has a recall of only %.3f.", recall)
         tables = range(tables.stop, 2 * tables.stop)
-    release(points, graph, truth)
+    release(points, graph)
 
     found = lookup(rows.select("vec_id", "content"), linked, "content", "left")
     component = F.coalesce("component_id", "vec_id")
@@ -71,7 +79,7 @@ def link_embeddings(
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.cast("long").alias("component_id"),
         component.eqNullSafe(F.col("vec_id")).alias("kept"),
-        F.lit(recall).alias("recall"),
+        F.lit(recall).cast("double").alias("recall"),
     )
 
 
@@ -93,6 +101,20 @@ def _distinct_points(rows: DataFrame) -> DataFrame:
     return points
 
 
+def _searched(
+    points: DataFrame, settings: Descent, tables: range, graph: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
+    """Descend until the lists outside dense groups settle; return them and the placed points."""
+    while True:
+        graph = descend(points, settings, tables, graph)
+        members = _placed(points, graph)
+        outside = graph.join(members.where("NOT dense"), "node", "left_semi")
+        if outside.agg(settled(settings)).first()[0]:
+            return graph, members
+        release(members)
+        tables = range(0)
+
+
 def _links(graph: DataFrame) -> DataFrame:
     both_ways = "stack(2, node, neighbour, neighbour, node) AS (src, dst)"
     return graph.where("is_link").selectExpr(both_ways)
@@ -109,7 +131,7 @@ def _placed(points: DataFrame, graph: DataFrame) -> DataFrame:
 
 
 def _grouped(members: DataFrame, graph: DataFrame, threshold: float) -> DataFrame:
-    """Give each point its ``component_id``, its linked ``partners`` and their rows, ``n_links``."""
+    """Give each point its ``component_id``, ``n_links``, and its partners that are ``listed``."""
     dense = count_links(members.where("dense"), threshold)
     crossing, among_guests = border_links(members, threshold)
     loose = members.where("NOT dense")
@@ -119,15 +141,16 @@ def _grouped(members: DataFrame, graph: DataFrame, threshold: float) -> DataFram
     listed = listed.selectExpr(
         "src AS node", "1L AS partners", "copies AS linked_rows", "component AS src", "other AS dst"
     )
-    found = stage(listed.unionByName(crossing))
+    listed = listed.withColumn("listed", F.col("partners"))
+    found = stage(listed.unionByName(crossing, allowMissingColumns=True))
     ids = _component_ids(members, found.where("src <> dst").select("src", "dst"))
 
-    counts = found.select(*dense.columns).unionByName(dense)
-    counts = counts.groupBy("node").agg(*summed("partners", "linked_rows"))
+    counts = found.unionByName(dense, allowMissingColumns=True)
+    counts = counts.groupBy("node").agg(*summed("listed", "linked_rows"))
     linked = lookup(members.drop("embedding"), ids, "component").join(counts, "node", "left")
-    linked = linked.fillna(0, ["partners", "linked_rows"])
+    linked = linked.fillna(0, ["listed", "linked_rows"])
     linked = linked.withColumn("n_links", F.expr("linked_rows + copies - 1"))
-    linked = stage(linked.select("content", "node", "component_id", "partners", "n_links"))
+    linked = stage(linked.select("content", "node", "component_id", "listed", "n_links"))
     release(dense, crossing, among_guests, links, found, ids)
     return linked
 
@@ -142,25 +165,38 @@ def _component_ids(members: DataFrame, joins: DataFrame) -> DataFrame:
     return ids
 
 
-def _links_by_brute_force(points: DataFrame, threshold: float) -> DataFrame:
-    """Count the ``expected`` partners of the first nodes, which hash order makes a fair sample."""
+def _links_by_brute_force(points: DataFrame, block: Column, threshold: float) -> DataFrame:
+    """Count the ``expected`` partners of each ``node`` in a block that has any."""
     points = points.select("node", "embedding", F.xxhash64(*SPACE).alias("space"))
-    sample = points.where(F.col("node") < AUDIT_POINTS).toArrow()
+    sample = points.where(block).toArrow()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for space in np.intersect1d(batch["space"], sample["space"]):
-                asked = sample.filter(pc.equal(sample["space"], space))
+                in_space = sample.filter(pc.equal(sample["space"], space)).combine_chunks()
                 others = batch.filter(pc.equal(batch["space"], space))
-                partners = link_matrix(asked, others, threshold).sum(axis=1)
-                yield pa.record_batch({"node": asked["node"].to_numpy(), "partners": partners})
+                for asked in in_space.to_batches(AUDIT_POINTS):
+                    partners = link_matrix(asked, others, threshold).sum(axis=1)
+                    yield pa.record_batch({"node": asked["node"], "partners": partners})
 
     counts = points.mapInArrow(count, "node long, partners long").where("partners > 0")
-    return stage(counts.groupBy("node").agg(F.sum("partners").alias("expected")))
+    return counts.groupBy("node").agg(F.sum("partners").alias("expected"))
 
 
-def _recall(linked: DataFrame, truth: DataFrame) -> float:
-    """Return the share of the sample's links that were found, or its mean by point if less."""
-    audited = truth.join(linked.where(F.col("node") < AUDIT_POINTS), "node")
-    shares = "try_divide(sum(partners), sum(expected)), avg(partners / expected)"
-    return round(audited.selectExpr(f"least({shares}, 1D)").first()[0], 6)
+def _recall(points: DataFrame, linked: DataFrame, threshold: float) -> float | None:
+    """Return the share of a sample's links that were found, or its mean by point if less.
+
+    The sample is the first nodes, which hash order makes fair. None means that no two points link.
+    """
+    count, last = points.agg(F.count("*"), F.max("node")).first()
+    audited, start, size = [], 0, AUDIT_POINTS
+    while count and start <= last and len(audited) < AUDIT_LINKED:
+        stop = start + size * (last + 1) // count
+        block = F.col("node").between(start, stop - 1)
+        truth = _links_by_brute_force(points, block, threshold)
+        audited += truth.join(linked.where(block), "node").select("listed", "expected").collect()
+        start, size = stop, min(2 * size, MAX_AUDIT_BLOCK)
+    if not audited:
+        return None
+    found, expected = np.array(audited).T
+    return round(float(min(found.sum() / expected.sum(), np.mean(found / expected))), 6)

@@ -21,7 +21,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import bounds_of, flat_lists, runs, scramble
@@ -77,20 +77,27 @@ def descend(
     """Seed from the hyperplane ``tables``, on top of an earlier ``graph``, and refine to the end.
 
     Returns the stored lists as ``node``, ``neighbour``, ``merit``, ``is_link``, ``floor`` (the
-    merit needed to enter the list) and ``saturated``. The earlier graph is released.
+    merit needed to enter the list), ``saturated`` and ``fresh`` (added in the last round). The
+    earlier graph is released.
     """
     # Seeding goes a few tables at a time, which bounds how often a shuffle holds each vector.
     for start in range(0, len(tables), settings.tables):
         buckets = _buckets(points, settings, tables[start : start + settings.tables])
         seeds = _compared(buckets, settings, best=(settings.neighbours + 1) // 2)
-        graph, links = _merged(graph, seeds, settings)
+        graph, _ = _merged(graph, seeds, settings)
     while True:
         offers = _compared(_neighbourhoods(points, graph, settings), settings, settings.neighbours)
-        before, (graph, links) = links, _merged(graph, offers, settings)
-        if links - before <= settings.tolerance * links:
+        graph, done = _merged(graph, offers, settings)
+        if done:
             return graph
 
 
+def settled(settings: Descent) -> Column:
+    """Aggregate lists to whether the last round added few enough links to those not saturated."""
+    counted = F.col("is_link") & ~F.col("saturated")
+    return F.count_if(counted & F.col("fresh")) <= settings.tolerance * F.count_if(counted)
+
+
 def unit_rows(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Scale vectors to length 1 in double precision; return their components and their bounds."""
     values, dims = flat_lists(embeddings)
@@ -142,11 +149,16 @@ def _compared(groups: DataFrame, settings: Descent, best: int) -> DataFrame:
     return groups.select("members").mapInArrow(offering, "node long, neighbour long, merit double")
 
 
-def _merged(graph: DataFrame | None, offers: DataFrame, settings: Descent) -> tuple[DataFrame, int]:
+def _merged(
+    graph: DataFrame | None, offers: DataFrame, settings: Descent
+) -> tuple[DataFrame, bool]:
     """Keep each point's best neighbours, doubling a list until it has room beyond its links."""
+    offers = offers.withColumn("fresh", F.lit(True))
     if graph is not None:
-        offers = offers.unionByName(graph.select(*offers.columns))
-    offers = offers.groupBy("node", "neighbour").agg(F.max("merit").alias("merit"))
+        offers = offers.unionByName(graph.withColumn("fresh", F.lit(False)).select(*offers.columns))
+    offers = offers.groupBy("node", "neighbour").agg(
+        F.max("merit").alias("merit"), F.every("fresh").alias("fresh")
+    )
     best = top_per_group(offers, ["node"], [F.desc("merit"), "neighbour"], settings.max_neighbours)
 
     own_list = Window.partitionBy("node")
@@ -156,12 +168,12 @@ def _merged(graph: DataFrame | None, offers: DataFrame, settings: Descent) -> tu
     length = F.least(settings.neighbours * 2**doublings, F.lit(settings.max_neighbours))
     last_merit = F.max(F.when(F.col("place") == length, F.col("merit"))).over(own_list)
     lists = best.where(F.col("place") <= length).select(
-        *("node", "neighbour", "merit", "is_link"),
+        *("node", "neighbour", "merit", "is_link", "fresh"),
         F.least(F.coalesce(last_merit, F.lit(_NO_FLOOR)), F.lit(LINK_MERIT)).alias("floor"),
         (F.col("links") >= settings.max_neighbours).alias("saturated"),
     )
     with freeing_shuffles(lists.sparkSession):
-        merged = materialize_measuring(lists, F.count_if("is_link"))
+        merged = materialize_measuring(lists, settled(settings))
     if graph is not None:
         release(graph)
     return merged

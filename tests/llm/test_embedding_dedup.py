@@ -5,7 +5,7 @@ import pytest
 
 from tallyhouse.llm import dense_groups, embedding_dedup, jobs
 from tallyhouse.llm.embedding_dedup import link_embeddings
-from tallyhouse.llm.nn_descent import Descent
+from tallyhouse.llm.nn_descent import Descent, settled
 from tests.llm.corpus import components, write_corpus
 from tests.support import in_order, rows_of
 
@@ -70,8 +70,8 @@ def search_finds(monkeypatch, pairs, saturated):
 
     def descend(points, *_):
         nodes = dict(points.select("first_id", "node").collect())
-        rows = [(nodes[one], nodes[other], True, one in saturated) for one, other in pairs]
-        columns = "node long, neighbour long, is_link boolean, saturated boolean"
+        rows = [(nodes[one], nodes[other], True, one in saturated, False) for one, other in pairs]
+        columns = "node long, neighbour long, is_link boolean, saturated boolean, fresh boolean"
         return points.sparkSession.createDataFrame(rows, columns).localCheckpoint()
 
     monkeypatch.setattr(embedding_dedup, "descend", descend)
@@ -90,6 +90,24 @@ def test_links_that_the_search_misses_around_dense_groups_are_all_found(spark, m
     assert rows_of(found.select("vec_id", "n_links", "component_id")) == expected
 
 
+def test_the_audit_sees_rare_missed_links_beside_a_dense_group(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "AUDIT_POINTS", 40)
+    vectors = clusters(np.random.default_rng(5), [300] + [2] * 4 + [1] * 200, 0.05)
+    search_finds(monkeypatch, [(at, at - 1) for at in [*range(1, 300), 301]], range(300))
+    assert link_embeddings(vectors_frame(spark, vectors), attempts=1).first().recall == 0.25
+
+
+def test_an_audit_without_links_reports_no_recall(spark):
+    found = link_embeddings(vectors_frame(spark, np.eye(5)))
+    assert rows_of(found) == [(at, 0, at, True, None) for at in range(5)]
+
+
+def test_saturated_lists_do_not_hide_that_other_lists_still_grow(spark):
+    lists = spark.range(5000).selectExpr("true AS is_link", "id > 9 AS saturated", "id < 5 fresh")
+    assert not lists.agg(settled(Descent())).first()[0]
+    assert lists.where("NOT fresh").agg(settled(Descent())).first()[0]
+
+
 def counted_in_one_group(spark, vectors):
     rows = [(0, node, vector, 2) for node, vector in enumerate(vectors.tolist())]
     columns = "component long, node long, embedding array<double>, copies long"
