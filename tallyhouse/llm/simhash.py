@@ -101,14 +101,17 @@ def link_fingerprints(
     matching = stage(_one_bit_apart(tiled.select("mask", "value").distinct()).unionByName(equal))
 
     # A tile's number is part of the key, so the tile pairs of a crowded value go to many tasks.
+    # Tiles are never broadcast: size estimates miss the length of arrays and their exploded copies.
     sizes = tiled.selectExpr("mask", "value AS other", "n_tiles").distinct()
-    wanted = matching.join(sizes, ["mask", "other"]).join(tiled.drop("n_tiles"), ["mask", "value"])
+    wanted = matching.join(sizes, ["mask", "other"])
+    wanted = wanted.join(tiled.drop("n_tiles").hint("merge"), ["mask", "value"])
     wanted = wanted.repartition(shuffle_partitions(tiled.sparkSession), "value", "other", "tile")
     wanted = wanted.withColumn(
         "other_tile", F.expr("explode(sequence(if(value = other, tile, 0), n_tiles - 1))")
     )
     others = tiled.selectExpr("mask", "value AS other", "tile AS other_tile", "members AS others")
-    pairs = wanted.join(others, ["mask", "other", "other_tile"]).select("members", "others")
+    pairs = wanted.join(others.hint("merge"), ["mask", "other", "other_tile"])
+    pairs = pairs.select("members", "others")
     verifying = partial(_verify, max_distance=max_distance)
     links = stage(pairs.mapInArrow(verifying, "src long, dst long"))
     release(tiled, matching)
@@ -158,7 +161,8 @@ def _one_bit_apart(values: DataFrame) -> DataFrame:
         "getbit(value, wildcard) = 1 AS is_set",
     )
     with_bit = variants.where("is_set").select("variant", "wildcard")
-    shared = variants.where("NOT is_set").join(with_bit, ["variant", "wildcard"])
+    # Spark takes exploded rows to be as few as their source, and would broadcast all the variants.
+    shared = variants.where("NOT is_set").join(with_bit.hint("merge"), ["variant", "wildcard"])
     other = "variant | shiftleft(1L, wildcard) AS other"
     return shared.selectExpr("mask", "variant AS value", other)
 

@@ -1,5 +1,6 @@
 """The pipeline stage by stage on odd rows."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -8,6 +9,7 @@ import corpus_pipeline
 from tallyhouse.llm import jobs
 from tests.llm.corpus import alphanumeric_words, components, spaced_words
 from tests.llm.test_simhash import fingerprint_of
+from tests.plans import PlanRecorder
 
 
 @pytest.fixture(scope="module")
@@ -72,3 +74,12 @@ def test_the_mix_repeats_documents_up_to_its_budget(tables):
 def test_every_repeat_gets_its_own_place(tables):
     assert counted(tables[5]) == counted(tables[4])
     assert sorted(row.slot * 8 + row.shard for row in tables[5]) == list(range(len(tables[4])))
+
+
+def test_removing_near_duplicates_broadcasts_no_variants(spark, corpus, monkeypatch):
+    def deduplicated(spark, folder):
+        documents = spark.read.parquet(f"{folder}/documents.parquet")
+        return corpus_pipeline.remove_near_duplicates(spark, documents, folder)
+
+    *_, plans = PlanRecorder(monkeypatch).run(deduplicated, spark, corpus)
+    assert set(re.findall(r"(\w+Join) \[variant#", plans)) == {"SortMergeJoin"}

@@ -1,6 +1,7 @@
 """SimHash groups against fingerprints made bit by bit and compared in all pairs."""
 
 import random
+import re
 
 import pytest
 from xxhash import xxh64_intdigest
@@ -8,6 +9,7 @@ from xxhash import xxh64_intdigest
 from tallyhouse.llm import jobs
 from tallyhouse.llm.simhash import link_fingerprints
 from tests.llm.corpus import components, spaced_words
+from tests.plans import PlanRecorder
 from tests.support import in_order, rows_of
 
 
@@ -46,3 +48,8 @@ def test_every_way_to_spread_the_differing_bits_is_found(shuffling_spark, distan
     found = components(len(prints), lambda one, other: {signed[one], signed[other]} in edges)
     expected = components(len(prints), lambda a, b: (prints[a] ^ prints[b]).bit_count() <= distance)
     assert list(map(set, found)) == list(map(set, expected))
+
+
+def test_tiles_are_not_broadcast_however_small_they_seem(spark, corpus, monkeypatch):
+    *_, plans = PlanRecorder(monkeypatch).run(jobs.simhash_duplicates, spark, corpus)
+    assert set(re.findall(r"(\w+Join) \[[^\]]*other_tile#", plans)) == {"SortMergeJoin"}
