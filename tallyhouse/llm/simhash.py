@@ -61,11 +61,12 @@ def simhash_groups(
     distinct = stage(prints.groupBy("node").agg(F.min(order).alias("first")))
 
     links = link_fingerprints(distinct.select(F.col("node").alias("fingerprint")), max_distance)
-    grouped = stage(distinct.join(connected_components(distinct, links), "node"))
+    # These tables have a row for nearly every document, so none of them is broadcast.
+    grouped = stage(distinct.join(connected_components(distinct, links).hint("merge"), "node"))
     leaders = grouped.groupBy("component").agg(F.min("first")["key"].alias("leader"))
-    led = stage(lookup(grouped, leaders, "component").select("node", "leader"))
+    led = stage(lookup(grouped, leaders, "component", may_broadcast=False).select("node", "leader"))
     release(distinct, links, grouped)
-    return lookup(prints, led, "node").select(
+    return lookup(prints, led, "node", may_broadcast=False).select(
         "key.doc_id",
         F.col("node").alias("fingerprint"),
         F.col("leader.doc_id").alias("component_id"),

@@ -53,3 +53,8 @@ def test_every_way_to_spread_the_differing_bits_is_found(shuffling_spark, distan
 def test_tiles_are_not_broadcast_however_small_they_seem(spark, corpus, monkeypatch):
     *_, plans = PlanRecorder(monkeypatch).run(jobs.simhash_duplicates, spark, corpus)
     assert set(re.findall(r"(\w+Join) \[[^\]]*other_tile#", plans)) == {"SortMergeJoin"}
+
+
+def test_documents_get_their_groups_without_a_broadcast(spark, corpus, capsys):
+    jobs.simhash_duplicates(spark, corpus).explain()
+    assert re.findall(r"\w+Join", capsys.readouterr().out) == ["SortMergeJoin"]
