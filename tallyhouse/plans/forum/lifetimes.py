@@ -34,6 +34,7 @@ from tallyhouse.operators.numbering import assign_identity, running_total
 from tallyhouse.operators.sets import stack
 from tallyhouse.plans.forum.authoring import last_seqs, number_comment_calls
 from tallyhouse.plans.forum.calls import SUBJECTS, calls_of
+from tallyhouse.sizes import reads_little
 from tallyhouse.sources.scratch import materialize, release
 
 NEVER = 2**63 - 1
@@ -127,10 +128,16 @@ def _ended_by_deletes(
 ) -> DataFrame:
     """End each life at its first delete call that can succeed, unless a cascade comes earlier."""
     key = list(SUBJECTS[subject].columns)
-    deletes = calls_of(steps, f"delete_{subject}").select(*key, "step")
+
+    def measured(rows: DataFrame) -> DataFrame:
+        """Stored rows have a known size, so a few of them don't cause a shuffle of many lives."""
+        return rows if reads_little(lives) else materialize(rows)
+
+    deletes = measured(calls_of(steps, f"delete_{subject}").select(*key, "step"))
     deletes = lookup(deletes, lives.select(*key, deletable_after), key)
     first = deletes.where(f"step > {deletable_after}").groupBy(*key).agg(F.min("step").alias("end"))
-    return lives.join(first, key, "left").withColumn("died", F.least("died", "end")).drop("end")
+    ended = lives.join(measured(first), key, "left")
+    return ended.withColumn("died", F.least("died", "end")).drop("end")
 
 
 def _possible_additions(steps: DataFrame, op: str, parents: Mapping[str, DataFrame]) -> DataFrame:

@@ -24,7 +24,7 @@ from tallyhouse.model.forum import (
 from tallyhouse.model.spec import Tables
 from tallyhouse.operators.deletes import delete_cascade
 from tallyhouse.operators.inserts import insert_rows
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, sieved
 from tallyhouse.operators.numbering import assign_identity
 from tallyhouse.operators.sets import stack
 from tallyhouse.parallel import for_each
@@ -71,15 +71,15 @@ def decide_calls(forum: Tables, calls: DataFrame) -> DataFrame:
         for subject, is_named in names.items()
     )
     obstacles = obstacles.groupBy("step").agg(F.collect_set("obstacle").alias("obstacles"))
-    marked = steps.join(obstacles, "step", "left")
     for obstacle in [*(f"unknown_{subject}" for subject in names), "blocked"]:
         faults[obstacle] = F.array_contains("obstacles", obstacle)
 
     born = stack(lives[subject].where("born > 0") for subject in ("post", "comment"))
     new_keys = born.selectExpr("born AS step", "post_id AS new_post_id", "seq AS new_seq")
+    marks = materialize(obstacles.join(new_keys, "step", "full"))
+    marked = sieved(steps, marks, "step", lambda rows: rows.join(marks, "step", "left"))
     return (
         marked.withColumn("outcome", first_that_holds(faults, otherwise="accepted"))
-        .join(new_keys, "step", "left")
         .withColumns({name: F.coalesce(f"new_{name}", name) for name in ("post_id", "seq")})
         .select(*steps.columns, "outcome")
     )
@@ -144,7 +144,8 @@ def _obstacles(subject: str, calls: DataFrame, lives: DataFrame) -> DataFrame:
 def _losing_voters(votes: DataFrame, calls: DataFrame, kind: VoteKind) -> DataFrame:
     """Return the posts or comments that exist when a user with a stored vote on them is deleted."""
     key = kind.rated_key
-    departures = calls_of(calls, "delete_user").select("user_id", "step")
+    # Once stored, the departures have a measured size, and a few of them don't shuffle all votes.
+    departures = materialize(calls_of(calls, "delete_user").select("user_id", "step"))
     losses = lookup(votes, departures, "user_id").groupBy(*key).agg(F.max("step").alias("lost"))
     additions = calls_of(calls, f"add_{kind.subject}").select(*key, "step")
     return losses.join(additions, key, "left").where("step IS NULL OR step < lost")

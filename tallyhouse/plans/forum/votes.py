@@ -18,7 +18,7 @@ from tallyhouse.functions.values import total
 from tallyhouse.model.forum import CALLS, COMMENT_VOTES, POST_VOTES, VOTES
 from tallyhouse.model.spec import BIGINT, BOOLEAN, TableSpec, fields
 from tallyhouse.operators.integrity import accepted, rejected
-from tallyhouse.operators.joins import narrowed
+from tallyhouse.operators.joins import narrowed, sieved
 from tallyhouse.operators.sets import latest_per_key, stack, sum_across
 from tallyhouse.plans.forum.calls import (
     BAD_VOTE_VALUE,
@@ -79,8 +79,9 @@ class VoteKind:
 
     def set_scores(self, rated: DataFrame, scores: DataFrame, column: str = "score") -> DataFrame:
         """Give the posts or comments that ``scores`` names the value of its ``column``."""
-        fresh = scores.select(*self.rated_key, column).toDF(*self.rated.key, "fresh_score")
-        scored = rated.join(fresh, list(self.rated.key), "left")
+        key = list(self.rated.key)
+        fresh = scores.select(*self.rated_key, column).toDF(*key, "fresh_score")
+        scored = sieved(rated, fresh, key, lambda rows: rows.join(fresh, key, "left"))
         return scored.withColumn("score", F.coalesce("fresh_score", "score")).select(*rated.columns)
 
 
@@ -106,7 +107,8 @@ def merge_votes(votes: DataFrame, changes: DataFrame, table: TableSpec) -> DataF
     """Return the votes after the changes.
 
     The stored votes are only filtered by the changes, so a small batch is broadcast to their scan
-    and they are not shuffled.
+    and they are not shuffled. A large batch shuffles only those that it may name, and those that
+    are later than its earliest change, since no other can beat one.
     """
     same = " AND ".join(
         f"stored.{field.name} {'=' if field.required else '<=>'} change.{field.name}"
@@ -114,8 +116,13 @@ def merge_votes(votes: DataFrame, changes: DataFrame, table: TableSpec) -> DataF
     )
     stored = votes.select(*table.columns).alias("stored")
     latest = latest_per_key(changes, table.key, WRITE_ORDER).alias("change")
-    standing = stored.join(latest, F.expr(f"{same} AND {_CHANGE_WINS}"), "left_anti")
-    newer = stored.join(latest, F.expr(f"{same} AND NOT {_CHANGE_WINS}"), "left_semi")
+
+    def unbeaten(rows: DataFrame) -> DataFrame:
+        return rows.join(latest, F.expr(f"{same} AND {_CHANGE_WINS}"), "left_anti")
+
+    standing = sieved(stored, changes, table.key, unbeaten)
+    recent = stored.where(F.col("voted_at") > changes.select(F.min("voted_at")).scalar())
+    newer = recent.join(latest, F.expr(f"{same} AND NOT {_CHANGE_WINS}"), "left_semi")
     winners = latest.where("NOT withdrawn").join(newer, F.expr(same), "left_anti")
     return standing.unionByName(winners.select(*table.columns))
 

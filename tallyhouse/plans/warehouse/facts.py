@@ -49,12 +49,13 @@ def post_vote_fact(votes: DataFrame, dims: Tables, keep: Sequence[str] = ()) ->
 
 
 def comment_vote_fact(votes: DataFrame, dims: Tables) -> DataFrame:
-    """Resolve comment votes to surrogate keys."""
+    """Resolve comment votes to surrogate keys; a post is looked up per comment, not per vote."""
     profile = link_profile(votes, COMMENT_VOTES)
     rows = _with_user_key(_measured(votes, "user_id", "post_id", "seq"), dims, profile)
     comments = dims[DIM_COMMENT].select("post_id", "seq", "comment_key")
+    comments = _with_post_keys(comments, dims, KeyProfile(comments, "post_id"))
     rows = lookup(rows, comments, ["post_id", "seq"], profile=profile)
-    return _with_post_keys(rows, dims, profile).select(*FACT_COMMENT_VOTE.columns)
+    return rows.select(*FACT_COMMENT_VOTE.columns)
 
 
 def post_daily_fact(

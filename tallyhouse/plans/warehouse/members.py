@@ -21,6 +21,13 @@ def new_members(
 ) -> DataFrame | None:
     """Return, with keys, the members that the dimension ``loaded`` in ``folder`` lacks; or None."""
     missing = members_of(dimension, forum).join(loaded, natural_key(dimension), "left_anti")
+    return with_next_keys(missing, loaded, dimension, folder)
+
+
+def with_next_keys(
+    missing: DataFrame, loaded: DataFrame, dimension: TableSpec, folder: str
+) -> DataFrame | None:
+    """Give the ``missing`` members the next keys of the dimension; None if there are none."""
     missing, count = materialize_measuring(missing, F.count("*"))
     return with_new_keys(missing, dimension, next_key(loaded, dimension, folder)) if count else None
 

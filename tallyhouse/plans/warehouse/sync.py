@@ -12,9 +12,11 @@ from collections import ChainMap
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.values import first_that_holds
 from tallyhouse.model.forum import USER_CHANGES, USERS
 from tallyhouse.model.spec import Tables, TableSpec
 from tallyhouse.model.warehouse import DIM_COMMENT, DIM_DATE, DIMENSIONS, FACTS, WAREHOUSE
+from tallyhouse.operators.joins import paired_versions
 from tallyhouse.parallel import for_each
 from tallyhouse.plans.forum.replay import forum_replay_calls
 from tallyhouse.plans.warehouse.dimensions import members_of, natural_key
@@ -25,12 +27,13 @@ from tallyhouse.plans.warehouse.load import (
     load_warehouse,
     partitioned_by_date,
 )
-from tallyhouse.plans.warehouse.members import new_members, retire_keys
+from tallyhouse.plans.warehouse.members import retire_keys, with_next_keys
 from tallyhouse.plans.warehouse.user_history import changed_users
 from tallyhouse.sources import files
 from tallyhouse.sources.forum import Forum
 from tallyhouse.sources.partitions import PartitionedTable
-from tallyhouse.sources.tables import WrittenTables, refresh_table, table_path, write_table
+from tallyhouse.sources.scratch import materialize, release
+from tallyhouse.sources.tables import WrittenTables, conform, refresh_table, table_path, write_table
 from tallyhouse.sources.targets import Source, writes_to_target
 
 _CHANGES = {
@@ -59,18 +62,25 @@ def sync_warehouse(spark: SparkSession, forum: Tables, folder: str) -> DataFrame
     for fact in dated.values():
         fact.finish_interrupted_update()
 
-    def stage_dimension(dim: TableSpec) -> DataFrame:
-        keys = loaded[dim].select(*natural_key(dim), *dim.key)
-        rows = members_of(dim, forum).join(keys, natural_key(dim))
-        new = new_members(loaded[dim], dim, forum, folder)
-        return refresh_table(rows.unionByName(new) if new else rows, dim, staging)
-
-    def stage_fact(fact: TableSpec) -> DataFrame:
-        return refresh_table(build_fact(fact, forum, dims), fact, staging)
-
-    dims = for_each(spark, _KEYED, stage_dimension)
-    wanted = {DIM_DATE: loaded[DIM_DATE], **dims, **for_each(spark, FACTS, stage_fact)}
-    found = for_each(spark, WAREHOUSE, lambda table: _compare(loaded[table], wanted[table], table))
+    def stage_dimension(dim: TableSpec) -> Row:
+        matched = materialize(_matched_members(loaded[dim], dim, forum))
+        rows = matched.where("change IN ('updated_rows', 'unchanged_rows')").drop("change")
+        missing = matched.where("change = 'inserted_rows'").drop("change", *dim.key)
+        new = with_next_keys(missing, loaded[dim], dim, folder)
+        staged = refresh_table(rows.unionByName(new) if new else rows, dim, staging)
+        counts = dict(matched.groupBy("change").count().collect())
+        release(matched)
+        (max_key,) = staged.agg(F.max(*dim.key)).first()
+        return Row(**{name: counts.get(name, 0) for name in _COUNTS}, max_key=max_key)
+
+    def stage_fact(fact: TableSpec) -> Row:
+        staged = refresh_table(build_fact(fact, forum, wanted), fact, staging)
+        return _compare(loaded[fact], staged, fact)
+
+    wanted = WrittenTables(spark, staging)
+    found = {DIM_DATE: _compare(loaded[DIM_DATE], loaded[DIM_DATE], DIM_DATE)}
+    found |= for_each(spark, _KEYED, stage_dimension)
+    found |= for_each(spark, FACTS, stage_fact)
 
     changed = [table for table in WAREHOUSE if any(found[table][name] for name in _CHANGES)]
     for dim in (dim for dim in _KEYED if found[dim].deleted_rows):
@@ -116,14 +126,29 @@ def _staging_folder(folder: str) -> str:
     return f"{folder}/_sync"
 
 
+def _matched_members(loaded: DataFrame, dim: TableSpec, forum: Tables) -> DataFrame:
+    """Return the loaded and the current members, with the count that each adds to as ``change``.
+
+    A single join finds the keys of the survivors, the new and the deleted members and what differs.
+    """
+    (surrogate,), key = dim.key, natural_key(dim)
+    details = [name for name in dim.columns if name not in (surrogate, *key)]
+    members = conform(members_of(dim, forum).withColumn(surrogate, F.lit(None)), dim)
+    members = members.drop(surrogate).withColumn("present", F.lit(True))
+    earlier = loaded.withColumnsRenamed({name: f"earlier_{name}" for name in details})
+    changes = {
+        "inserted_rows": F.isnull(surrogate),
+        "deleted_rows": F.isnull("present"),
+        "unchanged_rows": F.expr(" AND ".join(f"{name} <=> earlier_{name}" for name in details)),
+    }
+    change = first_that_holds(changes, otherwise="updated_rows").alias("change")
+    return members.join(earlier, key, "full").select(*dim.columns, change)
+
+
 def _compare(before: DataFrame, after: DataFrame, table: TableSpec) -> Row:
-    """Count the rows by how they differ; also find ``max_key`` and a fact's differing ``dates``."""
-    before, after = (
-        rows.select(*table.key, F.struct(*table.columns).alias(side))
-        for side, rows in (("before", before), ("after", after))
-    )
+    """Count a fact's or the calendar's rows by how they differ, and find a fact's ``dates``."""
     figures = [f"count_if({condition}) AS {name}" for name, condition in _COUNTS.items()]
-    figures.append(f"max({f'after.{table.key[0]}' if table in _KEYED else 'NULL'}) AS max_key")
+    figures.append("NULL AS max_key")
     if table in FACTS:
         dates = (
             f"collect_set(struct({side}.date_key))"
@@ -131,7 +156,7 @@ def _compare(before: DataFrame, after: DataFrame, table: TableSpec) -> Row:
             for side in ("before", "after")
         )
         figures.append(f"array_union({', '.join(dates)}) AS dates")
-    return before.join(after, list(table.key), "full").agg(*map(F.expr, figures)).first()
+    return paired_versions(before, after, table.key).agg(*map(F.expr, figures)).first()
 
 
 def _copy_in(spark: SparkSession, folder: str) -> None:

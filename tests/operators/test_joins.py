@@ -3,7 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import flag_matches, lookup, narrowed, repeated_lookup
+from tallyhouse.operators.joins import (
+    flag_matches,
+    lookup,
+    narrowed,
+    paired_versions,
+    repeated_lookup,
+    sieved,
+)
 from tests.support import rows_of
 
 
@@ -81,3 +88,31 @@ def test_a_null_key_matches_nothing(shuffling_spark):
 def test_joins_that_salting_would_change_are_refused(spark):
     with pytest.raises(ValueError, match="full"):
         lookup(skewed(spark), names(spark), "key", "full")
+
+
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_sieve_spares_most_rows_the_join_and_changes_none(spark, how):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")
+    rows = session.range(10_000).selectExpr("id", "nullif(id % 5000, 2) AS key")
+    table, joined = names(session).union(names(session).where("key < 9")), []
+
+    def join(passing):
+        joined.append(passing.count())
+        return passing.join(table, "key", how)
+
+    assert rows_of(sieved(rows, table, "key", join)) == rows_of(rows.join(table, "key", how))
+    assert 500 <= sum(joined) < 2000
+
+
+def test_versions_are_paired_as_by_a_full_join(shuffling_spark):
+    rows = skewed(shuffling_spark).selectExpr("id % 2700 AS id", "ifnull(key, 7) AS key", "id AS n")
+    before = rows.where("n % 5 > 0").withColumn("n", F.expr("nullif(n % 4, 0)"))
+    after = rows.where("n % 7 > 0").withColumn("n", F.expr("nullif(n % 8, 0)"))
+    old = before.selectExpr("id", "key", "struct(n) AS before")
+    joined = old.join(after.selectExpr("id", "key", "struct(n) AS after"), ["id", "key"], "full")
+
+    def as_text(pairs):
+        return rows_of(pairs.select(F.to_json("before"), F.to_json("after")))
+
+    assert as_text(paired_versions(before, after, ["id", "key"])) == as_text(joined)

@@ -1,5 +1,6 @@
 """A synced warehouse equals a full load of the changed forum, except that its keys stay."""
 
+import re
 from operator import itemgetter
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from tallyhouse.plans.warehouse.dimensions import natural_key
 from tallyhouse.sources.forum import Forum
 from tallyhouse.sql_text import sql_for
 from tests.forum.one_by_one import SmallForum
+from tests.plans import PlanRecorder
 from tests.support import at, community, database, post, read_export, rows_of, stored, user, vote
 
 
@@ -93,3 +95,18 @@ def test_keys_survive_a_stop_and_are_never_reused(spark, export, target, monkeyp
     everything = files("*.parquet/**/*")
     assert all(row[1:4] == (0, 0, 0) for row in sync_to(1, 5))
     assert files("*.parquet/**/*") == everything
+
+
+def test_a_dimension_is_joined_once_and_no_table_by_its_surrogate_keys(
+    spark, export, target, monkeypatch
+):
+    def synced(spark, folder):
+        return sync.sync_warehouse(spark, Forum(spark, folder), target)
+
+    others = {"communities": [community(1)], "posts": [post(1)], "votes": [vote(1, 1), vote(2, 1)]}
+    warehouse.warehouse_load(spark, export(forum_users=[user(1)], **others), target)
+    changed = export(forum_users=[user(1), user(2)], **others)
+    _, report, plans = PlanRecorder(monkeypatch).run(synced, spark, changed)
+    assert {("dim_user", 1, 0, 0, 1, 2), ("fact_post_vote", 1, 0, 0, 1, None)} <= set(report)
+    assert len(re.findall(r"FileScan parquet \[id#\w+,username#", plans)) == 1
+    assert not re.search(r"Join \[\w+_key#", plans)
