@@ -4,53 +4,76 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.values import total
 from tallyhouse.model.spec import Tables, TableSpec
-from tallyhouse.operators.integrity import accepted, rejected, screen
-from tallyhouse.operators.sets import stack
+from tallyhouse.operators.integrity import REASONS, accepted, rejected, screen
+from tallyhouse.operators.sets import literal_rows, stack
 from tallyhouse.parallel import for_each
 from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.tables import WrittenTables, refresh_tables
 
+_TALLY = "_tally"
+
 
 def load_checked(
     spark: SparkSession, incoming: Tables, schema: Sequence[TableSpec], target: str
-) -> Tables:
-    """Write each table's good rows, and its other rows to quarantine; return what was written.
+) -> tuple[Tables, Tables]:
+    """Write each table's good rows, and its other rows to quarantine.
 
     A table is checked against its parents as they were written, so a rejection spreads to the
     row's descendants. Tables that are equally far from the roots load side by side.
+
+    Returns tallies of the loaded and of the rejected rows for :func:`load_report`. They are taken
+    during the writes, so that no table is read again to be counted.
     """
-    written = WrittenTables(spark, target)
+    written, loaded, set_aside = WrittenTables(spark, target), {}, {}
 
     def load(table: TableSpec) -> None:
+        good, bad = Observation(), Observation()
+        by_reason = (F.count_if(F.col("reason") == reason).alias(reason) for reason in REASONS)
         with cached(screen(incoming[table], table, written)) as screened:
-            parts = {table: accepted(screened), table.quarantine(): rejected(screened)}
-            refresh_tables(parts, target)
+            parts = {
+                table: accepted(screened).observe(good, F.count("*").alias("loaded")),
+                table.quarantine(): rejected(screened).observe(bad, *by_reason),
+            }
+            # Side by side, both writes would find the cache empty and run the last join.
+            for part, rows in parts.items():
+                refresh_tables({part: rows}, target)
+        loaded[table], set_aside[table] = _tally(spark, good), _tally(spark, bad)
 
     for depth in sorted({_depth(table) for table in schema}):
         for_each(spark, [table for table in schema if _depth(table) == depth], load)
-    return written
+    return loaded, set_aside
 
 
 def load_report(spark: SparkSession, loaded: Tables, set_aside: Tables, **counts: str) -> DataFrame:
     """Count, per ``table_name``, the written rows that meet each of the named SQL conditions.
 
-    A condition tests ``outcome``, which is ``loaded`` or the reason for a rejection.
+    A condition tests ``outcome``, which is ``loaded`` or the reason for a rejection. A table may be
+    given as its rows, or as a tally from :func:`load_checked`.
     """
     outcomes = [
-        rows.select(F.lit(table.name).alias("table_name"), F.expr(outcome).alias("outcome"))
+        rows.select(
+            F.lit(table.name).alias("table_name"),
+            F.expr(outcome).alias("outcome"),
+            F.expr(_TALLY if _TALLY in rows.columns else "1L").alias("weight"),
+        )
         for tables, outcome in ((loaded, "'loaded'"), (set_aside, "reason"))
         for table, rows in tables.items()
     ]
     # A row without an outcome keeps an empty table in the report.
     names = F.explode(F.lit([table.name for table in loaded])).alias("table_name")
     outcomes.append(spark.range(0, 1, numPartitions=1).select(names))
-    columns = (F.count_if(F.expr(condition)).alias(name) for name, condition in counts.items())
+    columns = (total(F.expr(f"if({test}, weight, 0)")).alias(name) for name, test in counts.items())
     return stack(outcomes).groupBy("table_name").agg(*columns)
 
 
+def _tally(spark: SparkSession, counts: Observation) -> DataFrame:
+    return literal_rows(spark, counts.get.items(), reason="string", **{_TALLY: "bigint"})
+
+
 def _depth(table: TableSpec) -> int:
     return max((_depth(link.parent) + 1 for link in table.foreign_keys), default=0)

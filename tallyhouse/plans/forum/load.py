@@ -19,11 +19,11 @@ def forum_load(spark: SparkSession, source: Source, target: str | None = None) -
     table, how many rows were read, loaded and rejected under each rule; a null in a required column
     counts as lying outside its domain.
     """
-    written = load_checked(spark, Forum(spark, source), FORUM, target)
+    loaded, set_aside = load_checked(spark, Forum(spark, source), FORUM, target)
     return load_report(
         spark,
-        {table: written[table] for table in FORUM},
-        {table: written[table.quarantine()] for table in FORUM},
+        loaded,
+        set_aside,
         read_rows="outcome IS NOT NULL",
         loaded_rows="outcome = 'loaded'",
         bad_domain_rows="outcome IN ('missing_value', 'bad_domain')",

@@ -30,3 +30,28 @@ def test_loaded_tables_break_no_rule(spark, odd_folder, target):
     first = rows_of(forum_load(spark, odd_folder, target), "table_name", "loaded_rows")
     again = forum_load(spark, target)
     assert rows_of(again.where("read_rows = loaded_rows"), "table_name", "loaded_rows") == first
+
+
+def test_the_report_counts_odd_rows_without_reading_a_table_again(spark, export, target):
+    source = export(
+        forum_users=[user(1), user(2, username=None), user(3, username="A"), user(4, username="a")],
+        communities=[community(1)],
+        posts=[post(1), post(2, user_id=None), post(3, user_id=4), post(4), post(4)],
+        votes=[vote(1, 1, None), vote(None, 1), vote(1, 3), vote(3, 1, 0), vote(1, 1, seq=1)],
+    )
+    report = forum_load(spark, source, target)
+
+    assert rows_of(report) == [
+        ("comment_votes", 1, 0, 0, 0, 1),
+        ("communities", 1, 1, 0, 0, 0),
+        ("flairs", 0, 0, 0, 0, 0),
+        ("forum_users", 4, 2, 1, 1, 0),
+        ("post_comments", 0, 0, 0, 0, 0),
+        ("post_votes", 4, 1, 2, 0, 1),
+        ("posts", 5, 3, 1, 0, 1),
+        ("subscriptions", 0, 0, 0, 0, 0),
+    ]
+    for name, read_rows, loaded_rows, *_ in report.collect():
+        assert len(stored(target, name)) == loaded_rows
+        assert len(stored(target, f"{name}_rejected")) == read_rows - loaded_rows
+    assert report.inputFiles() == []
