@@ -28,6 +28,22 @@ def test_blocks_are_split_like_single_texts(rule, plain, bytes_at_once, texts):
     assert distinct.take(numbers).to_pylist() == expected
 
 
+@pytest.mark.parametrize(
+    "rule, plain", [(SPACED, spaced_words), (ALPHANUMERIC, alphanumeric_words)]
+)
+def test_expressions_split_at_exactly_the_separators(spark, rule, plain):
+    characters = [*map(chr, range(0x102)), "\u2028", "\u212a", "\U0001f600"]
+    texts = [None, "", " .,", "same", "same", *(f"{each}A{each}{each}b" for each in characters)]
+    rows = spark.createDataFrame(enumerate(texts), "id long, text string")
+    found = rows.select("id", rule.extract(F.col("text")), rule.count(F.col("text")))
+    assert rows_of(found) == [(id, plain(text), len(plain(text))) for id, text in enumerate(texts)]
+
+
+@pytest.mark.parametrize("rule", [SPACED, ALPHANUMERIC])
+def test_the_pattern_of_a_word_has_no_ranges(rule):
+    assert "-" not in rule.pattern
+
+
 def test_runs_are_balanced_by_weight_and_lose_nothing():
     cut = list(runs(np.array([4, 6, 0, 25, 1, 9, 1]), 10))
     assert cut == [slice(0, 3), slice(3, 4), slice(4, 6), slice(6, 7)]
